@@ -1,0 +1,101 @@
+"""One pre-norm transformer block with a classification head, on a batch of token ids.
+
+The head reads the first position, [CLS], so only that position's query is needed. Attention is
+then linear in the number of tokens, and texts lie end to end without padding.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+
+HEADS = 4
+FEED_FORWARD_FACTOR = 2
+
+
+def initial_weights(embeddings: np.ndarray, max_tokens: int, seed: int) -> Weights:
+    """Put a new block and head on top of pretrained token embeddings."""
+    width = embeddings.shape[1]
+    hidden = FEED_FORWARD_FACTOR * width
+    shapes = dict.fromkeys(("query", "key", "value", "output"), (width, width))
+    shapes |= {"expand": (width, hidden), "reduce": (hidden, width), "head": (width,)}
+    random = np.random.default_rng(seed)
+    weights = {name: random.normal(0, 0.5 / shape[0] ** 0.5, shape) for name, shape in shapes.items()}
+    weights |= {"tokens": embeddings, "positions": np.zeros((max_tokens, width)), "bias": np.zeros(1)}
+    return {name: values.astype(np.float32) for name, values in weights.items()}
+
+
+def forward(w: Weights, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable]:
+    """Return each text's logit, each token's attention per head, and the backward pass.
+
+    The backward pass takes the loss's slope in each logit. It returns per weight the rows that
+    were used and their gradient.
+    """
+    starts = sizes.cumsum() - sizes
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    positions = np.arange(len(ids)) - starts[owner]
+    width = len(w["head"])
+    by_head, scale = (-1, HEADS, width // HEADS), (width // HEADS) ** -0.5
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts)
+
+    embedded = w["tokens"][ids] + w["positions"][positions]
+    normed, undo_first_norm = _normalise(embedded)
+    queries = (scale * normed[starts] @ w["query"]).reshape(by_head)[owner]
+    keys, values = (normed @ w["key"]).reshape(by_head), (normed @ w["value"]).reshape(by_head)
+    affinity = np.einsum("thd,thd->th", queries, keys)
+    attention = np.exp(affinity - np.maximum.reduceat(affinity, starts)[owner])
+    attention /= per_text(attention)[owner]
+    context = per_text(attention[..., None] * values).reshape(-1, width)
+    attended = embedded[starts] + context @ w["output"]
+    renormed, undo_second_norm = _normalise(attended)
+    active = np.maximum(renormed @ w["expand"], 0)
+    encoded = attended + active @ w["reduce"]
+
+    def backward(d_logits: np.ndarray) -> dict[str, tuple]:
+        d_encoded = np.outer(d_logits, w["head"])
+        d_active = d_encoded @ w["reduce"].T * (active > 0)
+        d_attended = d_encoded + undo_second_norm(d_active @ w["expand"].T)
+        d_context = (d_attended @ w["output"].T).reshape(by_head)[owner]
+        d_values = (attention[..., None] * d_context).reshape(-1, width)
+        d_attention = np.einsum("thd,thd->th", d_context, values)
+        d_affinity = attention * (d_attention - per_text(attention * d_attention)[owner])
+        d_keys = (d_affinity[..., None] * queries).reshape(-1, width)
+        d_queries = scale * per_text(d_affinity[..., None] * keys).reshape(-1, width)
+        d_normed = d_keys @ w["key"].T + d_values @ w["value"].T
+        d_normed[starts] += d_queries @ w["query"].T
+        d_embedded = undo_first_norm(d_normed)
+        d_embedded[starts] += d_attended
+        return {
+            "tokens": _sum_by_row(ids, d_embedded),
+            "positions": _sum_by_row(positions, d_embedded),
+            "query": (..., normed[starts].T @ d_queries),
+            "key": (..., normed.T @ d_keys),
+            "value": (..., normed.T @ d_values),
+            "output": (..., context.T @ d_attended),
+            "expand": (..., renormed.T @ d_active),
+            "reduce": (..., active.T @ d_encoded),
+            "head": (..., d_logits @ encoded),
+            "bias": (..., d_logits.sum(keepdims=True)),
+        }
+
+    return encoded @ w["head"] + w["bias"], attention, backward
+
+
+def _normalise(rows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    """Scale rows to a root mean square of 1, and return the step's backward pass too."""
+
+    def mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("td,td->t", left, right)[:, None] / rows.shape[1]
+
+    size = np.sqrt(mean_product(rows, rows) + 1e-4)
+    normed = rows / size
+    return normed, lambda slope: (slope - normed * mean_product(slope, normed)) / size
+
+
+def _sum_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = rows.argsort()
+    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    return rows[order[firsts]], np.add.reduceat(gradients[order], firsts)

@@ -1,0 +1,67 @@
+"""Exact t-SNE (van der Maaten and Hinton, 2008) for the few hundred points of one tile."""
+
+import numpy as np
+
+EARLY_STEPS, LATE_STEPS = 100, 300
+EARLY_EXAGGERATION = 12
+BISECTIONS = 30
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return the squared distance from each row of ``left`` to each row of ``right``."""
+    distances = -2 * left @ right.T
+    distances += np.square(left).sum(axis=1, keepdims=True)
+    distances += np.square(right).sum(axis=1)
+    return distances
+
+
+def principal_start(vectors: np.ndarray) -> np.ndarray:
+    """Return the two leading principal coordinates, scaled to a spread of about 1."""
+    centred = vectors - vectors.mean(axis=0)
+    plane = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, [-1, -2]]
+    return plane / (plane.std() or 1)
+
+
+def lay_out(vectors: np.ndarray, start: np.ndarray, perplexity: float) -> np.ndarray:
+    """Move points from ``start`` until their neighbourhoods resemble those of ``vectors``."""
+    if len(vectors) < 3:
+        return start
+    affinity = _affinities(vectors.astype(np.float32), min(perplexity, len(vectors) / 3))
+    centred = start - start.mean(axis=0)
+    points = (1e-4 * centred / (centred.std() or 1)).astype(np.float32)
+    velocity = np.zeros_like(points)
+    for exaggeration in [EARLY_EXAGGERATION] * EARLY_STEPS + [1] * LATE_STEPS:
+        closeness = 1 / (1 + squared_distances(points, points))
+        np.fill_diagonal(closeness, 0)
+        pull = (affinity - closeness / (exaggeration * closeness.sum())) * closeness
+        force = pull @ points - pull.sum(axis=1, keepdims=True) * points
+        velocity = 0.8 * velocity + len(points) * force
+        points += velocity
+    return points
+
+
+def fit_into(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Shift and stretch points to fill the bounding box of ``bounds``."""
+    extent = np.ptp(points, axis=0)
+    unit = (points - points.min(axis=0)) / np.where(extent > 0, extent, 1)
+    return bounds.min(axis=0) + unit * np.ptp(bounds, axis=0)
+
+
+def _affinities(vectors: np.ndarray, perplexity: float) -> np.ndarray:
+    """Give each point a Gaussian of the width at which it has ``perplexity`` neighbours."""
+    others = ~np.eye(len(vectors), dtype=bool)
+    distances = squared_distances(vectors, vectors)
+    distances -= distances.min(axis=1, keepdims=True, where=others, initial=np.inf)
+    distances = distances * others / (distances.max() or 1)
+    low, high = (np.full((len(vectors), 1), limit, np.float32) for limit in (-5, 25))
+    for _ in range(BISECTIONS):
+        middle = (low + high) / 2
+        energy = distances * np.exp(middle)
+        weights = np.exp(-energy) * others
+        total = weights.sum(axis=1, keepdims=True)
+        entropy = np.log(total) + (weights * energy).sum(axis=1, keepdims=True) / total
+        too_wide = entropy > np.log(perplexity)
+        low, high = np.where(too_wide, middle, low), np.where(too_wide, high, middle)
+    weights /= total
+    # The floor keeps denormal numbers, which are very slow to multiply, out of the descent.
+    return np.maximum((weights + weights.T) / (2 * len(vectors)), 1e-12)

@@ -1,0 +1,65 @@
+"""The inspection job: check saved models, and follow one example string through them."""
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from cellsieve.defaults import INSPECTION_EXAMPLE, THRESHOLD
+from cellsieve.functions.probability import sigmoid, unsafe_logit
+from cellsieve.functions.vectors import dot, vector
+from cellsieve.models.base import Model
+from cellsieve.models.mean_embedding import STATUS, TokenMeans
+from cellsieve.models.store import shared_tokens
+from cellsieve.operators.encoding import Tokenizer
+from cellsieve.operators.scoring import score_texts
+from cellsieve.sources.tables import read_table
+from cellsieve.workspace import run_together
+
+
+def score_example(
+    spark: SparkSession, model: Model, text: str, threshold: float = THRESHOLD
+) -> Row:
+    """Score one string exactly as a table's rows are scored."""
+    return score_texts(_one_text(spark, text), ["id"], model, threshold).drop("id").first()
+
+
+def inspect_models(
+    spark: SparkSession, models_dir: str, example: str = INSPECTION_EXAMPLE
+) -> DataFrame:
+    """Describe every row of model_versions, and encode, decode and score ``example`` with it."""
+    tokens, text = shared_tokens(spark, models_dir), _one_text(spark, example)
+    vocab_size, embedding_numbers, width = tokens.selectExpr(
+        "count(*)", "sum(array_size(embedding))", "max(array_size(embedding))"
+    ).first()
+
+    def encode_and_decode() -> Row:
+        tokenizer = Tokenizer(tokens)
+        return tokenizer.decode(tokenizer.encode(text, ["id"]), ["id"]).first()
+
+    def embed() -> list[float] | None:
+        means = TokenMeans(tokens, F.col("embedding").cast("array<double>"), width or 0)
+        return means.with_means(text, ["id"], "features").first().features
+
+    encoded, features = run_together(spark, [encode_and_decode, embed])
+    outputs = F.zip_with(
+        "head_weights", "head_bias", lambda weights, bias: dot(weights, vector(features or [])) + bias
+    )
+    numbers = f"{embedding_numbers}L + size(flatten(head_weights)) + size(head_bias)"
+    return (
+        read_table(spark, models_dir, "model_versions")
+        .withColumns({"status": F.expr(STATUS), "outputs": outputs})
+        .withColumn("logit", F.when(F.expr("status = 'ok'"), unsafe_logit("outputs")))
+        .select(
+            "model_version",
+            "num_labels",
+            "status",
+            F.expr(f"{vocab_size}L AS vocab_size"),
+            F.expr(f"IF(status = 'missing', NULL, {numbers}) AS parameter_count"),
+            F.lit(encoded.input_ids).cast("array<bigint>").alias("example_ids"),
+            F.lit(encoded.decoded).alias("example_decoded"),
+            sigmoid("logit").alias("example_prob"),
+        )
+    )
+
+
+def _one_text(spark: SparkSession, text: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).withColumn("text", F.lit(text))

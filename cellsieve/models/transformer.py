@@ -1,0 +1,97 @@
+"""A small transformer classifier over subword tokens."""
+
+import io
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellsieve.functions import attention
+from cellsieve.functions.batch_words import lengths, regroup
+from cellsieve.models.base import NULL_TEXT, Model
+from cellsieve.operators.encoding import Tokenizer
+from cellsieve.operators.lookup import batch_udf
+from cellsieve.sources import files
+
+WEIGHTS_FILE = "weights.npz"
+TEXTS_PER_PASS = 256
+
+
+class TransformerClassifier(Model):
+    """Weights, and a vocabulary whose token ids are the rows of their token embeddings."""
+
+    def __init__(self, vocabulary: DataFrame, weights: attention.Weights):
+        self.vocabulary, self.weights = vocabulary.select("token_id", "token"), weights
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer(self.vocabulary, len(self.weights["positions"]))
+
+    def with_logits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        weights = self.weights
+
+        def transformer_logits(ids: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([logits for logits, *_ in _run(weights, ids)], dtype=float))
+
+        logit = batch_udf(transformer_logits, "double")("input_ids")
+        return (
+            self._tokenizer.encode_subwords(rows, key)
+            .withColumn("logit", logit)
+            .selectExpr(
+                *rows.columns,
+                "nvl2(text, logit, NULL) AS logit",
+                f"nvl2(text, NULL, '{NULL_TEXT}') AS error",
+            )
+        )
+
+    def attention_by_token(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Show what the model looks at in ``text``, per token that occurs.
+
+        ``mean_attention`` is the token's mean share of a text's attention, and ``mean_lift`` that
+        share relative to an even one.
+        """
+        weights = self.weights
+
+        def attention_shares(ids: pa.Array) -> pa.Array:
+            shares = [by_head.mean(axis=1) for _, by_head, _ in _run(weights, ids)]
+            return regroup(pa.array(np.concatenate(shares, dtype=float)), lengths(ids))
+
+        per_token = (
+            self._tokenizer.encode_subwords(rows, key)
+            .withColumn("shares", batch_udf(attention_shares, "array<double>")("input_ids"))
+            .selectExpr(
+                "size(shares) AS tokens", "inline(arrays_zip(input_ids, shares)) AS (token_id, share)"
+            )
+            .groupBy("token_id")
+            .agg(
+                F.expr("count(*) AS occurrences"),
+                F.expr("avg(share) AS mean_attention"),
+                F.expr("avg(share * tokens) AS mean_lift"),
+            )
+        )
+        return self.vocabulary.join(per_token, "token_id")
+
+    def save(self, model_dir: str, tokenizer_dir: str) -> None:
+        """Write the weights as a NumPy archive and the vocabulary as a table."""
+        archive = io.BytesIO()
+        np.savez(archive, **self.weights)
+        spark = self.vocabulary.sparkSession
+        files.write_bytes(spark, f"{model_dir}/{WEIGHTS_FILE}", archive.getvalue())
+        self.vocabulary.write.parquet(tokenizer_dir)
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, model_dir: str, tokenizer_dir: str
+    ) -> "TransformerClassifier":
+        """Read what :meth:`save` wrote."""
+        archive = io.BytesIO(files.read_bytes(spark, f"{model_dir}/{WEIGHTS_FILE}"))
+        return cls(spark.read.parquet(tokenizer_dir), dict(np.load(archive)))
+
+
+def _run(weights: attention.Weights, ids: pa.ListArray) -> Iterator[tuple]:
+    for start in range(0, len(ids), TEXTS_PER_PASS):
+        texts = ids.slice(start, TEXTS_PER_PASS)
+        yield attention.forward(weights, texts.flatten().to_numpy(), lengths(texts))

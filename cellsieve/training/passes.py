@@ -1,0 +1,88 @@
+"""Repeated passes over training rows, each ending in one summed vector."""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellsieve.workspace import parallelism
+
+#: Computes a vector, such as a loss and its gradient, from a batch and the current parameters.
+Measure = Callable[[pa.RecordBatch, Any], np.ndarray]
+
+PARTIAL_SCHEMA = "part int, total binary"
+# The most partial vectors that any one process receives.
+FAN_IN = 16
+
+
+@contextmanager
+def repeated_passes(rows: DataFrame) -> Iterator[Callable[[Measure, Any], np.ndarray | None]]:
+    """Cache ``rows`` as Arrow batches, and yield a function that sums a measure over all of them.
+
+    The sum is None if there are no rows. Caching whole batches spares each pass the conversion of
+    single rows; a batch that is lost with its executor is rebuilt from ``rows``.
+    """
+    spark = rows.sparkSession
+    cached = rows.mapInArrow(_pack, "batch binary").persist()
+    tasks = max(1, min(cached.rdd.getNumPartitions(), parallelism(spark)))
+
+    def total(measure: Measure, parameters: Any) -> np.ndarray | None:
+        shared = spark.sparkContext.broadcast(parameters)
+
+        def task_total(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            partial = sum(measure(batch, shared.value) for batch in _unpack(packs))
+            if isinstance(partial, np.ndarray):
+                yield pa.record_batch({"total": [partial.astype(float).tobytes()]})
+
+        partials = cached.coalesce(tasks).mapInArrow(task_total, "total binary")
+        try:
+            return tree_sum(partials.withColumn("part", F.spark_partition_id()), tasks)
+        finally:
+            shared.destroy()
+
+    try:
+        yield total
+    finally:
+        cached.unpersist()
+
+
+def partial_row(part: int, vector: np.ndarray) -> pa.Table:
+    """Return a vector as a row of ``PARTIAL_SCHEMA``."""
+    return pa.table({"part": pa.array([part], pa.int32()), "total": [vector.astype(float).tobytes()]})
+
+
+def tree_sum(partials: DataFrame, parts: int) -> np.ndarray | None:
+    """Add up vectors numbered below ``parts``, ``FAN_IN`` at a time and in a fixed order."""
+
+    def add_group(key: tuple, group: pa.Table) -> pa.Table:
+        return partial_row(key[0].as_py(), _add(group))
+
+    while parts > FAN_IN:
+        parts = math.ceil(parts / FAN_IN)
+        groups = partials.withColumn("parent", F.expr(f"part div {FAN_IN}")).groupBy("parent")
+        partials = groups.applyInArrow(add_group, PARTIAL_SCHEMA)
+    last = partials.toArrow()
+    return _add(last) if len(last) else None
+
+
+def _add(partials: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(total.as_buffer()) for total in partials.sort_by("part")["total"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"batch": [packed.getvalue().to_pybytes()]})
+
+
+def _unpack(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pack in packs:
+        for packed in pack["batch"]:
+            yield pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
