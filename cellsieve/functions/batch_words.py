@@ -10,7 +10,8 @@ def split_words(
     texts: pa.Array, max_words: int | None = None, distinct: bool = False
 ) -> pa.ListArray:
     """Return what :func:`cellsieve.functions.text.words` does; a null text has no words."""
-    lowered = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+    # A batch may be a slice of a larger array; concatenating gives it buffers of its own.
+    lowered = pc.ascii_lower(pa.concat_arrays([texts]).cast(pa.large_string()).fill_null(""))
     _, offset_buffer, data_buffer = lowered.buffers()
     text_starts = np.frombuffer(offset_buffer, np.int64, len(lowered) + 1)
     data = np.frombuffer(data_buffer, np.uint8, text_starts[-1])
@@ -28,8 +29,8 @@ def split_words(
         len(word_starts) - 1, pa.py_buffer(word_starts), pa.py_buffer(word_bytes)
     )
     found = pa.ListArray.from_arrays(np.flatnonzero(starts_word).searchsorted(text_starts), flat)
-    if max_words is not None and lengths(found).max(initial=0) > max_words:
-        found = pc.list_slice(found, 0, max_words)
+    if max_words is not None:
+        found = first_items(found, max_words)
     return _first_occurrences(found) if distinct else found
 
 
@@ -48,13 +49,29 @@ def regroup(items: pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), items)
 
 
-def positions(index: pd.Index, items: pa.Array) -> np.ndarray:
-    """Return each item's position in ``index``, or -1. Each distinct item is looked up once."""
+def positions(keys: pa.Array, index: pd.Index, items: pa.Array) -> np.ndarray:
+    """Return each item's position among ``keys``, or -1.
+
+    Arrow is faster per item but hashes the keys anew on every call. So for many keys ``index``,
+    which holds the same keys and keeps its hash table, is asked about the distinct items.
+    """
+    if len(keys) <= len(items):
+        return pc.index_in(items, keys.cast(items.type)).fill_null(-1).to_numpy().astype(int)
     encoded = items.dictionary_encode(null_encoding="encode")
     found = index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
     return found[encoded.indices.to_numpy()]
 
 
+def first_items(lists: pa.ListArray, count: int) -> pa.ListArray:
+    """Shorten every list to at most ``count`` items."""
+    sizes = lengths(lists)
+    if sizes.max(initial=0) <= count:
+        return lists
+    kept = np.minimum(sizes, count)
+    runs = np.column_stack([kept, sizes - kept]).ravel()
+    return regroup(lists.flatten().filter(np.tile([True, False], len(lists)).repeat(runs)), kept)
+
+
 def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 

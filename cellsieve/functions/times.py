@@ -16,11 +16,6 @@ def utc_week(instant: str) -> Column:
     return F.trunc(utc_date(instant), "week")
 
 
-def utc_hour(instant: str) -> Column:
-    """Return the beginning of the UTC hour of an instant."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
-
-
 def utc_stamp(instant: str) -> Column:
     """Write an instant's UTC time like 20250131_235959."""
     clock = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"

@@ -29,13 +29,18 @@ def lay_out(vectors: np.ndarray, start: np.ndarray, perplexity: float) -> np.nda
     affinity = _affinities(vectors.astype(np.float32), min(perplexity, len(vectors) / 3))
     centred = start - start.mean(axis=0)
     points = (1e-4 * centred / (centred.std() or 1)).astype(np.float32)
-    velocity = np.zeros_like(points)
+    velocity, ones = np.zeros_like(points), np.ones((len(points), 1), np.float32)
+    closeness, pull = np.empty_like(affinity), np.empty_like(affinity)
     for exaggeration in [EARLY_EXAGGERATION] * EARLY_STEPS + [1] * LATE_STEPS:
-        closeness = 1 / (1 + squared_distances(points, points))
+        # One product gives 1 + squared distance; the two square matrices are reused in place.
+        squares = np.square(points).sum(axis=1, keepdims=True)
+        left, right = np.hstack([points, squares + 1, ones]), np.hstack([-2 * points, ones, squares])
+        np.reciprocal(np.matmul(left, right.T, out=closeness), out=closeness)
         np.fill_diagonal(closeness, 0)
-        pull = (affinity - closeness / (exaggeration * closeness.sum())) * closeness
-        force = pull @ points - pull.sum(axis=1, keepdims=True) * points
-        velocity = 0.8 * velocity + len(points) * force
+        np.multiply(closeness, -1 / (exaggeration * (closeness @ ones).sum()), out=pull)
+        pull += affinity
+        pull *= closeness
+        velocity = 0.8 * velocity + len(points) * (pull @ points - pull @ ones * points)
         points += velocity
     return points
 

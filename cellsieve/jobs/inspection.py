@@ -8,7 +8,7 @@ from cellsieve.functions.probability import sigmoid, unsafe_logit
 from cellsieve.functions.vectors import dot, vector
 from cellsieve.models.base import Model
 from cellsieve.models.mean_embedding import STATUS, TokenMeans
-from cellsieve.models.store import shared_tokens
+from cellsieve.models.store import load_model, model_bytes, shared_tokens
 from cellsieve.operators.encoding import Tokenizer
 from cellsieve.operators.scoring import score_texts
 from cellsieve.sources.tables import read_table
@@ -22,6 +22,22 @@ def score_example(
     return score_texts(_one_text(spark, text), ["id"], model, threshold).drop("id").first()
 
 
+def describe_model(
+    spark: SparkSession, models_dir: str, version: str, example: str = INSPECTION_EXAMPLE
+) -> DataFrame:
+    """Load one version of any kind, and return its kind, its size and its verdict on ``example``."""
+    model = load_model(spark, models_dir, version)
+    return score_texts(_one_text(spark, example), ["id"], model).select(
+        F.lit(version).alias("model_version"),
+        F.lit(type(model).__name__).alias("kind"),
+        F.lit(model_bytes(spark, models_dir, version) / 1e6).alias("size_mb"),
+        "text",
+        "prob_unsafe",
+        "prediction",
+        "error",
+    )
+
+
 def inspect_models(
     spark: SparkSession, models_dir: str, example: str = INSPECTION_EXAMPLE
 ) -> DataFrame:

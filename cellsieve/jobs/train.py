@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import MODEL_VERSION, SEED, TEST_SHARE, THRESHOLD, TRAINING_EXAMPLE
-from cellsieve.jobs.inspect import score_example
+from cellsieve.jobs.inspection import score_example
 from cellsieve.models.base import Model
 from cellsieve.models.mean_embedding import Head, MeanEmbeddingModel
 from cellsieve.models.store import save_model
@@ -101,7 +101,7 @@ def train_from_folder(
     fit: Fit = TextClassifier.fit,
 ) -> Trained:
     """Run :func:`train_from_records` on the CSV files of a folder."""
-    records = training_csv.parse_records(training_csv.read_csv_folder(spark, csv_folder))
+    records = training_csv.read_csv_folder(spark, csv_folder)
     return train_from_records(records, models_dir, version, fit)
 
 

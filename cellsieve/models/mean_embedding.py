@@ -16,6 +16,8 @@ from cellsieve.operators.lookup import Lookup
 from cellsieve.sources.tables import SCHEMAS
 
 NO_EMBEDDING = "a token has no embedding"
+# Short vectors are fastest as generated code. Long ones would make it too large for the JIT.
+MAX_UNROLLED_WIDTH = 8
 
 # Whether a row of model_versions can be used.
 STATUS = f"""CASE
@@ -50,18 +52,22 @@ class TokenMeans:
         # A token without an embedding spoils every sum with NaN. The last entry counts tokens.
         entry = F.when(F.expr("embedding IS NULL"), vector([np.nan] * width)).otherwise(token_vector)
         self.lookup = Lookup(tokens.select("token", F.array_append(entry, 1.0)))
-        self._special = special_entries(self.lookup)
+        special = special_entries(self.lookup)
+        self._unknown = special[UNKNOWN]
+        self._frame = np.add(special[START], special[END])[:width]
 
     def with_means(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Add the mean vector, or null if the text is null or a token has no embedding."""
-        summed = self.lookup.with_word_sums(
-            rows, key, name, self._special[UNKNOWN], max_words=MAX_TOKENS - 2
-        )
-        frame = np.add(self._special[START], self._special[END])
-        *sums, count = (f"({name}[{axis}] + double('{extra}'))" for axis, extra in enumerate(frame))
-        means = ", ".join(f"{total} / {count}" for total in sums)
-        scored = f"text IS NOT NULL AND NOT isnan({name}[0])"
-        return summed.withColumn(name, F.expr(f"IF({scored}, array({means}), NULL)"))
+        summed = self.lookup.with_word_sums(rows, key, name, self._unknown, max_words=MAX_TOKENS - 2)
+        width = len(self._frame)
+        count = F.expr(f"{name}[{width}] + 2")
+        if width <= MAX_UNROLLED_WIDTH:
+            means = F.array(*((F.get(name, i) + x) / count for i, x in enumerate(self._frame.tolist())))
+        else:
+            sums = F.slice(name, 1, width)
+            means = F.zip_with(sums, vector(self._frame), lambda total, x: (total + x) / count)
+        scored = F.expr(f"text IS NOT NULL AND NOT isnan({name}[0])")
+        return summed.withColumn(name, F.when(scored, means))
 
 
 class HeadScorer:
@@ -80,9 +86,8 @@ class HeadScorer:
     def with_logits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``logits``, one per head; they are null where scoring fails."""
         logits = ", ".join(f"logits[{i}] + {head.bias}D" for i, head in enumerate(self.heads))
-        return self._means.with_means(rows, key, "logits").withColumn(
-            "logits", F.expr(f"array({logits})")
-        )
+        means = self._means.with_means(rows, key, "logits")
+        return means.withColumn("logits", F.expr(f"array({logits})"))
 
 
 class MeanEmbeddingModel(Model):

@@ -26,6 +26,7 @@ from cellsieve.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+PARTS = ("model", "tokenizer")
 KINDS = {
     "mean_embedding": MeanEmbeddingModel,
     "naive_bayes": NaiveBayes,
@@ -51,7 +52,7 @@ def load_model(spark: SparkSession, models_dir: str, version: str = MODEL_VERSIO
     if saved := latest_snapshot(spark, own_folder):
         kind = files.read_bytes(spark, f"{saved}/kind").decode()
         return _load_parts(spark, saved, KINDS[kind].load)
-    if {"model", "tokenizer"} & set(files.child_names(spark, own_folder)):
+    if set(PARTS) & set(files.child_names(spark, own_folder)):
         return _load_parts(spark, own_folder, load_onnx_transformer)
     row = None
     if files.exists(spark, table_path(models_dir, "model_versions")):
@@ -62,6 +63,16 @@ def load_model(spark: SparkSession, models_dir: str, version: str = MODEL_VERSIO
     return MeanEmbeddingModel(shared_tokens(spark, models_dir), Head.from_row(row))
 
 
+def model_bytes(spark: SparkSession, models_dir: str, version: str) -> int:
+    """Return the size of the files that a version is loaded from."""
+    own_folder = f"{models_dir}/{version}"
+    folder = latest_snapshot(spark, own_folder) or own_folder
+    paths = [f"{folder}/{part}" for part in PARTS]
+    if not files.exists(spark, paths[0]):
+        paths = [table_path(models_dir, name) for name in ("model_versions", "vocab_tokens")]
+    return sum(files.size_in_bytes(spark, path) for path in paths)
+
+
 def shared_tokens(spark: SparkSession, models_dir: str) -> DataFrame:
     """Read the vocabulary and embeddings that the rows of model_versions share."""
     path = table_path(models_dir, "vocab_tokens")
@@ -85,7 +96,7 @@ def load_usable_heads(spark: SparkSession, models_dir: str) -> HeadScorer:
 def _load_parts(
     spark: SparkSession, folder: str, load: Callable[[SparkSession, str, str], Model]
 ) -> Model:
-    for part in ("model", "tokenizer"):
+    for part in PARTS:
         if not files.exists(spark, f"{folder}/{part}"):
             raise FileNotFoundError(f"{part.capitalize()} not found: {folder}/{part}")
     return load(spark, f"{folder}/model", f"{folder}/tokenizer")

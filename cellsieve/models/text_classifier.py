@@ -50,7 +50,13 @@ class TextClassifier(Model):
             regParam=penalty,
             elasticNetParam=L1_SHARE,
         )
-        regression = estimator.fit(tokenizer.transform(texts.selectExpr("text AS _text", "target")))
+        # The estimator reads its input twice, and tokenising costs more than all its iterations.
+        features = tokenizer.transform(texts.selectExpr("text AS _text", "target"))
+        features = features.select("_features", "target").persist()
+        try:
+            regression = estimator.fit(features)
+        finally:
+            features.unpersist()
         return cls(tokenizer, regression.setProbabilityCol("").setPredictionCol(""))
 
     def with_logits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from cellsieve.functions.text import WORD_PATTERN, words
 from cellsieve.models.base import NULL_TEXT, Model
 from cellsieve.operators.lookup import Lookup
 from cellsieve.sources import files
+from cellsieve.workspace import materialize
 
 # Entries that no text can produce, because brackets are words of their own.
 BIAS = "[BIAS]"
@@ -81,6 +82,11 @@ class NaiveBayes(WordWeights):
     distinct_words = False
     _SIDES = ("safe", "unsafe")
 
+    @classmethod
+    def fit(cls, texts: DataFrame) -> "NaiveBayes":
+        """Learn from the non-null ``text`` and the 0/1 ``target`` of all given rows, in one pass."""
+        return cls(materialize(count_words(texts)))
+
     @cached_property
     def _totals(self) -> Row:
         return self.table.selectExpr(

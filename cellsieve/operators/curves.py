@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellsieve.functions.rates import rates
 from cellsieve.operators.ordered import SLICE, with_running, with_value_slices
 from cellsieve.operators.skew import lookup_join
-from cellsieve.workspace import materialize
+from cellsieve.workspace import materialize, run_together
 
 HAS_BOTH_CLASSES = "positives > 0 AND negatives > 0"
 
@@ -66,17 +66,18 @@ class Ranking:
 def rank_scores(scored: DataFrame, keys: Sequence[str]) -> Ranking:
     """Rank rows with any non-null ``target``. Of two classes the larger is the positive one."""
     keys = list(keys)
-    targets = scored.groupBy(*keys, "target").count()
-    classes = materialize(
-        targets.groupBy(*keys).agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("count(*) AS class_count"),
-            F.expr("IF(count(*) = 2, max(target), 1) AS positive_class"),
-            F.expr("every(target IN (0, 1)) OR every(target IN (-1, 1)) AS is_binary"),
-        )
+    summary = scored.groupBy(*keys, "target").count().groupBy(*keys).agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("count(*) AS class_count"),
+        F.expr("IF(count(*) = 2, max(target), 1) AS positive_class"),
+        F.expr("every(target IN (0, 1)) OR every(target IN (-1, 1)) AS is_binary"),
+    )
+    classes, sliced = run_together(
+        scored.sparkSession,
+        [lambda: materialize(summary), lambda: with_value_slices(scored, keys, "prob_unsafe")],
     )
     with_curves = classes.where("class_count = 2 OR is_binary").drop("row_count", "class_count")
-    sliced = lookup_join(with_value_slices(scored, keys, "prob_unsafe"), with_curves, keys)
+    sliced = lookup_join(sliced, with_curves, keys)
     points = _points(sliced, [*keys, "is_binary"], F.expr("target = positive_class"))
     return Ranking(keys, classes, points)
 

@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import MAX_TOKENS
-from cellsieve.functions.batch_words import split_words
+from cellsieve.functions.batch_words import first_items, split_words
 from cellsieve.functions.text import words
 from cellsieve.operators.lookup import Lookup, batch_udf
 
@@ -54,7 +52,7 @@ class Tokenizer:
         room, unknown, shared = self.max_tokens - 2, self.special_ids[UNKNOWN], self._ids.shared
 
         def with_whole_vocabulary(texts: pa.Array) -> pa.Array:
-            tokens, ids = shared.value
+            _, tokens, ids = shared.value
             return _piece_ids(texts, dict(zip(tokens, ids.to_numpy().tolist())), unknown, room)
 
         def with_own_candidates(texts: pa.Array, pieces: pa.Array, ids: pa.Array) -> pa.Array:
@@ -65,10 +63,10 @@ class Tokenizer:
         if self._ids.in_place:
             cut = rows.withColumn("_ids", batch_udf(with_whole_vocabulary, "array<bigint>")("text"))
         else:
-            candidates = self._candidate_pieces()
-            cut = self._ids.with_values(rows, key, "_ids", candidates).withColumn(
-                "_ids", batch_udf(with_own_candidates, "array<bigint>")("text", candidates, "_ids")
-            )
+            offered = rows.withColumn("_pieces", self._candidate_pieces())
+            piece_ids = batch_udf(with_own_candidates, "array<bigint>")("text", "_pieces", "_ids")
+            found = self._ids.with_values(offered, key, "_ids", F.col("_pieces"))
+            cut = found.withColumn("_ids", piece_ids)
         return cut.selectExpr(
             *rows.columns,
             f"{self._framed('_ids')} AS input_ids",
@@ -120,8 +118,7 @@ def _piece_ids(texts: pa.Array, ids: Mapping[str, int], unknown: int, room: int)
     cut = pa.array([_cut_word(word, ids) or [unknown] for word in distinct], pa.list_(pa.int64()))
     per_word = cut.take(encoded.indices)
     per_text = pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
-    too_long = np.diff(per_text.offsets).max(initial=0) > room
-    return pc.list_slice(per_text, 0, room) if too_long else per_text
+    return first_items(per_text, room)
 
 
 def _cut_word(word: str, ids: Mapping[str, int]) -> list[int] | None:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cellsieve.operators.ordered import top_per_group
 
+# The counts in a report, and the scored cells that each covers.
+VERDICTS = {"cells": "true", "failed": "failed", "flagged": "prediction = 1"}
 FLAGGED_PCT = "100D * flagged / cells AS flagged_pct"
 # Probabilities are ranked at this many decimals, so that noise in the last bits decides no place.
 RANKING_DECIMALS = 9
@@ -12,11 +14,7 @@ RANKING_DECIMALS = 9
 
 def verdict_counts() -> list[Column]:
     """Aggregate scored cells into cells, failed and flagged."""
-    return [
-        F.expr("count(*) AS cells"),
-        F.expr("count_if(failed) AS failed"),
-        F.expr("count_if(prediction = 1) AS flagged"),
-    ]
+    return [F.expr(f"count_if({case}) AS {name}") for name, case in VERDICTS.items()]
 
 
 def column_report(scored_cells: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class Lookup:
         if fits_broadcast(self._table):
             keys, values = (column.combine_chunks() for column in self._table.toArrow().columns)
             index = pd.Index(keys.to_numpy(zero_copy_only=False))
-            self.shared = table.sparkSession.sparkContext.broadcast((index, values))
+            self.shared = table.sparkSession.sparkContext.broadcast((keys, index, values))
 
     @property
     def in_place(self) -> bool:
@@ -43,7 +43,7 @@ class Lookup:
         """Fetch the values of a few keys; absent keys are left out."""
         if not self.in_place:
             return dict(self._table.where(F.col("_key").isin(*keys)).collect())
-        index, values = self.shared.value
+        _, index, values = self.shared.value
         return {key: values[index.get_loc(key)].as_py() for key in keys if key in index}
 
     def with_values(
@@ -138,19 +138,18 @@ def batch_udf(function, return_type: str):
     return F.arrow_udf(function, return_type).asNondeterministic()
 
 
-def _take(lists: pa.ListArray, index: pd.Index, values: pa.Array) -> pa.ListArray:
-    found = positions(index, lists.flatten())
+def _take(lists: pa.ListArray, keys: pa.Array, index: pd.Index, values: pa.Array) -> pa.ListArray:
+    found = positions(keys, index, lists.flatten())
     return regroup(values.take(pa.array(found, mask=found < 0)), lengths(lists))
 
 
 def _sum(
-    lists: pa.ListArray, index: pd.Index, vectors: pa.ListArray, unknown: Sequence[float]
+    lists: pa.ListArray, keys: pa.Array, index: pd.Index, vectors: pa.Array, unknown: Sequence[float]
 ) -> pa.ListArray:
-    found, owner = positions(index, lists.flatten()), owners(lists)
-    known = found >= 0
-    sums = np.empty((len(lists), len(unknown)))
-    for axis, numbers in enumerate(as_matrix(vectors, len(unknown)).T):
-        terms = np.full(len(found), unknown[axis], float)
-        terms[known] = numbers[found[known]]
-        sums[:, axis] = np.bincount(owner, terms, len(lists))
-    return as_lists(sums)
+    found, owner = positions(keys, index, lists.flatten()), owners(lists)
+    # Position -1 picks the stand-in from the end.
+    sums = [
+        np.bincount(owner, np.append(numbers, stand_in)[found], len(lists))
+        for numbers, stand_in in zip(as_matrix(vectors, len(unknown)).T, unknown)
+    ]
+    return as_lists(np.column_stack(sums).astype(float))

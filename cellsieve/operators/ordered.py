@@ -33,9 +33,8 @@ def with_value_slices(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
         splits=[-np.inf, *edges.tolist(), np.inf], inputCol="_value", outputCol=SLICE
     )
     bucketed = buckets.transform(rows.withColumn("_value", number)).drop("_value")
-    return bucketed.withColumn(
-        SLICE, F.when(is_hot(sample, keys), F.col(SLICE).cast("int")).otherwise(0)
-    )
+    hot_bucket = F.when(is_hot(sample, keys), F.col(SLICE).cast("int"))
+    return bucketed.withColumn(SLICE, F.coalesce(hot_bucket, F.lit(0)))
 
 
 def with_range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -64,27 +63,33 @@ def with_running(
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     every = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    of_slice, carried, result = {}, {}, {}
+    # Per new column: a slice's summary, what the other slices make of it, and the row's result.
+    summary, carried, result = {}, {}, {}
+    within = {"_opens_slice": F.row_number().over(inside) == 1}
     for name, source in (sums or {}).items():
-        of_slice[name] = F.sum(source)
-        carried[name] = F.coalesce(F.sum(name).over(earlier), F.lit(0))
-        result[name] = F.sum(source).over(so_far) + F.col(name)
+        summary[name] = F.sum(source)
+        carried[name] = F.sum(name).over(earlier)
+        within[f"_{name}"] = F.sum(source).over(so_far)
+        result[name] = f"coalesce({name}, 0) + _{name}"
     for name, source in (totals or {}).items():
-        of_slice[name] = F.sum(source)
+        summary[name] = F.sum(source)
         carried[name] = F.sum(name).over(every)
+        result[name] = name
     for name, source in (maxima or {}).items():
-        of_slice[name] = F.max(source)
+        summary[name] = F.max(source)
         carried[name] = F.max(name).over(earlier)
-        result[name] = F.greatest(F.max(source).over(so_far), name)
+        within[f"_{name}"] = F.max(source).over(so_far)
+        result[name] = f"greatest({name}, _{name})"
     for name, source in (previous or {}).items():
-        of_slice[name] = F.max_by(source, F.struct(*order) if len(order) > 1 else order[0])
+        summary[name] = F.max_by(source, F.struct(*order) if len(order) > 1 else order[0])
         carried[name] = F.lag(name).over(across)
-        opens_slice = F.row_number().over(inside) == 1
-        result[name] = F.when(opens_slice, F.col(name)).otherwise(F.lag(source).over(inside))
+        within[f"_{name}"] = F.lag(source).over(inside)
+        result[name] = f"IF(_opens_slice, {name}, _{name})"
 
-    sliced = sliced.repartition(*keys, SLICE)
-    slices = sliced.groupBy(*keys, SLICE).agg(*(c.alias(name) for name, c in of_slice.items()))
-    return sliced.join(slices.withColumns(carried), [*keys, SLICE]).withColumns(result)
+    slices = sliced.groupBy(*keys, SLICE).agg(*(c.alias(name) for name, c in summary.items()))
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
+    joined = sliced.withColumns(within).join(slices.withColumns(carried).hint("merge"), [*keys, SLICE])
+    return joined.select(*sliced.columns, *(F.expr(r).alias(name) for name, r in result.items()))
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

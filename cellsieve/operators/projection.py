@@ -5,8 +5,6 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +12,15 @@ from cellsieve.defaults import SEED
 from cellsieve.functions import tsne
 from cellsieve.functions.batch_math import as_lists, as_matrix
 from cellsieve.functions.probability import all_finite
+from cellsieve.functions.vectors import dot, vector
 from cellsieve.operators.ordered import with_row_numbers
+from cellsieve.operators.passes import single_pass
 from cellsieve.operators.sampling import sample_rows
 from cellsieve.workspace import materialize
 
 PERPLEXITY = 30
 # The most points that are ever laid out against each other.
-TILE_SIZE = 800
-NEAREST_LANDMARKS = 3
+TILE_SIZE = 600
 
 
 def principal_plane(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -31,19 +30,24 @@ def principal_plane(rows: DataFrame, dimensions: int) -> DataFrame:
     of its largest component, which makes the picture repeatable.
     """
     usable = rows.where(F.expr(f"size(embedding) = {dimensions}") & all_finite("embedding"))
-    if len(usable.take(2)) < 2:
+    first = usable.select("embedding").first()
+    if first is None:
         return usable.selectExpr("*", "0D AS x", "0D AS y")
-    vectors = usable.withColumn("_vector", array_to_vector(F.col("embedding").cast("array<double>")))
-    model = PCA(k=2, inputCol="_vector", outputCol="_plane").fit(vectors)
-    axes = model.pc.toArray()
-    signs = np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
-    projected = model.transform(vectors).withColumn("_plane", vector_to_array(F.col("_plane")))
-    centre = projected.selectExpr("avg(_plane[0])", "avg(_plane[1])").first()
-    coordinates = [
-        ((F.col("_plane")[axis] - centre[axis]) * float(signs[axis])).alias(name)
-        for axis, name in enumerate("xy")
-    ]
-    return projected.select(*rows.columns, *coordinates)
+
+    def moments(batch: pa.RecordBatch, origin: np.ndarray) -> np.ndarray:
+        shifted = as_matrix(batch["embedding"], dimensions) - origin
+        return np.concatenate([[len(batch)], shifted.sum(axis=0), (shifted.T @ shifted).ravel()])
+
+    # Moments about one of the vectors stay accurate even if all lie far from zero.
+    sums = single_pass(usable.select("embedding"), moments, np.array(first.embedding))
+    shift, products = np.split(sums[1:] / sums[0], [dimensions])
+    covariance = products.reshape(dimensions, dimensions) - np.outer(shift, shift)
+    axes = np.linalg.eigh(covariance).eigenvectors[:, [-1, -2]]
+    axes *= np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
+    centre = (first.embedding + shift) @ axes
+    return usable.withColumns(
+        {name: dot("embedding", vector(axes[:, i])) - float(centre[i]) for i, name in enumerate("xy")}
+    )
 
 
 def neighbour_map(
@@ -56,7 +60,7 @@ def neighbour_map(
     """Add t-SNE coordinates ``x`` and ``y`` to every row that has an ``embedding``.
 
     t-SNE is quadratic, so it runs at two levels. A random sample of landmarks is laid out first
-    and gives the overall shape. Every row is put beside its nearest landmarks, the plane is cut
+    and gives the overall shape. Every row is put at its nearest landmark, the plane is cut
     into tiles of ``tile_size`` rows, and the tiles are laid out in parallel, each within its own
     bounds. A table that fits in one tile gets plain t-SNE.
     """
@@ -68,10 +72,9 @@ def neighbour_map(
     outline = tsne.lay_out(landmarks, tsne.principal_start(landmarks), perplexity)
 
     @F.arrow_udf("array<double>")
-    def beside_landmarks(embeddings: pa.Array) -> pa.Array:
+    def nearest_landmark(embeddings: pa.Array) -> pa.Array:
         distances = tsne.squared_distances(as_matrix(embeddings, landmarks.shape[1]), landmarks)
-        nearest = distances.argsort(axis=1)[:, :NEAREST_LANDMARKS]
-        return as_lists(np.median(outline[nearest], axis=1).astype(float))
+        return as_lists(outline[distances.argmin(axis=1)].astype(float))
 
     def refine(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values(key)
@@ -82,7 +85,7 @@ def neighbour_map(
         return tile.assign(x=x, y=y)
 
     placed = materialize(
-        rows.withColumn("_spot", beside_landmarks("embedding")).selectExpr(
+        rows.withColumn("_spot", nearest_landmark("embedding")).selectExpr(
             *rows.columns, "_spot[0] AS x", "_spot[1] AS y"
         )
     )

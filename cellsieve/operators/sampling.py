@@ -43,7 +43,7 @@ def stratified_split(
     """Add ``split``: 'test' for exactly ``ceil(test_share * n)`` rows and 'train' for the others.
 
     Each non-null ``target`` gets its whole share of the test rows, and the places left over go to
-    the classes with the largest remainders, the smaller class value first.
+    the classes with the largest remainders.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
@@ -69,15 +69,25 @@ def _draw(key: Sequence[str], seed: int) -> Column:
 
 
 def _test_quotas(classes: DataFrame, test_share: float) -> DataFrame:
-    total = classes.agg(F.sum("class_size")).first()[0] or 0
+    """Share out the test places by largest remainder, as one cut per class."""
+    # Classes of one size claim the same, and n rows allow fewer than sqrt(2n) different sizes.
+    of_size = dict(classes.groupBy("class_size").count().collect())
+    total = sum(size * count for size, count in of_size.items())
     places = math.ceil(total * Fraction(str(test_share)))
+    left_over = places - sum(size * places // total * count for size, count in of_size.items())
+
     claim = f"CAST(class_size AS decimal(19, 0)) * {places}BD"
-    shares = classes.selectExpr(
-        "target", f"{claim} div {total} AS whole", f"{claim} % {total} AS remainder"
-    )
-    left_over = places - (shares.agg(F.sum("whole")).first()[0] or 0)
-    queue = with_row_numbers(shares, [F.desc("remainder"), "target"], "turn")
-    return queue.selectExpr("target", f"array(whole + IF(turn < {left_over}, 1, 0)) AS cuts")
+    served = "false"
+    for size in sorted(of_size, key=lambda size: (size * places % total, size), reverse=True):
+        if left_over < of_size[size]:
+            ahead = f"array({size * places % total}L, {size}L)"
+            served = f"array(bigint({claim} % {total}), class_size) > {ahead}"
+            break
+        left_over -= of_size[size]
+    if left_over:
+        classes = with_row_numbers(classes, [F.col("class_size") != size, "target"], "turn")
+        served += f" OR turn < {left_over}"
+    return classes.selectExpr("target", f"array({claim} div {total} + int({served})) AS cuts")
 
 
 def _deal(

@@ -101,8 +101,9 @@ def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
             F.expr("count(*) AS total"),
         )
     )
-    merged = parts.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"
+    # Combining no sketches is an error, so empty input must give no group at all.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellsieve.defaults import MAIN_TEST_SET, MODEL_VERSION, SAMPLE_SIZE
 from cellsieve.functions.rates import CELLS
 from cellsieve.functions.text import cut
-from cellsieve.jobs import evaluate, inspect
+from cellsieve.jobs import evaluate, inspection
 from cellsieve.models.store import load_model, load_usable_heads
 from cellsieve.operators import cleaning, scoring
 from cellsieve.sources.tables import read_table, table_path
@@ -60,7 +60,7 @@ def evaluation_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and size of every saved model, and what it makes of an example string."""
-    return inspect.inspect_models(spark, data_dir)
+    return inspection.inspect_models(spark, data_dir)
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cellsieve.functions.text import cut
 from cellsieve.jobs import evaluate, ingest, train
 from cellsieve.models.store import load_model, save_model
 from cellsieve.models.text_classifier import TextClassifier
-from cellsieve.models.word_weights import NaiveBayes, count_words
+from cellsieve.models.word_weights import NaiveBayes
 from cellsieve.operators import cleaning, scoring, trends
 from cellsieve.sources import training_csv
 from cellsieve.sources.snapshots import publish
@@ -88,14 +88,14 @@ def train_save_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved parameter table of a naive Bayes classifier trained on the whole corpus."""
-    model, models_dir = _naive_bayes(spark, data_dir), new_folder(spark, "models")
+    model, models_dir = NaiveBayes.fit(_corpus(spark, data_dir)), new_folder(spark, "models")
     save_model(spark, model, models_dir, MODEL_VERSION)
     return publish(model.parameters(), f"{models_dir}/{MODEL_VERSION}/parameters")
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluation text scored by naive Bayes, as a fully reproducible baseline."""
-    model = _naive_bayes(spark, data_dir)
+    model = NaiveBayes.fit(_corpus(spark, data_dir))
     if not model.knows_both_classes:
         return spark.createDataFrame([], "row_id bigint, log_odds double, prediction int")
     rows = read_table(spark, data_dir, "test_rows").where("label IS NOT NULL")
@@ -169,7 +169,3 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cut_test_texts(test_rows: DataFrame) -> DataFrame:
     return test_rows.withColumn("text", cut("label")).drop("label", "note")
-
-
-def _naive_bayes(spark: SparkSession, data_dir: str) -> NaiveBayes:
-    return NaiveBayes(materialize(count_words(_corpus(spark, data_dir))))

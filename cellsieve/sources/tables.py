@@ -45,11 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Watch a folder for Parquet files with the schema of a standard table."""
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return reader.schema(SCHEMAS[name]).parquet(folder)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a standard table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # The file source takes a single file only if it is named by a pattern.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return stream_folder(spark, table_path(data_dir, "{" + name + "}"), name)
 
 
 def read_source(

@@ -10,7 +10,11 @@ quotes or loses records when line ends are mixed, and ``from_csv`` misses wrong
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellsieve.operators.ordered import SLICE, with_running
 from cellsieve.sources.tables import MAX_BYTES_PER_BATCH
+from cellsieve.workspace import stage
+
+MAX_WHOLE_FILE_BYTES = 32 * 2**20
 
 # The spellings of a missing value that common CSV writers produce.
 MISSING_MARKERS = (
@@ -43,9 +47,21 @@ FILE_STATUS = f"""CASE
 END"""
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ``*.csv`` files of a folder in the shape of the training_files table."""
-    return _as_deliveries(spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+def read_csv_folder(
+    spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Return the records of a folder's ``*.csv`` files, as :func:`parse_records` does.
+
+    A file of up to ``max_whole_bytes`` is read by one task and needs no shuffle. A larger one is
+    read by many tasks at once.
+    """
+    is_small = f"_metadata.file_size <= {max_whole_bytes}"
+    whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT {is_small}")
+    records = _split_records(_as_deliveries(whole))
+    if not lines.isEmpty():
+        records = records.unionByName(_join_lines(lines))
+    return _typed(_with_fields(records))
 
 
 def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,14 +76,7 @@ def parse_records(deliveries: DataFrame) -> DataFrame:
     A valid record has its typed id, label and note; a label that is a missing marker is null. Any
     other has one of :data:`FAULTS` as its ``reason``, and its text as ``record``.
     """
-    return _parse_lines(deliveries).where(IS_RECORD).selectExpr(
-        *RECORD_KEY,
-        "try_cast(id AS bigint) AS id",
-        "label",
-        "try_cast(note AS int) AS note",
-        "reason",
-        "nvl2(reason, record, NULL) AS record",
-    )
+    return _typed(_with_fields(_split_records(deliveries)))
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -89,41 +98,75 @@ def file_report(deliveries: DataFrame) -> DataFrame:
         "unsafe_rows": "reason IS NULL AND note = '1'",
         "missing_texts": "reason IS NULL AND label IS NULL",
     }
-    per_file = _parse_lines(deliveries).groupBy(*FILE_KEY).agg(
+    per_file = _with_fields(_split_records(deliveries)).groupBy(*FILE_KEY).agg(
         F.expr("count(record) = 0 AS lost"),
         *(F.expr(f"count_if({IS_RECORD} AND {case}) AS {name}") for name, case in counts.items()),
     )
     return per_file.selectExpr(*FILE_KEY, *counts, f"{FILE_STATUS} AS status")
 
 
-def _as_deliveries(whole_files: DataFrame) -> DataFrame:
+def _as_deliveries(texts: DataFrame, *extra: str) -> DataFrame:
     """Take the last number in a file's name as its file_id, which orders deliveries."""
     number = r"regexp_extract(_metadata.file_name, r'([0-9]+)[^0-9]*$', 1)"
-    return whole_files.selectExpr(
+    return texts.selectExpr(
         f"coalesce(try_cast({number} AS bigint), 0) AS file_id",
         "_metadata.file_name AS file_name",
         "value AS content",
+        *extra,
     )
 
 
-def _parse_lines(deliveries: DataFrame) -> DataFrame:
-    """Parse every line, the header and empty ones too; a lost file keeps one row of nulls."""
-    lines = F.posexplode_outer(F.regexp_extract_all("content", F.lit(RECORD), 1))
+def _split_records(deliveries: DataFrame) -> DataFrame:
+    """Number the records of whole files, header and empty lines too; a lost file has one null."""
+    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(RECORD), 1))
+    numbered = deliveries.select(*FILE_KEY, records.alias("record_no", "record"))
+    return numbered.withColumn("record_no", F.expr("bigint(record_no)"))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Number the records of files read by line. Their quoting must be well formed.
+
+    A line starts a record if an even number of quotes comes before it in its file.
+    """
+    placed = _as_deliveries(
+        lines,
+        f"_metadata.file_block_start AS {SLICE}",
+        "monotonically_increasing_id() AS position",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    )
+    counted = with_running(stage(placed), FILE_KEY, ["position"], sums={"so_far": "quotes"})
+    marked = counted.selectExpr("*", "1 - (so_far - quotes) % 2 AS starts_record")
+    numbered = with_running(marked, FILE_KEY, ["position"], sums={"started": "starts_record"})
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(position, content))).content, '\n')")
+    return numbered.groupBy(*FILE_KEY, F.expr("started - 1 AS record_no")).agg(
+        F.regexp_replace(joined, r"\r\z", "").alias("record")
+    )
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
     fields = F.regexp_extract_all(F.expr("record || ','"), F.lit(f"({FIELD}),"), 1)
-    values = {name: _unquoted(F.get("fields", i)) for i, name in enumerate(COLUMNS)}
     reason = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in FAULTS.items())
     return (
-        deliveries.select(*FILE_KEY, lines.alias("record_no", "record"))
-        .withColumn("record_no", F.expr("bigint(record_no)"))
         # As the output of a generator the fields are computed once, not again in every filter.
-        .withColumn("fields", F.explode(F.array(fields)))
-        .withColumns(values)
+        records.withColumn("fields", F.explode(F.array(fields)))
+        .withColumns({name: _unquoted(F.get("fields", i)) for i, name in enumerate(COLUMNS)})
         .withColumn("reason", F.expr(f"CASE {reason} END"))
         .withColumn("label", F.when(~F.col("label").isin(*MISSING_MARKERS), F.col("label")))
         .drop("fields")
     )
 
 
+def _typed(records: DataFrame) -> DataFrame:
+    return records.where(IS_RECORD).selectExpr(
+        *RECORD_KEY,
+        "try_cast(id AS bigint) AS id",
+        "label",
+        "try_cast(note AS int) AS note",
+        "reason",
+        "nvl2(reason, record, NULL) AS record",
+    )
+
+
 def _unquoted(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"')
     inner = F.substring(field, 2, F.length(field) - 2)

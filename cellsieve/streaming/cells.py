@@ -1,7 +1,7 @@
 """Scoring dataset cells as they arrive.
 
-A copy of a cell may come any time later, so no watermark can close its state. The ids seen are
-kept on disk in Spark's state store, spread over the executors by cell_id.
+A copy of a cell may come any time later, so no watermark can tell when to forget it. Both jobs
+therefore keep what they must remember on disk, and keep it small.
 """
 
 from collections.abc import Iterator
@@ -9,60 +9,39 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellsieve.defaults import THRESHOLD
-from cellsieve.functions.rates import sums
-from cellsieve.functions.times import utc_hour
 from cellsieve.models.base import Model
-from cellsieve.operators.findings import FLAGGED_PCT, verdict_counts
+from cellsieve.operators.findings import FLAGGED_PCT, VERDICTS
 from cellsieve.operators.scoring import cell_texts, score_texts
 from cellsieve.streaming.job import StreamJob
 from cellsieve.streaming.tables import AppendTable, UpsertTable
+from cellsieve.workspace import stage
 
 
-class CellJob(StreamJob):
-    """A job that sees the verdict on each cell once."""
+class FindingsJob(StreamJob):
+    """Appends each flagged cell, and each that could not be scored, to a table once.
 
-    #: The cell's own columns that the job needs, and the verdicts it cares about.
-    columns: tuple[str, ...]
-    relevant = "true"
+    Spark's state store drops the copies. A cheap model scores first, so that only the findings are
+    shuffled and remembered; any other scores the first deliveries only.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model, threshold: float):
+    def __init__(self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD):
         super().__init__(spark, folder)
         self._model, self._threshold = model, threshold
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """With a cheap model, score first: only relevant cells are shuffled and remembered."""
-        texts = cell_texts(source, self.columns)
-        return _first_deliveries(self._score(texts) if self._model.is_cheap else texts)
-
-    def verdicts(self, batch: DataFrame) -> DataFrame:
-        """Return the relevant verdicts on the new cells of a micro-batch."""
-        return batch if self._model.is_cheap else self._score(batch)
-
-    def _score(self, texts: DataFrame) -> DataFrame:
-        scored = score_texts(texts, ["cell_id"], self._model, self._threshold)
-        return scored.where(self.relevant).drop("text", "logit")
-
-
-class FindingsJob(CellJob):
-    """Appends each flagged cell, and each that could not be scored, to a table."""
-
-    columns = ("dataset_id", "row_no", "column_name", "read_at")
-    relevant = "prediction = 1 OR failed"
-
-    def __init__(
-        self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD
-    ):
-        super().__init__(spark, folder, model, threshold)
         schema = (
             "cell_id bigint, dataset_id bigint, row_no bigint, column_name string, "
             "read_at timestamp, prob_unsafe double, error string"
         )
         self._table = AppendTable(spark, f"{folder}/findings", schema)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        texts = cell_texts(source, ["dataset_id", "row_no", "column_name", "read_at"])
+        return _first_deliveries(self._findings(texts) if self._model.is_cheap else texts)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.add(self.verdicts(batch).drop("prediction", "failed"), batch_id)
+        self._table.add(batch if self._model.is_cheap else self._findings(stage(batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().where("error IS NULL").drop("error")
@@ -71,32 +50,55 @@ class FindingsJob(CellJob):
         """Return the cells that could not be scored, with the reason in ``error``."""
         return self._table.read().where("error IS NOT NULL").drop("prob_unsafe")
 
+    def _findings(self, texts: DataFrame) -> DataFrame:
+        scored = score_texts(texts, ["cell_id"], self._model, self._threshold)
+        return scored.where("prediction = 1 OR failed").drop("text", "logit", "prediction", "failed")
+
 
-class HourlyVerdictsJob(CellJob):
-    """Counts cells, failures and flags per UTC hour of reading, however late a cell arrives."""
+class HourlyVerdictsJob(StreamJob):
+    """Counts cells, failures and flags per UTC hour of reading, however late a cell arrives.
 
-    columns = ("read_at",)
+    A ledger has one bit per cell and verdict, in blocks of 64 ids. Setting a bit twice changes
+    nothing, so copies vanish before the shuffle. Each batch recounts only the hours it spans.
+    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD
-    ):
-        super().__init__(spark, folder, model, threshold)
-        self._table = UpsertTable(
+    def __init__(self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD):
+        super().__init__(spark, folder)
+        self._model, self._threshold = model, threshold
+        counts = ", ".join(f"{name} bigint" for name in VERDICTS)
+        self._ledger = UpsertTable(
+            spark,
+            f"{folder}/ledger",
+            f"hour bigint, block bigint, {counts}",
+            lambda rows: rows.groupBy("hour", "block").agg(*(F.bit_or(v).alias(v) for v in VERDICTS)),
+        )
+        # An hour's counts only ever rise, so the latest are the greatest.
+        self._hours = UpsertTable(
             spark,
             f"{folder}/hours",
-            "hour_start timestamp, cells bigint, failed bigint, flagged bigint",
-            lambda rows: rows.groupBy("hour_start").agg(*sums("cells", "failed", "flagged")),
+            f"hour_start timestamp, {counts}",
+            lambda rows: rows.groupBy("hour_start").agg(*(F.max(v).alias(v) for v in VERDICTS)),
         )
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return super().prepare(source.where("read_at IS NOT NULL"))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = self.verdicts(batch).groupBy(utc_hour("read_at").alias("hour_start"))
-        self._table.add(hours.agg(*verdict_counts()), batch_id)
+        texts = cell_texts(batch.where("read_at IS NOT NULL"), ["read_at"])
+        bit = "shiftleft(1L, int(cell_id & 63))"
+        bits = score_texts(texts, ["cell_id"], self._model, self._threshold).selectExpr(
+            "floor(unix_seconds(read_at) / 3600) AS hour",
+            "shiftright(cell_id, 6) AS block",
+            *(f"IF({case}, {bit}, 0L) AS {name}" for name, case in VERDICTS.items()),
+        )
+        first, last = self._ledger.add(bits, batch_id).selectExpr("min(hour)", "max(hour)").first()
+        recounted = (
+            self._ledger.read()
+            .where(F.col("hour").between(first, last))
+            .groupBy(F.expr("timestamp_seconds(hour * 3600) AS hour_start"))
+            .agg(*(F.sum(F.bit_count(name)).alias(name) for name in VERDICTS))
+        )
+        self._hours.add(recounted, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr("*", FLAGGED_PCT)
+        return self._hours.read().selectExpr("*", FLAGGED_PCT)
 
 
 def _first_deliveries(cells: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a micro-batch."""
-        publish(rows, self._batch_folder(batch_id))
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a micro-batch, and return what was written."""
+        return publish(rows, self._batch_folder(batch_id))
 
     def read(self) -> DataFrame:
         """Return the table as of the last complete micro-batch."""
@@ -50,11 +50,11 @@ class UpsertTable(AppendTable):
         super().__init__(spark, folder, schema)
         self._merge = merge
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         absorbed = sorted(set(_current_batches(batch_id)) - set(_current_batches(batch_id + 1)))
         if absorbed:
             rows = rows.unionByName(self._read_batches(absorbed))
-        super().add(self._merge(rows), batch_id)
+        return super().add(self._merge(rows), batch_id)
 
     def read(self) -> DataFrame:
         current = _current_batches(self._batch_count())

@@ -16,8 +16,8 @@ from cellsieve.functions.batch_words import lengths, owners
 from cellsieve.models.mean_embedding import Head, MeanEmbeddingModel
 from cellsieve.models.transformer import TransformerClassifier
 from cellsieve.operators.encoding import Tokenizer
+from cellsieve.operators.passes import PARTIAL_SCHEMA, partial_row, repeated_passes, tree_sum
 from cellsieve.operators.skew import table_bytes
-from cellsieve.training.passes import PARTIAL_SCHEMA, partial_row, repeated_passes, tree_sum
 from cellsieve.training.steps import AdamW
 from cellsieve.workspace import materialize, parallelism
 

@@ -13,6 +13,7 @@ unscaled word features. This takes about twenty, shared among all the weight dec
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,18 @@ from cellsieve.functions.vectors import vector
 from cellsieve.models.word_weights import BIAS, WordWeights
 from cellsieve.operators.lookup import Lookup
 from cellsieve.operators.ordered import with_row_numbers
+from cellsieve.operators.passes import repeated_passes
 from cellsieve.operators.skew import lookup_join
-from cellsieve.training.passes import repeated_passes
 from cellsieve.training.steps import QuasiNewton
 from cellsieve.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 FREQUENT_WORDS = 2**17
-# The most frequent words, whose joint curvature preconditions the steps.
+# The joint curvature of the most frequent words preconditions the steps. It affects only the number
+# of passes, not the result, so about this many rows are enough to estimate it.
 COUPLED_WORDS = 128
+COUPLING_ROWS = 100_000
 # The share of the objective that may be left above its minimum.
 TOLERANCE = 1e-4
 MAX_PASSES = 200
@@ -80,7 +83,7 @@ def fit_logistic(
     rare = vocabulary.where(f"slot >= {frequent_words}").select(
         "word", "text_count", vector(zeros).alias("weights")
     )
-    vocabulary_size = vocabulary.count()
+    vocabulary_size, row_count = vocabulary.selectExpr("count(*)", "max(text_count)").first()
     if vocabulary_size == 0:
         return LogisticFits(rare, [None] * len(decays))
 
@@ -89,7 +92,7 @@ def fit_logistic(
     rows = texts.withColumn("rare_sums", vector(zeros))
     for _ in range(MAX_SWEEPS):
         encoded = slots.with_word_values(rows, key, "slots", distinct=True)
-        weights, objectives, gaps = _fit_frequent(encoded, weights, decays)
+        weights, objectives, gaps = _fit_frequent(encoded, row_count, weights, decays)
         fitted = _as_table(frequent, weights)
         if vocabulary_size > frequent_words:
             rare, changes, rare_gaps = _update_rare(rows, key, materialize(fitted), rare, decays)
@@ -116,15 +119,16 @@ def _as_table(frequent: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def _fit_frequent(
-    encoded: DataFrame, start: np.ndarray, decays: Sequence[float]
+    encoded: DataFrame, row_count: int, start: np.ndarray, decays: Sequence[float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return per decay the weights, the objective, and a bound on what this block can still gain."""
     searches = [QuasiNewton(weights) for weights in start]
     gaps = np.full(len(decays), np.inf)
+    measure = partial(_loss_and_derivatives, stride=row_count // COUPLING_ROWS + 1)
     with repeated_passes(encoded.select("slots", "rare_sums", "target")) as total:
         unfinished = list(range(len(decays)))
         for _ in range(MAX_PASSES):
-            sums = total(_loss_and_derivatives, {fit: searches[fit].trial for fit in unfinished})
+            sums = total(measure, {fit: searches[fit].trial for fit in unfinished})
             for fit, means in zip(unfinished, np.split(sums[1:] / sums[0], len(unfinished))):
                 search = searches[fit]
                 search.tell(*_penalised(means, search.trial, decays[fit]))
@@ -135,7 +139,9 @@ def _fit_frequent(
     return np.array([s.point for s in searches]), np.array([s.value for s in searches]), gaps
 
 
-def _loss_and_derivatives(batch: pa.RecordBatch, trials: dict[int, np.ndarray]) -> np.ndarray:
+def _loss_and_derivatives(
+    batch: pa.RecordBatch, trials: dict[int, np.ndarray], stride: int
+) -> np.ndarray:
     """Return the row count, then per trial: loss, gradient, own and joint curvature of the words."""
     rows, target = len(batch), batch["target"].to_numpy()
     found = batch["slots"].flatten()
@@ -145,16 +151,16 @@ def _loss_and_derivatives(batch: pa.RecordBatch, trials: dict[int, np.ndarray])
     rare_sums = batch["rare_sums"].flatten().to_numpy().reshape(rows, -1)
 
     size = len(next(iter(trials.values())))
-    is_coupled = slots < COUPLED_WORDS
-    coupled = np.zeros((rows, min(size, COUPLED_WORDS)), np.float32)
-    coupled[owner[is_coupled], slots[is_coupled]] = 1
+    is_coupled = (slots < COUPLED_WORDS) & (owner % stride == 0)
+    coupled = np.zeros((len(target[::stride]), min(size, COUPLED_WORDS)), np.float32)
+    coupled[owner[is_coupled] // stride, slots[is_coupled]] = np.sqrt(rows / len(coupled))
 
     parts = [[rows]]
     for fit, weights in trials.items():
         logits = rare_sums[:, fit] + np.bincount(owner, weights[slots])
         p = batch_math.sigmoid(logits)
         curvature = p * (1 - p)
-        scaled = coupled * np.sqrt(curvature, dtype=np.float32)[:, None]
+        scaled = coupled * np.sqrt(curvature[::stride], dtype=np.float32)[:, None]
         parts += [
             [batch_math.log_loss(logits, target).sum()],
             np.bincount(slots, (p - target)[owner], size),
