@@ -32,30 +32,32 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(frame, expected)
 
 
-def assert_same_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance=1e-9) -> None:
-    actual, expected = (sorted(map(_plain, rows), key=_order) for rows in (rows_of(frame), expected))
+def assert_same_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+    """Floats may differ in their last digits; all other values, and all types, must be equal."""
+    actual, expected = _in_order(rows_of(frame)), _in_order(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert _close(got, wanted, tolerance), f"{got} instead of {wanted}"
+        same = all(_same(*values) for values in zip(got, wanted, strict=True))
+        assert same, f"{got} instead of {wanted}"
 
 
-def _plain(value):
-    if isinstance(value, list | tuple):
-        return tuple(map(_plain, value))
+def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    """Sort by the exact values first, so that noise in the others cannot change the pairing."""
+
+    def key(row: tuple) -> tuple:
+        exact = [repr(value) for value in row if not isinstance(value, float)]
+        return exact, [value for value in row if isinstance(value, float)]
+
+    return sorted((tuple(map(_without_zone, row)) for row in rows), key=key)
+
+
+def _without_zone(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
     return value
 
 
-def _order(row: tuple) -> tuple:
-    """Sort by the exact values first, so that noise in the others cannot change the pairing."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
-
-
-def _close(got, wanted, tolerance: float) -> bool:
-    if isinstance(got, tuple) and isinstance(wanted, tuple):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return type(got) is type(wanted) and got == wanted
