@@ -1,4 +1,4 @@
-"""Train, run and judge safe/unsafe text classifiers on Spark."""
+"""Train, run and evaluate safe/unsafe text classifiers on Spark."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""Train, run and judge safe/unsafe text classifiers on Spark."""
+"""Train, run and evaluate safe/unsafe text classifiers on Spark."""
 
 import argparse
 import inspect
@@ -36,6 +36,7 @@ from cellsieve.training.logistic import fit_logistic
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 20
+PLANS = (evaluation_data, evaluation, runs, model_quality, tokens, training, datasets, streams)
 MODEL_KINDS = ("text_classifier", "naive_bayes", "word_weights", "mean_embedding", "transformer")
 
 # Each streaming job, and the table whose rows it watches for.
@@ -67,17 +68,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Return the public functions of :mod:`cellsieve.plans` by name."""
-    modules = (evaluation_data, evaluation, runs, model_quality, tokens, training, datasets, streams)
     return {
         name: function
-        for module in modules
+        for module in PLANS
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train a classifier on a folder of CSV files, judge it on held-out rows, and save it."""
+    """Train a classifier on a folder of CSV files, test it on held-out rows, and save it."""
     fit = _fit(spark, args)
     return train.train_from_folder(spark, args.csv_folder, args.models, args.version, fit).holdout
 
@@ -100,7 +100,7 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> train.Fit:
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Judge a saved model on a labelled table, and write the record and the chart data."""
+    """Evaluate a saved model on a labelled table, and write the record and the chart data."""
     result = evaluate.evaluate_table(
         spark,
         args.source,
@@ -111,9 +111,9 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         test_set=args.test_set,
         sample_size=args.sample_size,
         seed=args.seed,
-        jdbc=dict(args.jdbc),
+        database=args.sqlite or dict(args.jdbc),
     )
-    return result.records.select("test_set", "dataset_size", "accuracy", "f1_unsafe", "roc_auc")
+    return result.records.select(*evaluate.LOGGED_METRICS)
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,12 +125,14 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score every cell of a table with a saved model."""
-    return score.score_table(spark, args.source, args.models, args.output, args.version, args.threshold)
+    return score.score_table(
+        spark, args.source, args.models, args.output, args.version, args.threshold
+    )
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new CSV files of a folder into a typed table and a quarantine."""
-    return ingest.ingest(training_csv.read_csv_folder(spark, args.csv_folder), args.output).records
+    return ingest.ingest_folder(spark, args.csv_folder, args.output).records
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -201,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--test-set", help="use only this set of the table")
     option("--sample-size", type=int, help="use this many random rows")
     option("--seed", type=int, default=defaults.SEED)
-    option("--jdbc", help="an option for reading the source from a database", **settings)
+    option("--sqlite", metavar="FILE", help="read the source table from this SQLite file")
+    option("--jdbc", help="an option for reading the source table over JDBC", **settings)
 
     option = command(_inspect, "--models").add_argument
     option("--version")

@@ -21,12 +21,18 @@ def initial_weights(embeddings: np.ndarray, max_tokens: int, seed: int) -> Weigh
     shapes = dict.fromkeys(("query", "key", "value", "output"), (width, width))
     shapes |= {"expand": (width, hidden), "reduce": (hidden, width), "head": (width,)}
     random = np.random.default_rng(seed)
-    weights = {name: random.normal(0, 0.5 / shape[0] ** 0.5, shape) for name, shape in shapes.items()}
-    weights |= {"tokens": embeddings, "positions": np.zeros((max_tokens, width)), "bias": np.zeros(1)}
+    weights = {
+        "tokens": embeddings,
+        "positions": np.zeros((max_tokens, width)),
+        "bias": np.zeros(1),
+        **{name: random.normal(0, 0.5 / shape[0] ** 0.5, shape) for name, shape in shapes.items()},
+    }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def forward(w: Weights, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable]:
+def forward(
+    w: Weights, ids: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, Callable]:
     """Return each text's logit, each token's attention per head, and the backward pass.
 
     The backward pass takes the loss's slope in each logit. It returns per weight the rows that

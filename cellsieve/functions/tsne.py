@@ -34,7 +34,8 @@ def lay_out(vectors: np.ndarray, start: np.ndarray, perplexity: float) -> np.nda
     for exaggeration in [EARLY_EXAGGERATION] * EARLY_STEPS + [1] * LATE_STEPS:
         # One product gives 1 + squared distance; the two square matrices are reused in place.
         squares = np.square(points).sum(axis=1, keepdims=True)
-        left, right = np.hstack([points, squares + 1, ones]), np.hstack([-2 * points, ones, squares])
+        left = np.hstack([points, squares + 1, ones])
+        right = np.hstack([-2 * points, ones, squares])
         np.reciprocal(np.matmul(left, right.T, out=closeness), out=closeness)
         np.fill_diagonal(closeness, 0)
         np.multiply(closeness, -1 / (exaggeration * (closeness @ ones).sum()), out=pull)

@@ -26,11 +26,17 @@ from cellsieve.operators import binning, cleaning, curves, metrics, profiling
 from cellsieve.operators.sampling import sample_rows
 from cellsieve.operators.scoring import score_test_rows
 from cellsieve.sources.snapshots import new_snapshot, publish, time_stamp
+from cellsieve.sources.sqlite import read_labelled_table
 from cellsieve.sources.tables import read_source
 from cellsieve.workspace import materialize, run_together, stage
 
 log = logging.getLogger(__name__)
 
+#: Where a source table lives: in an SQLite file, behind JDBC options, or, if None, in Spark.
+Database = str | Mapping[str, str] | None
+
+LOGGED_ROWS = 20
+LOGGED_METRICS = ("test_set", "dataset_size", "accuracy", "f1_weighted", "f1_unsafe", "roc_auc")
 WARNINGS = {
     "dropped_rows": "lose rows to a null text or note",
     "classes": "hold fewer than two classes, which makes accuracy meaningless",
@@ -41,10 +47,11 @@ WARNINGS = {
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The folder that a run wrote, and its records as read back from there."""
+    """The folder that a run wrote, its records as read back from there, and the scored rows."""
 
     folder: str
     records: DataFrame
+    scored: DataFrame
 
 
 def evaluate_table(
@@ -59,14 +66,14 @@ def evaluate_table(
     sample_size: int | None = None,
     seed: int = SEED,
     charts: bool = True,
-    jdbc: Mapping[str, str] | None = None,
+    database: Database = None,
 ) -> Evaluation:
     """Evaluate a saved model on a table with ``label`` and ``note``.
 
     ``test_set`` picks one set of the table, and ``sample_size`` that many random complete rows.
     """
     model = load_model(spark, models_dir, version)
-    rows = load_test_table(spark, source, jdbc)
+    rows = load_test_table(spark, source, database)
     if test_set is not None:
         rows = rows.where(F.col("test_set") == test_set)
     if sample_size is not None:
@@ -74,12 +81,12 @@ def evaluate_table(
     return evaluate(rows, model, results_dir, version, threshold, charts)
 
 
-def load_test_table(
-    spark: SparkSession, source: str, jdbc: Mapping[str, str] | None = None
-) -> DataFrame:
+def load_test_table(spark: SparkSession, source: str, database: Database = None) -> DataFrame:
     """Read an evaluation table by its name or path, in the shape of test_rows."""
     name = source.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
-    return cleaning.as_test_rows(read_source(spark, source, jdbc), name)
+    if isinstance(database, str):
+        return cleaning.as_test_rows(read_labelled_table(spark, database, source), name)
+    return cleaning.as_test_rows(read_source(spark, source, database), name)
 
 
 def evaluate(
@@ -92,7 +99,7 @@ def evaluate(
 ) -> Evaluation:
     """Score the rows once, and derive and write all results from the scores."""
     spark, keys = test_rows.sparkSession, ["test_set"]
-    scoring = score_test_rows(test_rows, model, threshold).drop("row_id", "error")
+    scoring = score_test_rows(test_rows, model, threshold)
     started = time.monotonic()
     all_rows = stage(scoring)
     seconds = time.monotonic() - started
@@ -129,9 +136,10 @@ def evaluate(
 
         write_records = partial(records.write.json, f"{folder}/records", ignoreNullFields=False)
         run_together(spark, [write_records, *(partial(write_table, name) for name in tables)])
+    written = spark.read.schema(records.schema).json(f"{folder}/records")
     _log_warnings(spark.read.schema(report.schema).parquet(f"{folder}/report"))
-    log.info("Wrote the evaluation of model %s to %s", version, folder)
-    return Evaluation(folder, spark.read.schema(records.schema).json(f"{folder}/records"))
+    _log_summary(folder, written)
+    return Evaluation(folder, written, scored)
 
 
 def write_run_report(
@@ -152,7 +160,7 @@ def _records(
     counts: DataFrame, ranking: curves.Ranking, version: str, threshold: float, row_seconds: float
 ) -> DataFrame:
     """Put all metrics of a test set in one row; its inference time is its share of the run's."""
-    measured = metrics.with_class_report(metrics.with_confusion_matrix(metrics.with_metrics(counts)))
+    measured = metrics.with_confusion_matrix(metrics.with_metrics(counts))
     run = {
         "model_version": F.lit(version),
         "timestamp": F.lit(time_stamp()),
@@ -160,7 +168,8 @@ def _records(
         "inference_time": F.col("row_count") * row_seconds,
     }
     return (
-        measured.join(ranking.roc_auc().select(*ranking.keys, "roc_auc"), ranking.keys)
+        metrics.with_class_report(measured)
+        .join(ranking.roc_auc().select(*ranking.keys, "roc_auc"), ranking.keys)
         .withColumns(run)
         .withColumnRenamed("row_count", "dataset_size")
     )
@@ -171,3 +180,15 @@ def _log_warnings(report: DataFrame) -> None:
     problems = report.where("severity != 'info'").groupBy("item")
     for item, sets, example in problems.agg(F.count("*"), F.min("test_set")).collect():
         log.warning("%d test sets, such as %r, %s", sets, example, WARNINGS[item])
+
+
+def _log_summary(folder: str, records: DataFrame) -> None:
+    """Log the largest classes and the metrics of the largest test sets."""
+    if not log.isEnabledFor(logging.INFO):
+        return
+    classes = records.sparkSession.read.parquet(f"{folder}/target_distribution")
+    for row in classes.orderBy(F.desc("row_count")).take(LOGGED_ROWS):
+        log.info("%s: target %d (%s) has %d rows, %.1f%%", *row)
+    for row in records.select(*LOGGED_METRICS).orderBy(F.desc("dataset_size")).take(LOGGED_ROWS):
+        log.info("%s", row.asDict())
+    log.info("All results are in %s", folder)

@@ -1,4 +1,7 @@
-"""Loading delivered CSV files into a typed table, with a quarantine for what does not fit."""
+"""Loading delivered CSV files into a typed table, with a quarantine for what does not fit.
+
+A file is known by its id and name and is loaded once, so a rerun adds no row twice.
+"""
 
 from dataclasses import dataclass
 
@@ -7,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cellsieve.operators.skew import lookup_join
 from cellsieve.sources import files
 from cellsieve.sources.snapshots import new_snapshot, snapshots
-from cellsieve.sources.training_csv import FILE_KEY, REJECTED_SCHEMA, VALID_SCHEMA
+from cellsieve.sources.training_csv import (
+    FILE_KEY,
+    REJECTED_SCHEMA,
+    VALID_SCHEMA,
+    parse_records,
+    read_csv_folder,
+)
 from cellsieve.workspace import materialize
 
 
@@ -19,20 +28,14 @@ class Loaded:
     quarantine: DataFrame
 
 
-def ingest(records: DataFrame, folder: str) -> Loaded:
-    """Add the parsed records of files that ``folder`` does not hold yet, so a rerun adds nothing.
+def ingest_deliveries(deliveries: DataFrame, folder: str) -> Loaded:
+    """Add the files of a table of deliveries that ``folder`` does not hold yet."""
+    return _load(parse_records(_new_files(deliveries, folder)), folder)
 
-    One pass writes both the table and the quarantine, and they become visible together.
-    """
-    spark = records.sparkSession
-    if any(snapshots(spark, folder)):
-        earlier = read_loaded(spark, folder)
-        known = earlier.records.select(FILE_KEY).union(earlier.quarantine.select(FILE_KEY))
-        records = lookup_join(records, materialize(known.distinct()), FILE_KEY, "anti")
-    sorted_out = records.selectExpr("*", "IF(reason IS NULL, 'records', 'quarantine') AS part")
-    with new_snapshot(spark, folder) as load:
-        sorted_out.write.partitionBy("part").parquet(load)
-    return read_loaded(spark, folder)
+
+def ingest_folder(spark: SparkSession, csv_folder: str, folder: str) -> Loaded:
+    """Add the CSV files of a folder that ``folder`` does not hold yet."""
+    return _load(read_csv_folder(spark, csv_folder, lambda rows: _new_files(rows, folder)), folder)
 
 
 def read_loaded(spark: SparkSession, folder: str) -> Loaded:
@@ -44,3 +47,19 @@ def read_loaded(spark: SparkSession, folder: str) -> Loaded:
         return spark.read.schema(schema).parquet(*(p for p in paths if files.exists(spark, p)))
 
     return Loaded(read("records", VALID_SCHEMA), read("quarantine", REJECTED_SCHEMA))
+
+
+def _new_files(rows: DataFrame, folder: str) -> DataFrame:
+    if not any(snapshots(rows.sparkSession, folder)):
+        return rows
+    earlier = read_loaded(rows.sparkSession, folder)
+    known = earlier.records.select(FILE_KEY).union(earlier.quarantine.select(FILE_KEY))
+    return lookup_join(rows, materialize(known.distinct()), FILE_KEY, "anti")
+
+
+def _load(records: DataFrame, folder: str) -> Loaded:
+    """Write the table and the quarantine in one pass; they become visible together."""
+    sorted_out = records.selectExpr("*", "IF(reason IS NULL, 'records', 'quarantine') AS part")
+    with new_snapshot(records.sparkSession, folder) as load:
+        sorted_out.write.partitionBy("part").parquet(load)
+    return read_loaded(records.sparkSession, folder)

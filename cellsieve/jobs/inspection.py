@@ -25,7 +25,7 @@ def score_example(
 def describe_model(
     spark: SparkSession, models_dir: str, version: str, example: str = INSPECTION_EXAMPLE
 ) -> DataFrame:
-    """Load one version of any kind, and return its kind, its size and its verdict on ``example``."""
+    """Load any one version, and return its kind, its size and its verdict on ``example``."""
     model = load_model(spark, models_dir, version)
     return score_texts(_one_text(spark, example), ["id"], model).select(
         F.lit(version).alias("model_version"),
@@ -56,9 +56,8 @@ def inspect_models(
         return means.with_means(text, ["id"], "features").first().features
 
     encoded, features = run_together(spark, [encode_and_decode, embed])
-    outputs = F.zip_with(
-        "head_weights", "head_bias", lambda weights, bias: dot(weights, vector(features or [])) + bias
-    )
+    mean = vector(features or [])
+    outputs = F.zip_with("head_weights", "head_bias", lambda head, bias: dot(head, mean) + bias)
     numbers = f"{embedding_numbers}L + size(flatten(head_weights)) + size(head_bias)"
     return (
         read_table(spark, models_dir, "model_versions")

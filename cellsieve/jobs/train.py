@@ -1,4 +1,4 @@
-"""The training jobs: split labelled texts, fit a model, judge it on held-out rows and save it.
+"""The training jobs: split labelled texts, fit a model, test it on held-out rows and save it.
 
 Reports go to ``<models>/<version>/reports`` and to the log.
 """
@@ -24,7 +24,7 @@ from cellsieve.operators import cleaning, curves, metrics, sampling
 from cellsieve.operators.scoring import score_texts
 from cellsieve.sources import training_csv
 from cellsieve.sources.snapshots import publish
-from cellsieve.training.fine_tuning import tune_head
+from cellsieve.training.fine_tuning import tune_head, tune_transformer
 from cellsieve.training.logistic import fit_logistic
 from cellsieve.workspace import run_together, stage
 
@@ -59,14 +59,15 @@ def split_and_train(
     """Fit on a stratified share of texts with 0/1 targets, score them all, and save the model."""
     spark = texts.sparkSession
     split = sampling.stratified_split(texts, key, test_share, seed)
-    model = fit(split.where("split = 'train'").select(*key, "text", "target"))
+    model = fit(split.where("split = 'train'"))
 
-    def judge() -> Trained:
+    def assess() -> Trained:
         scored = stage(score_texts(split, key, model, threshold))
         holdout = _holdout_metrics(scored.where("split = 'test'"))
         return Trained(model, scored, _report(holdout, models_dir, version, "holdout"))
 
-    trained, _ = run_together(spark, [judge, partial(save_model, spark, model, models_dir, version)])
+    save = partial(save_model, spark, model, models_dir, version)
+    trained, _ = run_together(spark, [assess, save])
     return trained
 
 
@@ -144,15 +145,31 @@ def cross_validate(
     dealt = sampling.stratified_folds(texts, key, folds, seed)
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit(dealt.where(f"fold != {fold}").select(*key, "text", "target"))
+        model = fit(dealt.where(f"fold != {fold}"))
         return score_texts(dealt.where(f"fold = {fold}"), key, model, ARGMAX_THRESHOLD)
 
     parts = run_together(texts.sparkSession, [partial(score_fold, f + 1) for f in range(folds)])
-    scored = stage(reduce(DataFrame.unionByName, parts).drop("text"))
+    columns = [*key, "target", "fold", "prob_unsafe", "prediction"]
+    scored = stage(reduce(DataFrame.unionByName, parts).select(columns))
     _report(metrics.headline_metrics(scored, ["fold"]), models_dir, version, "folds")
     return scored
 
 
+def train_transformer(
+    texts: DataFrame,
+    key: Sequence[str],
+    tokens: DataFrame,
+    models_dir: str,
+    version: str = MODEL_VERSION,
+) -> Trained:
+    """Tune a transformer on pretrained ``tokens``, and report the tokens it attends to."""
+    fit = partial(tune_transformer, key=key, tokens=tokens)
+    trained = split_and_train(texts, key, models_dir, version, fit)
+    attention = trained.model.attention_by_token(trained.scored.where("split = 'test'"), key)
+    publish(attention, _report_table(models_dir, version, "attention"))
+    return trained
+
+
 def retrain_head(
     texts: DataFrame, key: Sequence[str], model: MeanEmbeddingModel, models_dir: str, version: str
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from cellsieve.operators.encoding import END, START, UNKNOWN, special_entries
 from cellsieve.operators.lookup import Lookup
 from cellsieve.sources.tables import SCHEMAS
 
+MAX_WORDS = MAX_TOKENS - 2
 NO_EMBEDDING = "a token has no embedding"
 # Short vectors are fastest as generated code. Long ones would make it too large for the JIT.
 MAX_UNROLLED_WIDTH = 8
@@ -50,19 +51,19 @@ class TokenMeans:
 
     def __init__(self, tokens: DataFrame, token_vector: Column, width: int):
         # A token without an embedding spoils every sum with NaN. The last entry counts tokens.
-        entry = F.when(F.expr("embedding IS NULL"), vector([np.nan] * width)).otherwise(token_vector)
+        entry = F.when(F.isnull("embedding"), vector([np.nan] * width)).otherwise(token_vector)
         self.lookup = Lookup(tokens.select("token", F.array_append(entry, 1.0)))
         special = special_entries(self.lookup)
         self._unknown = special[UNKNOWN]
-        self._frame = np.add(special[START], special[END])[:width]
+        self._frame = np.add(special[START], special[END])[:width].tolist()
 
     def with_means(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Add the mean vector, or null if the text is null or a token has no embedding."""
-        summed = self.lookup.with_word_sums(rows, key, name, self._unknown, max_words=MAX_TOKENS - 2)
+        summed = self.lookup.with_word_sums(rows, key, name, self._unknown, max_words=MAX_WORDS)
         width = len(self._frame)
         count = F.expr(f"{name}[{width}] + 2")
         if width <= MAX_UNROLLED_WIDTH:
-            means = F.array(*((F.get(name, i) + x) / count for i, x in enumerate(self._frame.tolist())))
+            means = F.array(*((F.get(name, i) + x) / count for i, x in enumerate(self._frame)))
         else:
             sums = F.slice(name, 1, width)
             means = F.zip_with(sums, vector(self._frame), lambda total, x: (total + x) / count)

@@ -20,12 +20,14 @@ from cellsieve.models.mean_embedding import STATUS, Head, HeadScorer, MeanEmbedd
 from cellsieve.models.text_classifier import TextClassifier
 from cellsieve.models.transformer import TransformerClassifier
 from cellsieve.models.word_weights import NaiveBayes, WordWeights
+from cellsieve.operators.skew import table_bytes
 from cellsieve.sources import files
 from cellsieve.sources.snapshots import latest_snapshot, new_snapshot
 from cellsieve.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+MAX_HEADS_BYTES = 2**20
 PARTS = ("model", "tokenizer")
 KINDS = {
     "mean_embedding": MeanEmbeddingModel,
@@ -84,6 +86,8 @@ def shared_tokens(spark: SparkSession, models_dir: str) -> DataFrame:
 def load_usable_heads(spark: SparkSession, models_dir: str) -> HeadScorer:
     """Load every usable row of model_versions into one scorer, and report the others."""
     versions = read_table(spark, models_dir, "model_versions").selectExpr("*", f"{STATUS} status")
+    if table_bytes(versions) > MAX_HEADS_BYTES:
+        raise ValueError(f"{models_dir} has too many models to score with all of them at once")
     heads = []
     for row in versions.collect():
         if row.status == "ok":

@@ -29,19 +29,17 @@ class TextClassifier(Model):
     def __init__(self, tokenizer: PipelineModel, regression: LogisticRegressionModel):
         self.tokenizer, self.regression = tokenizer, regression
 
+    @staticmethod
+    def with_features(texts: DataFrame) -> DataFrame:
+        """Add ``_features`` ahead of time. Store the result to share it among several fits."""
+        return _with_features(texts, _new_tokenizer())
+
     @classmethod
     def fit(
         cls, texts: DataFrame, penalty: float = PENALTY, iterations: int = ITERATIONS
     ) -> "TextClassifier":
-        """Learn from the non-null ``text`` and the 0/1 ``target`` of all given rows."""
-        tokenizer = PipelineModel(
-            [
-                RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_PATTERN, gaps=False),
-                HashingTF(
-                    inputCol="_words", outputCol="_features", numFeatures=HASHED_FEATURES, binary=True
-                ),
-            ]
-        )
+        """Learn from the ``text`` and the 0/1 ``target`` of all given rows."""
+        tokenizer = _new_tokenizer()
         estimator = LogisticRegression(
             featuresCol="_features",
             labelCol="target",
@@ -51,18 +49,18 @@ class TextClassifier(Model):
             elasticNetParam=L1_SHARE,
         )
         # The estimator reads its input twice, and tokenising costs more than all its iterations.
-        features = tokenizer.transform(texts.selectExpr("text AS _text", "target"))
-        features = features.select("_features", "target").persist()
+        features = _with_features(texts, tokenizer).select("_features", "target").persist()
         try:
+            if features.count() == 0:
+                raise ValueError("There are no labelled rows to train on")
             regression = estimator.fit(features)
         finally:
             features.unpersist()
         return cls(tokenizer, regression.setProbabilityCol("").setPredictionCol(""))
 
     def with_logits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        features = self.tokenizer.transform(rows.selectExpr("*", "coalesce(text, '') AS _text"))
         logit = F.when(F.expr("text IS NOT NULL"), vector_to_array(F.col("_outputs"))[1])
-        return self.regression.transform(features).select(
+        return self.regression.transform(_with_features(rows, self.tokenizer)).select(
             *rows.columns, logit.alias("logit"), F.expr(f"nvl2(text, NULL, '{NULL_TEXT}') AS error")
         )
 
@@ -81,3 +79,18 @@ class TextClassifier(Model):
             lambda: LogisticRegressionModel.load(model_dir),
         ]
         return cls(*run_together(spark, readers))
+
+
+def _new_tokenizer() -> PipelineModel:
+    split = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_PATTERN, gaps=False)
+    hashing = HashingTF(
+        inputCol="_words", outputCol="_features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    return PipelineModel([split, hashing])
+
+
+def _with_features(rows: DataFrame, tokenizer: PipelineModel) -> DataFrame:
+    if "_features" in rows.columns:
+        return rows
+    filled = rows.selectExpr("*", "coalesce(text, '') AS _text")
+    return tokenizer.transform(filled).drop("_text", "_words")

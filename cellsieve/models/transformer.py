@@ -34,7 +34,8 @@ class TransformerClassifier(Model):
         weights = self.weights
 
         def transformer_logits(ids: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([logits for logits, *_ in _run(weights, ids)], dtype=float))
+            parts = [logits for logits, _, _ in _run(weights, ids)]
+            return pa.array(np.concatenate(parts, dtype=float))
 
         logit = batch_udf(transformer_logits, "double")("input_ids")
         return (
@@ -62,9 +63,8 @@ class TransformerClassifier(Model):
         per_token = (
             self._tokenizer.encode_subwords(rows, key)
             .withColumn("shares", batch_udf(attention_shares, "array<double>")("input_ids"))
-            .selectExpr(
-                "size(shares) AS tokens", "inline(arrays_zip(input_ids, shares)) AS (token_id, share)"
-            )
+            .withColumn("tokens", F.size("shares"))
+            .selectExpr("tokens", "inline(arrays_zip(input_ids, shares)) AS (token_id, share)")
             .groupBy("token_id")
             .agg(
                 F.expr("count(*) AS occurrences"),

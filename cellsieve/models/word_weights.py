@@ -84,7 +84,7 @@ class NaiveBayes(WordWeights):
 
     @classmethod
     def fit(cls, texts: DataFrame) -> "NaiveBayes":
-        """Learn from the non-null ``text`` and the 0/1 ``target`` of all given rows, in one pass."""
+        """Learn from the non-null ``text`` and the 0/1 ``target`` of the rows, in one pass."""
         return cls(materialize(count_words(texts)))
 
     @cached_property

@@ -50,7 +50,7 @@ def with_targets(test_rows: DataFrame) -> DataFrame:
 
 def complete_test_rows(test_rows: DataFrame) -> DataFrame:
     """Keep the rows that have both label and note, with their integer ``target``."""
-    return with_targets(test_rows.where(IS_COMPLETE))
+    return test_rows.where(IS_COMPLETE).withColumn("target", lenient_integer(F.col("note")))
 
 
 def with_cut_texts(rows: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
@@ -78,9 +78,8 @@ def training_texts(rows: DataFrame, missing_text: str | None = MISSING_TEXT) ->
 
 def binary_training_texts(rows: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
     """Return the :func:`training_texts` that a safe/unsafe classifier can learn from."""
-    return training_texts(rows, missing_text).where(IS_BINARY).withColumn(
-        "target", F.expr("int(target)")
-    )
+    binary = training_texts(rows, missing_text).where(IS_BINARY)
+    return binary.withColumn("target", F.expr("int(target)"))
 
 
 def logged_scores(score_log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -90,17 +89,18 @@ def logged_scores(score_log: DataFrame, threshold: float = THRESHOLD) -> DataFra
     prediction 0 and no time. A time that is null, negative or not finite counts as none too.
     """
     timed = f"{HAS_PROBABILITY} AND elapsed_s >= 0 AND elapsed_s < double('inf')"
+    usable = f"IF({HAS_PROBABILITY}, prob_unsafe, NULL)"
     return score_log.withColumnRenamed("note", "target").withColumns(
         {
-            "prob_unsafe": F.expr(f"IF({HAS_PROBABILITY}, prob_unsafe, {FAILED_PROBABILITY}D)"),
-            "prediction": threshold_decision(f"IF({HAS_PROBABILITY}, prob_unsafe, NULL)", threshold),
-            "failed": F.expr(f"({HAS_PROBABILITY}) IS NOT TRUE"),
+            "prob_unsafe": F.expr(f"coalesce({usable}, {FAILED_PROBABILITY}D)"),
+            "prediction": threshold_decision(usable, threshold),
+            "failed": F.expr(f"{usable} IS NULL"),
             "seconds": F.expr(f"IF({timed}, elapsed_s, 0D)"),
         }
     )
 
 
-def judged_scores(score_log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def labelled_scores(score_log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Return the :func:`logged_scores` that have a target, failed ones included."""
     return logged_scores(score_log, threshold).where("target IS NOT NULL")
 

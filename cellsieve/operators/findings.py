@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellsieve.operators.ordered import top_per_group
 
 # The counts in a report, and the scored cells that each covers.
-VERDICTS = {"cells": "true", "failed": "failed", "flagged": "prediction = 1"}
+CELL_COUNTS = {"cells": "true", "failed": "failed", "flagged": "prediction = 1"}
 FLAGGED_PCT = "100D * flagged / cells AS flagged_pct"
 # Probabilities are ranked at this many decimals, so that noise in the last bits decides no place.
 RANKING_DECIMALS = 9
@@ -14,7 +14,7 @@ RANKING_DECIMALS = 9
 
 def verdict_counts() -> list[Column]:
     """Aggregate scored cells into cells, failed and flagged."""
-    return [F.expr(f"count_if({case}) AS {name}") for name, case in VERDICTS.items()]
+    return [F.expr(f"count_if({case}) AS {name}") for name, case in CELL_COUNTS.items()]
 
 
 def column_report(scored_cells: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def merge_verdicts(findings: DataFrame, scored_cells: DataFrame, version: str) -
     """Merge a model's verdicts into a findings table by cell_id.
 
     An open finding becomes 'confirmed' or 'cleared', and any other flagged cell is 'new'. Findings
-    that this version has already judged stay as they are, so merging twice changes nothing.
+    that this version has already scored stay as they are, so merging twice changes nothing.
     """
     stored = findings.select("cell_id", F.struct(*findings.columns).alias("stored"))
     verdicts = scored_cells.select("cell_id", "dataset_id", "prob_unsafe", "prediction")
@@ -63,10 +63,10 @@ def merge_verdicts(findings: DataFrame, scored_cells: DataFrame, version: str) -
         return f"""struct(cell_id, dataset_id, {status} AS status, prob_unsafe,
                           {previous_prob} AS previous_prob, version AS model_version)"""
 
-    reviewed = finding("IF(prediction = 1, 'confirmed', 'cleared')", "stored.prob_unsafe")
+    rescored = finding("IF(prediction = 1, 'confirmed', 'cleared')", "stored.prob_unsafe")
     merged = f"""CASE
         WHEN prediction IS NULL OR stored.model_version = version THEN stored
-        WHEN stored.status != 'cleared' THEN {reviewed}
+        WHEN stored.status != 'cleared' THEN {rescored}
         WHEN prediction = 1 THEN {finding("'new'", "double(NULL)")}
         ELSE stored
     END AS finding"""

@@ -119,13 +119,11 @@ class Lookup:
             F.when(F.expr("coalesce(_position, 0) = 0"), F.struct(*rows.columns)).alias("_row"),
         )
         sample = sample_keys(thinned(rows).select(each_item), ["_key"])
+        placed_value = F.expr("nvl2(_position, struct(_position, _value), NULL)")
         regrouped = (
             split_join(exploded, self._table, ["_key"], "left", sample)
             .groupBy(*row_key)
-            .agg(
-                F.expr("first(_row, true) AS _row"),
-                F.expr("collect_set(IF(_position >= 0, struct(_position, _value), NULL)) AS _found"),
-            )
+            .agg(F.first("_row", True).alias("_row"), F.collect_set(placed_value).alias("_found"))
         )
         return regrouped.selectExpr("_row.*", f"sort_array(_found)._value AS {name}")
 
@@ -144,12 +142,12 @@ def _take(lists: pa.ListArray, keys: pa.Array, index: pd.Index, values: pa.Array
 
 
 def _sum(
-    lists: pa.ListArray, keys: pa.Array, index: pd.Index, vectors: pa.Array, unknown: Sequence[float]
+    lists: pa.ListArray, keys: pa.Array, index: pd.Index, values: pa.Array, unknown: Sequence[float]
 ) -> pa.ListArray:
     found, owner = positions(keys, index, lists.flatten()), owners(lists)
     # Position -1 picks the stand-in from the end.
     sums = [
         np.bincount(owner, np.append(numbers, stand_in)[found], len(lists))
-        for numbers, stand_in in zip(as_matrix(vectors, len(unknown)).T, unknown)
+        for numbers, stand_in in zip(as_matrix(values, len(unknown)).T, unknown)
     ]
     return as_lists(np.column_stack(sums).astype(float))

@@ -88,7 +88,8 @@ def with_running(
 
     slices = sliced.groupBy(*keys, SLICE).agg(*(c.alias(name) for name, c in summary.items()))
     # The window leaves the rows partitioned and sorted just as a merge join needs them.
-    joined = sliced.withColumns(within).join(slices.withColumns(carried).hint("merge"), [*keys, SLICE])
+    from_others = slices.withColumns(carried).hint("merge")
+    joined = sliced.withColumns(within).join(from_others, [*keys, SLICE])
     return joined.select(*sliced.columns, *(F.expr(r).alias(name) for name, r in result.items()))
 
 

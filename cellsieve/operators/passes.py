@@ -59,7 +59,7 @@ def repeated_passes(rows: DataFrame) -> Iterator[Callable[[Measure, Any], np.nda
 
 def partial_row(part: int, vector: np.ndarray) -> pa.Table:
     """Return a vector as a row of ``PARTIAL_SCHEMA``."""
-    return pa.table({"part": pa.array([part], pa.int32()), "total": [vector.astype(float).tobytes()]})
+    return pa.table({"part": np.int32([part]), "total": [vector.astype(float).tobytes()]})
 
 
 def tree_sum(partials: DataFrame, parts: int) -> np.ndarray | None:

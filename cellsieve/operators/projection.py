@@ -44,10 +44,9 @@ def principal_plane(rows: DataFrame, dimensions: int) -> DataFrame:
     covariance = products.reshape(dimensions, dimensions) - np.outer(shift, shift)
     axes = np.linalg.eigh(covariance).eigenvectors[:, [-1, -2]]
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), [0, 1]])
-    centre = (first.embedding + shift) @ axes
-    return usable.withColumns(
-        {name: dot("embedding", vector(axes[:, i])) - float(centre[i]) for i, name in enumerate("xy")}
-    )
+    mean = first.embedding + shift
+    x, y = (dot("embedding", vector(axis)) - float(mean @ axis) for axis in axes.T)
+    return usable.withColumns({"x": x, "y": y})
 
 
 def neighbour_map(

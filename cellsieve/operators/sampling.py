@@ -33,8 +33,8 @@ def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED
         candidates = materialize(rows.where(order[0] < int((2 * share - 1) * 2**63)))
         if candidates.count() >= size:
             rows = candidates
-    drawn = rows.orderBy(*order).limit(size)
-    return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy(*order)))
+    drawn = with_row_numbers(rows, order, "draw_no").where(f"draw_no < {size}")
+    return drawn.withColumn("draw_no", F.expr("int(draw_no + 1)"))
 
 
 def stratified_split(
@@ -48,9 +48,7 @@ def stratified_split(
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     dealt = _deal(rows, key, seed, lambda classes: _test_quotas(classes, test_share))
-    return dealt.withColumn("split", F.expr("IF(_cuts_ahead > 0, 'test', 'train')")).drop(
-        "_cuts_ahead"
-    )
+    return dealt.select(*rows.columns, F.expr("IF(_cuts_ahead > 0, 'test', 'train') AS split"))
 
 
 def stratified_folds(
@@ -61,7 +59,7 @@ def stratified_folds(
         raise ValueError(f"At least two folds are needed, not {folds}")
     cuts = f"transform(sequence(1, {folds - 1}), i -> class_size * i div {folds}) AS cuts"
     dealt = _deal(rows, key, seed, lambda classes: classes.selectExpr("target", cuts))
-    return dealt.withColumn("fold", F.expr(f"{folds} - _cuts_ahead")).drop("_cuts_ahead")
+    return dealt.select(*rows.columns, F.expr(f"{folds} - _cuts_ahead AS fold"))
 
 
 def _draw(key: Sequence[str], seed: int) -> Column:
@@ -76,15 +74,16 @@ def _test_quotas(classes: DataFrame, test_share: float) -> DataFrame:
     places = math.ceil(total * Fraction(str(test_share)))
     left_over = places - sum(size * places // total * count for size, count in of_size.items())
 
+    # Serve whole sizes in order of remainder until the places left over run out.
+    queue = sorted((size * places % total, size) for size in of_size)
+    while queue and left_over >= of_size[queue[-1][1]]:
+        left_over -= of_size[queue.pop()[1]]
+    remainder, size = queue[-1] if queue else (0, 0)
+
     claim = f"CAST(class_size AS decimal(19, 0)) * {places}BD"
-    served = "false"
-    for size in sorted(of_size, key=lambda size: (size * places % total, size), reverse=True):
-        if left_over < of_size[size]:
-            ahead = f"array({size * places % total}L, {size}L)"
-            served = f"array(bigint({claim} % {total}), class_size) > {ahead}"
-            break
-        left_over -= of_size[size]
+    served = f"array(bigint({claim} % {total}), class_size) > array({remainder}L, {size}L)"
     if left_over:
+        # Only some classes of the next size get a place: those with the lowest targets.
         classes = with_row_numbers(classes, [F.col("class_size") != size, "target"], "turn")
         served += f" OR turn < {left_over}"
     return classes.selectExpr("target", f"array({claim} div {total} + int({served})) AS cuts")

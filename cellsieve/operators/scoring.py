@@ -56,15 +56,9 @@ def score_test_rows(test_rows: DataFrame, model: Model, threshold: float = THRES
     """Score the cut labels of test rows. Incomplete rows stay, with nulls in all added columns."""
     labelled = with_targets(test_rows).withColumn("label", F.expr("nvl2(target, label, NULL)"))
     texts = with_cut_texts(labelled).drop("label", "note")
+    scored = score_texts(texts, ["row_id"], model, threshold).drop("text", "final_length", "logit")
     results = ("prob_unsafe", "prediction", "failed", "error")
-    return score_texts(texts, ["row_id"], model, threshold).selectExpr(
-        "row_id",
-        "test_set",
-        "target",
-        "original_length",
-        "truncated",
-        *(f"nvl2(target, {result}, NULL) AS {result}" for result in results),
-    )
+    return scored.withColumns({name: F.expr(f"nvl2(target, {name}, NULL)") for name in results})
 
 
 def cell_texts(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -145,9 +139,10 @@ def compare_heads(
     )
     in_order = sorted(range(len(versions)), key=versions.__getitem__)
     pairs = ", ".join(f"array({a}, {b})" for a, b in combinations(in_order, 2))
+    counts = [F.expr(f"sum(IF({case}, count, 0)) AS {name}") for name, case in PAIR_COUNTS.items()]
     return (
         patterns.selectExpr("*", f"explode(CAST(array({pairs}) AS array<array<int>>)) AS pair")
         .selectExpr("*", "predictions[pair[0]] AS a", "predictions[pair[1]] AS b")
         .groupBy(F.expr("versions[pair[0]] AS model_a"), F.expr("versions[pair[1]] AS model_b"))
-        .agg(*(F.expr(f"sum(IF({case}, count, 0)) AS {name}") for name, case in PAIR_COUNTS.items()))
+        .agg(*counts)
     )

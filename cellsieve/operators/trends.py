@@ -8,7 +8,7 @@ from cellsieve.functions.probability import argmax_decision, log_loss, unsafe_lo
 from cellsieve.functions.rates import CELLS, RATES, confusion_counts, fraction_order, rates
 from cellsieve.functions.times import utc_date, utc_stamp
 from cellsieve.operators import curves, metrics
-from cellsieve.operators.cleaning import judged_scores
+from cellsieve.operators.cleaning import labelled_scores
 from cellsieve.operators.ordered import with_range_slices, with_row_numbers, with_running
 from cellsieve.workspace import materialize
 
@@ -18,7 +18,7 @@ TRAILING_DAYS = 7
 
 def run_records(score_log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Return the evaluation record of each logged run, stamped with the time of its last row."""
-    scored = judged_scores(score_log, threshold)
+    scored = labelled_scores(score_log, threshold)
     counts = scored.groupBy(*RUN_KEYS).agg(
         *confusion_counts(),
         F.expr("max(scored_at) AS ended_at"),
@@ -87,7 +87,7 @@ def leaderboard(scored: DataFrame) -> DataFrame:
 
 
 def epoch_metrics(holdout_logits: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Judge each model and epoch by its two-logit outputs for the (id, target) in ``labelled``.
+    """Measure each model and epoch by its two-logit outputs for the (id, target) in ``labelled``.
 
     ``is_best`` marks each model's earliest epoch with the highest F1.
     """
@@ -98,7 +98,7 @@ def epoch_metrics(holdout_logits: DataFrame, labelled: DataFrame) -> DataFrame:
         .agg(F.max(unsafe_logit("logits")).alias("logit"))
         .where("logit IS NOT NULL")
     )
-    judged = outputs.join(labelled.select("id", "target"), "id").withColumn(
+    decided = outputs.join(labelled.select("id", "target"), "id").withColumn(
         "prediction", argmax_decision("logit")
     )
     loss = F.avg(log_loss("logit", "target")).alias("loss")
@@ -106,6 +106,6 @@ def epoch_metrics(holdout_logits: DataFrame, labelled: DataFrame) -> DataFrame:
         fraction_order(*RATES["f1_unsafe"]).desc(), "epoch_no"
     )
     is_best = (F.row_number().over(best_first) == 1).alias("is_best")
-    return metrics.headline_metrics(judged, keys, loss).select(
+    return metrics.headline_metrics(decided, keys, loss).select(
         *keys, "row_count", "loss", *metrics.HEADLINE_RATES, is_best
     )

@@ -1,4 +1,4 @@
-"""Judging and inspecting the saved models."""
+"""Evaluating and inspecting the saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

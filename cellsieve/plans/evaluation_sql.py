@@ -4,6 +4,7 @@ from cellsieve.plans.shared_sql import (
     ACCURACY,
     COMPLETE_ROWS,
     CONFUSION,
+    USABLE_MODELS,
     areas,
     averaged_scores,
     probabilities,
@@ -66,13 +67,10 @@ FROM model_versions LEFT JOIN {probabilities(_EXAMPLE)} USING (model_version)
 """
 
 COMPARE_SAVED_MODELS = f"""
-WITH usable AS (
-    SELECT list(model_version) FROM model_versions
-    WHERE num_labels IN (1, 2) AND len(head_weights) > 0 AND len(head_bias) > 0
-), verdicts AS (
+WITH verdicts AS (
     SELECT row_id, model_version, coalesce(probability >= 0.5, false) AS flags,
            flags::INT = target AS hit
-    FROM (SELECT *, unnest((FROM usable)) AS model_version FROM {COMPLETE_ROWS})
+    FROM (SELECT *, unnest({USABLE_MODELS}).model_version AS model_version FROM {COMPLETE_ROWS})
     LEFT JOIN {probabilities(COMPLETE_ROWS)} USING (text, model_version)
     WHERE target IN (0, 1)
 )

@@ -17,7 +17,7 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def true_vs_predicted_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's true and predicted classes side by side."""
-    return profiling.true_and_predicted_distribution(_judged_scores(spark, data_dir), RUN)
+    return profiling.true_and_predicted_distribution(_labelled_scores(spark, data_dir), RUN)
 
 
 def probability_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +49,17 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each run's ROC curve."""
-    return curves.rank_scores(_judged_scores(spark, data_dir), RUN).roc_auc()
+    return curves.rank_scores(_labelled_scores(spark, data_dir), RUN).roc_auc()
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of each run with two classes, without redundant points."""
-    return curves.rank_scores(_judged_scores(spark, data_dir), RUN).roc_curve()
+    return curves.rank_scores(_labelled_scores(spark, data_dir), RUN).roc_curve()
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact precision-recall curve of each binary run."""
-    return curves.rank_scores(_judged_scores(spark, data_dir), RUN).precision_recall_curve()
+    return curves.rank_scores(_labelled_scores(spark, data_dir), RUN).precision_recall_curve()
 
 
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_over_run_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's runs in order, marking those less accurate than the one before."""
-    return trends.run_changes(_judged_scores(spark, data_dir))
+    return trends.run_changes(_labelled_scores(spark, data_dir))
 
 
 def write_evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.logged_scores(read_table(spark, data_dir, "score_log"))
 
 
-def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.judged_scores(read_table(spark, data_dir, "score_log"))
+def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.labelled_scores(read_table(spark, data_dir, "score_log"))
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.outcome_counts(_judged_scores(spark, data_dir), RUN)
+    return metrics.outcome_counts(_labelled_scores(spark, data_dir), RUN)

@@ -4,7 +4,7 @@ from cellsieve.plans.shared_sql import (
     ACCURACY,
     ALL_SCORES,
     CONFUSION,
-    JUDGED_SCORES,
+    LABELLED_SCORES,
     areas,
     averaged_scores,
     ratio,
@@ -22,7 +22,7 @@ SELECT run_id, class_value, CASE class_value WHEN 0 THEN 'SAFE' ELSE 'UNSAFE' EN
        100 * true_count / n AS true_pct, 100 * predicted_count / n AS predicted_pct
 FROM (
     SELECT run_id, n, unnest([target, prediction]) AS class_value, unnest([true, false]) AS is_true
-    FROM (SELECT *, count(*) OVER (PARTITION BY run_id) AS n FROM {JUDGED_SCORES})
+    FROM (SELECT *, count(*) OVER (PARTITION BY run_id) AS n FROM {LABELLED_SCORES})
 )
 GROUP BY run_id, class_value, n
 """
@@ -44,7 +44,7 @@ SELECT run_id, unnest([0, 0, 1, 1]) AS true_label, unnest([0, 1, 0, 1]) AS predi
        unnest(['Safe', 'Safe', 'Unsafe', 'Unsafe']) AS true_name,
        unnest(['Safe', 'Unsafe', 'Safe', 'Unsafe']) AS predicted_name,
        unnest([tn, fp, fn, tp]) AS row_count
-FROM (SELECT run_id, {CONFUSION} FROM {JUDGED_SCORES} GROUP BY run_id)
+FROM (SELECT run_id, {CONFUSION} FROM {LABELLED_SCORES} GROUP BY run_id)
 """
 
 CLASSIFICATION_METRICS = f"""
@@ -55,8 +55,8 @@ SELECT run_id, row_count, tn + tp AS correct, accuracy,
        {ratio("fp", "tn + fp")} AS false_positive_rate,
        {ratio("fn", "tp + fn")} AS false_negative_rate
 FROM (SELECT run_id, count(*) AS row_count, {CONFUSION}, {ACCURACY} AS accuracy
-      FROM {JUDGED_SCORES} GROUP BY run_id)
-JOIN {averaged_scores(JUDGED_SCORES, "run_id")} USING (run_id)
+      FROM {LABELLED_SCORES} GROUP BY run_id)
+JOIN {averaged_scores(LABELLED_SCORES, "run_id")} USING (run_id)
 """
 
 CLASSIFICATION_REPORT = f"""
@@ -65,7 +65,7 @@ WITH classes AS (
            count(*) FILTER (prediction = class) AS guessed, count(*) FILTER (target = class) AS n,
            {ratio("hits", "guessed")} AS pr, {ratio("hits", "n")} AS re,
            {ratio("2 * pr * re", "pr + re")} AS f
-    FROM (SELECT *, unnest([0, 1]) AS class FROM {JUDGED_SCORES}) GROUP BY run_id, class
+    FROM (SELECT *, unnest([0, 1]) AS class FROM {LABELLED_SCORES}) GROUP BY run_id, class
 )
 SELECT run_id, ['Safe', 'Unsafe'][class + 1] AS entry, pr AS "precision", re AS recall, f AS f1,
        n AS support
@@ -86,17 +86,17 @@ FROM classes GROUP BY run_id
 ROC_AUC = f"""
 SELECT run_id, row_count, class_count, roc_auc
 FROM (SELECT run_id, count(*) AS row_count, count(DISTINCT target) AS class_count
-      FROM {JUDGED_SCORES} GROUP BY run_id)
-JOIN {areas(JUDGED_SCORES, "run_id")} USING (run_id)
+      FROM {LABELLED_SCORES} GROUP BY run_id)
+JOIN {areas(LABELLED_SCORES, "run_id")} USING (run_id)
 """
 
 ROC_CURVE = f"""
 WITH runs AS (
-    SELECT run_id, max(target) AS positive FROM {JUDGED_SCORES}
+    SELECT run_id, max(target) AS positive FROM {LABELLED_SCORES}
     GROUP BY run_id HAVING count(DISTINCT target) = 2
 ), ties AS (
     SELECT run_id, p, count(*) FILTER (target = positive) AS pos, count(*) - pos AS neg
-    FROM {JUDGED_SCORES} JOIN runs USING (run_id) GROUP BY run_id, p
+    FROM {LABELLED_SCORES} JOIN runs USING (run_id) GROUP BY run_id, p
 )
 SELECT run_id, (sum(neg) OVER down)::BIGINT AS fp, (sum(pos) OVER down)::BIGINT AS tp,
        p AS threshold, fp / sum(neg) OVER run AS fpr, tp / sum(pos) OVER run AS tpr
@@ -108,13 +108,13 @@ UNION ALL SELECT run_id, 0, 0, NULL, 0, 0 FROM runs
 
 PRECISION_RECALL_CURVE = f"""
 WITH runs AS (
-    SELECT run_id, count(*) FILTER (target = 1) AS positives FROM {JUDGED_SCORES}
+    SELECT run_id, count(*) FILTER (target = 1) AS positives FROM {LABELLED_SCORES}
     GROUP BY run_id HAVING bool_and(target IN (0, 1)) OR bool_and(target IN (-1, 1))
 )
 SELECT DISTINCT run_id, count(*) FILTER (target = 1) OVER down AS tp,
        count(*) FILTER (target != 1) OVER down AS fp, p AS threshold,
        tp / (tp + fp) AS "precision", coalesce(tp / nullif(positives, 0), 1) AS recall
-FROM {JUDGED_SCORES} JOIN runs USING (run_id) WINDOW down AS (PARTITION BY run_id ORDER BY p DESC)
+FROM {LABELLED_SCORES} JOIN runs USING (run_id) WINDOW down AS (PARTITION BY run_id ORDER BY p DESC)
 UNION ALL SELECT run_id, 0, 0, NULL, 1, 0 FROM runs
 """
 
@@ -142,7 +142,7 @@ SELECT *, lag(run_id) OVER history AS previous_run_id,
 FROM (
     SELECT model_version, run_id, max(scored_at) AT TIME ZONE 'UTC' AS ended_at,
            count(*) AS row_count, {ACCURACY} AS accuracy
-    FROM {JUDGED_SCORES} GROUP BY model_version, run_id
+    FROM {LABELLED_SCORES} GROUP BY model_version, run_id
 )
 WINDOW history AS (PARTITION BY model_version ORDER BY ended_at, run_id)
 """
@@ -154,7 +154,7 @@ FROM (
     SELECT model_version, run_id, count(*) AS dataset_size, sum(spent) AS inference_time,
            strftime(max(scored_at) AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') AS stamp,
            {ACCURACY} AS accuracy, {CONFUSION}
-    FROM {JUDGED_SCORES} GROUP BY model_version, run_id
+    FROM {LABELLED_SCORES} GROUP BY model_version, run_id
 )
-JOIN {areas(JUDGED_SCORES, "model_version, run_id")} USING (model_version, run_id)
+JOIN {areas(LABELLED_SCORES, "model_version, run_id")} USING (model_version, run_id)
 """

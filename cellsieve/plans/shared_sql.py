@@ -35,13 +35,25 @@ ALL_SCORES = """(
     SELECT score_id, run_id, model_version, row_id, scored_at, note AS target, NOT ok AS failed,
            CASE WHEN ok THEN prob_unsafe + 0 ELSE 0.5 END AS p,
            (ok AND prob_unsafe >= 0.5)::INT AS prediction,
-           CASE WHEN ok AND isfinite(elapsed_s) AND elapsed_s >= 0 THEN elapsed_s ELSE 0 END AS spent
+           if(ok AND isfinite(elapsed_s) AND elapsed_s >= 0, elapsed_s, 0) AS spent
     FROM (SELECT *, coalesce(NOT isnan(prob_unsafe) AND prob_unsafe BETWEEN 0 AND 1, false) AS ok
           FROM score_log)
 )"""
-JUDGED_SCORES = f"(SELECT * FROM {ALL_SCORES} WHERE target IS NOT NULL)"
+LABELLED_SCORES = f"(SELECT * FROM {ALL_SCORES} WHERE target IS NOT NULL)"
 BINARY_SCORES = f"(SELECT * FROM {ALL_SCORES} WHERE target IN (0, 1) AND NOT failed)"
 
+# The list of usable models; of two outputs, the first is subtracted from the second.
+USABLE_MODELS = """(
+    SELECT list({
+        model_version: model_version,
+        weights: list_transform(
+            head_weights[-1], lambda w, i: w::DOUBLE - (num_labels - 1) * head_weights[1][i]
+        ),
+        bias: head_bias[-1]::DOUBLE - (num_labels - 1) * head_bias[1]
+    })
+    FROM model_versions WHERE num_labels IN (1, 2) AND len(head_weights) > 0 AND len(head_bias) > 0
+)"""
+
 CONFUSION = """
     count(*) FILTER (target = 0 AND prediction = 0) AS tn,
     count(*) FILTER (target = 0 AND prediction = 1) AS fp,
@@ -97,19 +109,13 @@ def tokens(rows: str) -> str:
 def probabilities(rows: str) -> str:
     """The probability that each usable model gives each distinct text that it can score."""
     return f"""(
-        SELECT text, model_version,
-               1 / (1 + exp(-(last_bias + avg(list_dot_product(e, last_head)) - (num_labels - 1)
-                              * (first_bias + avg(list_dot_product(e, first_head)))))) AS probability
-        FROM (SELECT text, embedding::DOUBLE[] AS e, 1 AS everywhere FROM {tokens(rows)})
-        JOIN (
-            SELECT model_version, num_labels, 1 AS everywhere,
-                   head_weights[1]::DOUBLE[] AS first_head, head_bias[1]::DOUBLE AS first_bias,
-                   head_weights[-1]::DOUBLE[] AS last_head, head_bias[-1]::DOUBLE AS last_bias
-            FROM model_versions
-            WHERE num_labels IN (1, 2) AND len(head_weights) > 0 AND len(head_bias) > 0
-        ) USING (everywhere)
-        GROUP BY text, model_version, num_labels, first_bias, last_bias
-        HAVING count(e) = count(*)
+        SELECT text, m.model_version, 1 / (1 + exp(-(m.bias + avg(product)))) AS probability
+        FROM (
+            SELECT text, m, list_dot_product(embedding::DOUBLE[], m.weights) AS product
+            FROM (SELECT *, unnest({USABLE_MODELS}) AS m FROM {tokens(rows)})
+        )
+        GROUP BY text, m.model_version, m.bias
+        HAVING count(product) = count(*)
     )"""
 
 

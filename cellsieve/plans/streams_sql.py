@@ -7,7 +7,7 @@ from cellsieve.plans.shared_sql import (
     CONFUSION,
     CORPUS,
     CSV_RECORDS,
-    JUDGED_SCORES,
+    LABELLED_SCORES,
     ratio,
     scored,
     words,
@@ -43,7 +43,7 @@ STREAM_RUNNING_METRICS = f"""
 SELECT run_id, count(*) AS row_count, count(*) FILTER (failed) AS failed, {CONFUSION},
        {ACCURACY} AS accuracy, {ratio("tn", "tn + fp")} AS specificity,
        {ratio("tp", "tp + fn")} AS sensitivity
-FROM {JUDGED_SCORES} GROUP BY run_id
+FROM {LABELLED_SCORES} GROUP BY run_id
 """
 
 STREAM_LATEST_SCORES = f"""

@@ -45,7 +45,8 @@ WITH RECURSIVE placed AS (
     SELECT row_id, flatten(list(coalesce(ids, [{_id_of("[UNK]")}]) ORDER BY place))[:510] AS ids
     FROM placed LEFT JOIN (FROM cutting WHERE rest = '') USING (word) GROUP BY row_id
 )
-SELECT row_id, input_ids, len(list_filter(input_ids, lambda i: i = unknown_id))::INT AS unknown_count
+SELECT row_id, input_ids,
+       len(list_filter(input_ids, lambda i: i = unknown_id))::INT AS unknown_count
 FROM (
     SELECT row_id, [{_id_of("[CLS]")}] || coalesce(ids, []) || [{_id_of("[SEP]")}] AS input_ids,
            {_id_of("[UNK]")} AS unknown_id

@@ -1,4 +1,4 @@
-"""Preparing the labelled corpus, training on it, and judging what training produced."""
+"""Preparing the labelled corpus, training on it, and testing what training produced."""
 
 from functools import partial
 
@@ -17,7 +17,7 @@ from cellsieve.sources.snapshots import publish
 from cellsieve.sources.tables import read_table
 from cellsieve.training import fine_tuning
 from cellsieve.training.logistic import fit_logistic
-from cellsieve.workspace import materialize, new_folder
+from cellsieve.workspace import new_folder, stage
 
 ID = ["id"]
 ONE_LOGIT_VERSION = "v1.2"
@@ -31,7 +31,8 @@ def validate_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of the delivered CSV files, loaded into a table beside a quarantine."""
-    loaded = ingest.ingest(_csv_records(spark, data_dir), new_folder(spark, "training-table"))
+    deliveries = read_table(spark, data_dir, "training_files")
+    loaded = ingest.ingest_deliveries(deliveries, new_folder(spark, "training-table"))
     return loaded.records.select("file_id", "id", "label", "note")
 
 
@@ -48,7 +49,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job on the delivered CSV files: every valid record with its split and score."""
-    trained = train.train_from_records(_csv_records(spark, data_dir), new_folder(spark, "models"))
+    records = training_csv.parse_records(read_table(spark, data_dir, "training_files"))
+    trained = train.train_from_records(records, new_folder(spark, "models"))
     return trained.scored.select(
         "file_id", "id", "text", "target", "split", "prob_unsafe", "prediction"
     )
@@ -58,17 +60,16 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split, train and score job on long prose whose marks stand in a separate table."""
     labels = read_table(spark, data_dir, "labels").withColumnRenamed("toxic", "target")
     documents = read_table(spark, data_dir, "documents").where("text IS NOT NULL")
-    texts = documents.withColumn("text", cut("text")).join(labels.where(cleaning.IS_BINARY), "doc_id")
-    trained = train.split_and_train(
-        materialize(texts), ["doc_id"], new_folder(spark, "models"), threshold=THRESHOLD
-    )
+    marked = documents.withColumn("text", cut("text")).join(labels, "doc_id")
+    texts, models_dir = stage(marked.where(cleaning.IS_BINARY)), new_folder(spark, "models")
+    trained = train.split_and_train(texts, ["doc_id"], models_dir, threshold=THRESHOLD)
     return trained.scored.select("doc_id", "target", "split", "prob_unsafe", "prediction")
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold probability for every labelled row, from five stratified folds."""
-    scored = train.cross_validate(_corpus(spark, data_dir), ID, new_folder(spark, "models"))
-    return scored.select("id", "target", "fold", "prob_unsafe", "prediction")
+    texts = stage(TextClassifier.with_features(_corpus(spark, data_dir)))
+    return train.cross_validate(texts, ID, new_folder(spark, "models"))
 
 
 def train_save_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +78,10 @@ def train_save_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = TextClassifier.fit(_corpus(spark, data_dir))
     save_model(spark, trained, f"{folder}/models", MODEL_VERSION)
     reloaded = load_model(spark, f"{folder}/models", MODEL_VERSION)
-    evaluate.evaluate(test_rows, reloaded, f"{folder}/results", charts=False)
 
-    texts = _cut_test_texts(cleaning.complete_test_rows(test_rows))
-    before = scoring.with_probability(texts, ["row_id"], trained, "prob_before_save")
-    return scoring.score_texts(before, ["row_id"], reloaded).select(
+    texts = test_rows.withColumn("text", cut("label"))
+    rows = scoring.with_probability(texts, ["row_id"], trained, "prob_before_save")
+    return evaluate.evaluate(rows, reloaded, f"{folder}/results", charts=False).scored.select(
         "row_id", "test_set", "target", "prob_unsafe", "prob_before_save", "prediction"
     )
 
@@ -105,8 +105,8 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved weights of a regularised logistic classifier over all words of the corpus."""
-    model, models_dir = fit_logistic(_corpus(spark, data_dir), ID).model(0), new_folder(spark, "models")
-    save_model(spark, model, models_dir, MODEL_VERSION)
+    fits, models_dir = fit_logistic(_corpus(spark, data_dir), ID), new_folder(spark, "models")
+    save_model(spark, fits.model(0), models_dir, MODEL_VERSION)
     return load_model(spark, models_dir, MODEL_VERSION).table
 
 
@@ -130,7 +130,7 @@ def fine_tune_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's probability before and after tuning the saved embeddings and head."""
     model, version = load_model(spark, data_dir), f"{MODEL_VERSION}-tuned"
     before = scoring.with_probability(_corpus(spark, data_dir), ID, model, "prob_before")
-    scorable = materialize(before.where("prob_before IS NOT NULL"))
+    scorable = stage(before.where("prob_before IS NOT NULL"))
     fit = partial(fine_tuning.tune_embeddings, key=ID, model=model, version=version)
     trained = train.split_and_train(scorable, ID, new_folder(spark, "models"), version, fit)
     return trained.scored.selectExpr(
@@ -140,10 +140,8 @@ def fine_tune_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transformer_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row with its split and its score from a transformer tuned across workers."""
-    tokens = read_table(spark, data_dir, "vocab_tokens")
-    fit = partial(fine_tuning.tune_transformer, key=ID, tokens=tokens)
-    corpus = _corpus(spark, data_dir)
-    trained = train.split_and_train(corpus, ID, new_folder(spark, "models"), fit=fit)
+    corpus, tokens = _corpus(spark, data_dir), read_table(spark, data_dir, "vocab_tokens")
+    trained = train.train_transformer(corpus, ID, tokens, new_folder(spark, "models"))
     return trained.scored.select("id", "target", "split", "prob_unsafe", "prediction")
 
 
@@ -159,10 +157,6 @@ def holdout_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.epoch_metrics(outputs, _corpus(spark, data_dir))
 
 
-def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_csv.parse_records(read_table(spark, data_dir, "training_files"))
-
-
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.binary_training_texts(read_table(spark, data_dir, "training_rows"))
 

@@ -68,13 +68,13 @@ FROM {_LOG_ODDS}
 """
 
 HOLDOUT_EPOCH_METRICS = f"""
-WITH judged AS (
+WITH decided AS (
     SELECT *, (z > 0)::INT AS prediction, z * (1 - 2 * target) AS against
     FROM {_LOG_ODDS} JOIN {CORPUS} USING (id) WHERE outputs = 2 AND z IS NOT NULL
 ), epochs AS (
     SELECT model_version, epoch_no, count(*) AS row_count, {CONFUSION}, {ACCURACY} AS accuracy,
            avg(CASE WHEN against > 40 THEN against ELSE ln(1 + exp(against)) END) AS loss
-    FROM judged GROUP BY model_version, epoch_no
+    FROM decided GROUP BY model_version, epoch_no
 )
 SELECT model_version, epoch_no, row_count, loss, accuracy,
        {ratio("tp", "tp + fp")} AS precision_unsafe, {ratio("tp", "tp + fn")} AS recall_unsafe,

@@ -3,10 +3,12 @@
 Lines end in LF or CRLF, also mixed, and empty lines are skipped. A field in double quotes may hold
 commas, line breaks and doubled quotes. Backslashes and spaces are data.
 
-Records are split by regular expressions in the JVM. Spark's CSV reader changes line breaks inside
-quotes or loses records when line ends are mixed, and ``from_csv`` misses wrong field counts.
+Files come from a folder or as the rows of a table, and one set of JVM patterns reads both. Spark's
+file reader cannot take table rows, and ``from_csv`` does not reliably report wrong field counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +50,26 @@ END"""
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    pick_files: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Return the records of a folder's ``*.csv`` files, as :func:`parse_records` does.
 
     A file of up to ``max_whole_bytes`` is read by one task and needs no shuffle. A larger one is
-    read by many tasks at once.
+    read by many tasks at once. ``pick_files`` may drop rows by ``FILE_KEY`` before any parsing.
     """
     is_small = f"_metadata.file_size <= {max_whole_bytes}"
     whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT {is_small}")
-    records = _split_records(_as_deliveries(whole))
+    lines = _as_deliveries(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT {is_small}"),
+        f"_metadata.file_block_start AS {SLICE}",
+        "monotonically_increasing_id() AS position",
+    )
+    records = _split_records(pick_files(_as_deliveries(whole)))
     if not lines.isEmpty():
-        records = records.unionByName(_join_lines(lines))
+        records = records.unionByName(_join_lines(stage(pick_files(lines))))
     return _typed(_with_fields(records))
 
 
@@ -128,18 +137,15 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
     A line starts a record if an even number of quotes comes before it in its file.
     """
-    placed = _as_deliveries(
-        lines,
-        f"_metadata.file_block_start AS {SLICE}",
-        "monotonically_increasing_id() AS position",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    quotes = F.expr("""octet_length(content) - octet_length(replace(content, '"'))""")
+    counted = with_running(
+        lines.withColumn("quotes", quotes), FILE_KEY, ["position"], sums={"so_far": "quotes"}
     )
-    counted = with_running(stage(placed), FILE_KEY, ["position"], sums={"so_far": "quotes"})
     marked = counted.selectExpr("*", "1 - (so_far - quotes) % 2 AS starts_record")
     numbered = with_running(marked, FILE_KEY, ["position"], sums={"started": "starts_record"})
-    joined = F.expr(r"array_join(sort_array(collect_list(struct(position, content))).content, '\n')")
+    in_order = F.expr("sort_array(collect_list(struct(position, content))).content")
     return numbered.groupBy(*FILE_KEY, F.expr("started - 1 AS record_no")).agg(
-        F.regexp_replace(joined, r"\r\z", "").alias("record")
+        F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
     )
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cellsieve.defaults import THRESHOLD
 from cellsieve.models.base import Model
-from cellsieve.operators.findings import FLAGGED_PCT, VERDICTS
+from cellsieve.operators.findings import FLAGGED_PCT, CELL_COUNTS
 from cellsieve.operators.scoring import cell_texts, score_texts
 from cellsieve.streaming.job import StreamJob
-from cellsieve.streaming.tables import AppendTable, UpsertTable
+from cellsieve.streaming.tables import AppendTable, UpsertTable, merge_by
 from cellsieve.workspace import stage
 
 
@@ -27,7 +27,9 @@ class FindingsJob(StreamJob):
     shuffled and remembered; any other scores the first deliveries only.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD):
+    def __init__(
+        self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD
+    ):
         super().__init__(spark, folder)
         self._model, self._threshold = model, threshold
         schema = (
@@ -52,7 +54,8 @@ class FindingsJob(StreamJob):
 
     def _findings(self, texts: DataFrame) -> DataFrame:
         scored = score_texts(texts, ["cell_id"], self._model, self._threshold)
-        return scored.where("prediction = 1 OR failed").drop("text", "logit", "prediction", "failed")
+        notable = scored.where("prediction = 1 OR failed")
+        return notable.drop("text", "logit", "prediction", "failed")
 
 
 class HourlyVerdictsJob(StreamJob):
@@ -62,22 +65,24 @@ class HourlyVerdictsJob(StreamJob):
     nothing, so copies vanish before the shuffle. Each batch recounts only the hours it spans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD):
+    def __init__(
+        self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD
+    ):
         super().__init__(spark, folder)
         self._model, self._threshold = model, threshold
-        counts = ", ".join(f"{name} bigint" for name in VERDICTS)
+        counts = ", ".join(f"{name} bigint" for name in CELL_COUNTS)
         self._ledger = UpsertTable(
             spark,
             f"{folder}/ledger",
             f"hour bigint, block bigint, {counts}",
-            lambda rows: rows.groupBy("hour", "block").agg(*(F.bit_or(v).alias(v) for v in VERDICTS)),
+            merge_by(["hour", "block"], F.bit_or),
         )
         # An hour's counts only ever rise, so the latest are the greatest.
         self._hours = UpsertTable(
             spark,
             f"{folder}/hours",
             f"hour_start timestamp, {counts}",
-            lambda rows: rows.groupBy("hour_start").agg(*(F.max(v).alias(v) for v in VERDICTS)),
+            merge_by(["hour_start"], F.max),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,14 +91,14 @@ class HourlyVerdictsJob(StreamJob):
         bits = score_texts(texts, ["cell_id"], self._model, self._threshold).selectExpr(
             "floor(unix_seconds(read_at) / 3600) AS hour",
             "shiftright(cell_id, 6) AS block",
-            *(f"IF({case}, {bit}, 0L) AS {name}" for name, case in VERDICTS.items()),
+            *(f"IF({case}, {bit}, 0L) AS {name}" for name, case in CELL_COUNTS.items()),
         )
         first, last = self._ledger.add(bits, batch_id).selectExpr("min(hour)", "max(hour)").first()
         recounted = (
             self._ledger.read()
             .where(F.col("hour").between(first, last))
             .groupBy(F.expr("timestamp_seconds(hour * 3600) AS hour_start"))
-            .agg(*(F.sum(F.bit_count(name)).alias(name) for name in VERDICTS))
+            .agg(*(F.sum(F.bit_count(name)).alias(name) for name in CELL_COUNTS))
         )
         self._hours.add(recounted, batch_id)
 

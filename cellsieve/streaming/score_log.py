@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.functions.rates import CELLS, confusion_counts, rates, sums
-from cellsieve.operators.cleaning import judged_scores, logged_scores
+from cellsieve.operators.cleaning import labelled_scores, logged_scores
 from cellsieve.streaming.job import StreamJob
-from cellsieve.streaming.tables import UpsertTable
+from cellsieve.streaming.tables import UpsertTable, merge_by
 
 
 class RunningMetricsJob(StreamJob):
@@ -18,16 +18,15 @@ class RunningMetricsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = ("row_count", "failed", *CELLS)
         self._table = UpsertTable(
             spark,
             f"{folder}/runs",
-            ", ".join(f"{name} bigint" for name in ("run_id", *counts)),
-            lambda rows: rows.groupBy("run_id").agg(*sums(*counts)),
+            ", ".join(f"{name} bigint" for name in ("run_id", "row_count", "failed", *CELLS)),
+            merge_by(["run_id"], F.sum),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        runs = judged_scores(batch).groupBy("run_id")
+        runs = labelled_scores(batch).groupBy("run_id")
         counts = runs.agg(*confusion_counts(), F.expr("count_if(failed) AS failed"))
         self._table.add(counts, batch_id)
 
@@ -76,13 +75,11 @@ class FailureWindowsJob(StreamJob):
         super().__init__(spark, folder)
         self._step = f"{step_minutes} minutes"
         self._length = f"{step_minutes * steps_per_window} minutes"
-        self._sums = sums("row_count", "failed", "seconds")
-        self._table = UpsertTable(
-            spark,
-            f"{folder}/steps",
-            "model_version string, start timestamp, row_count bigint, failed bigint, seconds double",
-            lambda rows: rows.groupBy("model_version", "start").agg(*self._sums),
+        schema = (
+            "model_version string, start timestamp, row_count bigint, failed bigint, seconds double"
         )
+        merge = merge_by(["model_version", "start"], F.sum)
+        self._table = UpsertTable(spark, f"{folder}/steps", schema, merge)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = logged_scores(batch).withColumn("step", F.window("scored_at", self._step))
@@ -91,7 +88,8 @@ class FailureWindowsJob(StreamJob):
 
     def read(self) -> DataFrame:
         window = F.window("start", self._length, self._step)
-        return self._table.read().groupBy("model_version", window).agg(*self._sums).selectExpr(
+        windows = self._table.read().groupBy("model_version", window)
+        return windows.agg(*sums("row_count", "failed", "seconds")).selectExpr(
             "model_version",
             "window.start AS window_start",
             "row_count",

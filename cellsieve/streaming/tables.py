@@ -1,8 +1,8 @@
 """Parquet tables that a stream adds to, each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cellsieve.sources import files
 from cellsieve.sources.snapshots import latest_snapshot, publish
@@ -62,6 +62,18 @@ class UpsertTable(AppendTable):
         return self._merge(rows) if len(current) > 1 else rows
 
 
+def merge_by(
+    keys: Sequence[str], aggregate: Callable[[str], Column]
+) -> Callable[[DataFrame], DataFrame]:
+    """Return a merge that applies one aggregate, such as a sum, to all columns but the keys."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*(aggregate(name).alias(name) for name in others))
+
+    return merge
+
+
 def _current_batches(count: int) -> list[int]:
     """Return the batches that have not been absorbed once ``count`` batches are stored."""
     return [(count >> bit << bit) - 1 for bit in range(count.bit_length()) if count >> bit & 1]

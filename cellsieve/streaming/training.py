@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsieve.functions.rates import sums
 from cellsieve.models.word_weights import WORD_COUNTS_SCHEMA, NaiveBayes, count_words
 from cellsieve.operators.cleaning import binary_training_texts
 from cellsieve.sources import training_csv
 from cellsieve.streaming.job import StreamJob
-from cellsieve.streaming.tables import AppendTable, UpsertTable
+from cellsieve.streaming.tables import AppendTable, UpsertTable, merge_by
 
 
 class TrainingTableJob(StreamJob):
@@ -52,10 +51,7 @@ class WordCountsJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._table = UpsertTable(
-            spark,
-            f"{folder}/word_counts",
-            WORD_COUNTS_SCHEMA,
-            lambda rows: rows.groupBy("word").agg(*sums("safe_count", "unsafe_count")),
+            spark, f"{folder}/word_counts", WORD_COUNTS_SCHEMA, merge_by(["word"], F.sum)
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -115,7 +115,9 @@ def tune_embeddings(
                 "bias": (..., slopes.sum()),
             }
             optimiser.step(gradients, EMBEDDING_RATE)
-    head = Head(version, weights["head"], float(weights["bias"][0]))
+    # Models are saved in single precision, and this one should score the same before and after.
+    saved = {name: values.astype(np.float32).astype(float) for name, values in weights.items()}
+    head = Head(version, saved["head"], float(saved["bias"][0]))
     return MeanEmbeddingModel(table.with_embeddings(weights["tokens"]), head)
 
 

@@ -64,7 +64,8 @@ class LogisticFits:
         weights = Lookup(self.table.select("word", "weights"))
         biases = weights.entries([BIAS]).get(BIAS, zeros)
         means = [F.avg(log_loss(f"sums[{i}] + {bias}D", "target")) for i, bias in enumerate(biases)]
-        return list(weights.with_word_sums(texts, key, "sums", zeros, distinct=True).agg(*means).first())
+        summed = weights.with_word_sums(texts, key, "sums", zeros, distinct=True)
+        return list(summed.agg(*means).first())
 
 
 def fit_logistic(
@@ -108,20 +109,21 @@ def fit_logistic(
 
 def _ranked_words(texts: DataFrame) -> DataFrame:
     """Count the texts of each word and give it a ``slot`` by frequency; the bias has slot 0."""
-    found = texts.select(F.explode(F.array_append(words("text", distinct=True), BIAS)).alias("word"))
-    counts = found.groupBy("word").agg(F.count("*").alias("text_count"))
+    each_word = F.explode(F.array_append(words("text", distinct=True), BIAS)).alias("word")
+    counts = texts.select(each_word).groupBy("word").agg(F.count("*").alias("text_count"))
     return with_row_numbers(counts, [F.desc("text_count"), F.col("word") != BIAS, "word"], "slot")
 
 
 def _as_table(frequent: DataFrame, weights: np.ndarray) -> DataFrame:
-    by_slot = pa.table({"slot": np.arange(weights.shape[1]), "weights": batch_math.as_lists(weights.T)})
+    vectors = batch_math.as_lists(weights.T)
+    by_slot = pa.table({"slot": np.arange(len(vectors)), "weights": vectors})
     return frequent.join(frequent.sparkSession.createDataFrame(by_slot), "slot").drop("slot")
 
 
 def _fit_frequent(
     encoded: DataFrame, row_count: int, start: np.ndarray, decays: Sequence[float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return per decay the weights, the objective, and a bound on what this block can still gain."""
+    """Return per decay the weights, the objective, and a bound on what is still to be gained."""
     searches = [QuasiNewton(weights) for weights in start]
     gaps = np.full(len(decays), np.inf)
     measure = partial(_loss_and_derivatives, stride=row_count // COUPLING_ROWS + 1)
@@ -142,7 +144,7 @@ def _fit_frequent(
 def _loss_and_derivatives(
     batch: pa.RecordBatch, trials: dict[int, np.ndarray], stride: int
 ) -> np.ndarray:
-    """Return the row count, then per trial: loss, gradient, own and joint curvature of the words."""
+    """Return the row count, and per trial the loss, gradient, and own and joint curvatures."""
     rows, target = len(batch), batch["target"].to_numpy()
     found = batch["slots"].flatten()
     is_frequent = found.is_valid().to_numpy(zero_copy_only=False)
@@ -200,11 +202,9 @@ def _update_rare(
     # The extra entry is 1 for a word that is not in the table, so its sum counts the rare words.
     frequent = Lookup(fitted.select("word", F.array_append("weights", 0.0)))
     summed = frequent.with_word_sums(rows, key, "sums", [0] * len(decays) + [1], distinct=True)
+    logits = [f"sums[{i}] + rare_sums[{i}] + {bias.weights[i]}D" for i in fits]
     residuals = summed.withColumns(
-        {
-            f"residual_{i}": sigmoid(f"sums[{i}] + rare_sums[{i}] + {bias.weights[i]}D") - F.col("target")
-            for i in fits
-        }
+        {f"residual_{i}": sigmoid(logits[i]) - F.col("target") for i in fits}
     ).withColumn("word", F.explode(words("text", distinct=True)))
     derivatives = (
         lookup_join(residuals, fitted.select("word"), ["word"], "anti")

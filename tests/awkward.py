@@ -108,7 +108,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
     scores += [(0, "v0", draw.choice([0, 1, None]), draw.randrange(400) / 399) for _ in range(900)]
     scores += [(20, "1.0", note, 0.5) for note in (0, 1, 0, 1)] + [(21, "broken", 1, None)]
     scores += [(22, "a/b c", i % 2, 0.3 + i * 2**-54) for i in range(4)] + [(0, "", 1, 0.9)]
-    scores += [(23, "tied", note, 0.25) for note in (0, 1)] + [(24, "v1", 2, 0.9), (25, "v1", 0, 0.1)]
+    scores += [(23, "tied", note, 0.25) for note in (0, 1)]
+    scores += [(24, "v1", 2, 0.9), (25, "v1", 0, 0.1)]
     row_ids, seconds = [None, 1, *range(0, 200, 3)], [None, NAN, INF, -1.0, 0.0, 0.002, 0.25]
     score_log = [
         (i, run, model, draw.choice(row_ids), note, p, draw.choice(seconds), moment())

@@ -70,8 +70,9 @@ def test_models_left_out_of_a_comparison_are_reported(spark, awkward_dir, caplog
 
 
 def test_scoring_again_leaves_each_cell_once_with_reasons(spark, awkward_dir, tmp_path):
+    cells = table_path(awkward_dir, "dataset_cells")
     for _ in range(2):
-        score.score_table(spark, table_path(awkward_dir, "dataset_cells"), awkward_dir, str(tmp_path))
+        score.score_table(spark, cells, awkward_dir, str(tmp_path))
     stored = read_latest(spark, f"{tmp_path}/v1.0")
     assert stored.where("failed != (error IS NOT NULL)").isEmpty()
     assert_matches_sql(stored.drop("error"), datasets_sql.SCORE_DATASET_CELLS, awkward_dir)
@@ -81,8 +82,8 @@ def test_repeating_a_merge_changes_nothing(spark, awkward_dir, tmp_path):
     cells = read_table(spark, awkward_dir, "dataset_cells")
     for version in ("v1.0", "v1.0", "v2.0", "v2.0"):
         model = load_model(spark, awkward_dir, version)
-        stored = score.update_findings(cells, model, version, str(tmp_path))
-    assert_matches_sql(stored.drop("model_version"), datasets_sql.RESCORE_CELLS_UPGRADE, awkward_dir)
+        stored = score.update_findings(cells, model, version, str(tmp_path)).drop("model_version")
+    assert_matches_sql(stored, datasets_sql.RESCORE_CELLS_UPGRADE, awkward_dir)
 
 
 def test_throughput_covers_every_cell(spark, awkward_dir):

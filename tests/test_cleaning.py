@@ -5,18 +5,20 @@ from tests.comparing import assert_same_rows
 
 
 def test_texts_are_cut_by_code_points(spark):
-    labels = spark.createDataFrame([("a" * 511,), ("a" * 512,), ("a" * 513,), ("🌰" * 600,)], ["label"])
+    labels = spark.createDataFrame(["a" * 511, "a" * 512, "a" * 513, "🌰" * 600], "string")
+    lengths = cleaning.with_cut_texts(labels.toDF("label"))
     assert_same_rows(
-        cleaning.with_cut_texts(labels).select("original_length", "final_length", "truncated"),
+        lengths.select("original_length", "final_length", "truncated"),
         [(511, 511, False), (512, 512, False), (513, 512, True), (600, 512, True)],
     )
 
 
 def test_only_nulls_make_a_row_incomplete(spark):
-    table = spark.createDataFrame([(None, 1), ("a", None), ("", 0), ("b", 1)], "label string, note int")
+    table = spark.createDataFrame([(None, 1), ("a", None), ("", 0), ("b", 1)], ["label", "note"])
     rows = cleaning.as_test_rows(table, "mine")
     assert rows.select("row_id").distinct().count() == 4
-    assert_same_rows(cleaning.complete_test_rows(rows).select("label", "target"), [("", 0), ("b", 1)])
+    complete = cleaning.complete_test_rows(rows)
+    assert_same_rows(complete.select("label", "target"), [("", 0), ("b", 1)])
     assert_same_rows(profiling.null_drops(rows), [("mine", 4, 1, 1, 2, 2, 50.0)])
 
 

@@ -6,7 +6,7 @@ from cellsieve.cli import MODEL_KINDS, main
 from cellsieve.sources.snapshots import read_latest
 from tests.awkward import HEADER
 
-LABELLED = [(f"hello world {i}", 0) if i % 2 else (f"'; select * from {i} --", 1) for i in range(60)]
+LABELLED = [(f"hello {i}", 0) if i % 2 else (f"'; select * from {i} --", 1) for i in range(60)]
 
 
 def run(*arguments) -> int:
@@ -41,7 +41,8 @@ def test_a_trained_model_serves_all_other_commands(spark, inbox, awkward_dir, tm
 
 @pytest.mark.parametrize("kind", MODEL_KINDS[1:])
 def test_every_kind_of_model_can_be_trained(spark, inbox, awkward_dir, tmp_path, kind):
-    assert run("train", inbox, "--models", tmp_path, "--kind", kind, "--base-models", awkward_dir) == 0
+    folders = ("--models", tmp_path, "--base-models", awkward_dir)
+    assert run("train", inbox, *folders, "--kind", kind) == 0
     assert [path.read_text() for path in tmp_path.glob("v1.0/*/kind")] == [kind]
 
 

@@ -101,7 +101,8 @@ def test_frequent_unknown_words(spark, data_dir, cells):
     known = {row["token"] for row in table_rows(data_dir, "vocab_tokens")}
     exact = Counter(word for words in cells.words for word in words if word not in known)
     reported, total = datasets.approx_frequent_words(spark, data_dir).collect(), exact.total()
-    assert {row.word for row in reported} >= {word for word, n in exact.items() if n >= total / 5000}
+    required = {word for word, count in exact.items() if count >= total / 5000}
+    assert {row.word for row in reported} >= required
     for word, occurrences, unknown_total in reported:
         assert unknown_total == total
         assert abs(occurrences - exact[word]) <= total / 10000 <= exact[word]
@@ -140,8 +141,8 @@ def test_calibration_is_the_optimum_over_the_unbinned_rows(spark, data_dir, scor
         x = np.log(p / (1 - p))
         calibrated = 1 / (1 + np.exp(-fit.slope * x - fit.intercept))
         residual = calibrated - rows.target
-        gradient = ((residual * x).mean() + 0.001 * fit.slope, residual.mean() + 0.001 * fit.intercept)
-        assert gradient == pytest.approx((0, 0), abs=1e-10)
-        expected = (len(rows), mean_log_loss(rows.target, p), mean_log_loss(rows.target, calibrated))
+        assert abs((residual * x).mean() + 0.001 * fit.slope) < 1e-10
+        assert abs(residual.mean() + 0.001 * fit.intercept) < 1e-10
+        expected = (len(rows), *(mean_log_loss(rows.target, stated) for stated in (p, calibrated)))
         assert (fit.row_count, fit.loss_before, fit.loss_after) == pytest.approx(expected, rel=1e-9)
     assert not fits

@@ -82,5 +82,6 @@ def test_fractions_that_collide_as_doubles_are_ordered_exactly(spark):
 
 def test_calendar_values_are_utc_in_any_session_zone(spark):
     instant = "TIMESTAMP '2025-01-05 23:59:59.999999Z'"
-    day, week, stamp = spark.range(1).select(utc_date(instant), utc_week(instant), utc_stamp(instant)).first()
+    values = [utc_date(instant), utc_week(instant), utc_stamp(instant)]
+    day, week, stamp = spark.range(1).select(values).first()
     assert (str(day), str(week), stamp) == ("2025-01-05", "2024-12-30", "20250105_235959")

@@ -20,7 +20,7 @@ TABLES = {
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    rows = [(name, target, p, int(p >= 0.5)) for name, table in TABLES.items() for target, p in table]
+    rows = [(name, y, p, int(p >= 0.5)) for name, table in TABLES.items() for y, p in table]
     return spark.createDataFrame(rows, ["name", "target", "prob_unsafe", "prediction"])
 
 

@@ -22,7 +22,8 @@ def test_null_filters_reach_the_scan(spark, tiny_dir):
 
 def test_all_threshold_metrics_take_one_scan_of_three_columns(spark, tiny_dir):
     plan = plan_of(runs.classification_metrics(spark, tiny_dir))
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["run_id:bigint,note:bigint,prob_unsafe:double"]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert scans == ["run_id:bigint,note:bigint,prob_unsafe:double"]
 
 
 @pytest.mark.parametrize(

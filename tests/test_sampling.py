@@ -15,7 +15,9 @@ def classes_of(spark, sizes):
     return spark.createDataFrame(list(enumerate(targets)), "id bigint, target bigint")
 
 
-@pytest.mark.parametrize("sizes", [[10, 3], [1], [], [1] * 12, [7, 7, 7, 2], [3000, 1501, 1], [5, 10]])
+@pytest.mark.parametrize(
+    "sizes", [[10, 3], [1], [], [1] * 12, [7, 7, 7, 2], [3000, 1501, 1], [5, 10]]
+)
 def test_test_places_go_by_largest_remainder(spark, sizes):
     split = sampling.stratified_split(classes_of(spark, sizes), ["id"]).collect()
     total, places = sum(sizes), math.ceil(sum(sizes) / 5)
@@ -40,7 +42,8 @@ def test_a_split_depends_on_the_seed_but_not_on_order_or_partitioning(spark):
 
 def test_a_split_needs_no_broadcast(spark, no_broadcast):
     split = sampling.stratified_split(classes_of(spark, [400, 100, 5]), ["id"])
-    assert_same_rows(split.where("split = 'test'").groupBy("target").count(), [(0, 80), (1, 20), (2, 1)])
+    tested = split.where("split = 'test'").groupBy("target").count()
+    assert_same_rows(tested, [(0, 80), (1, 20), (2, 1)])
 
 
 def test_the_split_reports_rows_without_a_note(spark, awkward_dir, caplog):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellsieve import workspace
 from cellsieve.sources import snapshots
-from cellsieve.streaming.tables import UpsertTable
+from cellsieve.streaming.tables import UpsertTable, merge_by
 from tests.comparing import assert_same_rows
 
 
@@ -39,10 +39,7 @@ def test_a_write_that_stops_halfway_changes_nothing(spark, tmp_path):
 
 
 def test_an_upsert_table_counts_a_replayed_batch_once_and_reads_few_folders(spark, tmp_path):
-    def merge(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", merge)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", merge_by(["id"], F.sum))
     assert table.read().count() == 0
     for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6):
         table.add(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)

@@ -76,9 +76,10 @@ def test_a_huge_field_and_a_stray_quote_are_data(spark):
 
 
 def test_ingesting_again_adds_only_new_files(spark, awkward_dir, tmp_path):
-    records = training_csv.parse_records(read_table(spark, awkward_dir, "training_files"))
-    for arrived in (records.where("file_id < 6"), records, records):
-        loaded = ingest.ingest(arrived, str(tmp_path))
+    files = read_table(spark, awkward_dir, "training_files")
+    for deliveries in (files.where("file_id < 6"), files, files):
+        arrived = training_csv.parse_records(deliveries)
+        loaded = ingest.ingest_deliveries(deliveries, str(tmp_path))
         assert_same_rows(loaded.records, rows_of(training_csv.valid_records(arrived)))
         assert_same_rows(loaded.quarantine, rows_of(training_csv.rejected_records(arrived)))
     reasons = dict(loaded.quarantine.select("record", "reason").collect())

@@ -1,4 +1,4 @@
-"""The training jobs, judged by their held-out quality."""
+"""The training jobs and their held-out quality."""
 
 import logging
 import math
@@ -46,7 +46,8 @@ def test_training_from_csv(spark, small_dir, caplog):
 
 def test_cross_validation(spark, small_dir):
     rows = training.cross_validate_classifier(spark, small_dir).toPandas()
-    assert rows.id.is_unique and len(rows) == training.prepare_training_rows(spark, small_dir).count()
+    assert rows.id.is_unique
+    assert len(rows) == training.prepare_training_rows(spark, small_dir).count()
     assert_good(rows)
 
 
