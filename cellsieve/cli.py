@@ -30,8 +30,9 @@ from cellsieve.sources.tables import read_source, stream_folder
 from cellsieve.streaming.cells import FindingsJob, HourlyVerdictsJob
 from cellsieve.streaming.score_log import FailureWindowsJob, LatestScoresJob, RunningMetricsJob
 from cellsieve.streaming.training import TrainingTableJob, WordCountsJob
-from cellsieve.training import fine_tuning
+from cellsieve.training.fine_tuning import tune_embeddings
 from cellsieve.training.logistic import fit_logistic
+from cellsieve.training.transformer import tune_transformer
 
 log = logging.getLogger(__name__)
 
@@ -91,10 +92,10 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> train.Fit:
             return lambda texts: fit_logistic(texts, key).model(0)
         case "mean_embedding":
             base = load_model(spark, base_models, args.base_version)
-            return partial(fine_tuning.tune_embeddings, key=key, model=base, version=args.version)
+            return partial(tune_embeddings, key=key, model=base, version=args.version)
         case "transformer":
             pretrained = shared_tokens(spark, base_models)
-            return partial(fine_tuning.tune_transformer, key=key, tokens=pretrained)
+            return partial(tune_transformer, key=key, tokens=pretrained)
         case _:
             return TextClassifier.fit
 

@@ -36,6 +36,13 @@ def note_kind(note: Column) -> Column:
     )
 
 
+def strict_integer(note: Column) -> Column:
+    """Return a note that is a whole 64-bit integer, and fail the job on any other."""
+    complaint = F.raise_error(F.concat(F.lit("A note is not an integer: "), note))
+    readable = note.isNull() | (note_kind(note) == "integer")
+    return F.when(readable, lenient_integer(note)).otherwise(complaint)
+
+
 def class_name(value: str) -> Column:
     """Name class 0 SAFE and every other class UNSAFE."""
     return F.expr(f"IF({value} = 0, 'SAFE', 'UNSAFE')")

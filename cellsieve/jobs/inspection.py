@@ -1,18 +1,18 @@
 """The inspection job: check saved models, and follow one example string through them."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import INSPECTION_EXAMPLE, THRESHOLD
 from cellsieve.functions.probability import sigmoid, unsafe_logit
 from cellsieve.functions.vectors import dot, vector
 from cellsieve.models.base import Model
-from cellsieve.models.mean_embedding import STATUS, TokenMeans
+from cellsieve.models.mean_embedding import STATUS
 from cellsieve.models.store import load_model, model_bytes, shared_tokens
 from cellsieve.operators.encoding import Tokenizer
 from cellsieve.operators.scoring import score_texts
 from cellsieve.sources.tables import read_table
-from cellsieve.workspace import run_together
 
 
 def score_example(
@@ -42,23 +42,13 @@ def inspect_models(
     spark: SparkSession, models_dir: str, example: str = INSPECTION_EXAMPLE
 ) -> DataFrame:
     """Describe every row of model_versions, and encode, decode and score ``example`` with it."""
-    tokens, text = shared_tokens(spark, models_dir), _one_text(spark, example)
-    vocab_size, embedding_numbers, width = tokens.selectExpr(
-        "count(*)", "sum(array_size(embedding))", "max(array_size(embedding))"
-    ).first()
-
-    def encode_and_decode() -> Row:
-        tokenizer = Tokenizer(tokens)
-        return tokenizer.decode(tokenizer.encode(text, ["id"]), ["id"]).first()
-
-    def embed() -> list[float] | None:
-        means = TokenMeans(tokens, F.col("embedding").cast("array<double>"), width or 0)
-        return means.with_means(text, ["id"], "features").first().features
-
-    encoded, features = run_together(spark, [encode_and_decode, embed])
-    mean = vector(features or [])
+    tokens = shared_tokens(spark, models_dir)
+    vocab_size, token_numbers = tokens.selectExpr("count(*)", "sum(array_size(embedding))").first()
+    tokenizer = Tokenizer(tokens)
+    encoded = tokenizer.decode(tokenizer.encode(_one_text(spark, example), ["id"]), ["id"]).first()
+    mean = _mean_embedding(tokens, encoded.input_ids)
     outputs = F.zip_with("head_weights", "head_bias", lambda head, bias: dot(head, mean) + bias)
-    numbers = f"{embedding_numbers}L + size(flatten(head_weights)) + size(head_bias)"
+    numbers = f"{token_numbers}L + size(flatten(head_weights)) + size(head_bias)"
     return (
         read_table(spark, models_dir, "model_versions")
         .withColumns({"status": F.expr(STATUS), "outputs": outputs})
@@ -76,5 +66,14 @@ def inspect_models(
     )
 
 
+def _mean_embedding(tokens: DataFrame, ids: list[int]) -> Column:
+    """Return the mean embedding of one text's tokens, or null if one of them has none."""
+    own = tokens.where(F.col("token_id").isin(ids)).select("token_id", "embedding")
+    embeddings = dict(own.collect())
+    if None in embeddings.values():
+        return F.lit(None).cast("array<double>")
+    return vector(np.mean([embeddings[token_id] for token_id in ids], axis=0))
+
+
 def _one_text(spark: SparkSession, text: str) -> DataFrame:
     return spark.range(1, numPartitions=1).withColumn("text", F.lit(text))

@@ -24,8 +24,9 @@ from cellsieve.operators import cleaning, curves, metrics, sampling
 from cellsieve.operators.scoring import score_texts
 from cellsieve.sources import training_csv
 from cellsieve.sources.snapshots import publish
-from cellsieve.training.fine_tuning import tune_head, tune_transformer
+from cellsieve.training.fine_tuning import tune_head
 from cellsieve.training.logistic import fit_logistic
+from cellsieve.training.transformer import tune_transformer
 from cellsieve.workspace import run_together, stage
 
 log = logging.getLogger(__name__)

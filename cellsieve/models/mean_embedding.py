@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import MAX_TOKENS
@@ -15,10 +15,7 @@ from cellsieve.operators.encoding import END, START, UNKNOWN, special_entries
 from cellsieve.operators.lookup import Lookup
 from cellsieve.sources.tables import SCHEMAS
 
-MAX_WORDS = MAX_TOKENS - 2
 NO_EMBEDDING = "a token has no embedding"
-# Short vectors are fastest as generated code. Long ones would make it too large for the JIT.
-MAX_UNROLLED_WIDTH = 8
 
 # Whether a row of model_versions can be used.
 STATUS = f"""CASE
@@ -46,49 +43,33 @@ class Head:
         return cls(row.model_version, signs @ row.head_weights, float(signs @ row.head_bias))
 
 
-class TokenMeans:
-    """Averages a vector per token over [CLS], the words of ``text`` that fit, and [SEP]."""
-
-    def __init__(self, tokens: DataFrame, token_vector: Column, width: int):
-        # A token without an embedding spoils every sum with NaN. The last entry counts tokens.
-        entry = F.when(F.isnull("embedding"), vector([np.nan] * width)).otherwise(token_vector)
-        self.lookup = Lookup(tokens.select("token", F.array_append(entry, 1.0)))
-        special = special_entries(self.lookup)
-        self._unknown = special[UNKNOWN]
-        self._frame = np.add(special[START], special[END])[:width].tolist()
-
-    def with_means(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-        """Add the mean vector, or null if the text is null or a token has no embedding."""
-        summed = self.lookup.with_word_sums(rows, key, name, self._unknown, max_words=MAX_WORDS)
-        width = len(self._frame)
-        count = F.expr(f"{name}[{width}] + 2")
-        if width <= MAX_UNROLLED_WIDTH:
-            means = F.array(*((F.get(name, i) + x) / count for i, x in enumerate(self._frame)))
-        else:
-            sums = F.slice(name, 1, width)
-            means = F.zip_with(sums, vector(self._frame), lambda total, x: (total + x) / count)
-        scored = F.expr(f"text IS NOT NULL AND NOT isnan({name}[0])")
-        return summed.withColumn(name, F.when(scored, means))
-
-
 class HeadScorer:
     """Scores texts with several heads over the same tokens in one pass.
 
-    A head is linear, so it is applied to each token once, and a text needs one number per token
-    and head instead of whole embeddings.
+    A text's tokens are [CLS], the words that fit, and [SEP]. A head is linear, so it is applied to
+    each token of the vocabulary once, and a text needs only the mean of these products.
     """
 
     def __init__(self, tokens: DataFrame, heads: Sequence[Head]):
         self.heads = list(heads)
-        products = F.array(*(dot("embedding", vector(head.weights)) for head in heads))
-        self._means = TokenMeans(tokens, products, len(heads))
-        self.in_place = self._means.lookup.in_place
+        # A token without an embedding spoils every sum with NaN. The last entry counts the words.
+        products = [F.coalesce(dot("embedding", vector(h.weights)), F.lit(np.nan)) for h in heads]
+        self._products = Lookup(tokens.select("token", F.array(*products, F.lit(1.0))))
+        self._special = special_entries(self._products)
+        self.in_place = self._products.in_place
 
     def with_logits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``logits``, one per head; they are null where scoring fails."""
-        logits = ", ".join(f"logits[{i}] + {head.bias}D" for i, head in enumerate(self.heads))
-        means = self._means.with_means(rows, key, "logits")
-        return means.withColumn("logits", F.expr(f"array({logits})"))
+        summed = self._products.with_word_sums(
+            rows, key, "_sums", self._special[UNKNOWN], max_words=MAX_TOKENS - 2
+        )
+        frame = np.add(self._special[START], self._special[END])
+        logits = ", ".join(
+            f"(_sums[{i}] + {frame[i]}D) / (_sums[{len(self.heads)}] + 2) + {head.bias}D"
+            for i, head in enumerate(self.heads)
+        )
+        scored = "text IS NOT NULL AND NOT isnan(_sums[0])"
+        return summed.selectExpr(*rows.columns, f"IF({scored}, array({logits}), NULL) AS logits")
 
 
 class MeanEmbeddingModel(Model):
@@ -112,12 +93,6 @@ class MeanEmbeddingModel(Model):
             f"IF(logits[0] IS NULL, nvl2(text, '{NO_EMBEDDING}', '{NULL_TEXT}'), NULL) AS error",
         )
 
-    def with_features(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``features``, the mean embedding that the head sees; null where scoring fails."""
-        embedding = F.col("embedding").cast("array<double>")
-        means = TokenMeans(self.tokens, embedding, len(self.head.weights))
-        return means.with_means(rows, key, "features")
-
     def save(self, model_dir: str, tokenizer_dir: str) -> None:
         """Write the head as a row of model_versions and the tokens as vocab_tokens."""
         head = self.tokens.sparkSession.range(1, numPartitions=1).select(

@@ -10,7 +10,12 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from cellsieve.defaults import MAX_CHARS, THRESHOLD
 from cellsieve.functions.probability import FAILED_PROBABILITY, threshold_decision
-from cellsieve.functions.targets import LARGEST_TARGET, SMALLEST_TARGET, lenient_integer
+from cellsieve.functions.targets import (
+    LARGEST_TARGET,
+    SMALLEST_TARGET,
+    lenient_integer,
+    strict_integer,
+)
 from cellsieve.functions.text import cut
 from cellsieve.workspace import stage
 
@@ -48,9 +53,13 @@ def with_targets(test_rows: DataFrame) -> DataFrame:
     return test_rows.withColumn("target", target)
 
 
-def complete_test_rows(test_rows: DataFrame) -> DataFrame:
-    """Keep the rows that have both label and note, with their integer ``target``."""
-    return test_rows.where(IS_COMPLETE).withColumn("target", lenient_integer(F.col("note")))
+def complete_test_rows(test_rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Keep the rows that have both label and note, with their integer ``target``.
+
+    With ``strict``, a note that is not a plain integer fails the job.
+    """
+    read = strict_integer if strict else lenient_integer
+    return test_rows.where(IS_COMPLETE).withColumn("target", read(F.col("note")))
 
 
 def with_cut_texts(rows: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:

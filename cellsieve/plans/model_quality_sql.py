@@ -29,12 +29,11 @@ GROUP BY model_version, pct
 
 CHOOSE_THRESHOLDS = f"""
 WITH candidates AS (
-    SELECT DISTINCT model_version, p AS threshold,
-           count(*) FILTER (target = 0) OVER down AS fp,
-           count(*) FILTER (target = 1) OVER down AS tp,
-           count(*) FILTER (target = 0) OVER model - fp AS tn,
-           count(*) FILTER (target = 1) OVER model - tp AS fn
-    FROM {BINARY_SCORES}
+    SELECT model_version, p AS threshold,
+           (sum(neg) OVER down)::BIGINT AS fp, (sum(pos) OVER down)::BIGINT AS tp,
+           (sum(neg) OVER model)::BIGINT - fp AS tn, (sum(pos) OVER model)::BIGINT - tp AS fn
+    FROM (SELECT model_version, p, sum(target) AS pos, sum(1 - target) AS neg
+          FROM {BINARY_SCORES} GROUP BY model_version, p)
     WINDOW model AS (PARTITION BY model_version),
            down AS (PARTITION BY model_version ORDER BY p DESC)
 ), rated AS (

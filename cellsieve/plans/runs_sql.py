@@ -111,10 +111,12 @@ WITH runs AS (
     SELECT run_id, count(*) FILTER (target = 1) AS positives FROM {LABELLED_SCORES}
     GROUP BY run_id HAVING bool_and(target IN (0, 1)) OR bool_and(target IN (-1, 1))
 )
-SELECT DISTINCT run_id, count(*) FILTER (target = 1) OVER down AS tp,
-       count(*) FILTER (target != 1) OVER down AS fp, p AS threshold,
-       tp / (tp + fp) AS "precision", coalesce(tp / nullif(positives, 0), 1) AS recall
-FROM {LABELLED_SCORES} JOIN runs USING (run_id) WINDOW down AS (PARTITION BY run_id ORDER BY p DESC)
+SELECT run_id, (sum(pos) OVER down)::BIGINT AS tp, (sum(n - pos) OVER down)::BIGINT AS fp,
+       p AS threshold, tp / (tp + fp) AS "precision",
+       coalesce(tp / nullif(positives, 0), 1) AS recall
+FROM (SELECT run_id, p, count(*) AS n, count(*) FILTER (target = 1) AS pos
+      FROM {LABELLED_SCORES} GROUP BY run_id, p)
+JOIN runs USING (run_id) WINDOW down AS (PARTITION BY run_id ORDER BY p DESC)
 UNION ALL SELECT run_id, 0, 0, NULL, 1, 0 FROM runs
 """
 

@@ -16,7 +16,10 @@ from cellsieve.operators.ordered import SLICE, with_running
 from cellsieve.sources.tables import MAX_BYTES_PER_BATCH
 from cellsieve.workspace import stage
 
+# The largest file that one task reads from a folder, and that one task parses from a table.
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
+MAX_UNSPREAD_BYTES = 4 * 2**20
+RECORDS_PER_BLOCK = 5000
 
 # The spellings of a missing value that common CSV writers produce.
 MISSING_MARKERS = (
@@ -67,7 +70,7 @@ def read_csv_folder(
         f"_metadata.file_block_start AS {SLICE}",
         "monotonically_increasing_id() AS position",
     )
-    records = _split_records(pick_files(_as_deliveries(whole)))
+    records = _split_records(pick_files(_as_deliveries(whole, "0 AS block_no")))
     if not lines.isEmpty():
         records = records.unionByName(_join_lines(stage(pick_files(lines))))
     return _typed(_with_fields(records))
@@ -85,7 +88,7 @@ def parse_records(deliveries: DataFrame) -> DataFrame:
     A valid record has its typed id, label and note; a label that is a missing marker is null. Any
     other has one of :data:`FAULTS` as its ``reason``, and its text as ``record``.
     """
-    return _typed(_with_fields(_split_records(deliveries)))
+    return _typed(_with_fields(_split_records(_in_blocks(deliveries))))
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def file_report(deliveries: DataFrame) -> DataFrame:
         "unsafe_rows": "reason IS NULL AND note = '1'",
         "missing_texts": "reason IS NULL AND label IS NULL",
     }
-    per_file = _with_fields(_split_records(deliveries)).groupBy(*FILE_KEY).agg(
+    per_file = _with_fields(_split_records(_in_blocks(deliveries))).groupBy(*FILE_KEY).agg(
         F.expr("count(record) = 0 AS lost"),
         *(F.expr(f"count_if({IS_RECORD} AND {case}) AS {name}") for name, case in counts.items()),
     )
@@ -125,11 +128,21 @@ def _as_deliveries(texts: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _split_records(deliveries: DataFrame) -> DataFrame:
-    """Number the records of whole files, header and empty lines too; a lost file has one null."""
+def _in_blocks(deliveries: DataFrame) -> DataFrame:
+    """Cut large files into blocks of records for other tasks to parse; small files stay put."""
+    is_large = F.expr(f"(octet_length(content) > {MAX_UNSPREAD_BYTES}) IS TRUE")
+    block = F.lit(f"(?:{RECORD}){{1,{RECORDS_PER_BLOCK}}}+")
+    blocks = F.posexplode(F.regexp_extract_all("content", block, 0)).alias("block_no", "content")
+    spread = deliveries.where(is_large).select(*FILE_KEY, blocks).repartition(*FILE_KEY, "block_no")
+    return deliveries.where(~is_large).withColumn("block_no", F.lit(0)).unionByName(spread)
+
+
+def _split_records(blocks: DataFrame) -> DataFrame:
+    """Number the records of each file, header and empty lines too; a lost file has one null."""
     records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(RECORD), 1))
-    numbered = deliveries.select(*FILE_KEY, records.alias("record_no", "record"))
-    return numbered.withColumn("record_no", F.expr("bigint(record_no)"))
+    return blocks.select(*FILE_KEY, "block_no", records.alias("place", "record")).selectExpr(
+        *FILE_KEY, f"block_no * {RECORDS_PER_BLOCK}L + place AS record_no", "record"
+    )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:

@@ -1,32 +1,24 @@
-"""Training that starts from the saved embeddings. All functions learn from text and 0/1 target."""
+"""Tuning a saved mean-embedding model on rows with ``text`` and a 0/1 ``target``."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cellsieve.defaults import BATCH_SIZE, EPOCHS, MAX_TOKENS, SEED, WARMUP_STEPS, WEIGHT_DECAY
-from cellsieve.functions import attention
-from cellsieve.functions.batch_math import as_lists, as_matrix, log_loss, sigmoid
+from cellsieve.defaults import EPOCHS, WEIGHT_DECAY
+from cellsieve.functions.batch_math import log_loss, sigmoid
 from cellsieve.functions.batch_words import lengths, owners
 from cellsieve.models.mean_embedding import Head, MeanEmbeddingModel
-from cellsieve.models.transformer import TransformerClassifier
 from cellsieve.operators.encoding import Tokenizer
-from cellsieve.operators.passes import PARTIAL_SCHEMA, partial_row, repeated_passes, tree_sum
-from cellsieve.operators.skew import table_bytes
+from cellsieve.operators.passes import repeated_passes
+from cellsieve.training.embeddings import EmbeddingTable
 from cellsieve.training.steps import AdamW
-from cellsieve.workspace import materialize, parallelism
 
-# Data-parallel training keeps a copy of the trainable embeddings in every task.
-MAX_TRAINABLE_BYTES = 512 * 2**20
-EMBEDDING_RATE = 0.02
-TRANSFORMER_RATE = 0.003
-# A shard has enough rows to get through the warm-up, and few enough to fit in a task.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_500, 200_000
+LEARNING_RATE = 0.02
 
 
 @dataclass(frozen=True)
@@ -52,24 +44,16 @@ def tune_head(
     Epoch 0 is the model as given. Rows it cannot score are left out; without others the list is
     empty.
     """
-
-    def loss_and_gradient(batch: pa.RecordBatch, head: tuple[np.ndarray, float]) -> np.ndarray:
-        features, target = as_matrix(batch["features"], len(head[0])), batch["target"].to_numpy()
-        logits = features @ head[0] + head[1]
-        residual = sigmoid(logits) - target
-        totals = [len(batch), log_loss(logits, target).sum(), residual.sum()]
-        return np.append(totals, residual @ features)
-
-    rows = model.with_features(texts, key).where("features IS NOT NULL")
+    table = EmbeddingTable(model.tokens)
     weights, bias, history = model.head.weights, model.head.bias, []
-    with repeated_passes(rows.select("features", "target")) as total:
+    with _token_slopes(texts, key, table) as measure:
         for epoch_no in range(epochs + 1):
-            sums = total(loss_and_gradient, (weights, bias))
-            if sums is None:
+            row_count, loss, slopes = measure(table.matrix @ weights + bias)
+            if not row_count:
                 break
-            loss, bias_slope, *slopes = (sums[1:] / sums[0]).tolist()
-            history.append(Epoch(epoch_no, int(sums[0]), loss, bias, weights.tolist()))
-            weights, bias = weights - slopes - decay * weights, bias - bias_slope
+            history.append(Epoch(epoch_no, row_count, loss, bias, weights.tolist()))
+            weights = weights - slopes @ table.matrix - decay * weights
+            bias -= float(slopes.sum())
     return history
 
 
@@ -81,20 +65,8 @@ def tune_embeddings(
     epochs: int = EPOCHS,
     decay: float = WEIGHT_DECAY,
 ) -> MeanEmbeddingModel:
-    """Tune embeddings and head together, by one AdamW step over all rows per epoch.
-
-    The logit is linear in each token's product with the head. Tasks therefore get and return one
-    number per token, from which the gradients of embeddings and head both follow.
-    """
-
-    def token_slopes(batch: pa.RecordBatch, products: np.ndarray) -> np.ndarray:
-        ids = batch["input_ids"]
-        tokens, owner, sizes = ids.flatten().to_numpy(), owners(ids), lengths(ids)
-        logits = np.bincount(owner, products[tokens]) / sizes
-        residual = sigmoid(logits) - batch["target"].to_numpy()
-        return np.append(len(batch), np.bincount(tokens, (residual / sizes)[owner], len(products)))
-
-    table = _EmbeddingTable(model.tokens)
+    """Tune embeddings and head together, by one AdamW step over all scorable rows per epoch."""
+    table = EmbeddingTable(model.tokens)
     weights = {
         "tokens": table.matrix.astype(float),
         "head": model.head.weights.copy(),
@@ -102,104 +74,47 @@ def tune_embeddings(
     }
     # The large epsilon keeps tokens seen once or twice from moving as far as common ones.
     optimiser = AdamW(weights, decay, epsilon=1e-4)
-    encoded = Tokenizer(table.by_row()).encode(texts, key)
-    with repeated_passes(encoded.select("input_ids", "target")) as total:
+    with _token_slopes(texts, key, table) as measure:
         for _ in range(epochs):
-            sums = total(token_slopes, weights["tokens"] @ weights["head"] + weights["bias"])
-            if sums is None:
-                break
-            slopes = sums[1:] / sums[0]
+            _, _, slopes = measure(weights["tokens"] @ weights["head"] + weights["bias"])
             gradients = {
                 "tokens": (..., np.outer(slopes, weights["head"])),
                 "head": (..., slopes @ weights["tokens"]),
                 "bias": (..., slopes.sum()),
             }
-            optimiser.step(gradients, EMBEDDING_RATE)
+            optimiser.step(gradients, LEARNING_RATE)
     # Models are saved in single precision, and this one should score the same before and after.
     saved = {name: values.astype(np.float32).astype(float) for name, values in weights.items()}
     head = Head(version, saved["head"], float(saved["bias"][0]))
     return MeanEmbeddingModel(table.with_embeddings(weights["tokens"]), head)
 
 
-def tune_transformer(
-    texts: DataFrame,
-    key: Sequence[str],
-    tokens: DataFrame,
-    epochs: int = EPOCHS,
-    batch_size: int = BATCH_SIZE,
-    warmup_steps: int = WARMUP_STEPS,
-    decay: float = WEIGHT_DECAY,
-    seed: int = SEED,
-) -> TransformerClassifier:
-    """Train a transformer block and head together with the pretrained embeddings in ``tokens``.
-
-    Each epoch deals the rows anew into shards of bounded size. Every shard's task steps through
-    its rows in batches with AdamW, and the resulting weights are averaged. The learning rate rises
-    over the warm-up and then falls to zero. A task depends only on its rows and the epoch's
-    starting weights, so one that is lost is simply run again.
+@contextmanager
+def _token_slopes(
+    texts: DataFrame, key: Sequence[str], table: EmbeddingTable
+) -> Iterator[Callable[[np.ndarray], tuple[int, float, np.ndarray]]]:
+    """Yield a pass over the texts for a model whose logit is the mean of one number per token.
+
+    Given these numbers it returns the rows that can be scored, their mean loss, and its slope in
+    each number. The gradients of head and embeddings both follow from the slopes, so no task needs
+    the embeddings.
     """
-    table = _EmbeddingTable(tokens)
-    vocabulary = table.by_row()
-    encoded = Tokenizer(vocabulary).encode_subwords(texts, key)
-    rows = materialize(encoded.select(*key, "input_ids", "target"))
-    count = rows.count()
-    shards = max(
-        min(parallelism(rows.sparkSession), count // MIN_SHARD_ROWS), count // MAX_SHARD_ROWS + 1
-    )
-    steps_per_epoch = math.ceil(count / shards / batch_size)
-    last_step = max(epochs * steps_per_epoch, warmup_steps + 1)
-
-    def run_epoch(epoch: int, start: attention.Weights) -> attention.Weights:
-        def train_shard(shard: tuple, examples: pa.Table) -> pa.Table:
-            optimiser = AdamW({name: w.copy() for name, w in start.items()}, decay, epsilon=1e-6)
-            batches = examples.sort_by("draw").combine_chunks().to_batches(batch_size)
-            for step, batch in enumerate(batches, epoch * steps_per_epoch + 1):
-                rate = np.interp(step, [0, warmup_steps, last_step], [0, TRANSFORMER_RATE, 0])
-                optimiser.step(_transformer_gradients(optimiser.weights, batch), float(rate))
-            flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
-            return partial_row(shard[0].as_py(), flat * (len(examples) / count))
-
-        draw = F.xxhash64(F.lit(seed), F.lit(epoch), *key)
-        dealt = rows.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(shards)).cast("int")})
-        by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
-        mean = tree_sum(by_shard.applyInArrow(train_shard, PARTIAL_SCHEMA), shards)
-        pieces = np.split(mean.astype(np.float32), np.cumsum([w.size for w in start.values()]))
-        return {name: piece.reshape(start[name].shape) for name, piece in zip(start, pieces)}
-
-    weights = attention.initial_weights(table.matrix, MAX_TOKENS, seed)
-    for epoch in range(epochs if count else 0):
-        weights = run_epoch(epoch, weights)
-    return TransformerClassifier(vocabulary, weights)
-
-
-def _transformer_gradients(weights: attention.Weights, batch: pa.RecordBatch) -> dict[str, tuple]:
-    ids = batch["input_ids"]
-    logits, _, backward = attention.forward(weights, ids.flatten().to_numpy(), lengths(ids))
-    residual = sigmoid(logits) - batch["target"].to_numpy()
-    return backward(residual.astype(np.float32) / len(batch))
-
-
-class _EmbeddingTable:
-    """The embeddings of a vocabulary as a matrix in token order; missing ones are zero rows."""
-
-    def __init__(self, tokens: DataFrame):
-        if (size := table_bytes(tokens)) > MAX_TRAINABLE_BYTES:
-            raise ValueError(f"Embeddings of {size} bytes do not fit in a task; tune the head only")
-        self._spark, self._tokens = tokens.sparkSession, tokens.toArrow().sort_by("token_id")
-        embeddings = self._tokens["embedding"].combine_chunks()
-        self._missing = embeddings.is_null().to_numpy(zero_copy_only=False)
-        width = len(embeddings.drop_null()[0])
-        self.matrix = np.zeros((len(embeddings), width), np.float32)
-        self.matrix[~self._missing] = as_matrix(embeddings, width)
-
-    def by_row(self) -> DataFrame:
-        """Return the vocabulary with each token's row in the matrix as its token_id."""
-        numbered = {"token_id": np.arange(len(self.matrix)), "token": self._tokens["token"]}
-        return self._spark.createDataFrame(pa.table(numbered))
-
-    def with_embeddings(self, matrix: np.ndarray) -> DataFrame:
-        """Return the original table with new embeddings; missing ones stay missing."""
-        rows = pa.array(np.arange(len(matrix)), mask=self._missing)
-        embeddings = as_lists(matrix.astype(np.float32)).take(rows)
-        tokens = self._tokens.select(["token_id", "token"]).append_column("embedding", embeddings)
-        return self._spark.createDataFrame(tokens)
+
+    def of_batch(batch: pa.RecordBatch, token_logits: np.ndarray) -> np.ndarray:
+        ids, target = batch["input_ids"], batch["target"].to_numpy()
+        tokens, owner, sizes = ids.flatten().to_numpy(), owners(ids), lengths(ids)
+        logits = np.bincount(owner, token_logits[tokens]) / sizes
+        scored = ~np.isnan(logits)
+        shares = np.where(scored, sigmoid(logits) - target, 0) / sizes
+        totals = [scored.sum(), log_loss(logits[scored], target[scored]).sum()]
+        return np.append(totals, np.bincount(tokens, shares[owner], len(token_logits)))
+
+    def measure(token_logits: np.ndarray) -> tuple[int, float, np.ndarray]:
+        sums = total(of_batch, np.where(table.missing, np.nan, token_logits))
+        if sums is None or not sums[0]:
+            return 0, math.nan, np.zeros(len(token_logits))
+        return int(sums[0]), float(sums[1] / sums[0]), sums[2:] / sums[0]
+
+    encoded = Tokenizer(table.by_row()).encode(texts, key)
+    with repeated_passes(encoded.select("input_ids", "target")) as total:
+        yield measure

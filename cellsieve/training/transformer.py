@@ -1,0 +1,81 @@
+"""Data-parallel training of the small transformer."""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellsieve.defaults import BATCH_SIZE, EPOCHS, MAX_TOKENS, SEED, WARMUP_STEPS, WEIGHT_DECAY
+from cellsieve.functions import attention
+from cellsieve.functions.batch_math import sigmoid
+from cellsieve.functions.batch_words import lengths
+from cellsieve.models.transformer import TransformerClassifier
+from cellsieve.operators.encoding import Tokenizer
+from cellsieve.operators.passes import PARTIAL_SCHEMA, partial_row, tree_sum
+from cellsieve.training.embeddings import EmbeddingTable
+from cellsieve.training.steps import AdamW
+from cellsieve.workspace import materialize, parallelism
+
+PEAK_RATE = 0.003
+# A shard has enough rows to get through the warm-up, and few enough to fit in a task.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_500, 250_000
+
+
+def tune_transformer(
+    texts: DataFrame,
+    key: Sequence[str],
+    tokens: DataFrame,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    warmup_steps: int = WARMUP_STEPS,
+    decay: float = WEIGHT_DECAY,
+    seed: int = SEED,
+) -> TransformerClassifier:
+    """Train a transformer block and head together with the pretrained embeddings in ``tokens``.
+
+    Each epoch deals the rows anew into shards of bounded size. Every shard's task steps through
+    its rows in batches with AdamW, and the resulting weights are averaged. The learning rate rises
+    over the warm-up and then falls to zero. A task depends only on its rows and the epoch's
+    starting weights, so one that is lost is simply run again.
+    """
+    table = EmbeddingTable(tokens)
+    vocabulary = table.by_row()
+    encoded = Tokenizer(vocabulary).encode_subwords(texts, key)
+    rows = materialize(encoded.select(*key, "input_ids", "target"))
+    count = rows.count()
+    tasks = max(1, min(parallelism(rows.sparkSession), count // MIN_SHARD_ROWS))
+    shards = tasks * (count // (tasks * MAX_SHARD_ROWS) + 1)
+    steps_per_epoch = math.ceil(count / shards / batch_size)
+    last_step = max(epochs * steps_per_epoch, warmup_steps + 1)
+
+    def run_epoch(epoch: int, start: attention.Weights) -> attention.Weights:
+        def train_shard(shard: tuple, examples: pa.Table) -> pa.Table:
+            optimiser = AdamW({name: w.copy() for name, w in start.items()}, decay, epsilon=1e-6)
+            batches = examples.sort_by("draw").combine_chunks().to_batches(batch_size)
+            for step, batch in enumerate(batches, epoch * steps_per_epoch + 1):
+                rate = np.interp(step, [0, warmup_steps, last_step], [0, PEAK_RATE, 0])
+                optimiser.step(_gradients(optimiser.weights, batch), float(rate))
+            flat = np.concatenate([values.ravel() for values in optimiser.weights.values()])
+            return partial_row(shard[0].as_py(), flat * (len(examples) / count))
+
+        draw = F.xxhash64(F.lit(seed), F.lit(epoch), *key)
+        dealt = rows.withColumns({"draw": draw, "shard": F.pmod(draw, F.lit(shards)).cast("int")})
+        by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+        mean = tree_sum(by_shard.applyInArrow(train_shard, PARTIAL_SCHEMA), shards)
+        pieces = np.split(mean.astype(np.float32), np.cumsum([w.size for w in start.values()]))
+        return {name: piece.reshape(start[name].shape) for name, piece in zip(start, pieces)}
+
+    weights = attention.initial_weights(table.matrix, MAX_TOKENS, seed)
+    for epoch in range(epochs if count else 0):
+        weights = run_epoch(epoch, weights)
+    return TransformerClassifier(vocabulary, weights)
+
+
+def _gradients(weights: attention.Weights, batch: pa.RecordBatch) -> dict[str, tuple]:
+    ids = batch["input_ids"]
+    logits, _, backward = attention.forward(weights, ids.flatten().to_numpy(), lengths(ids))
+    residual = sigmoid(logits) - batch["target"].to_numpy()
+    return backward(residual.astype(np.float32) / len(batch))

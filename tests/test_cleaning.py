@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from cellsieve.operators import cleaning, profiling, scoring, vocabulary
 from tests.comparing import assert_same_rows
@@ -35,6 +36,13 @@ def test_typed_notes_are_truncated_and_labels_become_text(spark, kind, notes, ta
     assert_same_rows(rows.select("label", "target"), [(str(i), t) for i, t in enumerate(targets)])
 
 
+def test_a_strict_reading_stops_at_a_note_that_is_no_integer(spark):
+    rows = spark.createDataFrame([("a", " +1"), ("b", "1.9")], ["label", "note"])
+    assert cleaning.complete_test_rows(rows.where("label = 'a'"), strict=True).first().target == 1
+    with pytest.raises(SparkRuntimeException, match="not an integer: 1.9"):
+        cleaning.complete_test_rows(rows, strict=True).collect()
+
+
 def test_missing_training_texts_are_filled_or_dropped(spark):
     rows = spark.createDataFrame([(None, 1), ("x", 0)], "label string, note int")
     assert_same_rows(cleaning.training_texts(rows), [("nan", 1), ("x", 0)])

@@ -66,6 +66,17 @@ def test_a_file_read_by_many_tasks_gives_the_same_records(spark, csv_folder):
     assert_same_rows(in_pieces, whole)
 
 
+def test_files_cut_into_blocks_give_the_same_records_and_report(spark, monkeypatch):
+    files = [(i, "a.csv", content) for i, content in enumerate([garbled_file(500), *CSV_FILES])]
+    deliveries = spark.createDataFrame(files, ["file_id", "file_name", "content"])
+    readers = (training_csv.parse_records, training_csv.file_report)
+    uncut = [rows_of(read(deliveries)) for read in readers]
+    monkeypatch.setattr(training_csv, "MAX_UNSPREAD_BYTES", 14)
+    monkeypatch.setattr(training_csv, "RECORDS_PER_BLOCK", 3)
+    for read, expected in zip(readers, uncut):
+        assert_same_rows(read(deliveries), expected)
+
+
 def test_a_huge_field_and_a_stray_quote_are_data(spark):
     long_label = '",\n' * 200_000
     quoted = long_label.replace('"', '""')
