@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import sqlite3
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellsieve import defaults
@@ -60,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cellsieve").setLevel(logging.INFO)
     try:
         result = args.run(build_session(dict(args.conf)), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError, sqlite3.Error) as error:
         log.error("%s", error)
         return 1
     result.show(SHOWN_ROWS, truncate=60)

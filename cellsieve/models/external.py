@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cellsieve.defaults import INSPECTION_EXAMPLE, MAX_TOKENS
 from cellsieve.functions.probability import unsafe_logit
+from cellsieve.functions.udfs import batch_udf
 from cellsieve.models.base import NULL_TEXT, Model, check_outputs
 from cellsieve.operators.encoding import PAD
-from cellsieve.operators.lookup import batch_udf
 from cellsieve.sources import files
 
 #: Takes texts and returns one row of raw outputs for each: (unsafe) or (safe, unsafe).

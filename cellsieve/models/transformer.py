@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cellsieve.functions import attention
 from cellsieve.functions.batch_words import lengths, regroup
+from cellsieve.functions.udfs import batch_udf
 from cellsieve.models.base import NULL_TEXT, Model
 from cellsieve.operators.encoding import Tokenizer
-from cellsieve.operators.lookup import batch_udf
 from cellsieve.sources import files
 
 WEIGHTS_FILE = "weights.npz"

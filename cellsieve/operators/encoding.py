@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cellsieve.defaults import MAX_TOKENS
 from cellsieve.functions.batch_words import first_items, split_words
 from cellsieve.functions.text import words
-from cellsieve.operators.lookup import Lookup, batch_udf
+from cellsieve.functions.udfs import batch_udf
+from cellsieve.operators.lookup import Lookup
 
 PAD, UNKNOWN, START, END = SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
 CONTINUATION = "##"

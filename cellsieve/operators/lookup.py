@@ -6,12 +6,14 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellsieve.functions.batch_math import as_lists, as_matrix
 from cellsieve.functions.batch_words import lengths, owners, positions, regroup, split_words
 from cellsieve.functions.text import words
+from cellsieve.functions.udfs import batch_udf
 from cellsieve.functions.vectors import vector
 from cellsieve.operators.skew import fits_broadcast, sample_keys, split_join, thinned
 
@@ -27,8 +29,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self._table = table.toDF("_key", "_value")
-        self._value_type = self._table.schema["_value"].dataType
-        self.shared = None
+        self._list_type = f"array<{self._table.schema['_value'].dataType.simpleString()}>"
+        #: The broadcast keys, their index and the values, if the table fits.
+        self.shared: Broadcast[tuple[pa.Array, pd.Index, pa.Array]] | None = None
         if fits_broadcast(self._table):
             keys, values = (column.combine_chunks() for column in self._table.toArrow().columns)
             index = pd.Index(keys.to_numpy(zero_copy_only=False))
@@ -57,7 +60,7 @@ class Lookup:
         def look_up(lists: pa.Array) -> pa.Array:
             return _take(lists, *shared.value)
 
-        return rows.withColumn(name, self._as_udf(look_up)(items))
+        return rows.withColumn(name, batch_udf(look_up, self._list_type)(items))
 
     def with_word_values(
         self, rows: DataFrame, row_key: Sequence[str], name: str, **word_options: Any
@@ -73,7 +76,7 @@ class Lookup:
         def look_up_words(texts: pa.Array) -> pa.Array:
             return _take(split_words(texts, **word_options), *shared.value)
 
-        return rows.withColumn(name, self._as_udf(look_up_words)("text"))
+        return rows.withColumn(name, batch_udf(look_up_words, self._list_type)("text"))
 
     def with_word_sums(
         self,
@@ -104,9 +107,6 @@ class Lookup:
 
         return rows.withColumn(name, batch_udf(sum_words, "array<double>")("text"))
 
-    def _as_udf(self, function):
-        return batch_udf(function, f"array<{self._value_type.simpleString()}>")
-
     def _joined(
         self, rows: DataFrame, row_key: Sequence[str], name: str, items: Column
     ) -> DataFrame:
@@ -128,14 +128,6 @@ class Lookup:
         return regrouped.selectExpr("_row.*", f"sort_array(_found)._value AS {name}")
 
 
-def batch_udf(function, return_type: str):
-    """Wrap a function of Arrow batches so that Spark calls it once per row.
-
-    Unless it is marked nondeterministic, a filter on its result gets a second call of its own.
-    """
-    return F.arrow_udf(function, return_type).asNondeterministic()
-
-
 def _take(lists: pa.ListArray, keys: pa.Array, index: pd.Index, values: pa.Array) -> pa.ListArray:
     found = positions(keys, index, lists.flatten())
     return regroup(values.take(pa.array(found, mask=found < 0)), lengths(lists))

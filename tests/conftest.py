@@ -16,7 +16,9 @@ from tests.helpers import settings
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Each task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -58,3 +58,8 @@ def test_loading_and_reporting_commands(spark, inbox, awkward_dir, tmp_path, cap
 def test_a_missing_model_ends_with_a_message(spark, tmp_path, caplog):
     assert run("evaluate", "anything", "--models", tmp_path) == 1
     assert f"Model v1.0 not found in {tmp_path}" in caplog.text
+
+
+def test_a_missing_table_ends_with_a_message(spark, awkward_dir, caplog):
+    assert run("evaluate", "no_such_table", "--models", awkward_dir) == 1
+    assert "`no_such_table` cannot be found" in caplog.text

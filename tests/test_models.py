@@ -120,3 +120,10 @@ def test_a_text_that_makes_a_scorer_raise_fails_alone(spark):
 def test_a_scorer_with_three_outputs_is_refused_before_any_row():
     with pytest.raises(ValueError, match="3 outputs"):
         ExternalModel("wide", lambda: lambda batch: np.zeros((len(batch), 3)))
+
+
+def test_the_attention_of_each_text_adds_up_to_one(spark, awkward_dir, texts):
+    model = make_model(spark, awkward_dir, "transformer")
+    by_token = model.attention_by_token(texts, ["id"]).toPandas().set_index("token")
+    assert by_token.occurrences["[CLS]"] == len(TEXTS)
+    assert by_token.occurrences @ by_token.mean_attention == pytest.approx(len(TEXTS))
