@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellsieve import defaults
 from cellsieve.jobs import evaluate, history, ingest, score, train
 from cellsieve.jobs.inspection import describe_model, inspect_models
+from cellsieve.models.mean_embedding import MeanEmbeddingModel
 from cellsieve.models.store import load_model, shared_tokens
 from cellsieve.models.text_classifier import TextClassifier
 from cellsieve.models.word_weights import NaiveBayes
@@ -94,6 +95,8 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> train.Fit:
             return lambda texts: fit_logistic(texts, key).model(0)
         case "mean_embedding":
             base = load_model(spark, base_models, args.base_version)
+            if not isinstance(base, MeanEmbeddingModel):
+                raise ValueError(f"Model {args.base_version} has no embeddings to tune")
             return partial(tune_embeddings, key=key, model=base, version=args.version)
         case "transformer":
             pretrained = shared_tokens(spark, base_models)

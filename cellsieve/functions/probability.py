@@ -37,6 +37,8 @@ def sigmoid(logit: str) -> Column:
 
 def threshold_decision(probability: str, threshold: float) -> Column:
     """Predict 1 at or above the threshold; a null probability gives 0."""
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"The threshold must lie between 0 and 1, not {threshold}")
     return F.expr(f"IF({probability} >= {float(threshold)}D, 1, 0)")
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellsieve.operators.skew import lookup_join
 from cellsieve.sources import files
+from cellsieve.sources.csv_records import FILE_KEY
 from cellsieve.sources.snapshots import new_snapshot, snapshots
 from cellsieve.sources.training_csv import (
-    FILE_KEY,
     REJECTED_SCHEMA,
     VALID_SCHEMA,
     parse_records,

@@ -1,25 +1,15 @@
-"""Delivered CSV files of labelled strings, with the header ``id,label,note``.
-
-Lines end in LF or CRLF, also mixed, and empty lines are skipped. A field in double quotes may hold
-commas, line breaks and doubled quotes. Backslashes and spaces are data.
-
-Files come from a folder or as the rows of a table, and one set of JVM patterns reads both. Spark's
-file reader cannot take table rows, and ``from_csv`` does not reliably report wrong field counts.
-"""
+"""Delivered CSV files of labelled strings, with the header ``id,label,note``."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsieve.operators.ordered import SLICE, with_running
+from cellsieve.sources import csv_records
+from cellsieve.sources.csv_records import FILE_KEY
 from cellsieve.sources.tables import MAX_BYTES_PER_BATCH
-from cellsieve.workspace import stage
 
-# The largest file that one task reads from a folder, and that one task parses from a table.
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
-MAX_UNSPREAD_BYTES = 4 * 2**20
-RECORDS_PER_BLOCK = 5000
 
 # The spellings of a missing value that common CSV writers produce.
 MISSING_MARKERS = (
@@ -28,10 +18,8 @@ MISSING_MARKERS = (
 )
 
 COLUMNS = ("id", "label", "note")
-FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+# The header and empty lines are no records.
 IS_RECORD = "record != '' AND record_no > 0"
-FILE_KEY = ["file_id", "file_name"]
 RECORD_KEY = [*FILE_KEY, "record_no"]
 KEY_SCHEMA = "file_id bigint, file_name string, record_no bigint"
 VALID_SCHEMA = f"{KEY_SCHEMA}, id bigint, label string, note int"
@@ -65,15 +53,13 @@ def read_csv_folder(
     """
     is_small = f"_metadata.file_size <= {max_whole_bytes}"
     whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
-    lines = _as_deliveries(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT {is_small}"),
-        f"_metadata.file_block_start AS {SLICE}",
-        "monotonically_increasing_id() AS position",
-    )
-    records = _split_records(pick_files(_as_deliveries(whole, "0 AS block_no")))
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT {is_small}")
+    blocks = pick_files(_as_deliveries(whole, "0L AS first_no"))
     if not lines.isEmpty():
-        records = records.unionByName(_join_lines(stage(pick_files(lines))))
-    return _typed(_with_fields(records))
+        placed = _as_deliveries(lines, "_metadata.file_block_start AS offset")
+        chunks = pick_files(csv_records.chunks_of_lines(placed))
+        blocks = blocks.unionByName(csv_records.blocks_of_chunks(chunks))
+    return _typed(_checked(blocks))
 
 
 def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +74,7 @@ def parse_records(deliveries: DataFrame) -> DataFrame:
     A valid record has its typed id, label and note; a label that is a missing marker is null. Any
     other has one of :data:`FAULTS` as its ``reason``, and its text as ``record``.
     """
-    return _typed(_with_fields(_split_records(_in_blocks(deliveries))))
+    return _typed(_checked(csv_records.blocks_of_files(deliveries)))
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -110,7 +96,8 @@ def file_report(deliveries: DataFrame) -> DataFrame:
         "unsafe_rows": "reason IS NULL AND note = '1'",
         "missing_texts": "reason IS NULL AND label IS NULL",
     }
-    per_file = _with_fields(_split_records(_in_blocks(deliveries))).groupBy(*FILE_KEY).agg(
+    lines = _checked(csv_records.blocks_of_files(deliveries))
+    per_file = lines.groupBy(*FILE_KEY).agg(
         F.expr("count(record) = 0 AS lost"),
         *(F.expr(f"count_if({IS_RECORD} AND {case}) AS {name}") for name, case in counts.items()),
     )
@@ -128,47 +115,13 @@ def _as_deliveries(texts: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _in_blocks(deliveries: DataFrame) -> DataFrame:
-    """Cut large files into blocks of records for other tasks to parse; small files stay put."""
-    is_large = F.expr(f"(octet_length(content) > {MAX_UNSPREAD_BYTES}) IS TRUE")
-    block = F.lit(f"(?:{RECORD}){{1,{RECORDS_PER_BLOCK}}}+")
-    blocks = F.posexplode(F.regexp_extract_all("content", block, 0)).alias("block_no", "content")
-    spread = deliveries.where(is_large).select(*FILE_KEY, blocks).repartition(*FILE_KEY, "block_no")
-    return deliveries.where(~is_large).withColumn("block_no", F.lit(0)).unionByName(spread)
-
-
-def _split_records(blocks: DataFrame) -> DataFrame:
-    """Number the records of each file, header and empty lines too; a lost file has one null."""
-    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(RECORD), 1))
-    return blocks.select(*FILE_KEY, "block_no", records.alias("place", "record")).selectExpr(
-        *FILE_KEY, f"block_no * {RECORDS_PER_BLOCK}L + place AS record_no", "record"
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Number the records of files read by line. Their quoting must be well formed.
-
-    A line starts a record if an even number of quotes comes before it in its file.
-    """
-    quotes = F.expr("""octet_length(content) - octet_length(replace(content, '"'))""")
-    counted = with_running(
-        lines.withColumn("quotes", quotes), FILE_KEY, ["position"], sums={"so_far": "quotes"}
-    )
-    marked = counted.selectExpr("*", "1 - (so_far - quotes) % 2 AS starts_record")
-    numbered = with_running(marked, FILE_KEY, ["position"], sums={"started": "starts_record"})
-    in_order = F.expr("sort_array(collect_list(struct(position, content))).content")
-    return numbered.groupBy(*FILE_KEY, F.expr("started - 1 AS record_no")).agg(
-        F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-    )
-
-
-def _with_fields(records: DataFrame) -> DataFrame:
-    fields = F.regexp_extract_all(F.expr("record || ','"), F.lit(f"({FIELD}),"), 1)
+def _checked(blocks: DataFrame) -> DataFrame:
+    """Return every line of the blocks with its id, label and note as text, and its ``reason``."""
+    values = {name: csv_records.unquoted(F.get("fields", i)) for i, name in enumerate(COLUMNS)}
     reason = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in FAULTS.items())
     return (
-        # As the output of a generator the fields are computed once, not again in every filter.
-        records.withColumn("fields", F.explode(F.array(fields)))
-        .withColumns({name: _unquoted(F.get("fields", i)) for i, name in enumerate(COLUMNS)})
+        csv_records.with_fields(csv_records.split_records(blocks))
+        .withColumns(values)
         .withColumn("reason", F.expr(f"CASE {reason} END"))
         .withColumn("label", F.when(~F.col("label").isin(*MISSING_MARKERS), F.col("label")))
         .drop("fields")
@@ -184,9 +137,3 @@ def _typed(records: DataFrame) -> DataFrame:
         "reason",
         "nvl2(reason, record, NULL) AS record",
     )
-
-
-def _unquoted(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.endswith('"')
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellsieve.defaults import THRESHOLD
 from cellsieve.models.base import Model
-from cellsieve.operators.findings import FLAGGED_PCT, CELL_COUNTS
+from cellsieve.operators.findings import CELL_COUNTS, FLAGGED_PCT
 from cellsieve.operators.scoring import cell_texts, score_texts
 from cellsieve.streaming.job import StreamJob
 from cellsieve.streaming.tables import AppendTable, UpsertTable, merge_by

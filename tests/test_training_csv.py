@@ -8,7 +8,7 @@ import re
 import pytest
 
 from cellsieve.jobs import ingest
-from cellsieve.sources import training_csv
+from cellsieve.sources import csv_records, training_csv
 from cellsieve.sources.tables import read_table
 from tests.awkward import CSV_FILES, HEADER
 from tests.comparing import assert_same_rows, rows_of
@@ -21,7 +21,7 @@ def garbled_file(records: int) -> str:
     draw = random.Random(1)
 
     def field(value: str) -> str:
-        quoted = draw.random() < 0.3 or set(value) & set('",\r\n')
+        quoted = draw.random() < 0.3 or value.startswith('"') or set(value) & set(",\r\n")
         return '"' + value.replace('"', '""') + '"' if quoted else value
 
     def record(number: int) -> str:
@@ -59,9 +59,14 @@ def test_records_equal_those_of_the_csv_module(spark, csv_folder):
     assert_same_rows(records.select("file_id", "id", "label", "note"), expected)
 
 
-def test_a_file_read_by_many_tasks_gives_the_same_records(spark, csv_folder):
+@pytest.mark.parametrize("lines_per_chunk", ["3", "10000"])
+def test_a_file_read_by_many_tasks_gives_the_same_records(spark, csv_folder, lines_per_chunk):
     whole = rows_of(training_csv.read_csv_folder(spark, str(csv_folder)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "5000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_chunk,
+    }
+    with settings(spark, small_pieces):
         in_pieces = training_csv.read_csv_folder(spark, str(csv_folder), max_whole_bytes=50)
     assert_same_rows(in_pieces, whole)
 
@@ -71,8 +76,8 @@ def test_files_cut_into_blocks_give_the_same_records_and_report(spark, monkeypat
     deliveries = spark.createDataFrame(files, ["file_id", "file_name", "content"])
     readers = (training_csv.parse_records, training_csv.file_report)
     uncut = [rows_of(read(deliveries)) for read in readers]
-    monkeypatch.setattr(training_csv, "MAX_UNSPREAD_BYTES", 14)
-    monkeypatch.setattr(training_csv, "RECORDS_PER_BLOCK", 3)
+    monkeypatch.setattr(csv_records, "MAX_UNCUT_BYTES", 14)
+    monkeypatch.setattr(csv_records, "RECORDS_PER_BLOCK", 3)
     for read, expected in zip(readers, uncut):
         assert_same_rows(read(deliveries), expected)
 
@@ -95,3 +100,8 @@ def test_ingesting_again_adds_only_new_files(spark, awkward_dir, tmp_path):
         assert_same_rows(loaded.quarantine, rows_of(training_csv.rejected_records(arrived)))
     reasons = dict(loaded.quarantine.select("record", "reason").collect())
     assert [reasons[r] for r in ("13,few", HEADER, "15,x,2")] == list(training_csv.FAULTS)
+
+
+def test_ingesting_a_folder_twice_adds_nothing(spark, csv_folder, tmp_path):
+    first, second = (ingest.ingest_folder(spark, str(csv_folder), str(tmp_path)) for _ in range(2))
+    assert first.records.count() == second.records.count() > 1000
