@@ -32,7 +32,7 @@ from cellsieve.sources import training_csv
 from cellsieve.sources.tables import read_source, stream_folder
 from cellsieve.streaming.cells import FindingsJob, HourlyVerdictsJob
 from cellsieve.streaming.score_log import FailureWindowsJob, LatestScoresJob, RunningMetricsJob
-from cellsieve.streaming.training import TrainingTableJob, WordCountsJob
+from cellsieve.streaming.training import TrainingFolderJob, WordCountsJob
 from cellsieve.training.fine_tuning import tune_embeddings
 from cellsieve.training.logistic import fit_logistic
 from cellsieve.training.transformer import tune_transformer
@@ -43,9 +43,9 @@ SHOWN_ROWS = 20
 PLANS = (evaluation_data, evaluation, runs, model_quality, tokens, training, datasets, streams)
 MODEL_KINDS = ("text_classifier", "naive_bayes", "word_weights", "mean_embedding", "transformer")
 
-# Each streaming job, and the table whose rows it watches for.
+# Each streaming job, and the table whose Parquet files it watches for; None stands for CSV files.
 WATCHERS = {
-    "training-table": (TrainingTableJob, "training_files"),
+    "training-table": (TrainingFolderJob, None),
     "word-counts": (WordCountsJob, "training_rows"),
     "findings": (FindingsJob, "dataset_cells"),
     "hourly-verdicts": (HourlyVerdictsJob, "dataset_cells"),
@@ -154,8 +154,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job = job_class(spark, args.output, model, args.threshold)
     else:
         job = job_class(spark, args.output)
-    if table == "training_files":
-        source = training_csv.stream_csv_folder(spark, args.folder)
+    if table is None:
+        source = training_csv.stream_csv_paths(spark, args.folder)
     else:
         source = stream_folder(spark, args.folder, table)
     if args.every:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellsieve.functions.text import WORD_PATTERN
 from cellsieve.models.base import NULL_TEXT, Model
-from cellsieve.workspace import run_together
+from cellsieve.workspace import in_few_tasks, run_together
 
 # Hashing fixes the size of the model, however many distinct words the corpus has.
 HASHED_FEATURES = 2**16
@@ -53,7 +53,7 @@ class TextClassifier(Model):
         try:
             if features.count() == 0:
                 raise ValueError("There are no labelled rows to train on")
-            regression = estimator.fit(features)
+            regression = estimator.fit(in_few_tasks(features))
         finally:
             features.unpersist()
         return cls(tokenizer, regression.setProbabilityCol("").setPredictionCol(""))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsieve.functions.vectors import vector
-from cellsieve.workspace import parallelism
+from cellsieve.workspace import in_few_tasks
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 5000
@@ -14,8 +14,6 @@ QUANTILE_ACCURACY = 5000
 CLASS_POINTS = 1000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
-# Tasks per core that build sketches.
-WAVES = 4
 # Tasks that merge the frequent-item sketches before the last merge.
 MERGE_TASKS = 64
 
@@ -25,7 +23,7 @@ def percentiles(
 ) -> DataFrame:
     """Return per group and ``pct`` one of the group's own values, beside ``extra`` aggregates."""
     estimates = F.percentile_approx(value, vector(pct / 100 for pct in pcts), QUANTILE_ACCURACY)
-    groups = _in_few_tasks(rows).groupBy(*keys).agg(*extra, estimates.alias("estimates"))
+    groups = in_few_tasks(rows).groupBy(*keys).agg(*extra, estimates.alias("estimates"))
     labelled = F.map_from_arrays(F.lit(list(pcts)), "estimates")
     extra_names = groups.columns[len(keys) : -1]
     return groups.select("*", F.explode(labelled).alias("pct", value)).select(
@@ -69,7 +67,7 @@ def distinct_by_date(rows: DataFrame, date: str, item: str) -> DataFrame:
     Days are accumulated within their year and years among each other, so that no window holds
     more than a few hundred sketches.
     """
-    days = _in_few_tasks(rows).groupBy(date).agg(
+    days = in_few_tasks(rows).groupBy(date).agg(
         F.year(date).alias("year"), F.hll_sketch_agg(item, DISTINCT_PRECISION).alias("sketch")
     )
     years = days.groupBy("year").agg(F.hll_union_agg("sketch").alias("sketch"))
@@ -124,14 +122,9 @@ def _class_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         probability = F.expr(f"IF(target = {target}, prob_unsafe, NULL)")
         return F.percentile_approx(probability, middles, QUANTILE_ACCURACY)
 
-    return _in_few_tasks(scored).groupBy(*keys).agg(
+    return in_few_tasks(scored).groupBy(*keys).agg(
         F.expr("count_if(target = 1) AS positives"),
         F.expr("count_if(target = 0) AS negatives"),
         points(1).alias("unsafe_points"),
         points(0).alias("safe_points"),
     )
-
-
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Let a task read many files, so that the sketches to merge do not multiply with the data."""
-    return rows.coalesce(WAVES * parallelism(rows.sparkSession))

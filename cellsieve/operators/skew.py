@@ -22,6 +22,7 @@ ROWS_PER_PIECE = 2_000_000
 PIECES_PER_TASK = 8
 MAX_PIECES = 2**16
 SAMPLES_PER_PIECE = 32
+MAX_SAMPLE_SHARE = 0.1
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -67,7 +68,8 @@ def thinned(rows: DataFrame) -> DataFrame:
     """Return about ``SAMPLES_PER_PIECE`` random rows for each piece of a table."""
     total = rows.count()
     pieces = max(PIECES_PER_TASK * parallelism(rows.sparkSession), total // ROWS_PER_PIECE)
-    return rows.sample(min(1.0, SAMPLES_PER_PIECE * min(pieces, MAX_PIECES) / max(total, 1)), SEED)
+    share = SAMPLES_PER_PIECE * min(pieces, MAX_PIECES) / max(total, 1)
+    return rows.sample(min(share, MAX_SAMPLE_SHARE), SEED)
 
 
 def sample_keys(rows: DataFrame, keys: Sequence[str], *columns: Column) -> pa.Table:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cellsieve.defaults import SEED, WEIGHT_DECAY
 from cellsieve.functions import batch_math
+from cellsieve.functions.batch_words import regroup
 from cellsieve.functions.rates import CELLS, confusion_counts, rates
 
 RESAMPLES = 2000
@@ -34,12 +35,12 @@ def bootstrap_intervals(
 
     @F.arrow_udf("array<array<bigint>>")
     def resample(cells: pa.Array) -> pa.Array:
-        def draws(counts: np.ndarray) -> list[list[int]]:
+        def draws(counts: np.ndarray) -> np.ndarray:
             random = np.random.default_rng([seed, *counts])
-            return random.multinomial(counts.sum(), counts / counts.sum(), resamples).tolist()
+            return random.multinomial(counts.sum(), counts / counts.sum(), resamples)
 
-        drawn = [draws(np.array(counts)) for counts in cells.to_pylist()]
-        return pa.array(drawn, pa.list_(pa.list_(pa.int64())))
+        drawn = np.vstack([draws(counts) for counts in batch_math.as_matrix(cells, len(CELLS))])
+        return regroup(batch_math.as_lists(drawn), np.full(len(cells), resamples))
 
     names = ("accuracy", "f1_unsafe")
     counts = scored.groupBy(*keys).agg(*confusion_counts()).select("*", *rates(*names))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cellsieve.sources import csv_records
 from cellsieve.sources.csv_records import FILE_KEY
-from cellsieve.sources.tables import MAX_BYTES_PER_BATCH
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
+MAX_FILES_PER_BATCH = 10_000
 
 # The spellings of a missing value that common CSV writers produce.
 MISSING_MARKERS = (
@@ -42,11 +42,11 @@ END"""
 
 def read_csv_folder(
     spark: SparkSession,
-    folder: str,
+    folder: str | list[str],
     pick_files: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Return the records of a folder's ``*.csv`` files, as :func:`parse_records` does.
+    """Return the records of the ``*.csv`` files in a folder or list, like :func:`parse_records`.
 
     A file of up to ``max_whole_bytes`` is read by one task and needs no shuffle. A larger one is
     read by many tasks at once. ``pick_files`` may drop rows by ``FILE_KEY`` before any parsing.
@@ -62,10 +62,19 @@ def read_csv_folder(
     return _typed(_checked(blocks))
 
 
-def stream_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch a folder for ``*.csv`` files, in the shape of the training_files table."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return _as_deliveries(reader.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+def stream_csv_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch a folder for ``*.csv`` files, and stream the ``path`` of each without reading it."""
+    options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(folder, "binaryFile", schema, **options).select("path")
+
+
+def read_csv_paths(batch: DataFrame) -> DataFrame:
+    """Return the records of the files in one micro-batch of :func:`stream_csv_paths`."""
+    # A reader takes paths as patterns, so their special characters are escaped.
+    escaped = F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0")
+    paths = [path for (path,) in batch.select(escaped).collect()]
+    return read_csv_folder(batch.sparkSession, paths)
 
 
 def parse_records(deliveries: DataFrame) -> DataFrame:

@@ -24,14 +24,20 @@ class FindingsJob(StreamJob):
     """Appends each flagged cell, and each that could not be scored, to a table once.
 
     Spark's state store drops the copies. A cheap model scores first, so that only the findings are
-    shuffled and remembered; any other scores the first deliveries only.
+    shuffled and remembered; any other scores the first deliveries only. Where copies are known to
+    follow within some time, such as ``"30 days"``, ``forget_after`` bounds the state.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: Model,
+        threshold: float = THRESHOLD,
+        forget_after: str | None = None,
     ):
         super().__init__(spark, folder)
-        self._model, self._threshold = model, threshold
+        self._model, self._threshold, self._forget_after = model, threshold, forget_after
         schema = (
             "cell_id bigint, dataset_id bigint, row_no bigint, column_name string, "
             "read_at timestamp, prob_unsafe double, error string"
@@ -40,7 +46,8 @@ class FindingsJob(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         texts = cell_texts(source, ["dataset_id", "row_no", "column_name", "read_at"])
-        return _first_deliveries(self._findings(texts) if self._model.is_cheap else texts)
+        candidates = self._findings(texts) if self._model.is_cheap else texts
+        return _first_deliveries(candidates, self._forget_after)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._table.add(batch if self._model.is_cheap else self._findings(stage(batch)), batch_id)
@@ -106,11 +113,20 @@ class HourlyVerdictsJob(StreamJob):
         return self._hours.read().selectExpr("*", FLAGGED_PCT)
 
 
-def _first_deliveries(cells: DataFrame) -> DataFrame:
+def _first_deliveries(cells: DataFrame, forget_after: str | None) -> DataFrame:
     """Drop repeated cells. A stream has no partial aggregation, so tasks thin them out first."""
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch["cell_id"].to_numpy(), return_index=True)[1])
 
-    return cells.mapInArrow(without_copies, cells.schema).dropDuplicates(["cell_id"])
+    thinned = cells.mapInArrow(without_copies, cells.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(["cell_id"])
+    # The watermark follows the time of arrival, so no cell is ever dropped as late.
+    return (
+        thinned.withColumn("arrived_at", F.current_timestamp())
+        .withWatermark("arrived_at", forget_after)
+        .dropDuplicatesWithinWatermark(["cell_id"])
+        .drop("arrived_at")
+    )

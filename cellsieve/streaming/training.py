@@ -11,7 +11,7 @@ from cellsieve.streaming.tables import AppendTable, UpsertTable, merge_by
 
 
 class TrainingTableJob(StreamJob):
-    """Keeps the latest valid record of every id from delivered CSV files.
+    """Keeps the latest valid record of every id from a stream of training_files rows.
 
     The file with the highest file_id wins, and within it the last record, in whatever order the
     files arrive.
@@ -24,8 +24,12 @@ class TrainingTableJob(StreamJob):
         )
         self._quarantine = AppendTable(spark, f"{folder}/quarantine", training_csv.REJECTED_SCHEMA)
 
+    def parse(self, batch: DataFrame) -> DataFrame:
+        """Return the records of a micro-batch."""
+        return training_csv.parse_records(batch)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = training_csv.parse_records(batch).persist()
+        records = self.parse(batch).persist()
         try:
             self._quarantine.add(training_csv.rejected_records(records), batch_id)
             self._records.add(training_csv.valid_records(records), batch_id)
@@ -45,6 +49,13 @@ class TrainingTableJob(StreamJob):
         return records.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
 
 
+class TrainingFolderJob(TrainingTableJob):
+    """Keeps the same table from the stream of paths in a watched folder of CSV files."""
+
+    def parse(self, batch: DataFrame) -> DataFrame:
+        return training_csv.read_csv_paths(batch)
+
+
 class WordCountsJob(StreamJob):
     """Trains naive Bayes incrementally by adding each batch's word counts to a table."""
 

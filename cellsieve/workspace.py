@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+MAX_WAVES = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +53,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many files, so that per-task results do not multiply with the data."""
+    return rows.coalesce(MAX_WAVES * parallelism(rows.sparkSession))
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones fill idle cores."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -5,33 +5,36 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cellsieve.cli import WATCHERS
 from cellsieve.models.base import NULL_TEXT
 from cellsieve.models.mean_embedding import NO_EMBEDDING
 from cellsieve.models.store import load_model
 from cellsieve.plans import streams_sql, training_sql
 from cellsieve.sources.tables import stream_folder, stream_table
-from cellsieve.sources.training_csv import stream_csv_folder
-from cellsieve.streaming.cells import FindingsJob
+from cellsieve.sources.training_csv import stream_csv_paths
+from cellsieve.streaming.cells import FindingsJob, HourlyVerdictsJob
 from cellsieve.streaming.job import STATE_SETTINGS
-from cellsieve.streaming.training import TrainingTableJob, WordCountsJob
+from cellsieve.streaming.score_log import FailureWindowsJob, LatestScoresJob, RunningMetricsJob
+from cellsieve.streaming.training import TrainingFolderJob, TrainingTableJob, WordCountsJob
 from tests.awkward import HEADER, awkward_rows, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
-FINAL_RESULTS = {
-    "training-table": streams_sql.STREAM_INGEST_TRAINING_CSV,
-    "word-counts": streams_sql.STREAM_UPDATE_WORD_COUNTS,
-    "findings": streams_sql.STREAM_SCORE_CELLS,
-    "hourly-verdicts": streams_sql.STREAM_HOURLY_UNSAFE_RATE,
-    "running-metrics": streams_sql.STREAM_RUNNING_METRICS,
-    "latest-scores": streams_sql.STREAM_LATEST_SCORES,
-    "failure-windows": streams_sql.STREAM_FAILURE_WINDOWS,
-}
 
-
-@pytest.mark.parametrize("name", WATCHERS)
-def test_shuffled_arrivals_with_a_crash_give_the_batch_result(spark, awkward_dir, tmp_path, name):
-    job_class, table = WATCHERS[name]
+@pytest.mark.parametrize(
+    ("job_class", "table", "sql"),
+    [
+        (TrainingTableJob, "training_files", streams_sql.STREAM_INGEST_TRAINING_CSV),
+        (WordCountsJob, "training_rows", streams_sql.STREAM_UPDATE_WORD_COUNTS),
+        (FindingsJob, "dataset_cells", streams_sql.STREAM_SCORE_CELLS),
+        (HourlyVerdictsJob, "dataset_cells", streams_sql.STREAM_HOURLY_UNSAFE_RATE),
+        (RunningMetricsJob, "score_log", streams_sql.STREAM_RUNNING_METRICS),
+        (LatestScoresJob, "score_log", streams_sql.STREAM_LATEST_SCORES),
+        (FailureWindowsJob, "score_log", streams_sql.STREAM_FAILURE_WINDOWS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_shuffled_arrivals_with_a_crash_give_the_batch_result(
+    spark, awkward_dir, tmp_path, job_class, table, sql
+):
     model = [load_model(spark, awkward_dir)] if table == "dataset_cells" else []
     rows = awkward_rows()[table]
     random.Random(3).shuffle(rows)
@@ -51,17 +54,19 @@ def test_shuffled_arrivals_with_a_crash_give_the_batch_result(spark, awkward_dir
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         run(CrashesBeforeCommit)
     write_table(tmp_path / "in" / "2.parquet", table, rows[2::3])
-    assert_matches_sql(run(job_class), FINAL_RESULTS[name], awkward_dir)
-    assert_matches_sql(run(job_class), FINAL_RESULTS[name], awkward_dir)
+    assert_matches_sql(run(job_class), sql, awkward_dir)
+    assert_matches_sql(run(job_class), sql, awkward_dir)
 
 
 def test_a_late_file_does_not_replace_newer_records(spark, tmp_path):
-    inbox, job = tmp_path / "in", TrainingTableJob(spark, str(tmp_path / "out"))
+    inbox, job = tmp_path / "in", TrainingFolderJob(spark, str(tmp_path / "out"))
     inbox.mkdir()
+    (inbox / "empty_1.csv").touch()
+    assert job.catch_up(stream_csv_paths(spark, str(inbox))).isEmpty()
     (inbox / "marked_10.csv").write_text(f"{HEADER}\n1,newer,1\n2,broken\n")
-    job.catch_up(stream_csv_folder(spark, str(inbox)))
-    (inbox / "marked_9.csv").write_text(f"{HEADER}\n1,older,0\n2,only,0\n")
-    table = job.catch_up(stream_csv_folder(spark, str(inbox)))
+    job.catch_up(stream_csv_paths(spark, str(inbox)))
+    (inbox / "sent [late] {a%20b}*_9.csv").write_text(f"{HEADER}\n1,older,0\n2,only,0\n")
+    table = job.catch_up(stream_csv_paths(spark, str(inbox)))
     assert_same_rows(table, [(1, "newer", 1, 10), (2, "only", 0, 9)])
     assert_same_rows(job.quarantine(), [(10, "marked_10.csv", 2, "bad_fields", "2,broken")])
 
@@ -74,6 +79,15 @@ def test_failing_cells_are_recorded_and_the_session_is_left_as_it_was(spark, awk
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_bounded_state_still_drops_timely_copies_and_no_late_cell(spark, awkward_dir, tmp_path):
+    model, cells = load_model(spark, awkward_dir), awkward_rows()["dataset_cells"]
+    job = FindingsJob(spark, str(tmp_path / "out"), model, forget_after="1 hour")
+    for name, rows in (("some", cells[::2]), ("all", cells)):
+        write_table(tmp_path / "in" / f"{name}.parquet", "dataset_cells", rows)
+        findings = job.catch_up(stream_folder(spark, str(tmp_path / "in"), "dataset_cells"))
+    assert_matches_sql(findings, streams_sql.STREAM_SCORE_CELLS, awkward_dir)
+
+
 def test_streamed_counts_are_a_trained_model(spark, awkward_dir, tmp_path):
     job = WordCountsJob(spark, str(tmp_path))
     job.catch_up(stream_table(spark, awkward_dir, "training_rows"))
