@@ -43,6 +43,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on its file system."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
