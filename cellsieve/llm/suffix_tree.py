@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cellsieve.functions.batch_words import regroup
 from cellsieve.llm.batches import id_and_text, map_slices, spaced_words, string_hashes
-from cellsieve.operators.skew import lookup_join
+from cellsieve.operators.skew import sample_keys, split_join
 from cellsieve.workspace import stage
 
 # Added to the count of every word at the root, and to that of the unknown word.
@@ -70,7 +70,7 @@ class SuffixTree:
         mass = self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1)
         rare = partial.select("row_no", F.explode("rare").alias("key"))
         of_rare = (
-            lookup_join(rare, self.vocabulary, ["key"], "left")
+            split_join(rare, self.vocabulary, ["key"], "left", sample_keys(rare, ["key"]))
             .groupBy("row_no")
             .agg(
                 F.expr("count_if(count IS NULL) AS unknown"),
