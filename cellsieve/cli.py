@@ -14,7 +14,7 @@ from cellsieve import defaults
 from cellsieve.jobs import evaluate, history, ingest, score, train
 from cellsieve.jobs.inspection import describe_model, inspect_models
 from cellsieve.models.mean_embedding import MeanEmbeddingModel
-from cellsieve.models.store import load_model, shared_tokens
+from cellsieve.models.store import load_model
 from cellsieve.models.text_classifier import TextClassifier
 from cellsieve.models.word_weights import NaiveBayes
 from cellsieve.plans import (
@@ -35,13 +35,12 @@ from cellsieve.streaming.score_log import FailureWindowsJob, LatestScoresJob, Ru
 from cellsieve.streaming.training import TrainingFolderJob, WordCountsJob
 from cellsieve.training.fine_tuning import tune_embeddings
 from cellsieve.training.logistic import fit_logistic
-from cellsieve.training.transformer import tune_transformer
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 20
 PLANS = (evaluation_data, evaluation, runs, model_quality, tokens, training, datasets, streams)
-MODEL_KINDS = ("text_classifier", "naive_bayes", "word_weights", "mean_embedding", "transformer")
+MODEL_KINDS = ("text_classifier", "naive_bayes", "word_weights", "mean_embedding")
 
 # Each streaming job, and the table whose Parquet files it watches for; None stands for CSV files.
 WATCHERS = {
@@ -98,9 +97,6 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> train.Fit:
             if not isinstance(base, MeanEmbeddingModel):
                 raise ValueError(f"Model {args.base_version} has no embeddings to tune")
             return partial(tune_embeddings, key=key, model=base, version=args.version)
-        case "transformer":
-            pretrained = shared_tokens(spark, base_models)
-            return partial(tune_transformer, key=key, tokens=pretrained)
         case _:
             return TextClassifier.fit
 

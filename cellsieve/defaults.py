@@ -16,8 +16,6 @@ HISTOGRAM_BINS = 50
 # Training.
 TEST_SHARE = 0.2
 EPOCHS = 10
-BATCH_SIZE = 32
-WARMUP_STEPS = 500
 WEIGHT_DECAY = 0.001
 
 # The strings that the training and inspection jobs try a model on.

@@ -26,7 +26,6 @@ from cellsieve.sources import training_csv
 from cellsieve.sources.snapshots import publish
 from cellsieve.training.fine_tuning import tune_head
 from cellsieve.training.logistic import fit_logistic
-from cellsieve.training.transformer import tune_transformer
 from cellsieve.workspace import run_together, stage
 
 log = logging.getLogger(__name__)
@@ -156,21 +155,6 @@ def cross_validate(
     return scored
 
 
-def train_transformer(
-    texts: DataFrame,
-    key: Sequence[str],
-    tokens: DataFrame,
-    models_dir: str,
-    version: str = MODEL_VERSION,
-) -> Trained:
-    """Tune a transformer on pretrained ``tokens``, and report the tokens it attends to."""
-    fit = partial(tune_transformer, key=key, tokens=tokens)
-    trained = split_and_train(texts, key, models_dir, version, fit)
-    attention = trained.model.attention_by_token(trained.scored.where("split = 'test'"), key)
-    publish(attention, _report_table(models_dir, version, "attention"))
-    return trained
-
-
 def retrain_head(
     texts: DataFrame, key: Sequence[str], model: MeanEmbeddingModel, models_dir: str, version: str
 ) -> DataFrame:

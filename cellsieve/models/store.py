@@ -18,7 +18,6 @@ from cellsieve.models.base import Model
 from cellsieve.models.external import load_onnx_transformer
 from cellsieve.models.mean_embedding import STATUS, Head, HeadScorer, MeanEmbeddingModel
 from cellsieve.models.text_classifier import TextClassifier
-from cellsieve.models.transformer import TransformerClassifier
 from cellsieve.models.word_weights import NaiveBayes, WordWeights
 from cellsieve.operators.skew import table_bytes
 from cellsieve.sources import files
@@ -33,7 +32,6 @@ KINDS = {
     "mean_embedding": MeanEmbeddingModel,
     "naive_bayes": NaiveBayes,
     "text_classifier": TextClassifier,
-    "transformer": TransformerClassifier,
     "word_weights": WordWeights,
 }
 

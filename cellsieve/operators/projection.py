@@ -1,26 +1,14 @@
 """Two-dimensional pictures of embeddings."""
 
-import math
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellsieve.defaults import SEED
-from cellsieve.functions import tsne
-from cellsieve.functions.batch_math import as_lists, as_matrix
+from cellsieve.functions.batch_math import as_matrix
 from cellsieve.functions.probability import all_finite
 from cellsieve.functions.vectors import dot, vector
-from cellsieve.operators.ordered import with_row_numbers
 from cellsieve.operators.passes import single_pass
-from cellsieve.operators.sampling import sample_rows
-from cellsieve.workspace import materialize
-
-PERPLEXITY = 30
-# The most points that are ever laid out against each other.
-TILE_SIZE = 600
 
 
 def principal_plane(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -47,59 +35,3 @@ def principal_plane(rows: DataFrame, dimensions: int) -> DataFrame:
     mean = first.embedding + shift
     x, y = (dot("embedding", vector(axis)) - float(mean @ axis) for axis in axes.T)
     return usable.withColumns({"x": x, "y": y})
-
-
-def neighbour_map(
-    rows: DataFrame,
-    key: str,
-    perplexity: float = PERPLEXITY,
-    seed: int = SEED,
-    tile_size: int = TILE_SIZE,
-) -> DataFrame:
-    """Add t-SNE coordinates ``x`` and ``y`` to every row that has an ``embedding``.
-
-    t-SNE is quadratic, so it runs at two levels. A random sample of landmarks is laid out first
-    and gives the overall shape. Every row is put at its nearest landmark, the plane is cut
-    into tiles of ``tile_size`` rows, and the tiles are laid out in parallel, each within its own
-    bounds. A table that fits in one tile gets plain t-SNE.
-    """
-    rows = rows.where(all_finite("embedding"))
-    sample = sample_rows(rows, [key], tile_size, seed).orderBy("draw_no").toArrow()["embedding"]
-    if len(sample) < 2:
-        return rows.selectExpr("*", "0D AS x", "0D AS y")
-    landmarks = as_matrix(sample.combine_chunks(), len(sample[0]))
-    outline = tsne.lay_out(landmarks, tsne.principal_start(landmarks), perplexity)
-
-    @F.arrow_udf("array<double>")
-    def nearest_landmark(embeddings: pa.Array) -> pa.Array:
-        distances = tsne.squared_distances(as_matrix(embeddings, landmarks.shape[1]), landmarks)
-        return as_lists(outline[distances.argmin(axis=1)].astype(float))
-
-    def refine(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values(key)
-        rough = tile[["x", "y"]].to_numpy()
-        vectors = np.stack(tile["embedding"])
-        fine = tsne.lay_out(vectors, rough + tsne.principal_start(vectors), perplexity)
-        x, y = tsne.fit_into(fine, rough).T
-        return tile.assign(x=x, y=y)
-
-    placed = materialize(
-        rows.withColumn("_spot", nearest_landmark("embedding")).selectExpr(
-            *rows.columns, "_spot[0] AS x", "_spot[1] AS y"
-        )
-    )
-    tiles = _with_tiles(placed, key, tile_size)
-    return tiles.groupBy("_tile").applyInPandas(refine, tiles.schema).drop("_tile")
-
-
-def _with_tiles(placed: DataFrame, key: str, tile_size: int) -> DataFrame:
-    """Cut the plane into strips by x and those into ``_tile``s by y, with equal row counts."""
-    total = placed.count()
-    side = math.ceil(math.sqrt(total / tile_size))
-    size = math.ceil(total / side**2)
-    strips = with_row_numbers(placed, ["x", key], "_strip").withColumn(
-        "_strip", F.expr(f"_strip div {side * size}")
-    )
-    numbered = with_row_numbers(strips, ["_strip", "y", key], "_tile").drop("_strip")
-    tiles = numbered.withColumn("_tile", F.expr(f"int(_tile div {size})"))
-    return tiles.repartitionById(side**2, "_tile")

@@ -52,12 +52,6 @@ def displayable_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.displayable(read_table(spark, data_dir, "vocab_tokens"), PICTURE_TOKENS)
 
 
-def token_embedding_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A t-SNE layout of all displayable tokens that have an embedding."""
-    tokens = vocabulary.displayable(read_table(spark, data_dir, "vocab_tokens"))
-    return projection.neighbour_map(tokens, "token_id").select("token_id", "token", "x", "y")
-
-
 def embedding_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole table of embeddings on its two principal axes."""
     rows = read_table(spark, data_dir, "embeddings")

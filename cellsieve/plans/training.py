@@ -138,13 +138,6 @@ def fine_tune_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transformer_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled row with its split and its score from a transformer tuned across workers."""
-    corpus, tokens = _corpus(spark, data_dir), read_table(spark, data_dir, "vocab_tokens")
-    trained = train.train_transformer(corpus, ID, tokens, new_folder(spark, "models"))
-    return trained.scored.select("id", "target", "split", "prob_unsafe", "prediction")
-
-
 def logits_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw held-out outputs as probabilities, and as decisions by threshold and by argmax."""
     outputs = read_table(spark, data_dir, "holdout_logits")

@@ -1,36 +1,23 @@
-"""Batch inference with a user's own transformer, for which the tables hold no files.
+"""A made-up transformer for the tests, exported as a user would export theirs.
 
-The stand-in is a one-block self-attention model over the saved embeddings and head, exported the
-way a user would: ``model/model.onnx`` and ``tokenizer/tokenizer.json``. The library then loads and
-runs it like any other export. The ``onnx`` package is not installed, so the graph's few protocol
-buffer messages are written out here.
+It is one block of self-attention. The graph's few protocol buffer messages are written out here, so
+that the tests do not need the ``onnx`` package.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from tokenizers import BertWordPieceTokenizer
 
-from cellsieve.jobs.score import score_table
 from cellsieve.models.store import load_model
 from cellsieve.sources import files
-from cellsieve.sources.tables import table_path
 from cellsieve.training.embeddings import EmbeddingTable
-from cellsieve.workspace import new_folder
 
-VERSION = "own-transformer"
 FLOAT, INT64 = 1, 7
 
 
-def transformer_batch_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every cell scored by an exported transformer, with the reason for each that fails."""
-    folder = new_folder(spark, "transformer")
-    export_stand_in(spark, sf_dir, f"{folder}/models/{VERSION}")
-    source = table_path(sf_dir, "dataset_cells")
-    return score_table(spark, source, f"{folder}/models", f"{folder}/scores", VERSION)
-
-
-def export_stand_in(spark: SparkSession, sf_dir: str, folder: str) -> None:
+def export_stand_in(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write the model and tokenizer files. A token without an embedding makes the output NaN."""
-    saved = load_model(spark, sf_dir)
+    saved = load_model(spark, data_dir)
     table = EmbeddingTable(saved.tokens)
     tokens = table.by_row().orderBy("token_id").toArrow().to_pydict()
     embeddings = np.where(table.missing[:, None], np.nan, table.matrix)
@@ -40,8 +27,6 @@ def export_stand_in(spark: SparkSession, sf_dir: str, folder: str) -> None:
 
 
 def tokenizer_json(tokens: list[str]) -> bytes:
-    from tokenizers import BertWordPieceTokenizer
-
     vocabulary = {token: row for row, token in enumerate(tokens)}
     return BertWordPieceTokenizer(vocabulary, strip_accents=False).to_str().encode()
 

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from cellsieve.functions import attention
 from cellsieve.models.word_weights import BIAS
 from cellsieve.operators import passes
 from cellsieve.plans import evaluation_data, training
@@ -111,30 +110,3 @@ def test_partial_vectors_are_added_in_a_tree(spark, monkeypatch):
             2,
         )
     assert total.tolist() == [1000, 999_000]
-
-
-@pytest.fixture
-def block():
-    embeddings = np.random.default_rng(0).normal(size=(6, 8))
-    weights = attention.initial_weights(embeddings, max_tokens=5, seed=1)
-    return {name: values.astype(float) for name, values in weights.items()}
-
-
-def forward(weights, texts):
-    return attention.forward(weights, np.concatenate(texts), np.array([len(ids) for ids in texts]))
-
-
-def test_the_transformer_gradient_matches_finite_differences(block):
-    texts, slopes = [[0, 3, 3, 1], [0, 1], [0, 2, 4]], np.array([1, -2, 0.5])
-    _, _, backward = forward(block, texts)
-    gradients = backward(slopes)
-    assert gradients.keys() == block.keys()
-    for name, (rows, gradient) in gradients.items():
-        nudge = 1e-6 * np.random.default_rng(2).normal(size=block[name].shape)
-        up, down = (forward(block | {name: block[name] + n}, texts)[0] for n in (nudge, -nudge))
-        assert slopes @ (up - down) / 2 == pytest.approx((gradient * nudge[rows]).sum(), rel=1e-5)
-
-
-def test_texts_in_one_transformer_batch_do_not_affect_each_other(block):
-    together, alone = forward(block, [[0, 3, 1], [0, 2]])[0], forward(block, [[0, 2]])[0]
-    assert together[1] == pytest.approx(alone[0])

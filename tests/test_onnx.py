@@ -5,18 +5,19 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from _checks.plans import transformer
+from cellsieve.jobs.score import score_table
 from cellsieve.models.base import NULL_TEXT
 from cellsieve.models.store import load_model
 from cellsieve.operators.scoring import score_texts
+from tests import onnx_export
 
 SPECIAL = ["[PAD]", "[UNK]", "[CLS]", "[SEP]"]
 
 
-def test_every_cell_gets_the_score_of_the_unbatched_model(spark, sf_dir):
-    head = load_model(spark, sf_dir).head
-    vocabulary = pq.read_table(f"{sf_dir}/vocab_tokens.parquet").to_pydict()
-    tokenizer = Tokenizer.from_buffer(transformer.tokenizer_json(vocabulary["token"]))
+def test_every_cell_gets_the_score_of_the_unbatched_model(spark, tiny_dir, tmp_path):
+    head = load_model(spark, tiny_dir).head
+    vocabulary = pq.read_table(f"{tiny_dir}/vocab_tokens.parquet").to_pydict()
+    tokenizer = Tokenizer.from_buffer(onnx_export.tokenizer_json(vocabulary["token"]))
     tokenizer.enable_truncation(512)
 
     def probability(text):
@@ -28,9 +29,11 @@ def test_every_cell_gets_the_score_of_the_unbatched_model(spark, sf_dir):
         hidden = x + weights / weights.sum(axis=1, keepdims=True) @ x
         return 1 / (1 + np.exp(-hidden.mean(axis=0) @ head.weights / 2 - head.bias))
 
-    cells = pq.read_table(f"{sf_dir}/dataset_cells.parquet").to_pylist()
+    cells = pq.read_table(f"{tiny_dir}/dataset_cells.parquet").to_pylist()
     expected = {cell["cell_id"]: probability(cell["cell_text"]) for cell in cells}
-    for row in transformer.transformer_batch_inference(spark, sf_dir).collect():
+    onnx_export.export_stand_in(spark, tiny_dir, f"{tmp_path}/mine")
+    source = f"{tiny_dir}/dataset_cells.parquet"
+    for row in score_table(spark, source, str(tmp_path), f"{tmp_path}/scores", "mine").collect():
         wanted = expected.pop(row.cell_id)
         assert row.failed == (wanted is None) == (row.error is not None)
         assert row.prob_unsafe == pytest.approx(0.5 if row.failed else wanted, abs=1e-4)
@@ -40,8 +43,8 @@ def test_every_cell_gets_the_score_of_the_unbatched_model(spark, sf_dir):
 def test_a_text_that_crashes_the_runtime_fails_alone(spark, tmp_path):
     # The tokenizer knows a token that the embedding matrix has no row for.
     parts = {
-        "model/model.onnx": transformer.attention_graph(np.ones((5, 2)), np.ones(2), 0.0),
-        "tokenizer/tokenizer.json": transformer.tokenizer_json([*SPECIAL, "ok", "boom"]),
+        "model/model.onnx": onnx_export.attention_graph(np.ones((5, 2)), np.ones(2), 0.0),
+        "tokenizer/tokenizer.json": onnx_export.tokenizer_json([*SPECIAL, "ok", "boom"]),
     }
     for name, content in parts.items():
         with pytest.raises(FileNotFoundError):

@@ -6,12 +6,6 @@ from cellsieve.plans import tokens
 from tests.helpers import table_rows
 
 
-def neighbours(points: np.ndarray, count: int) -> np.ndarray:
-    """The nearest others of about 300 evenly spaced points."""
-    asked = points[:: max(1, len(points) // 300)]
-    return np.array([np.square(points - p).sum(axis=1).argsort()[1 : count + 1] for p in asked])
-
-
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_the_principal_plane_equals_that_of_a_singular_value_decomposition(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -31,31 +25,4 @@ def test_the_principal_plane_equals_that_of_a_singular_value_decomposition(spark
 @pytest.mark.parametrize("count", [0, 1, 2, 5])
 def test_a_few_equal_vectors_get_finite_coordinates(spark, count):
     rows = spark.range(count).selectExpr("id", "array(1F, 2F, 3F) AS embedding")
-    for picture in (projection.principal_plane(rows, 3), projection.neighbour_map(rows, "id")):
-        assert picture.where("abs(x) + abs(y) < 1e6").count() == count
-
-
-@pytest.mark.parametrize("tile_size", [100, 1000])
-def test_separate_clusters_stay_separate(spark, tile_size):
-    random = np.random.default_rng(0)
-    cluster = np.arange(600) // 75
-    vectors = 10 * random.normal(size=(8, 16))[cluster] + random.normal(size=(600, 16))
-    rows = [*enumerate(vectors.tolist()), (600, None)]
-    table = spark.createDataFrame(rows, "id int, embedding array<float>")
-    picture = projection.neighbour_map(table, "id", 10, tile_size=tile_size).toPandas()
-    points = picture.sort_values("id")[["x", "y"]].to_numpy()
-    assert len(points) == 600
-    assert (cluster[neighbours(points, 5)] == cluster[::2, None]).mean() > 0.95
-
-
-def test_the_token_map_keeps_embedding_neighbours_close(spark, small_dir):
-    picture = tokens.token_embedding_map(spark, small_dir).toPandas()
-    shown = {
-        row["token"]: row["embedding"]
-        for row in table_rows(small_dir, "vocab_tokens")
-        if row["embedding"] and row["token"][0] != "[" and max(row["token"]) <= "ÿ"
-    }
-    assert sorted(picture.token) == sorted(shown)
-    in_space = neighbours(np.array([shown[token] for token in picture.token]), 30)
-    on_map = neighbours(picture[["x", "y"]].to_numpy(), 5)
-    assert np.mean([np.isin(close, true) for close, true in zip(on_map, in_space)]) > 0.5
+    assert projection.principal_plane(rows, 3).where("abs(x) + abs(y) < 1e6").count() == count

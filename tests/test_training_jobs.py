@@ -19,7 +19,6 @@ TRAINING_QUERIES = [
     training.cross_validate_classifier,
     training.train_save_evaluate,
     training.fine_tune_saved_model,
-    training.transformer_fine_tune,
 ]
 
 
@@ -68,10 +67,6 @@ def test_tuning_the_saved_model_lowers_held_out_loss(spark, small_dir):
     assert after < 0.9 * before
 
 
-def test_the_transformer_learns(spark, small_dir):
-    assert_good(held_out(training.transformer_fine_tune(spark, small_dir).toPandas()))
-
-
 @pytest.mark.parametrize("query", TRAINING_QUERIES)
 def test_odd_rows_get_probabilities(spark, awkward_dir, query):
     probabilities = query(spark, awkward_dir).toPandas().filter(like="prob_").to_numpy()
