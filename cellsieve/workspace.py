@@ -1,6 +1,6 @@
 """Intermediate results that outlive any executor, kept in the cluster's shared folder."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FOLDER_VARIABLE = "CELLSIEVE_SHARED_DIR"
 MAX_CONCURRENT_ACTIONS = 8
 MAX_WAVES = 4
 
@@ -16,14 +17,16 @@ MAX_WAVES = 4
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, and make checkpoints go there.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out. It then uses the folder in
+    ``CELLSIEVE_SHARED_DIR``, or else one inside its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="cellsieve-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(FOLDER_VARIABLE) or f"{warehouse}/cellsieve-shared"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

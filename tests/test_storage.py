@@ -24,6 +24,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_one_machine_without_a_shared_folder_uses_its_warehouse(monkeypatch):
+    monkeypatch.delenv(workspace.FOLDER_VARIABLE, raising=False)
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=str)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/house"})
+    assert workspace.shared_folder(session) == "file:/house/cellsieve-shared"
+
+
 def test_a_write_that_stops_halfway_changes_nothing(spark, tmp_path):
     table = str(tmp_path)
     with pytest.raises(FileNotFoundError):
