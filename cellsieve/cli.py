@@ -91,7 +91,7 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> train.Fit:
         case "naive_bayes":
             return NaiveBayes.fit
         case "word_weights":
-            return lambda texts: fit_logistic(texts, key).model(0)
+            return lambda texts: fit_logistic(texts).model(0)
         case "mean_embedding":
             base = load_model(spark, base_models, args.base_version)
             if not isinstance(base, MeanEmbeddingModel):

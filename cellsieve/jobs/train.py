@@ -180,7 +180,7 @@ def choose_weight_decay(
     Equal or missing validation losses go to the strongest decay.
     """
     spark = texts.sparkSession
-    fits = fit_logistic(texts, key, [10.0**exponent for exponent in exponents])
+    fits = fit_logistic(texts, [10.0**exponent for exponent in exponents])
     losses = fits.losses(validation, key)
     best = min(range(len(exponents)), key=lambda fit: (losses[fit] or 0, -exponents[fit]))
     save_model(spark, fits.model(best), models_dir, version)

@@ -105,7 +105,7 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved weights of a regularised logistic classifier over all words of the corpus."""
-    fits, models_dir = fit_logistic(_corpus(spark, data_dir), ID), new_folder(spark, "models")
+    fits, models_dir = fit_logistic(_corpus(spark, data_dir)), new_folder(spark, "models")
     save_model(spark, fits.model(0), models_dir, MODEL_VERSION)
     return load_model(spark, models_dir, MODEL_VERSION).table
 

@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cellsieve.defaults import EPOCHS, WEIGHT_DECAY
-from cellsieve.functions.batch_math import log_loss, sigmoid
+from cellsieve.defaults import EPOCHS, MAX_TOKENS, WEIGHT_DECAY
+from cellsieve.functions.batch_math import as_matrix, log_loss, sigmoid
 from cellsieve.functions.batch_words import lengths, owners
+from cellsieve.functions.vectors import vector
 from cellsieve.models.mean_embedding import Head, MeanEmbeddingModel
-from cellsieve.operators.encoding import Tokenizer
+from cellsieve.operators.encoding import END, START, UNKNOWN, Tokenizer, special_entries
+from cellsieve.operators.lookup import Lookup
 from cellsieve.operators.passes import repeated_passes
 from cellsieve.training.embeddings import EmbeddingTable
 from cellsieve.training.steps import AdamW
@@ -44,16 +47,21 @@ def tune_head(
     Epoch 0 is the model as given. Rows it cannot score are left out; without others the list is
     empty.
     """
-    table = EmbeddingTable(model.tokens)
-    weights, bias, history = model.head.weights, model.head.bias, []
-    with _token_slopes(texts, key, table) as measure:
+
+    def of_batch(batch: pa.RecordBatch, head: np.ndarray) -> np.ndarray:
+        means, target = as_matrix(batch["mean"], len(head)), batch["target"].to_numpy()
+        logits = means @ head
+        totals = [len(target), log_loss(logits, target).sum()]
+        return np.append(totals, (sigmoid(logits) - target) @ means)
+
+    head, history = np.append(model.head.weights, model.head.bias), []
+    with repeated_passes(_mean_embeddings(texts, key, model)) as total:
         for epoch_no in range(epochs + 1):
-            row_count, loss, slopes = measure(table.matrix @ weights + bias)
-            if not row_count:
+            if (sums := total(of_batch, head)) is None:
                 break
-            history.append(Epoch(epoch_no, row_count, loss, bias, weights.tolist()))
-            weights = weights - slopes @ table.matrix - decay * weights
-            bias -= float(slopes.sum())
+            *weights, bias = head.tolist()
+            history.append(Epoch(epoch_no, int(sums[0]), float(sums[1] / sums[0]), bias, weights))
+            head = head - sums[2:] / sums[0] - decay * np.append(weights, 0)
     return history
 
 
@@ -89,6 +97,18 @@ def tune_embeddings(
     return MeanEmbeddingModel(table.with_embeddings(weights["tokens"]), head)
 
 
+def _mean_embeddings(texts: DataFrame, key: Sequence[str], model: MeanEmbeddingModel) -> DataFrame:
+    """Return target and ``mean`` embedding, followed by 1 for the bias, of the scorable texts."""
+    # A token without an embedding spoils the sums with NaN. The last entry counts the tokens.
+    numbers = F.coalesce("embedding", F.array_repeat(F.lit(math.nan), len(model.head.weights)))
+    vectors = Lookup(model.tokens.select("token", F.array_append(numbers, 1.0)))
+    special = special_entries(vectors)
+    summed = vectors.with_word_sums(texts, key, "sums", special[UNKNOWN], max_words=MAX_TOKENS - 2)
+    frame, count = vector(np.add(special[START], special[END])), F.element_at("sums", -1) + 2
+    mean = F.zip_with("sums", frame, lambda words, ends: (words + ends) / count)
+    return summed.where("NOT isnan(sums[0])").select("target", mean.alias("mean"))
+
+
 @contextmanager
 def _token_slopes(
     texts: DataFrame, key: Sequence[str], table: EmbeddingTable

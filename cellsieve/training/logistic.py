@@ -1,50 +1,54 @@
 """L2-regularised logistic regression with one weight for every word of the corpus.
 
-The vocabulary grows with the corpus, so it is fitted in two blocks. The *frequent* words, a bounded
-number, are fitted by L-BFGS with gradients from the executors. The *rare* words stay in a table
-and are updated by a grouped aggregation. The penalty dominates their curvature, so one such update
-is nearly exact. The blocks alternate until strong convexity shows that the objective is within
-``TOLERANCE`` of its minimum.
-
-Spark ML's estimator would hold all weights in one process, and needs hundreds of passes on
-unscaled word features. This takes about twenty, shared among all the weight decays asked for.
+The vocabulary grows with the corpus, so weights, gradient and search history are columns of a table
+with a row per word. L-BFGS needs only the dot products of these columns, and answers with a move
+that is a column expression (Chen, Wang and Zhou, 2014). The corpus is tokenised once, into blocks
+that each list their distinct words, and a pass exchanges one row per word and block.
+
+A fit ends when strong convexity shows that its objective is within ``TOLERANCE`` of the minimum.
+Spark ML's estimator would hold all weights in one process, and needs hundreds of passes on unscaled
+word features where this takes five to forty.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import WEIGHT_DECAY
 from cellsieve.functions import batch_math
-from cellsieve.functions.batch_words import owners
-from cellsieve.functions.probability import log_loss, sigmoid
-from cellsieve.functions.text import words
-from cellsieve.functions.vectors import vector
+from cellsieve.functions.batch_words import lengths, regroup, split_words
+from cellsieve.functions.probability import log_loss
 from cellsieve.models.word_weights import BIAS, WordWeights
 from cellsieve.operators.lookup import Lookup
-from cellsieve.operators.ordered import with_row_numbers
-from cellsieve.operators.passes import repeated_passes
-from cellsieve.operators.skew import lookup_join
-from cellsieve.training.steps import QuasiNewton
-from cellsieve.workspace import materialize
+from cellsieve.operators.passes import single_pass
+from cellsieve.workspace import materialize, run_together, stage
 
 log = logging.getLogger(__name__)
 
-FREQUENT_WORDS = 2**17
-# The joint curvature of the most frequent words preconditions the steps. It affects only the number
-# of passes, not the result, so about this many rows are enough to estimate it.
-COUPLED_WORDS = 128
-COUPLING_ROWS = 100_000
 # The share of the objective that may be left above its minimum.
 TOLERANCE = 1e-4
-MAX_PASSES = 200
-MAX_SWEEPS = 30
+# A fit that needs more passes than this fails, and nothing is saved.
+MAX_PASSES = 500
+# How the most frequent words occur together preconditions the moves. It affects only their number.
+COUPLED_WORDS = 128
+MEMORY = 8
+
+BLOCK_SCHEMA = (
+    "words array<string>, text_counts array<bigint>, codes array<int>, sizes array<int>, "
+    "targets array<int>"
+)
+# The latest moves, and the changes of the gradient that they caused, the oldest first.
+MOVES = [f"move_{i}" for i in range(MEMORY)]
+CHANGES = [f"change_{i}" for i in range(MEMORY)]
+SLOPES = [*CHANGES, "gradient"]
+NUMBERS = [*MOVES, *SLOPES, "weight", "curvature", "loss"]
 
 
 @dataclass(frozen=True)
@@ -68,160 +72,178 @@ class LogisticFits:
         return list(summed.agg(*means).first())
 
 
-def fit_logistic(
-    texts: DataFrame,
-    key: Sequence[str],
-    decays: Sequence[float] = (WEIGHT_DECAY,),
-    frequent_words: int = FREQUENT_WORDS,
-) -> LogisticFits:
+def fit_logistic(texts: DataFrame, decays: Sequence[float] = (WEIGHT_DECAY,)) -> LogisticFits:
     """Minimise mean log loss plus ``decay / 2`` times the squared word weights, for each decay.
 
     A text's log odds are an unpenalised bias plus the weights of its distinct words.
     """
-    texts, zeros = texts.select(*key, "text", "target"), [0.0] * len(decays)
-    vocabulary = _ranked_words(texts)
-    frequent = vocabulary.where(f"slot < {frequent_words}")
-    rare = vocabulary.where(f"slot >= {frequent_words}").select(
-        "word", "text_count", vector(zeros).alias("weights")
-    )
-    vocabulary_size, row_count = vocabulary.selectExpr("count(*)", "max(text_count)").first()
-    if vocabulary_size == 0:
-        return LogisticFits(rare, [None] * len(decays))
-
-    slots = Lookup(frequent.selectExpr("word", "int(slot)"))
-    weights = np.zeros((len(decays), min(vocabulary_size, frequent_words)))
-    rows = texts.withColumn("rare_sums", vector(zeros))
-    for _ in range(MAX_SWEEPS):
-        encoded = slots.with_word_values(rows, key, "slots", distinct=True)
-        weights, objectives, gaps = _fit_frequent(encoded, row_count, weights, decays)
-        fitted = _as_table(frequent, weights)
-        if vocabulary_size > frequent_words:
-            rare, changes, rare_gaps = _update_rare(rows, key, materialize(fitted), rare, decays)
-            objectives, gaps = objectives + changes, gaps + rare_gaps
-        if vocabulary_size <= frequent_words or np.all(gaps <= TOLERANCE * objectives):
-            break
-        rare_weights = Lookup(rare.select("word", "weights"))
-        rows = rare_weights.with_word_sums(texts, key, "rare_sums", zeros, distinct=True)
-    if np.any(gaps > TOLERANCE * objectives):
-        log.warning("The fit stopped up to %.2g above the least objective", gaps.max())
-    return LogisticFits(fitted.unionByName(rare), objectives.tolist())
-
-
-def _ranked_words(texts: DataFrame) -> DataFrame:
-    """Count the texts of each word and give it a ``slot`` by frequency; the bias has slot 0."""
-    each_word = F.explode(F.array_append(words("text", distinct=True), BIAS)).alias("word")
-    counts = texts.select(each_word).groupBy("word").agg(F.count("*").alias("text_count"))
-    return with_row_numbers(counts, [F.desc("text_count"), F.col("word") != BIAS, "word"], "slot")
-
-
-def _as_table(frequent: DataFrame, weights: np.ndarray) -> DataFrame:
-    vectors = batch_math.as_lists(weights.T)
-    by_slot = pa.table({"slot": np.arange(len(vectors)), "weights": vectors})
-    return frequent.join(frequent.sparkSession.createDataFrame(by_slot), "slot").drop("slot")
-
-
-def _fit_frequent(
-    encoded: DataFrame, row_count: int, start: np.ndarray, decays: Sequence[float]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return per decay the weights, the objective, and a bound on what is still to be gained."""
-    searches = [QuasiNewton(weights) for weights in start]
-    gaps = np.full(len(decays), np.inf)
-    measure = partial(_loss_and_derivatives, stride=row_count // COUPLING_ROWS + 1)
-    with repeated_passes(encoded.select("slots", "rare_sums", "target")) as total:
-        unfinished = list(range(len(decays)))
-        for _ in range(MAX_PASSES):
-            sums = total(measure, {fit: searches[fit].trial for fit in unfinished})
-            for fit, means in zip(unfinished, np.split(sums[1:] / sums[0], len(unfinished))):
-                search = searches[fit]
-                search.tell(*_penalised(means, search.trial, decays[fit]))
-                gaps[fit] = search.gradient @ search.gradient / (2 * decays[fit])
-            unfinished = [f for f in unfinished if gaps[f] > TOLERANCE / 2 * searches[f].value]
-            if not unfinished:
-                break
-    return np.array([s.point for s in searches]), np.array([s.value for s in searches]), gaps
-
-
-def _loss_and_derivatives(
-    batch: pa.RecordBatch, trials: dict[int, np.ndarray], stride: int
-) -> np.ndarray:
-    """Return the row count, and per trial the loss, gradient, and own and joint curvatures."""
-    rows, target = len(batch), batch["target"].to_numpy()
-    found = batch["slots"].flatten()
-    is_frequent = found.is_valid().to_numpy(zero_copy_only=False)
-    owner = np.append(np.arange(rows), owners(batch["slots"])[is_frequent])
-    slots = np.append(np.zeros(rows, int), found.drop_null().to_numpy())
-    rare_sums = batch["rare_sums"].flatten().to_numpy().reshape(rows, -1)
-
-    size = len(next(iter(trials.values())))
-    is_coupled = (slots < COUPLED_WORDS) & (owner % stride == 0)
-    coupled = np.zeros((len(target[::stride]), min(size, COUPLED_WORDS)), np.float32)
-    coupled[owner[is_coupled] // stride, slots[is_coupled]] = np.sqrt(rows / len(coupled))
-
-    parts = [[rows]]
-    for fit, weights in trials.items():
-        logits = rare_sums[:, fit] + np.bincount(owner, weights[slots])
-        p = batch_math.sigmoid(logits)
-        curvature = p * (1 - p)
-        scaled = coupled * np.sqrt(curvature[::stride], dtype=np.float32)[:, None]
-        parts += [
-            [batch_math.log_loss(logits, target).sum()],
-            np.bincount(slots, (p - target)[owner], size),
-            np.bincount(slots, curvature[owner], size),
-            (scaled.T @ scaled).ravel(),
-        ]
-    return np.concatenate(parts)
-
-
-def _penalised(
-    means: np.ndarray, weights: np.ndarray, decay: float
-) -> tuple[float, np.ndarray, Callable[[np.ndarray], np.ndarray]]:
-    """Add the penalty to one trial's means: return objective, gradient and preconditioner."""
-    size, coupled = len(weights), min(len(weights), COUPLED_WORDS)
-    (loss,), gradient, own, joint = np.split(means, [1, 1 + size, 1 + 2 * size])
-    joint = joint.reshape(coupled, coupled) + decay * np.eye(coupled)
-    penalised = np.append(0, weights[1:])
-
-    def precondition(step: np.ndarray) -> np.ndarray:
-        separate = step[coupled:] / (own[coupled:] + decay)
-        return np.append(np.linalg.solve(joint, step[:coupled]), separate)
-
-    return loss + decay / 2 * penalised @ penalised, gradient + decay * penalised, precondition
-
-
-def _update_rare(
-    rows: DataFrame, key: Sequence[str], fitted: DataFrame, rare: DataFrame, decays: Sequence[float]
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Move all rare words to the minimum of a separable upper bound of the objective.
-
-    A row's curvature is at most 1/4, and is charged to each of its rare words as many times as it
-    has them, so the step cannot overshoot. Returns the new table and per decay what the block adds
-    to the objective and a bound on what it can still gain.
-    """
-    fits = range(len(decays))
-    bias = fitted.where(F.col("word") == BIAS).first()
-    # The extra entry is 1 for a word that is not in the table, so its sum counts the rare words.
-    frequent = Lookup(fitted.select("word", F.array_append("weights", 0.0)))
-    summed = frequent.with_word_sums(rows, key, "sums", [0] * len(decays) + [1], distinct=True)
-    logits = [f"sums[{i}] + rare_sums[{i}] + {bias.weights[i]}D" for i in fits]
-    residuals = summed.withColumns(
-        {f"residual_{i}": sigmoid(logits[i]) - F.col("target") for i in fits}
-    ).withColumn("word", F.explode(words("text", distinct=True)))
-    derivatives = (
-        lookup_join(residuals, fitted.select("word"), ["word"], "anti")
-        .groupBy("word")
-        .agg(
-            F.array(*(F.sum(f"residual_{i}") / bias.text_count for i in fits)).alias("slopes"),
-            F.expr(f"sum(sums[{len(decays)}]) / {4 * bias.text_count} AS curvature"),
+    corpus = _Corpus(texts)
+    fits = run_together(texts.sparkSession, [partial(_fit, corpus, decay) for decay in decays])
+    keys, names = ["word", "text_count"], [f"weight_{fit}" for fit in range(len(fits))]
+    tables = [state.select(*keys, F.col("weight").alias(n)) for (state, _), n in zip(fits, names)]
+    joined = reduce(lambda left, right: left.join(right, keys), tables)
+    table = stage(joined.select(*keys, F.array(names).alias("weights")))
+    return LogisticFits(table, [objective for _, objective in fits])
+
+
+class _Corpus:
+    """The tokenised ``blocks``, the ``start`` of a search, and the coupled words' ``cosines``."""
+
+    def __init__(self, texts: DataFrame):
+        blocks = texts.selectExpr("text", "int(target)").mapInArrow(_tokenise, BLOCK_SCHEMA)
+        self.blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+        counts = self.blocks.selectExpr("inline(arrays_zip(words, text_counts)) AS (word, n)")
+        vocabulary = stage(counts.groupBy("word").agg(F.sum("n").alias("text_count")))
+        frequent = vocabulary.orderBy(F.desc("text_count"), "word").take(COUPLED_WORDS)
+        self.row_count = frequent[0].text_count if frequent else 0
+
+        coupled = [row.word for row in frequent]
+        rank = F.array_position(F.lit(coupled).cast("array<string>"), F.col("word")) - 1
+        self.start = vocabulary.withColumns({"rank": rank} | dict.fromkeys(NUMBERS, F.lit(0.0)))
+        if coupled:
+            together = single_pass(self.blocks, _co_occurrences, coupled).reshape(len(coupled), -1)
+            self.cosines = together / np.sqrt(np.outer(*[together.diagonal()] * 2))
+
+    def moved(self, state: DataFrame, move: str, decay: float) -> DataFrame:
+        """Make a move and one pass, and return the table of words as it is then."""
+        # The newest change starts as minus the old gradient; the sums below complete it.
+        history = dict(zip(MOVES + CHANGES, [*MOVES[1:], move, *CHANGES[1:], "-gradient"]))
+        trial = state.selectExpr(
+            "word", "text_count", "rank", "weight", *(f"{v} AS {k}" for k, v in history.items())
+        ).withColumn("weight", F.expr(f"weight + {MOVES[-1]}"))
+        weights = Lookup(trial.select("word", "weight"))
+        weighted = weights.with_values(self.blocks, ["block"], "weights", F.col("words"))
+        replies = weighted.mapInArrow(
+            _derivatives, "word string, slope double, curvature double, loss double"
+        )
+        penalty = f"IF(word = '{BIAS}', 0D, {decay}D) * sum(weight)"
+        gradient = f"sum(slope) / {self.row_count} + {penalty}"
+        sums = {name: f"sum({name})" for name in trial.columns[1:]} | {
+            CHANGES[-1]: f"sum({CHANGES[-1]}) + {gradient}",
+            "gradient": gradient,
+            "curvature": f"sum(curvature) / {self.row_count}",
+            "loss": f"sum(loss) / {self.row_count} + {penalty} * sum(weight) / 2",
+        }
+        by_word = trial.unionByName(replies, allowMissingColumns=True).groupBy("word")
+        return materialize(by_word.agg(*(F.expr(f"{v} AS {k}") for k, v in sums.items())))
+
+
+class _Products:
+    """The dot products of a table's columns, and the rows of its coupled words."""
+
+    def __init__(self, state: DataFrame, cosines: np.ndarray, decay: float):
+        self._decay, width = decay, len(NUMBERS)
+        sums = single_pass(state.select("rank", *NUMBERS), _dot_products, (len(cosines), decay))
+        totals, plain, scaled, coupled = np.split(
+            sums.reshape(-1, width), [1, 1 + width, 1 + 2 * width]
         )
-    )
-    gradients = [f"(slopes[{i}] + {decays[i]}D * weights[{i}])" for i in fits]
-    steps = [f"{gradients[i]} / (curvature + {decays[i]}D)" for i in fits]
-    gains = [f"{gradients[i]} * {steps[i]} / 2" for i in fits]
-    joined = materialize(rare.join(derivatives, "word"))
-    totals = joined.selectExpr(
-        *(f"sum({decays[i] / 2}D * pow(weights[{i}], 2) - {gains[i]})" for i in fits),
-        *(f"sum(pow({gradients[i]}, 2) / {2 * decays[i]}D - {gains[i]})" for i in fits),
-    ).first()
-    moved = ", ".join(f"weights[{i}] - {steps[i]}" for i in fits)
-    updated = joined.selectExpr("word", "text_count", f"array({moved}) AS weights")
-    return updated, *np.reshape(totals, (2, -1))
+        slopes, gradient = slice(MEMORY, MEMORY + len(SLOPES)), NUMBERS.index("gradient")
+        self.objective = float(totals[0, NUMBERS.index("loss")])
+        self.gap = plain[gradient, gradient] / (2 * decay)
+        self._moves_by_slopes = plain[:MEMORY, slopes]
+        #: What the last move would have changed if the objective were linear.
+        self.promised = self._moves_by_slopes[-1, -1] - self._moves_by_slopes[-1, -2]
+
+        spread = np.sqrt(coupled[:, NUMBERS.index("curvature")])
+        joint = cosines * np.outer(spread, spread) + decay * np.eye(len(spread))
+        self._solved = np.linalg.solve(joint, coupled[:, slopes])
+        self._preconditioned = scaled[slopes, slopes] + coupled[:, slopes].T @ self._solved
+
+    def next_move(self) -> str:
+        """Run the two loops of L-BFGS on coefficients of the columns, and return the result."""
+        across, within = self._moves_by_slopes, self._preconditioned
+        pairs = [i for i in range(MEMORY) if across[i, i] > 0]
+        of_slopes, of_moves = np.append(np.zeros(MEMORY), 1.0), np.zeros(MEMORY)
+        for i in reversed(pairs):
+            of_slopes[i] = -(across[i] @ of_slopes) / across[i, i]
+        first_factors = -of_slopes
+        if pairs:
+            of_slopes *= across[pairs[-1], pairs[-1]] / within[pairs[-1], pairs[-1]]
+        for i in pairs:
+            reached = within[i] @ of_slopes + of_moves @ across[:, i]
+            of_moves[i] = first_factors[i] - reached / across[i, i]
+
+        def combined(factors: np.ndarray, names: list[str]) -> str:
+            return " + ".join(f"{factor}D * {name}" for factor, name in zip(factors, names))
+
+        coupled = ", ".join(f"{value}D" for value in self._solved @ of_slopes)
+        separate = f"({combined(of_slopes, SLOPES)}) / (curvature + {self._decay}D)"
+        preconditioned = f"coalesce(get(array({coupled}), int(rank)), {separate})"
+        return f"-({preconditioned} + {combined(of_moves, MOVES)})"
+
+
+def _fit(corpus: _Corpus, decay: float) -> tuple[DataFrame, float | None]:
+    """Return the table of words at the minimum, and the objective there."""
+    state, objective, move = corpus.start, np.inf, "0D"
+    if not corpus.row_count:
+        return state, None
+    for passes in range(1, MAX_PASSES + 1):
+        trial = corpus.moved(state, move, decay)
+        products = _Products(trial, corpus.cosines, decay)
+        if products.objective > objective + 1e-4 * products.promised:
+            move = f"0.3D * {move}"
+        elif products.gap > TOLERANCE / 2 * products.objective:
+            state, objective, move = trial, products.objective, products.next_move()
+        else:
+            log.info("The fit with weight decay %g converged in %d passes", decay, passes)
+            return trial, products.objective
+    raise RuntimeError(f"The fit with weight decay {decay} did not converge in {MAX_PASSES} passes")
+
+
+def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into one block. Its ``codes`` point into ``words``; the last is the bias."""
+    for batch in batches:
+        found = split_words(batch["text"], distinct=True)
+        encoded = found.flatten().cast(pa.string()).dictionary_encode()
+        ends = found.offsets.to_numpy()[1:]
+        codes = np.insert(encoded.indices.to_numpy(), ends, len(encoded.dictionary))
+        columns = {
+            "words": pa.concat_arrays([encoded.dictionary, pa.array([BIAS])]),
+            "text_counts": pa.array(np.bincount(codes)),
+            "codes": pa.array(codes),
+            "sizes": pa.array(lengths(found) + 1),
+            "targets": batch["target"],
+        }
+        yield pa.record_batch({k: regroup(v, np.array([len(v)])) for k, v in columns.items()})
+
+
+def _each_block(batch: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Yield a block's arrays by name, and the text and the code of each word that occurs."""
+    for row in batch.drop_columns("block").to_struct_array():
+        block = {name: value.values for name, value in row.items()}
+        sizes = block["sizes"].to_numpy()
+        yield block, np.repeat(np.arange(len(sizes)), sizes), block["codes"].to_numpy()
+
+
+def _co_occurrences(batch: pa.RecordBatch, coupled: list[str]) -> np.ndarray:
+    total = np.zeros((len(coupled), len(coupled)))
+    for block, texts, codes in _each_block(batch):
+        ranks = pc.index_in(block["words"], pa.array(coupled)).fill_null(-1).to_numpy()[codes]
+        holds = np.zeros((len(block["sizes"]), len(coupled)), np.float32)
+        holds[texts[ranks >= 0], ranks[ranks >= 0]] = 1
+        total += holds.T @ holds
+    return total.ravel()
+
+
+def _derivatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum slope and curvature of the log loss per word of a block; the bias carries the loss."""
+    for batch in batches:
+        for block, texts, codes in _each_block(batch):
+            targets, loss = block["targets"].to_numpy(), np.zeros(len(block["words"]))
+            logits = np.bincount(texts, block["weights"].to_numpy()[codes])
+            p, loss[-1] = batch_math.sigmoid(logits), batch_math.log_loss(logits, targets).sum()
+            slope, curvature = (np.bincount(codes, x[texts]) for x in (p - targets, p * (1 - p)))
+            yield pa.record_batch(
+                {"word": block["words"], "slope": slope, "curvature": curvature, "loss": loss}
+            )
+
+
+def _dot_products(batch: pa.RecordBatch, settings: tuple[int, float]) -> np.ndarray:
+    """Stack column sums, products, the uncoupled words' scaled products, and the coupled rows."""
+    coupled_words, decay = settings
+    rank, numbers = batch["rank"].to_numpy(), np.column_stack([batch[name] for name in NUMBERS])
+    scale = (rank < 0) / (batch["curvature"].to_numpy() + decay)
+    coupled = np.zeros((coupled_words, len(NUMBERS)))
+    coupled[rank[rank >= 0]] = numbers[rank >= 0]
+    parts = [numbers.sum(axis=0), numbers.T @ numbers, numbers.T * scale @ numbers, coupled]
+    return np.vstack(parts).ravel()

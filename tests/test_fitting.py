@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from cellsieve.jobs import train
 from cellsieve.models.word_weights import BIAS
 from cellsieve.operators import passes
 from cellsieve.plans import evaluation_data, training
+from cellsieve.training import logistic
 from cellsieve.training.logistic import TOLERANCE, fit_logistic
 from tests.helpers import mean_log_loss, plain_words, settings, table_rows
 
@@ -29,9 +31,9 @@ class DenseProblem:
         return loss + decay / 2 * weights[1:] @ weights[1:]
 
     def solve(self, decay):
-        weights = np.zeros(len(self.words))
-        penalty = np.append(0, np.full(len(self.words) - 1, decay))
-        for _ in range(15):
+        weights = np.zeros(self.x.shape[1])
+        penalty = np.append(0, np.full(len(weights) - 1, decay))
+        for _ in range(20):
             p = 1 / (1 + np.exp(-self.x @ weights))
             gradient = (p - self.targets) @ self.x / len(p) + penalty * weights
             curvature = self.x.T * (p * (1 - p)) @ self.x / len(p) + np.diag(penalty)
@@ -56,14 +58,40 @@ def test_word_weights_reach_the_least_objective(spark, data_dir):
     assert problem.objective(problem.column(table, "weight"), 0.001) < least * (1 + TOLERANCE)
 
 
-def test_words_beyond_the_frequent_ones_are_fitted_too(spark, tiny_dir):
-    problem, decays = DenseProblem(tiny_dir), [0.03, 0.1]
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_fit(spark, tiny_dir, no_broadcast):
+    problem, decay = DenseProblem(tiny_dir), 0.1
+    fits = fit_logistic(training.prepare_training_rows(spark, tiny_dir).repartition(3), [decay])
+    least = problem.objective(problem.solve(decay), decay)
+    reached = problem.objective(problem.column(fits.model(0).table, "weight"), decay)
+    assert least <= reached <= fits.objectives[0] + 1e-12 < least * (1 + TOLERANCE)
+
+
+def test_a_huge_vocabulary_with_weak_decay_reaches_the_exact_fit(spark, tiny_dir):
+    problem, decay, extra = DenseProblem(tiny_dir), 1e-4, 400
+    rows = [
+        (" ".join([text, *(f"only{i}x{j}" for j in range(extra))]), int(target))
+        for i, (text, target) in enumerate(zip(problem.texts, problem.targets))
+    ]
+    fits = fit_logistic(spark.createDataFrame(rows, ["text", "target"]), [decay])
+    assert fits.table.count() > 2**17
+
+    # A text's own words get equal weights, so together they act as one feature of their norm.
+    problem.x = np.hstack([problem.x, np.sqrt(extra) * np.eye(len(rows))])
+    weights = problem.solve(decay)
+    assert fits.objectives[0] == pytest.approx(problem.objective(weights, decay), rel=TOLERANCE)
+    validation = evaluation_data.load_test_rows(spark, tiny_dir).where("target IN (0, 1)")
+    held = validation.toPandas()
+    logits = problem.features(held.label) @ weights[: len(problem.words)]
+    (loss,) = fits.losses(validation.withColumnRenamed("label", "text"), ["row_id"])
+    assert loss == pytest.approx(mean_log_loss(held.target, 1 / (1 + np.exp(-logits))), rel=0.003)
+
+
+def test_a_fit_that_does_not_converge_saves_nothing(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
     corpus = training.prepare_training_rows(spark, tiny_dir)
-    fits = fit_logistic(corpus, ["id"], decays, frequent_words=len(problem.words) // 5)
-    for fit, decay in enumerate(decays):
-        least = problem.objective(problem.solve(decay), decay)
-        reached = problem.objective(problem.column(fits.model(fit).table, "weight"), decay)
-        assert least <= reached <= fits.objectives[fit] + 1e-12 < least * (1 + TOLERANCE)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        train.choose_weight_decay(corpus, corpus, ["id"], str(tmp_path), exponents=[-4])
+    assert not list(tmp_path.iterdir())
 
 
 def test_the_chosen_weight_decay_is_that_of_the_exact_fits(spark, data_dir):
