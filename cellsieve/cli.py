@@ -177,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     shared = {
         "source": {"help": "a catalog table, or a Parquet path with a slash in it"},
-        "csv_folder": {"help": "a folder of CSV files with the header id,label,note"},
+        "csv_folder": {"help": "a folder of CSV files with the columns id, label and note"},
         "--models": {"default": "models", "help": "the folder of saved models"},
         "--version": {"default": defaults.MODEL_VERSION},
         "--threshold": {"type": float, "default": defaults.THRESHOLD},

@@ -1,6 +1,7 @@
 """Loading delivered CSV files into a typed table, with a quarantine for what does not fit.
 
-A file is known by its id and name and is loaded once, so a rerun adds no row twice.
+Each delivery is loaded once, so a rerun adds no row twice. One from a table is known by its id and
+name. One from a folder is also known by size and time, so a file that is sent again is added again.
 """
 
 from dataclasses import dataclass
@@ -8,14 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cellsieve.operators.skew import lookup_join
-from cellsieve.sources import files
 from cellsieve.sources.csv_records import FILE_KEY
-from cellsieve.sources.snapshots import new_snapshot, snapshots
+from cellsieve.sources.snapshots import new_snapshot, snapshot_chain
 from cellsieve.sources.training_csv import (
-    REJECTED_SCHEMA,
     VALID_SCHEMA,
     parse_records,
     read_csv_folder,
+    rejected_records,
+    valid_records,
 )
 from cellsieve.workspace import materialize
 
@@ -40,17 +41,13 @@ def ingest_folder(spark: SparkSession, csv_folder: str, folder: str) -> Loaded:
 
 def read_loaded(spark: SparkSession, folder: str) -> Loaded:
     """Read all complete loads of a folder."""
-    loads = list(snapshots(spark, folder))
-
-    def read(part: str, schema: str) -> DataFrame:
-        paths = [f"{load}/part={part}" for load in loads]
-        return spark.read.schema(schema).parquet(*(p for p in paths if files.exists(spark, p)))
-
-    return Loaded(read("records", VALID_SCHEMA), read("quarantine", REJECTED_SCHEMA))
+    reader = spark.read.schema(f"{VALID_SCHEMA}, reason string, record string")
+    records = reader.parquet(*snapshot_chain(spark, folder), recursiveFileLookup=True)
+    return Loaded(valid_records(records), rejected_records(records))
 
 
 def _new_files(rows: DataFrame, folder: str) -> DataFrame:
-    if not any(snapshots(rows.sparkSession, folder)):
+    if not snapshot_chain(rows.sparkSession, folder):
         return rows
     earlier = read_loaded(rows.sparkSession, folder)
     known = earlier.records.select(FILE_KEY).union(earlier.quarantine.select(FILE_KEY))
@@ -60,6 +57,7 @@ def _new_files(rows: DataFrame, folder: str) -> DataFrame:
 def _load(records: DataFrame, folder: str) -> Loaded:
     """Write the table and the quarantine in one pass; they become visible together."""
     sorted_out = records.selectExpr("*", "IF(reason IS NULL, 'records', 'quarantine') AS part")
-    with new_snapshot(records.sparkSession, folder) as load:
+    spark = records.sparkSession
+    with new_snapshot(spark, folder, snapshot_chain(spark, folder)) as load:
         sorted_out.write.partitionBy("part").parquet(load)
-    return read_loaded(records.sparkSession, folder)
+    return read_loaded(spark, folder)

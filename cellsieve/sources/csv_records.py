@@ -8,8 +8,8 @@ Files come from a folder or as the rows of a table, and one set of JVM patterns
 file reader cannot take table rows or split a file with quoted line breaks, and ``from_csv`` does
 not reliably report wrong field counts.
 
-A *block* is a run of whole records: ``FILE_KEY``, ``content`` and ``first_no``, the number that
-its first record has in the file.
+A *block* is a run of whole records: ``FILE_KEY``, ``content``, ``first_no``, the number that its
+first record has in the file, and ``opening``, the file's text up to the end of its header.
 """
 
 from collections.abc import Iterator
@@ -20,29 +20,38 @@ from pyspark.sql import functions as F
 
 from cellsieve.workspace import stage
 
-FILE_KEY = ["file_id", "file_name"]
+# The stamp tells apart the deliveries of one name.
+FILE_KEY = ["file_id", "file_name", "file_stamp"]
 MAX_UNCUT_BYTES = 4 * 2**20
 RECORDS_PER_BLOCK = 5000
 
 QUOTED = r'(?:"[^"]*+")*+'
 FIELD = rf"{QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+OPENING = rf"\A\ufeff?((?:\r?\n)*+{FIELD}(?:,{FIELD})*+)"
 # A record up to its line break that leaves no quote open.
 CLOSED_FIELD = rf'{QUOTED}(?!")[^,\n]*+'
 CLOSED_RECORD = rf"{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\n"
 
 
+def with_opening(texts: DataFrame) -> DataFrame:
+    """Add the start of ``content`` up to the end of its first non-empty record."""
+    return texts.withColumn("opening", F.regexp_extract("content", OPENING, 1))
+
+
 def blocks_of_files(files: DataFrame) -> DataFrame:
     """Turn whole files into blocks. Large ones are cut and spread out; the others stay put."""
+    files = with_opening(files).withColumn("file_stamp", F.lit(""))
+    whole_file = [*FILE_KEY, "opening"]
     is_large = F.expr(f"(octet_length(content) > {MAX_UNCUT_BYTES}) IS TRUE")
     runs = F.regexp_extract_all("content", F.lit(f"(?:{RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
     cut = (
         files.where(is_large)
-        .select(*FILE_KEY, F.posexplode(runs).alias("block_no", "content"))
-        .selectExpr(*FILE_KEY, "content", f"block_no * {RECORDS_PER_BLOCK}L AS first_no")
+        .select(*whole_file, F.posexplode(runs).alias("block_no", "content"))
+        .selectExpr(*whole_file, "content", f"block_no * {RECORDS_PER_BLOCK}L AS first_no")
         .repartition(*FILE_KEY, "first_no")
     )
-    return files.where(~is_large).selectExpr(*FILE_KEY, "content", "0L AS first_no").union(cut)
+    return files.where(~is_large).selectExpr(*whole_file, "content", "0L AS first_no").union(cut)
 
 
 def chunks_of_lines(lines: DataFrame) -> DataFrame:
@@ -63,29 +72,30 @@ def blocks_of_chunks(chunks: DataFrame) -> DataFrame:
     readings = [F.col("content"), F.concat(F.lit('"'), "content")]
     records = [F.regexp_count(text, F.lit(rf"\G{CLOSED_RECORD}")) for text in readings]
     ends_outside = [text.rlike(rf"^(?:{CLOSED_RECORD})*+\z") for text in readings]
-    summaries = chunks.select(
-        *place, F.array(*records).alias("records"), F.array(*ends_outside).alias("ends_outside")
+    summaries = with_opening(chunks).select(
+        *place,
+        F.expr("IF(offset = 0, opening, NULL) AS opening"),
+        F.array(*records).alias("records"),
+        F.array(*ends_outside).alias("ends_outside"),
     )
     numbered = summaries.groupBy(*FILE_KEY).applyInPandas(
         _follow_chunks, f"{summaries.schema.toDDL()}, first_no bigint"
     )
     in_order = F.expr("sort_array(collect_list(struct(offset, chunk_no, content))).content")
-    blocks = chunks.join(numbered, place).groupBy(*FILE_KEY, "first_no")
+    blocks = chunks.join(numbered, place).groupBy(*FILE_KEY, "opening", "first_no")
     return blocks.agg(F.array_join(in_order, "").alias("content"))
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
     """Return each ``record`` with its ``record_no``, empty ones too; a lost file has one null."""
     records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(RECORD), 1))
-    placed = blocks.select(*FILE_KEY, "first_no", records.alias("place", "record"))
-    return placed.selectExpr(*FILE_KEY, "first_no + place AS record_no", "record")
+    placed = blocks.select("*", records.alias("place", "record")).drop("content")
+    return placed.withColumn("record_no", F.expr("first_no + place"))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the array of a record's fields as they were written."""
-    fields = F.regexp_extract_all(F.expr("record || ','"), F.lit(f"({FIELD}),"), 1)
-    # As the output of a generator the fields are computed once, not again in every filter.
-    return records.withColumn("fields", F.explode(F.array(fields)))
+def fields_of(record: Column) -> Column:
+    """Return the array of a record's fields as they were written."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
 
 
 def unquoted(field: Column) -> Column:
@@ -109,4 +119,4 @@ def _follow_chunks(summaries: pd.DataFrame) -> pd.DataFrame:
         first_numbers.append(first_numbers[-1] if inside else records)
         records += int(chunk.records[inside])
         inside = int(not chunk.ends_outside[inside])
-    return summaries.assign(first_no=first_numbers)
+    return summaries.assign(first_no=first_numbers, opening=summaries.opening.iloc[0])

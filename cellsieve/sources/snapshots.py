@@ -3,12 +3,12 @@
 Each write to a table goes to a new numbered subfolder, a snapshot, and leaves a marker there when
 it has finished. Readers see marked snapshots only, so a job that stops halfway changes nothing and
 can simply be run again. A table that is replaced is read from its latest snapshot, and one that is
-added to from all of them.
+added to from the chain of snapshots that the latest marker lists.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -26,12 +26,17 @@ def time_stamp() -> str:
 
 
 @contextmanager
-def new_snapshot(spark: SparkSession, table: str) -> Iterator[str]:
-    """Yield a new folder in ``table``, and mark it complete if the block raises nothing."""
+def new_snapshot(spark: SparkSession, table: str, adds_to: Sequence[str] = ()) -> Iterator[str]:
+    """Yield a new folder in ``table``, and mark it complete if the block raises nothing.
+
+    ``adds_to`` is the :func:`snapshot_chain` that it continues.
+    """
     number = max((int(name[1]) for name in _snapshot_names(spark, table)), default=0) + 1
     folder = f"{table}/{number:08d}-{time_stamp()}-{uuid.uuid4().hex[:8]}"
     yield folder
-    files.write_bytes(spark, f"{folder}/{MARKER}", b"")
+    earlier = "\n".join(path.rpartition("/")[2] for path in adds_to)
+    files.write_bytes(spark, f"{folder}/{MARKER}.new", earlier.encode())
+    files.rename(spark, f"{folder}/{MARKER}.new", f"{folder}/{MARKER}")
 
 
 def snapshots(spark: SparkSession, table: str) -> Iterator[str]:
@@ -46,6 +51,15 @@ def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     return next(snapshots(spark, table), None)
 
 
+def snapshot_chain(spark: SparkSession, table: str) -> list[str]:
+    """Return the latest snapshot after those it adds to, without visiting each of them."""
+    latest = latest_snapshot(spark, table)
+    if latest is None:
+        return []
+    earlier = files.read_bytes(spark, f"{latest}/{MARKER}").decode().split()
+    return [*(f"{table}/{name}" for name in earlier), latest]
+
+
 def publish(rows: DataFrame, table: str) -> DataFrame:
     """Write ``rows`` as a new Parquet snapshot of ``table`` and return them as read back."""
     with new_snapshot(rows.sparkSession, table) as folder:

@@ -1,8 +1,12 @@
-"""Delivered CSV files of labelled strings, with the header ``id,label,note``."""
+"""Delivered CSV files of labelled strings.
+
+A file's first record must name ``id``, ``label`` and ``note``, spelled exactly so but in any order.
+Other columns are ignored. All records of any other file, the first included, are a ``bad_header``.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.sources import csv_records
@@ -19,22 +23,24 @@ MISSING_MARKERS = (
 
 COLUMNS = ("id", "label", "note")
 # The header and empty lines are no records.
-IS_RECORD = "record != '' AND record_no > 0"
+IS_RECORD = "record != '' AND record_no > layout.header_no"
 RECORD_KEY = [*FILE_KEY, "record_no"]
-KEY_SCHEMA = "file_id bigint, file_name string, record_no bigint"
-VALID_SCHEMA = f"{KEY_SCHEMA}, id bigint, label string, note int"
+KEY_SCHEMA = "file_id bigint, file_name string, file_stamp string, record_no bigint"
+VALID_SCHEMA = f"{KEY_SCHEMA}, id bigint, label string, note int, header string"
 REJECTED_SCHEMA = f"{KEY_SCHEMA}, reason string, record string"
 
 # What can be wrong with a record; the first that applies is its reason.
 FAULTS = {
-    "bad_fields": f"size(fields) != {len(COLUMNS)}",
+    "bad_fields": "size(fields) != layout.width",
     "bad_id": r"NOT id RLIKE r'^[0-9]{1,18}\z'",
     "bad_note": "note NOT IN ('0', '1')",
 }
+BAD_HEADER = "bad_header"
 MIN_CLASS_ROWS = 2
 FILE_STATUS = f"""CASE
     WHEN lost THEN 'lost'
     WHEN records = 0 THEN 'empty'
+    WHEN unnamed THEN '{BAD_HEADER}'
     WHEN least(safe_rows, unsafe_rows) < {MIN_CLASS_ROWS} THEN 'too_few'
     ELSE 'ok'
 END"""
@@ -54,7 +60,7 @@ def read_csv_folder(
     is_small = f"_metadata.file_size <= {max_whole_bytes}"
     whole = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(f"NOT {is_small}")
-    blocks = pick_files(_as_deliveries(whole, "0L AS first_no"))
+    blocks = csv_records.with_opening(pick_files(_as_deliveries(whole, "0L AS first_no")))
     if not lines.isEmpty():
         placed = _as_deliveries(lines, "_metadata.file_block_start AS offset")
         chunks = pick_files(csv_records.chunks_of_lines(placed))
@@ -63,7 +69,11 @@ def read_csv_folder(
 
 
 def stream_csv_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch a folder for ``*.csv`` files, and stream the ``path`` of each without reading it."""
+    """Watch a folder for ``*.csv`` files, and stream the ``path`` of each without reading it.
+
+    Spark reports a path once, so a file that is sent again needs a new name here. For senders that
+    overwrite their files, run :func:`cellsieve.jobs.ingest.ingest_folder` on a schedule instead.
+    """
     options = {"pathGlobFilter": "*.csv", "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return spark.readStream.load(folder, "binaryFile", schema, **options).select("path")
@@ -88,7 +98,7 @@ def parse_records(deliveries: DataFrame) -> DataFrame:
 
 def valid_records(records: DataFrame) -> DataFrame:
     """Return the valid ones among parsed records."""
-    return records.where("reason IS NULL").select(*RECORD_KEY, *COLUMNS)
+    return records.where("reason IS NULL").select(*RECORD_KEY, *COLUMNS, "header")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -108,28 +118,53 @@ def file_report(deliveries: DataFrame) -> DataFrame:
     lines = _checked(csv_records.blocks_of_files(deliveries))
     per_file = lines.groupBy(*FILE_KEY).agg(
         F.expr("count(record) = 0 AS lost"),
+        F.expr(f"any(reason = '{BAD_HEADER}') AS unnamed"),
         *(F.expr(f"count_if({IS_RECORD} AND {case}) AS {name}") for name, case in counts.items()),
     )
-    return per_file.selectExpr(*FILE_KEY, *counts, f"{FILE_STATUS} AS status")
+    return per_file.selectExpr("file_id", "file_name", *counts, f"{FILE_STATUS} AS status")
 
 
 def _as_deliveries(texts: DataFrame, *extra: str) -> DataFrame:
-    """Take the last number in a file's name as its file_id, which orders deliveries."""
+    """Order deliveries by the last number in a file's name, and then by when it was written."""
+    written = "unix_micros(_metadata.file_modification_time)"
     number = r"regexp_extract(_metadata.file_name, r'([0-9]+)[^0-9]*$', 1)"
     return texts.selectExpr(
         f"coalesce(try_cast({number} AS bigint), 0) AS file_id",
         "_metadata.file_name AS file_name",
+        f"format_string('%020d-%d', {written}, _metadata.file_size) AS file_stamp",
         "value AS content",
         *extra,
     )
 
 
+def _layout(opening: Column) -> Column:
+    """Read a header: its text, number and width, and the ``places`` of the columns, from 1."""
+    names = F.transform(
+        csv_records.fields_of(F.ltrim(opening, F.lit("\r\n"))), csv_records.unquoted
+    )
+    places = F.transform(F.lit(list(COLUMNS)), lambda name: F.array_position(names, name))
+    blank_lines = F.regexp_count(opening, F.lit(r"\G\r?\n"))
+    return F.struct(
+        F.array_join(names, ",").alias("header"),
+        F.when(F.array_min(places) > 0, blank_lines).otherwise(-1).alias("header_no"),
+        F.size(names).alias("width"),
+        places.cast("array<int>").alias("places"),
+    )
+
+
 def _checked(blocks: DataFrame) -> DataFrame:
     """Return every line of the blocks with its id, label and note as text, and its ``reason``."""
-    values = {name: csv_records.unquoted(F.get("fields", i)) for i, name in enumerate(COLUMNS)}
-    reason = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in FAULTS.items())
+    values = {
+        name: csv_records.unquoted(F.expr(f"get(fields, layout.places[{i}] - 1)"))
+        for i, name in enumerate(COLUMNS)
+    }
+    tests = {BAD_HEADER: "layout.header_no < 0"} | FAULTS
+    reason = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in tests.items())
+    # As the output of a generator a value is computed once, not again in every filter.
+    laid_out = blocks.withColumn("layout", F.explode(F.array(_layout(F.col("opening")))))
     return (
-        csv_records.with_fields(csv_records.split_records(blocks))
+        csv_records.split_records(laid_out)
+        .withColumn("fields", F.explode(F.array(csv_records.fields_of(F.col("record")))))
         .withColumns(values)
         .withColumn("reason", F.expr(f"CASE {reason} END"))
         .withColumn("label", F.when(~F.col("label").isin(*MISSING_MARKERS), F.col("label")))
@@ -143,6 +178,7 @@ def _typed(records: DataFrame) -> DataFrame:
         "try_cast(id AS bigint) AS id",
         "label",
         "try_cast(note AS int) AS note",
+        "layout.header",
         "reason",
         "nvl2(reason, record, NULL) AS record",
     )

@@ -45,7 +45,7 @@ class TrainingTableJob(StreamJob):
 
     @staticmethod
     def _latest(records: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*training_csv.RECORD_KEY, "label", "note"))
+        latest = F.max(F.struct(*training_csv.RECORD_KEY, "label", "note", "header"))
         return records.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
 
 

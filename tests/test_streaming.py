@@ -68,7 +68,8 @@ def test_a_late_file_does_not_replace_newer_records(spark, tmp_path):
     (inbox / "sent [late] {a%20b}*_9.csv").write_text(f"{HEADER}\n1,older,0\n2,only,0\n")
     table = job.catch_up(stream_csv_paths(spark, str(inbox)))
     assert_same_rows(table, [(1, "newer", 1, 10), (2, "only", 0, 9)])
-    assert_same_rows(job.quarantine(), [(10, "marked_10.csv", 2, "bad_fields", "2,broken")])
+    rejected = job.quarantine().drop("file_stamp")
+    assert_same_rows(rejected, [(10, "marked_10.csv", 2, "bad_fields", "2,broken")])
 
 
 def test_failing_cells_are_recorded_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import random
 import re
 
@@ -105,3 +106,41 @@ def test_ingesting_again_adds_only_new_files(spark, awkward_dir, tmp_path):
 def test_ingesting_a_folder_twice_adds_nothing(spark, csv_folder, tmp_path):
     first, second = (ingest.ingest_folder(spark, str(csv_folder), str(tmp_path)) for _ in range(2))
     assert first.records.count() == second.records.count() > 1000
+
+
+def test_a_file_sent_again_is_added_and_an_unchanged_one_is_not(spark, tmp_path):
+    (inbox := tmp_path / "in").mkdir()
+
+    def labels_after_loading() -> list[str]:
+        loaded = ingest.ingest_folder(spark, str(inbox), str(tmp_path / "table"))
+        return sorted(row.label for row in loaded.records.collect())
+
+    for sent_at, label, expected in [(1000, "a", ["a"]), (2000, "b", ["a", "b"])]:
+        (inbox / "words.csv").write_text(f"{HEADER}\n1,{label},0\n")
+        os.utime(inbox / "words.csv", (sent_at, sent_at))
+        assert labels_after_loading() == labels_after_loading() == expected
+
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 1000])
+def test_columns_are_read_by_name_and_other_files_are_set_aside(spark, tmp_path, max_whole_bytes):
+    files = {
+        "turned.csv": "id,note,label\n3,1,0\n",
+        "wider.csv": '\ufeff\r\n"label",by,note,id\r\nx,me,0,4\ny,1,5\n',
+        "bare.csv": "6,a,0\n7,b,1\n",
+        "cased.csv": "id,Label,note\n8,c,0",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    records = training_csv.read_csv_folder(spark, str(tmp_path), max_whole_bytes=max_whole_bytes)
+    assert_same_rows(
+        training_csv.valid_records(records).drop(*training_csv.RECORD_KEY),
+        [(3, "0", 1, "id,note,label"), (4, "x", 0, "label,by,note,id")],
+    )
+    assert_same_rows(
+        training_csv.rejected_records(records).select("file_name", "reason", "record"),
+        [
+            ("wider.csv", "bad_fields", "y,1,5"),
+            *(("bare.csv", "bad_header", record) for record in files["bare.csv"].split()),
+            *(("cased.csv", "bad_header", record) for record in files["cased.csv"].split()),
+        ],
+    )
