@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellsieve.workspace import parallelism
+from cellsieve.workspace import cached, parallelism
 
 #: Computes a vector from a batch of rows and some parameters. Both must be of bounded size.
 Measure = Callable[[pa.RecordBatch, Any], np.ndarray]
@@ -50,11 +50,8 @@ def repeated_passes(rows: DataFrame) -> Iterator[Callable[[Measure, Any], np.nda
     They are cached as packs of Arrow data, which spares each pass the conversion of single rows. A
     pack that is lost with its executor is rebuilt from ``rows``.
     """
-    packs = rows.mapInArrow(_pack, "pack binary").persist()
-    try:
+    with cached(rows.mapInArrow(_pack, "pack binary")) as packs:
         yield partial(single_pass, packs, unpack=_unpack)
-    finally:
-        packs.unpersist()
 
 
 def partial_row(part: int, vector: np.ndarray) -> pa.Table:

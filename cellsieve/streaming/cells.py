@@ -1,56 +1,44 @@
 """Scoring dataset cells as they arrive.
 
-A copy of a cell may come any time later, so no watermark can tell when to forget it. Both jobs
-therefore keep what they must remember on disk, and keep it small.
+A copy of a cell may come any time later, so no watermark can tell when to forget it. But a copy has
+the same ``read_at`` as its original. Both jobs therefore keep no streaming state, and look for
+earlier deliveries in just those days of a table that a batch touches.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import THRESHOLD
 from cellsieve.models.base import Model
 from cellsieve.operators.findings import CELL_COUNTS, FLAGGED_PCT
-from cellsieve.operators.scoring import cell_texts, score_texts
+from cellsieve.operators.scoring import cell_texts, score_cells, score_texts
 from cellsieve.streaming.job import StreamJob
 from cellsieve.streaming.tables import AppendTable, UpsertTable, merge_by
-from cellsieve.workspace import stage
+from cellsieve.workspace import cached
 
 
 class FindingsJob(StreamJob):
-    """Appends each flagged cell, and each that could not be scored, to a table once.
-
-    Spark's state store drops the copies. A cheap model scores first, so that only the findings are
-    shuffled and remembered; any other scores the first deliveries only. Where copies are known to
-    follow within some time, such as ``"30 days"``, ``forget_after`` bounds the state.
-    """
+    """Appends each flagged cell, and each that could not be scored, to a table once."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model: Model,
-        threshold: float = THRESHOLD,
-        forget_after: str | None = None,
+        self, spark: SparkSession, folder: str, model: Model, threshold: float = THRESHOLD
     ):
         super().__init__(spark, folder)
-        self._model, self._threshold, self._forget_after = model, threshold, forget_after
+        self._model, self._threshold = model, threshold
         schema = (
             "cell_id bigint, dataset_id bigint, row_no bigint, column_name string, "
             "read_at timestamp, prob_unsafe double, error string"
         )
-        self._table = AppendTable(spark, f"{folder}/findings", schema)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        texts = cell_texts(source, ["dataset_id", "row_no", "column_name", "read_at"])
-        candidates = self._findings(texts) if self._model.is_cheap else texts
-        return _first_deliveries(candidates, self._forget_after)
+        self._table = AppendTable(spark, f"{folder}/findings", schema, dated_by="read_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.add(batch if self._model.is_cheap else self._findings(stage(batch)), batch_id)
+        columns = ["dataset_id", "row_no", "column_name", "read_at"]
+        scored = score_cells(batch, columns, self._model, self._threshold)
+        notable = scored.where("prediction = 1 OR failed").drop("logit", "prediction", "failed")
+        with cached(notable) as findings:
+            days = self._table.days_of(findings)
+            earlier = self._table.read(days, before=batch_id)
+            self._table.add(findings.join(earlier, "cell_id", "anti"), batch_id, days)
 
     def read(self) -> DataFrame:
         return self._table.read().where("error IS NULL").drop("error")
@@ -59,17 +47,12 @@ class FindingsJob(StreamJob):
         """Return the cells that could not be scored, with the reason in ``error``."""
         return self._table.read().where("error IS NOT NULL").drop("prob_unsafe")
 
-    def _findings(self, texts: DataFrame) -> DataFrame:
-        scored = score_texts(texts, ["cell_id"], self._model, self._threshold)
-        notable = scored.where("prediction = 1 OR failed")
-        return notable.drop("text", "logit", "prediction", "failed")
-
 
 class HourlyVerdictsJob(StreamJob):
     """Counts cells, failures and flags per UTC hour of reading, however late a cell arrives.
 
     A ledger has one bit per cell and verdict, in blocks of 64 ids. Setting a bit twice changes
-    nothing, so copies vanish before the shuffle. Each batch recounts only the hours it spans.
+    nothing, so copies vanish before the shuffle. A batch recounts only the hours of its own cells.
     """
 
     def __init__(
@@ -77,56 +60,34 @@ class HourlyVerdictsJob(StreamJob):
     ):
         super().__init__(spark, folder)
         self._model, self._threshold = model, threshold
-        counts = ", ".join(f"{name} bigint" for name in CELL_COUNTS)
+        schema = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in CELL_COUNTS)])
+        self._unite = merge_by(["hour_start", "block"], F.bit_or)
         self._ledger = UpsertTable(
-            spark,
-            f"{folder}/ledger",
-            f"hour bigint, block bigint, {counts}",
-            merge_by(["hour", "block"], F.bit_or),
+            spark, f"{folder}/ledger", f"{schema}, block bigint", self._unite, dated_by="hour_start"
         )
         # An hour's counts only ever rise, so the latest are the greatest.
-        self._hours = UpsertTable(
-            spark,
-            f"{folder}/hours",
-            f"hour_start timestamp, {counts}",
-            merge_by(["hour_start"], F.max),
-        )
+        self._hours = UpsertTable(spark, f"{folder}/hours", schema, merge_by(["hour_start"], F.max))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         texts = cell_texts(batch.where("read_at IS NOT NULL"), ["read_at"])
         bit = "shiftleft(1L, int(cell_id & 63))"
-        bits = score_texts(texts, ["cell_id"], self._model, self._threshold).selectExpr(
-            "floor(unix_seconds(read_at) / 3600) AS hour",
+        marks = score_texts(texts, ["cell_id"], self._model, self._threshold).selectExpr(
+            "timestamp_seconds(floor(unix_seconds(read_at) / 3600) * 3600) AS hour_start",
             "shiftright(cell_id, 6) AS block",
             *(f"IF({case}, {bit}, 0L) AS {name}" for name, case in CELL_COUNTS.items()),
         )
-        first, last = self._ledger.add(bits, batch_id).selectExpr("min(hour)", "max(hour)").first()
+        with cached(self._unite(marks)) as bits:
+            days = self._ledger.days_of(bits)
+            seconds = bits.agg(F.collect_set(F.unix_seconds("hour_start"))).first()[0]
+            self._ledger.add(bits, batch_id, days)
+        hours = ", ".join(f"timestamp_seconds({second})" for second in seconds)
         recounted = (
-            self._ledger.read()
-            .where(F.col("hour").between(first, last))
-            .groupBy(F.expr("timestamp_seconds(hour * 3600) AS hour_start"))
+            self._ledger.read(days)
+            .where(f"hour_start IN ({hours or 'NULL'})")
+            .groupBy("hour_start")
             .agg(*(F.sum(F.bit_count(name)).alias(name) for name in CELL_COUNTS))
         )
         self._hours.add(recounted, batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read().selectExpr("*", FLAGGED_PCT)
-
-
-def _first_deliveries(cells: DataFrame, forget_after: str | None) -> DataFrame:
-    """Drop repeated cells. A stream has no partial aggregation, so tasks thin them out first."""
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["cell_id"].to_numpy(), return_index=True)[1])
-
-    thinned = cells.mapInArrow(without_copies, cells.schema)
-    if forget_after is None:
-        return thinned.dropDuplicates(["cell_id"])
-    # The watermark follows the time of arrival, so no cell is ever dropped as late.
-    return (
-        thinned.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", forget_after)
-        .dropDuplicatesWithinWatermark(["cell_id"])
-        .drop("arrived_at")
-    )

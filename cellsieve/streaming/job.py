@@ -6,15 +6,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# Used unless the session says otherwise: state lives on disk, and only its changes are uploaded.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current. Started again on the same folder, it resumes."""
@@ -22,10 +13,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        """Transform the stream before it is cut into micro-batches."""
-        return source
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. After a stop, the last one may come again."""
@@ -36,21 +23,12 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job with the arguments of a trigger, such as ``processingTime="1 minute"``."""
-        writer = (
-            self.prepare(source)
-            .writeStream.foreachBatch(self.process)
+        return (
+            source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        # A query copies the session's settings when it starts, so they can be taken back at once.
-        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            return writer.start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

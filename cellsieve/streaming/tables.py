@@ -1,66 +1,117 @@
-"""Parquet tables that a stream adds to, each micro-batch exactly once."""
+"""Parquet tables that a stream adds to, each micro-batch exactly once.
 
+Rewriting a table for every micro-batch would cost more the larger it grows, and never rewriting it
+would leave a folder per batch. Instead every second write absorbs the one before it, every fourth
+the three before it, and so on. After n writes a row has been rewritten at most log2(n) times, and a
+reader opens that many folders. A table may be split by day; a write then leaves other days alone.
+
+Each batch has a folder of its own with a list of what is current, so a replayed batch starts from
+the same list as before and replaces itself.
+"""
+
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellsieve.functions.times import utc_date
 from cellsieve.sources import files
-from cellsieve.sources.snapshots import latest_snapshot, publish
+from cellsieve.sources.snapshots import latest_snapshot, new_snapshot
 
+CONTENTS = "_contents.json"
+NO_DAY = "none"
 
-class AppendTable:
-    """Keeps each micro-batch in a folder of its own, so a replayed batch replaces itself."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark, self._folder, self._schema = spark, folder, schema
+#: For each day its current folders, the oldest first, with the number of writes in each.
+Contents = dict[str, list[tuple[str, int]]]
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a micro-batch, and return what was written."""
-        return publish(rows, self._batch_folder(batch_id))
 
-    def read(self) -> DataFrame:
-        """Return the table as of the last complete micro-batch."""
-        return self._read_batches(list(range(self._batch_count())))
+class AppendTable:
+    """Keeps all rows of all batches; by the UTC date of the timestamp ``dated_by``, if given."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, dated_by: str | None = None):
+        self._spark, self._folder, self._schema, self._dated_by = spark, folder, schema, dated_by
+
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """Return the days that rows belong to; those without a time have ``NO_DAY``."""
+        if self._dated_by is None:
+            return [NO_DAY]
+        return [day for (day,) in rows.select(self._day()).distinct().collect()]
+
+    def add(self, rows: DataFrame, batch_id: int, days: Sequence[str] | None = None) -> None:
+        """Store the rows of a micro-batch. Passing their :meth:`days_of` saves reading them."""
+        contents, absorbed, writes = self._contents(batch_id), [], {}
+        for day in self.days_of(rows) if days is None else days:
+            folders, writes[day] = contents.setdefault(day, []), 1
+            while folders and folders[-1][1] <= writes[day]:
+                path, count = folders.pop()
+                absorbed.append(path)
+                writes[day] += count
+        if absorbed:
+            rows = rows.unionByName(self._read_folders(absorbed))
+        dated = self._merge(rows).withColumn("day", self._day())
+        if self._dated_by:
+            dated = dated.hint("rebalance", "day")
+        with new_snapshot(self._spark, self._batch_folder(batch_id)) as snapshot:
+            dated.write.partitionBy("day").parquet(snapshot)
+            written, own = files.child_names(self._spark, snapshot), snapshot[len(self._folder) :]
+            for day in writes.keys() & {name.removeprefix("day=") for name in written}:
+                contents[day].append((f"{own}/day={day}", writes[day]))
+            files.write_bytes(self._spark, f"{snapshot}/{CONTENTS}", json.dumps(contents).encode())
+
+    def read(self, days: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+        """Return some or all days, as of the last complete batch or the one ``before`` another."""
+        contents = self._contents(self._batch_count() if before is None else before)
+        by_day = [contents.get(day, []) for day in (contents if days is None else days)]
+        rows = self._read_folders([path for folders in by_day for path, _ in folders])
+        return self._merge(rows) if any(len(folders) > 1 for folders in by_day) else rows
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _day(self) -> Column:
+        date = [utc_date(self._dated_by).cast("string")] if self._dated_by else []
+        return F.coalesce(*date, F.lit(NO_DAY))
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self._folder}/batch-{batch_id:010d}"
 
     def _batch_count(self) -> int:
-        for name in reversed(files.child_names(self._spark, self._folder)):
-            if latest_snapshot(self._spark, f"{self._folder}/{name}"):
-                return int(name.removeprefix("batch-")) + 1
-        return 0
+        """Search for the first batch that is missing; those before it are all complete."""
 
-    def _read_batches(self, batch_ids: list[int]) -> DataFrame:
-        paths = [latest_snapshot(self._spark, self._batch_folder(i)) for i in batch_ids]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        def is_missing(batch_id: int) -> bool:
+            return latest_snapshot(self._spark, self._batch_folder(batch_id)) is None
 
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, key=is_missing)
 
-class UpsertTable(AppendTable):
-    """A table with one row per key. ``merge`` reduces rows by key and must be associative.
+    def _contents(self, batch_count: int) -> Contents:
+        if batch_count == 0:
+            return {}
+        snapshot = latest_snapshot(self._spark, self._batch_folder(batch_count - 1))
+        return json.loads(files.read_bytes(self._spark, f"{snapshot}/{CONTENTS}"))
+
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(self._folder + p for p in paths))
 
-    Rewriting the whole table for every micro-batch would cost more the larger it grows. Instead
-    every second batch absorbs the one before it, every fourth the three before it, and so on. After
-    n batches a row has been rewritten at most log2(n) times, and a reader merges that many folders.
-    """
+
+class UpsertTable(AppendTable):
+    """A table with one row per key. ``merge`` reduces rows by key and must be associative."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        dated_by: str | None = None,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, dated_by)
         self._merge = merge
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        absorbed = sorted(set(_current_batches(batch_id)) - set(_current_batches(batch_id + 1)))
-        if absorbed:
-            rows = rows.unionByName(self._read_batches(absorbed))
-        return super().add(self._merge(rows), batch_id)
-
-    def read(self) -> DataFrame:
-        current = _current_batches(self._batch_count())
-        rows = self._read_batches(current)
-        return self._merge(rows) if len(current) > 1 else rows
-
 
 def merge_by(
     keys: Sequence[str], aggregate: Callable[[str], Column]
@@ -72,8 +123,3 @@ def merge_by(
         return rows.groupBy(*keys).agg(*(aggregate(name).alias(name) for name in others))
 
     return merge
-
-
-def _current_batches(count: int) -> list[int]:
-    """Return the batches that have not been absorbed once ``count`` batches are stored."""
-    return [(count >> bit << bit) - 1 for bit in range(count.bit_length()) if count >> bit & 1]

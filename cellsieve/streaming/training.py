@@ -8,6 +8,7 @@ from cellsieve.operators.cleaning import binary_training_texts
 from cellsieve.sources import training_csv
 from cellsieve.streaming.job import StreamJob
 from cellsieve.streaming.tables import AppendTable, UpsertTable, merge_by
+from cellsieve.workspace import cached
 
 
 class TrainingTableJob(StreamJob):
@@ -29,12 +30,9 @@ class TrainingTableJob(StreamJob):
         return training_csv.parse_records(batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = self.parse(batch).persist()
-        try:
+        with cached(self.parse(batch)) as records:
             self._quarantine.add(training_csv.rejected_records(records), batch_id)
             self._records.add(training_csv.valid_records(records), batch_id)
-        finally:
-            records.unpersist()
 
     def read(self) -> DataFrame:
         return self._records.read().select("id", "label", "note", "file_id")

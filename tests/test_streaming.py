@@ -1,6 +1,7 @@
 """Streaming results do not depend on arrival order, batch boundaries or restarts."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +10,13 @@ from cellsieve.models.base import NULL_TEXT
 from cellsieve.models.mean_embedding import NO_EMBEDDING
 from cellsieve.models.store import load_model
 from cellsieve.plans import streams_sql, training_sql
-from cellsieve.sources.tables import stream_folder, stream_table
+from cellsieve.sources.tables import SCHEMAS, stream_folder, stream_table
 from cellsieve.sources.training_csv import stream_csv_paths
 from cellsieve.streaming.cells import FindingsJob, HourlyVerdictsJob
-from cellsieve.streaming.job import STATE_SETTINGS
 from cellsieve.streaming.score_log import FailureWindowsJob, LatestScoresJob, RunningMetricsJob
 from cellsieve.streaming.training import TrainingFolderJob, TrainingTableJob, WordCountsJob
-from tests.awkward import HEADER, awkward_rows, write_table
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.awkward import HEADER, START, awkward_rows, write_table
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -72,21 +72,43 @@ def test_a_late_file_does_not_replace_newer_records(spark, tmp_path):
     assert_same_rows(rejected, [(10, "marked_10.csv", 2, "bad_fields", "2,broken")])
 
 
-def test_failing_cells_are_recorded_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
+def test_failing_cells_are_recorded_once(spark, awkward_dir, tmp_path):
     job = FindingsJob(spark, str(tmp_path), load_model(spark, awkward_dir))
     job.catch_up(stream_table(spark, awkward_dir, "dataset_cells"))
     failures = job.failures().toPandas()
     assert set(failures.error) == {NULL_TEXT, NO_EMBEDDING} and failures.cell_id.is_unique
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_bounded_state_still_drops_timely_copies_and_no_late_cell(spark, awkward_dir, tmp_path):
-    model, cells = load_model(spark, awkward_dir), awkward_rows()["dataset_cells"]
-    job = FindingsJob(spark, str(tmp_path / "out"), model, forget_after="1 hour")
-    for name, rows in (("some", cells[::2]), ("all", cells)):
-        write_table(tmp_path / "in" / f"{name}.parquet", "dataset_cells", rows)
-        findings = job.catch_up(stream_folder(spark, str(tmp_path / "in"), "dataset_cells"))
-    assert_matches_sql(findings, streams_sql.STREAM_SCORE_CELLS, awkward_dir)
+def cells_read_at(spark, times_by_id):
+    rows = [(cell_id, 1, 1, "c", "hello", read_at) for cell_id, read_at in times_by_id.items()]
+    return spark.createDataFrame(rows, SCHEMAS["dataset_cells"])
+
+
+def test_very_late_and_undated_copies_give_one_finding(spark, awkward_dir, tmp_path):
+    job = FindingsJob(spark, str(tmp_path), load_model(spark, awkward_dir), threshold=0)
+    first, years_later = {1: START, 2: None}, START + timedelta(days=4000)
+    for batch_id, cells in enumerate([first, *({10 + i: years_later} for i in range(8)), first]):
+        job.process(cells_read_at(spark, cells), batch_id)
+    assert sorted(row.cell_id for row in job.read().collect()) == [1, 2, *range(10, 18)]
+    assert len({path.rsplit("/", 1)[0] for path in job.read().inputFiles()}) == 3
+
+
+def test_a_batch_reads_and_recounts_only_the_hours_it_touches(spark, awkward_dir, tmp_path):
+    job = HourlyVerdictsJob(spark, str(tmp_path), load_model(spark, awkward_dir))
+    recounts, store = [], job._hours.add
+    job._hours.add = lambda rows, batch_id: (recounts.append(rows), store(rows, batch_id))
+    midnight = START.replace(hour=0, minute=0)
+    for day in range(7):
+        cells = {24 * day + h: midnight + timedelta(days=day, hours=h) for h in range(24)}
+        job.process(cells_read_at(spark, cells), day)
+    late, new = midnight + timedelta(hours=5), midnight + timedelta(days=7)
+    job.process(cells_read_at(spark, {5: late, 500: late, 501: new}), 7)
+
+    assert sorted(row[:2] for row in rows_of(recounts[-1])) == [(late, 2), (new, 1)]
+    opened = {path.split("/")[-2] for path in recounts[-1].inputFiles()}
+    rewritten = {path.name for path in tmp_path.glob("ledger/batch-*7/*/day=*")}
+    assert opened == rewritten == {f"day={late:%F}", f"day={new:%F}"}
+    assert job.read().selectExpr("count(*)", "sum(cells)").first() == (169, 170)
 
 
 def test_streamed_counts_are_a_trained_model(spark, awkward_dir, tmp_path):
