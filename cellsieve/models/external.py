@@ -1,5 +1,6 @@
 """Models from other frameworks, run inside Spark tasks with each failing row isolated."""
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
@@ -79,12 +80,13 @@ def onnx_scorer(graph: bytes | str, tokenizer_json: bytes) -> Scorer:
     tokenizer.no_padding()
     options = onnxruntime.SessionOptions()
     # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     options.intra_op_num_threads = options.inter_op_num_threads = 1
     session = onnxruntime.InferenceSession(graph, options)
     wanted = [tensor.name for tensor in session.get_inputs()]
 
     def score(texts: list[str]) -> np.ndarray:
-        ids = [tokenizer.encode(text).ids for text in texts]
+        ids = [encoding.ids for encoding in tokenizer.encode_batch(texts)]
         sizes = np.array([len(row) for row in ids])
         mask = np.arange(sizes.max()) < sizes[:, None]
         padded = np.full(mask.shape, pad_id or 0, np.int64)

@@ -1,6 +1,6 @@
 """Encoding texts as token ids with a saved vocabulary, and decoding them again."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,9 +52,11 @@ class Tokenizer:
         """Add ``input_ids`` of word pieces, longest first from the left, and ``unknown_count``."""
         room, unknown, shared = self.max_tokens - 2, self.special_ids[UNKNOWN], self._ids.shared
 
-        def with_whole_vocabulary(texts: pa.Array) -> pa.Array:
+        def with_whole_vocabulary(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             _, tokens, ids = shared.value
-            return _piece_ids(texts, dict(zip(tokens, ids.to_numpy().tolist())), unknown, room)
+            vocabulary = dict(zip(tokens, ids.to_numpy().tolist()))
+            for texts in batches:
+                yield _piece_ids(texts, vocabulary, unknown, room)
 
         def with_own_candidates(texts: pa.Array, pieces: pa.Array, ids: pa.Array) -> pa.Array:
             known = pieces.flatten().filter(ids.flatten().is_valid())

@@ -137,9 +137,10 @@ def _sum(
     lists: pa.ListArray, keys: pa.Array, index: pd.Index, values: pa.Array, unknown: Sequence[float]
 ) -> pa.ListArray:
     found, owner = positions(keys, index, lists.flatten()), owners(lists)
-    # Position -1 picks the stand-in from the end.
+    # A view of the broadcast table; only the rows that the batch needs are copied.
+    table = as_matrix(values, len(unknown)) if len(values) else np.zeros((1, len(unknown)))
     sums = [
-        np.bincount(owner, np.append(numbers, stand_in)[found], len(lists))
-        for numbers, stand_in in zip(as_matrix(values, len(unknown)).T, unknown)
+        np.bincount(owner, np.where(found < 0, stand_in, table[found, i]), len(lists))
+        for i, stand_in in enumerate(unknown)
     ]
     return as_lists(np.column_stack(sums).astype(float))
