@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 #: Learns a model from rows with ``text`` and a 0/1 ``target``.
 Fit = Callable[[DataFrame], Model]
+#: Adds to such rows what both fitting and scoring need, so that it is computed once.
+Prepare = Callable[[DataFrame], DataFrame]
 
 # Training picks the likelier class and gives a tie to class 0, which is this threshold.
 ARGMAX_THRESHOLD = float(np.nextafter(THRESHOLD, 1))
@@ -55,14 +57,15 @@ def split_and_train(
     threshold: float = ARGMAX_THRESHOLD,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> Trained:
     """Fit on a stratified share of texts with 0/1 targets, score them all, and save the model."""
     spark = texts.sparkSession
-    split = sampling.stratified_split(texts, key, test_share, seed)
+    split = sampling.stratified_split(texts, key, test_share, seed, check)
     model = fit(split.where("split = 'train'"))
 
     def assess() -> Trained:
-        scored = stage(score_texts(split, key, model, threshold))
+        scored = stage(score_texts(split, key, model, threshold).drop("_features"))
         holdout = _holdout_metrics(scored.where("split = 'test'"))
         return Trained(model, scored, _report(holdout, models_dir, version, "holdout"))
 
@@ -76,18 +79,18 @@ def train_from_records(
     models_dir: str,
     version: str = MODEL_VERSION,
     fit: Fit = TextClassifier.fit,
+    prepare: Prepare | None = None,
     missing_text: str | None = cleaning.MISSING_TEXT,
 ) -> Trained:
     """Train on the valid ones among parsed CSV records, and set the others aside."""
     started, spark = time.monotonic(), records.sparkSession
-    # Files are uneven, and training makes many passes, so the records are spread out first.
-    records = stage(records.repartition(*training_csv.RECORD_KEY))
-    texts = cleaning.training_texts(training_csv.valid_records(records), missing_text)
+    records = stage(records)
     rejected = training_csv.rejected_records(records)
-    set_aside = partial(publish, rejected, _report_table(models_dir, version, "rejected_records"))
-    run_together(spark, [set_aside, partial(require_both_classes, texts)])
+    publish(rejected, _report_table(models_dir, version, "rejected_records"))
 
-    trained = split_and_train(texts, training_csv.RECORD_KEY, models_dir, version, fit)
+    texts = cleaning.training_texts(training_csv.valid_records(records), missing_text)
+    key, texts = training_csv.RECORD_KEY, prepare(texts) if prepare else texts
+    trained = split_and_train(texts, key, models_dir, version, fit, check=require_both_classes)
     example = score_example(spark, trained.model, TRAINING_EXAMPLE, ARGMAX_THRESHOLD)
     log.info("%r is predicted as class %d", TRAINING_EXAMPLE, example.prediction)
     log.info("Training took %.1f s", time.monotonic() - started)
@@ -100,16 +103,17 @@ def train_from_folder(
     models_dir: str,
     version: str = MODEL_VERSION,
     fit: Fit = TextClassifier.fit,
+    prepare: Prepare | None = None,
 ) -> Trained:
     """Run :func:`train_from_records` on the CSV files of a folder."""
     records = training_csv.read_csv_folder(spark, csv_folder)
-    return train_from_records(records, models_dir, version, fit)
+    return train_from_records(records, models_dir, version, fit, prepare)
 
 
-def require_both_classes(texts: DataFrame) -> None:
-    """Stop unless each class has a row for training and one for testing."""
-    sizes = texts.selectExpr("count_if(target = 0)", "count_if(target = 1)").first()
-    for target, size in enumerate(sizes):
+def require_both_classes(classes: DataFrame) -> None:
+    """Stop unless (target, class_size) shows a training row and a test row for each class."""
+    sizes = {0: 0, 1: 0} | dict(classes.where(cleaning.IS_BINARY).collect())
+    for target, size in sizes.items():
         if size < training_csv.MIN_CLASS_ROWS:
             raise ValueError(f"Cannot split: class {target} has {size} rows, fewer than two")
 

@@ -1,5 +1,6 @@
 """The general text classifier: Spark ML logistic regression over hashed words."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cellsieve.functions.text import WORD_PATTERN
 from cellsieve.models.base import NULL_TEXT, Model
-from cellsieve.workspace import in_few_tasks, run_together
+from cellsieve.workspace import in_few_tasks, run_together, stage
+
+log = logging.getLogger(__name__)
 
 # Hashing fixes the size of the model, however many distinct words the corpus has.
 HASHED_FEATURES = 2**16
@@ -30,16 +33,24 @@ class TextClassifier(Model):
         self.tokenizer, self.regression = tokenizer, regression
 
     @staticmethod
-    def with_features(texts: DataFrame) -> DataFrame:
-        """Add ``_features`` ahead of time. Store the result to share it among several fits."""
-        return _with_features(texts, _new_tokenizer())
+    def with_features(texts: DataFrame, hashed_features: int = HASHED_FEATURES) -> DataFrame:
+        """Stage the rows with their ``_features``, which fitting and scoring then both use."""
+        return stage(_with_features(texts, _new_tokenizer(hashed_features)))
 
     @classmethod
     def fit(
         cls, texts: DataFrame, penalty: float = PENALTY, iterations: int = ITERATIONS
     ) -> "TextClassifier":
-        """Learn from the ``text`` and the 0/1 ``target`` of all given rows."""
-        tokenizer = _new_tokenizer()
+        """Learn from the ``text`` and 0/1 ``target`` of all rows, in at most ``iterations``.
+
+        The log tells how many were used. For another number of hash buckets, pass rows from
+        :meth:`with_features`.
+        """
+        if "_features" not in texts.columns:
+            texts = cls.with_features(texts.select("text", "target"))
+        if texts.isEmpty():
+            raise ValueError("There are no labelled rows to train on")
+        tokenizer = _new_tokenizer(texts.schema["_features"].metadata["ml_attr"]["num_attrs"])
         estimator = LogisticRegression(
             featuresCol="_features",
             labelCol="target",
@@ -48,14 +59,11 @@ class TextClassifier(Model):
             regParam=penalty,
             elasticNetParam=L1_SHARE,
         )
-        # The estimator reads its input twice, and tokenising costs more than all its iterations.
-        features = _with_features(texts, tokenizer).select("_features", "target").persist()
-        try:
-            if features.count() == 0:
-                raise ValueError("There are no labelled rows to train on")
-            regression = estimator.fit(in_few_tasks(features))
-        finally:
-            features.unpersist()
+        regression = estimator.fit(in_few_tasks(texts.select("_features", "target")))
+        objectives = regression.summary.objectiveHistory
+        used, gain = len(objectives) - 1, objectives[-2:][0] - objectives[-1]
+        ending = "converged" if used < iterations else "reached its limit"
+        log.info("The fit %s after %d iterations; the last one gained %.2g", ending, used, gain)
         return cls(tokenizer, regression.setProbabilityCol("").setPredictionCol(""))
 
     def with_logits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -81,10 +89,10 @@ class TextClassifier(Model):
         return cls(*run_together(spark, readers))
 
 
-def _new_tokenizer() -> PipelineModel:
+def _new_tokenizer(hashed_features: int) -> PipelineModel:
     split = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=WORD_PATTERN, gaps=False)
     hashing = HashingTF(
-        inputCol="_words", outputCol="_features", numFeatures=HASHED_FEATURES, binary=True
+        inputCol="_words", outputCol="_features", numFeatures=hashed_features, binary=True
     )
     return PipelineModel([split, hashing])
 

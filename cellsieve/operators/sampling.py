@@ -38,16 +38,26 @@ def sample_rows(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED
 
 
 def stratified_split(
-    rows: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
+    rows: DataFrame,
+    key: Sequence[str],
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Add ``split``: 'test' for exactly ``ceil(test_share * n)`` rows and 'train' for the others.
 
     Each non-null ``target`` gets its whole share of the test rows, and the places left over go to
-    the classes with the largest remainders.
+    the classes with the largest remainders. ``check`` is shown (target, class_size) beforehand.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    dealt = _deal(rows, key, seed, lambda classes: _test_quotas(classes, test_share))
+
+    def plan_cuts(classes: DataFrame) -> DataFrame:
+        if check:
+            check(classes)
+        return _test_quotas(classes, test_share)
+
+    dealt = _deal(rows, key, seed, plan_cuts)
     return dealt.select(*rows.columns, F.expr("IF(_cuts_ahead > 0, 'test', 'train') AS split"))
 
 

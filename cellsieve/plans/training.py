@@ -50,7 +50,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job on the delivered CSV files: every valid record with its split and score."""
     records = training_csv.parse_records(read_table(spark, data_dir, "training_files"))
-    trained = train.train_from_records(records, new_folder(spark, "models"))
+    models_dir = new_folder(spark, "models")
+    trained = train.train_from_records(records, models_dir, prepare=TextClassifier.with_features)
     return trained.scored.select(
         "file_id", "id", "text", "target", "split", "prob_unsafe", "prediction"
     )
@@ -68,7 +69,7 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold probability for every labelled row, from five stratified folds."""
-    texts = stage(TextClassifier.with_features(_corpus(spark, data_dir)))
+    texts = TextClassifier.with_features(_corpus(spark, data_dir))
     return train.cross_validate(texts, ID, new_folder(spark, "models"))
 
 
