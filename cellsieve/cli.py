@@ -15,7 +15,7 @@ from cellsieve.jobs import evaluate, history, ingest, score, train
 from cellsieve.jobs.inspection import describe_model, inspect_models
 from cellsieve.models.mean_embedding import MeanEmbeddingModel
 from cellsieve.models.store import load_model
-from cellsieve.models.text_classifier import TextClassifier
+from cellsieve.models.text_classifier import HASHED_FEATURES, ITERATIONS, TextClassifier
 from cellsieve.models.word_weights import NaiveBayes
 from cellsieve.plans import (
     datasets,
@@ -29,6 +29,7 @@ from cellsieve.plans import (
 )
 from cellsieve.session import build_session
 from cellsieve.sources import training_csv
+from cellsieve.sources.sqlite import read_database_files
 from cellsieve.sources.tables import read_source, stream_folder
 from cellsieve.streaming.cells import FindingsJob, HourlyVerdictsJob
 from cellsieve.streaming.score_log import FailureWindowsJob, LatestScoresJob, RunningMetricsJob
@@ -81,8 +82,11 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train a classifier on a folder of CSV files, test it on held-out rows, and save it."""
-    fit = _fit(spark, args)
-    return train.train_from_folder(spark, args.csv_folder, args.models, args.version, fit).holdout
+    fit, prepare = _fit(spark, args), None
+    if args.kind == "text_classifier":
+        prepare = partial(TextClassifier.with_features, hashed_features=args.hashed_features)
+    folders = args.csv_folder, args.models
+    return train.train_from_folder(spark, *folders, args.version, fit, prepare).holdout
 
 
 def _fit(spark: SparkSession, args: argparse.Namespace) -> train.Fit:
@@ -98,7 +102,7 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> train.Fit:
                 raise ValueError(f"Model {args.base_version} has no embeddings to tune")
             return partial(tune_embeddings, key=key, model=base, version=args.version)
         case _:
-            return TextClassifier.fit
+            return partial(TextClassifier.fit, iterations=args.iterations)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,6 +122,15 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result.records.select(*evaluate.LOGGED_METRICS)
 
 
+def _evaluate_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Evaluate a saved model on one table of every SQLite file in a folder."""
+    databases = read_database_files(spark, args.path)
+    results = evaluate.evaluate_databases(
+        databases, args.models, args.results, args.table, args.version, args.threshold
+    )
+    return results.select(*evaluate.LOGGED_METRICS, "error")
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Try an example string on one saved model, or on all that share a vocabulary."""
     if args.version:
@@ -189,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *arguments: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        added = commands.add_parser(run.__name__.lstrip("_").replace("_", "-"), help=run.__doc__)
         added.set_defaults(run=run)
         for argument in arguments:
             added.add_argument(argument, **shared[argument])
@@ -197,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_train, "csv_folder", "--models", "--version").add_argument
     option("--kind", choices=MODEL_KINDS, default=MODEL_KINDS[0])
+    option("--iterations", type=int, default=ITERATIONS, help="the most for a text_classifier")
+    option("--hashed-features", type=int, default=HASHED_FEATURES, help="its hash buckets")
     option("--base-models", help="where the pretrained embeddings are, if not in --models")
     option("--base-version", default=defaults.MODEL_VERSION)
 
@@ -208,6 +223,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--sqlite", metavar="FILE", help="read the source table from this SQLite file")
     option("--jdbc", help="an option for reading the source table over JDBC", **settings)
 
+    option = command(_evaluate_files, "--models", "--version", "--threshold").add_argument
+    option("path", help="an SQLite file, or a folder of them")
+    option("--table", default=defaults.MAIN_TEST_SET)
+    option("--results", default="results", help="the folder of evaluation results")
+
     option = command(_inspect, "--models").add_argument
     option("--version")
     option("--example", default=defaults.INSPECTION_EXAMPLE)

@@ -19,13 +19,16 @@ RATES = {
 }
 
 
-def confusion_counts() -> list[Column]:
-    """Aggregate ``target`` and ``prediction`` into row_count, tn, fp, fn and tp."""
+def confusion_counts(weight: str = "1") -> list[Column]:
+    """Aggregate ``target`` and ``prediction`` into row_count, tn, fp, fn and tp.
+
+    ``weight`` is the number of rows that each one stands for.
+    """
     cells = [
-        F.expr(f"count_if(target = {target} AND prediction = {prediction}) AS {name}")
+        F.expr(f"sum(IF(target = {target} AND prediction = {prediction}, {weight}, 0)) AS {name}")
         for name, (target, prediction) in CELLS.items()
     ]
-    return [F.expr("count(*) AS row_count"), *cells]
+    return [F.expr(f"sum({weight}) AS row_count"), *cells]
 
 
 def sums(*names: str) -> list[Column]:

@@ -3,11 +3,13 @@
 Each run adds a time-stamped snapshot to ``<results>/<version>/evaluations`` with these parts:
 
 ``records``
-    one JSON record per test set with every metric
+    one JSON record per test set with every metric, its statistics and its share of the times
 ``report``, ``target_distribution``
     data checks, text lengths, predictions and probabilities, with warnings
 ``confusion``, ``histogram``, ``roc``, ``precision_recall``
     the data of the four charts
+``databases``
+    for delivered SQLite files, each one's name and why it was unreadable, if it was
 """
 
 import logging
@@ -19,14 +21,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsieve.defaults import MODEL_VERSION, SEED, THRESHOLD
+from cellsieve.defaults import MAIN_TEST_SET, MODEL_VERSION, SEED, THRESHOLD
 from cellsieve.models.base import Model
 from cellsieve.models.store import load_model
 from cellsieve.operators import binning, cleaning, curves, metrics, profiling
 from cellsieve.operators.sampling import sample_rows
 from cellsieve.operators.scoring import score_test_rows
 from cellsieve.sources.snapshots import new_snapshot, publish, time_stamp
-from cellsieve.sources.sqlite import read_labelled_table
+from cellsieve.sources.sqlite import read_labelled_table, unpack_databases
 from cellsieve.sources.tables import read_source
 from cellsieve.workspace import materialize, run_together, stage
 
@@ -73,12 +75,39 @@ def evaluate_table(
     ``test_set`` picks one set of the table, and ``sample_size`` that many random complete rows.
     """
     model = load_model(spark, models_dir, version)
+    started = time.monotonic()
     rows = load_test_table(spark, source, database)
     if test_set is not None:
         rows = rows.where(F.col("test_set") == test_set)
     if sample_size is not None:
         rows = sample_rows(rows.where(cleaning.IS_COMPLETE), ["row_id"], sample_size, seed)
-    return evaluate(rows, model, results_dir, version, threshold, charts)
+    load_seconds = time.monotonic() - started
+    return evaluate(rows, model, results_dir, version, threshold, charts, load_seconds)
+
+
+def evaluate_databases(
+    databases: DataFrame,
+    models_dir: str,
+    results_dir: str,
+    table: str = MAIN_TEST_SET,
+    version: str = MODEL_VERSION,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Evaluate one ``table`` of each SQLite file in (name, content), as a test set of that name.
+
+    Returns each file's test_set and ``error``, with its record if it has complete rows. For files
+    in a folder, pass :func:`cellsieve.sources.sqlite.read_database_files`.
+    """
+    spark = databases.sparkSession
+    model = load_model(spark, models_dir, version)
+    started = time.monotonic()
+    outcomes, rows = unpack_databases(databases, table)
+    load_seconds = time.monotonic() - started
+    for name, error in outcomes.where("error IS NOT NULL").take(LOGGED_ROWS):
+        log.warning("Database %s is unreadable: %s", name, error)
+    further = {"databases": outcomes}
+    evaluation = evaluate(rows, model, results_dir, version, threshold, True, load_seconds, further)
+    return outcomes.join(evaluation.records, "test_set", "left")
 
 
 def load_test_table(spark: SparkSession, source: str, database: Database = None) -> DataFrame:
@@ -96,36 +125,55 @@ def evaluate(
     version: str = MODEL_VERSION,
     threshold: float = THRESHOLD,
     charts: bool = True,
+    load_seconds: float = 0.0,
+    further_tables: Mapping[str, DataFrame] | None = None,
 ) -> Evaluation:
-    """Score the rows once, and derive and write all results from the scores."""
+    """Score the rows once, sum them up per test set and per tie, and derive all results from that.
+
+    ``load_seconds`` is what it took to get the rows ready. A table that needs no unpacking or
+    sampling is read while it is scored, and that counts as inference time.
+    """
     spark, keys = test_rows.sparkSession, ["test_set"]
     scoring = score_test_rows(test_rows, model, threshold)
     started = time.monotonic()
     all_rows = stage(scoring)
     seconds = time.monotonic() - started
-
     scored = all_rows.where("target IS NOT NULL")
-    outcomes = metrics.outcome_counts(scored, keys, F.expr("count_if(failed) AS failed"))
-    counts, ranking, size = run_together(
-        spark,
-        [
-            partial(materialize, outcomes),
-            lambda: curves.rank_scores(scored, keys).materialized(),
-            scored.count,
-        ],
+
+    def summarise() -> tuple[DataFrame, int]:
+        summary = materialize(_summary(all_rows))
+        return summary, summary.agg(F.sum("row_count")).first()[0] or 0
+
+    def rank() -> tuple[DataFrame, curves.Ranking]:
+        ties = curves.tie_groups(scored, keys)
+        return ties, curves.rank_ties(ties, keys).materialized()
+
+    (summary, size), (ties, ranking) = run_together(spark, [summarise, rank])
+    log.info("Loaded in %.2f s; %s scored %d rows in %.2f s", load_seconds, version, size, seconds)
+    counts, report = summary.where("row_count > 0").drop("amounts"), profiling.run_report(summary)
+    share = F.col("dataset_size") / max(size, 1)
+    records = _records(counts, ranking).withColumns(
+        {
+            "model_version": F.lit(version),
+            "timestamp": F.lit(time_stamp()),
+            "threshold": F.lit(float(threshold)),
+            "load_time": share * load_seconds,
+            "inference_time": share * seconds,
+            "time_per_row": F.lit(seconds / max(size, 1)),
+            "rows_per_second": F.lit(size / seconds),
+        }
     )
-    log.info("Model %s scored %d rows in %.2f s", version, size, seconds)
-    records = _records(counts, ranking, version, threshold, seconds / max(size, 1))
 
-    report = profiling.run_report(all_rows)
     tables: dict[str, Callable[[], DataFrame]] = {
         "report": lambda: report,
-        "target_distribution": partial(profiling.class_distribution, scored, keys, "target"),
+        "target_distribution": partial(profiling.class_distribution, ties, keys, "target", "tied"),
+        **{name: partial(rows.select, "*") for name, rows in (further_tables or {}).items()},
     }
     if charts:
+        histogram = partial(binning.probability_histogram, threshold=threshold, weight="tied")
         tables |= {
             "confusion": partial(metrics.confusion_cells, counts, keys),
-            "histogram": partial(binning.probability_histogram, scored, keys, threshold=threshold),
+            "histogram": partial(histogram, ties, keys),
             "roc": ranking.roc_curve,
             "precision_recall": ranking.precision_recall_curve,
         }
@@ -150,27 +198,35 @@ def write_run_report(
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Add only the report to ``<results>/<version>/reports``, and return it as read back."""
-    report = profiling.run_report(score_test_rows(test_rows, model, threshold))
+    test_sets = score_test_rows(test_rows, model, threshold).groupBy("test_set")
+    report = profiling.run_report(test_sets.agg(profiling.report_amounts()))
     written = publish(report, f"{results_dir}/{version}/reports")
     _log_warnings(written)
     return written
 
 
-def _records(
-    counts: DataFrame, ranking: curves.Ranking, version: str, threshold: float, row_seconds: float
-) -> DataFrame:
-    """Put all metrics of a test set in one row; its inference time is its share of the run's."""
+def _summary(all_rows: DataFrame) -> DataFrame:
+    """Aggregate each test set's outcomes, statistics and report amounts in one pass."""
+    summary = metrics.outcome_counts(
+        all_rows,
+        ["test_set"],
+        F.expr("count(target) AS complete"),
+        F.expr("count_if(failed) AS failed"),
+        F.expr("count_if(truncated) AS truncated"),
+        F.expr("avg(original_length) AS mean_original_length"),
+        F.expr("avg(final_length) AS mean_final_length"),
+        *profiling.probability_statistics(),
+        profiling.report_amounts(),
+    )
+    return summary.withColumn("row_count", F.col("complete")).drop("complete")
+
+
+def _records(counts: DataFrame, ranking: curves.Ranking) -> DataFrame:
+    """Put all metrics of a test set in one row."""
     measured = metrics.with_confusion_matrix(metrics.with_metrics(counts))
-    run = {
-        "model_version": F.lit(version),
-        "timestamp": F.lit(time_stamp()),
-        "threshold": F.lit(float(threshold)),
-        "inference_time": F.col("row_count") * row_seconds,
-    }
     return (
         metrics.with_class_report(measured)
         .join(ranking.roc_auc().select(*ranking.keys, "roc_auc"), ranking.keys)
-        .withColumns(run)
         .withColumnRenamed("row_count", "dataset_size")
     )
 

@@ -1,38 +1,46 @@
 """The evaluation history: one JSON record per logged run, in a folder per model version."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellsieve.defaults import THRESHOLD
 from cellsieve.operators.trends import RUN_KEYS, run_records
-from cellsieve.sources.snapshots import latest_snapshot, new_snapshot
+from cellsieve.sources.snapshots import new_snapshot, snapshot_chain
 
 SCHEMA = (
     "model_version string, run_id bigint, stamp string, threshold double, dataset_size bigint, "
     "inference_time double, accuracy double, confusion_matrix array<array<bigint>>, roc_auc double"
 )
+# What shows that a run has changed. The sums are rounded, as their last digits vary between runs.
+FACTS = "(stamp, threshold, dataset_size, confusion_matrix, float(inference_time), float(roc_auc))"
 
 
 def update_history(score_log: DataFrame, folder: str, threshold: float = THRESHOLD) -> DataFrame:
     """Record the runs of a log, and return the whole history as read back.
 
-    Runs that are no longer in the log keep their records, and a run seen again has its record
-    replaced.
+    Only new and changed runs are written, and a run's latest record counts. Runs that are no longer
+    in the log keep theirs.
     """
     spark, records = score_log.sparkSession, run_records(score_log, threshold)
-    if latest_snapshot(spark, folder):
-        logged_runs = score_log.where("note IS NOT NULL").select(RUN_KEYS).distinct()
-        earlier = read_history(spark, folder).join(logged_runs, RUN_KEYS, "anti")
-        records = records.unionByName(earlier)
-    with new_snapshot(spark, folder) as snapshot:
+    earlier = snapshot_chain(spark, folder)
+    if earlier:
+        facts = F.expr(f"to_json({FACTS}) AS facts")
+        known = read_history(spark, folder).select(*RUN_KEYS, facts)
+        records = records.select("*", facts).join(known, known.columns, "anti").drop("facts")
+    with new_snapshot(spark, folder, earlier) as snapshot:
         # The folders get a copy of the version, so that each record is complete on its own.
-        filed = records.selectExpr("*", "model_version AS version")
+        filed = records.selectExpr("*", f"{len(earlier)} AS revision", "model_version AS version")
         filed.write.partitionBy("version").json(snapshot, ignoreNullFields=False)
     return read_history(spark, folder)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the history as a table."""
-    snapshot = latest_snapshot(spark, folder)
-    if snapshot is None:
+    """Read the history as a table with one record per run."""
+    snapshots = snapshot_chain(spark, folder)
+    if not snapshots:
         raise FileNotFoundError(f"There is no evaluation history in {folder}")
-    return spark.read.schema(SCHEMA).json(snapshot).drop("version")
+    records = spark.read.schema(f"{SCHEMA}, revision int").json(snapshots, recursiveFileLookup=True)
+    if len(snapshots) > 1:
+        latest = F.max_by(F.struct(*records.columns), "revision").alias("latest")
+        records = records.groupBy(*RUN_KEYS).agg(latest).select("latest.*")
+    return records.drop("revision")

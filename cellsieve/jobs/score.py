@@ -9,7 +9,7 @@ from cellsieve.defaults import MODEL_VERSION, THRESHOLD
 from cellsieve.models.base import Model
 from cellsieve.models.store import load_model
 from cellsieve.operators import findings
-from cellsieve.operators.scoring import score_cells
+from cellsieve.operators.scoring import cell_verdicts, score_cells
 from cellsieve.sources.snapshots import latest_snapshot, publish, read_latest
 from cellsieve.sources.tables import read_source
 
@@ -38,7 +38,7 @@ def update_findings(
 ) -> DataFrame:
     """Start the findings ``table`` with a model's verdicts, or merge them into it; return it."""
     spark = cells.sparkSession
-    verdicts = score_cells(cells, ["dataset_id"], model, threshold)
+    verdicts = cell_verdicts(cells, model, threshold)
     if latest_snapshot(spark, table) is None:
         return publish(findings.first_findings(verdicts, version), table)
     return publish(findings.merge_verdicts(read_latest(spark, table), verdicts, version), table)

@@ -14,12 +14,16 @@ CALIBRATION_BANDS = 10
 
 
 def probability_histogram(
-    scored: DataFrame, keys: Sequence[str], bins: int = HISTOGRAM_BINS, threshold: float = THRESHOLD
+    scored: DataFrame,
+    keys: Sequence[str],
+    bins: int = HISTOGRAM_BINS,
+    threshold: float = THRESHOLD,
+    weight: str = "1",
 ) -> DataFrame:
     """Count each group's probabilities in equal bins from its least to its greatest.
 
     A bin includes its lower edge, and the last one its upper edge too. If all probabilities are
-    equal the range is widened by 0.5 each way.
+    equal the range is widened by 0.5 each way. Each row stands for ``weight`` rows.
     """
 
     def edge(number: str) -> str:
@@ -31,7 +35,8 @@ def probability_histogram(
         F.expr(f"max(prob_unsafe) + {widening} AS hi"),
     )
     ranged = lookup_join(scored.select(*keys, "prob_unsafe"), materialize(ranges), keys)
-    counts = _per_bin(_with_bins(ranged, bins, edge), [*keys, "lo", "hi"], bins, {"n": "count(*)"})
+    binned = _with_bins(ranged, bins, edge)
+    counts = _per_bin(binned, [*keys, "lo", "hi"], bins, {"n": f"sum({weight})"})
     marker = f"{float(threshold)}D"
     below_end = f"{marker} < upper_edge OR bin_no = {bins - 1} AND {marker} = upper_edge"
     return counts.selectExpr(

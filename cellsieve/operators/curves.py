@@ -1,6 +1,6 @@
 """Exact ROC and precision-recall curves, their areas, and operating points.
 
-Rows with equal probabilities are collapsed before any shuffle, and the running counts are taken
+The rows are read once, to collapse those with equal probabilities. Running counts are then taken
 slice by slice, so neither a huge group nor a huge tie ends up in one task.
 """
 
@@ -10,10 +10,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellsieve.functions.rates import rates
+from cellsieve.functions.rates import rates, sums
 from cellsieve.operators.ordered import SLICE, with_running, with_value_slices
 from cellsieve.operators.skew import lookup_join
-from cellsieve.workspace import materialize, run_together
+from cellsieve.workspace import materialize, run_together, stage
 
 HAS_BOTH_CLASSES = "positives > 0 AND negatives > 0"
 
@@ -63,28 +63,40 @@ class Ranking:
         )
 
 
+def tie_groups(scored: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Stage the number of ``tied`` rows, and ``extra`` aggregates, per target and probability."""
+    groups = scored.groupBy(*keys, "target", "prob_unsafe")
+    return stage(groups.agg(F.count("*").alias("tied"), *extra))
+
+
 def rank_scores(scored: DataFrame, keys: Sequence[str]) -> Ranking:
     """Rank rows with any non-null ``target``. Of two classes the larger is the positive one."""
+    return rank_ties(tie_groups(scored, keys), keys)
+
+
+def rank_ties(ties: DataFrame, keys: Sequence[str]) -> Ranking:
+    """Do :func:`rank_scores` on :func:`tie_groups` that are already there."""
     keys = list(keys)
-    summary = scored.groupBy(*keys, "target").count().groupBy(*keys).agg(
-        F.expr("sum(count) AS row_count"),
+    summary = ties.groupBy(*keys, "target").agg(*sums("tied")).groupBy(*keys).agg(
+        F.expr("sum(tied) AS row_count"),
         F.expr("count(*) AS class_count"),
         F.expr("IF(count(*) = 2, max(target), 1) AS positive_class"),
         F.expr("every(target IN (0, 1)) OR every(target IN (-1, 1)) AS is_binary"),
     )
     classes, sliced = run_together(
-        scored.sparkSession,
-        [lambda: materialize(summary), lambda: with_value_slices(scored, keys, "prob_unsafe")],
+        ties.sparkSession,
+        [lambda: materialize(summary), lambda: with_value_slices(ties, keys, "prob_unsafe")],
     )
     with_curves = classes.where("class_count = 2 OR is_binary").drop("row_count", "class_count")
     sliced = lookup_join(sliced, with_curves, keys)
-    points = _points(sliced, [*keys, "is_binary"], F.expr("target = positive_class"))
+    points = _points(sliced, [*keys, "is_binary"], "target = positive_class")
     return Ranking(keys, classes, points)
 
 
 def binary_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the counts at each distinct probability of rows whose ``target`` is 0 or 1."""
-    return _points(with_value_slices(scored, keys, "prob_unsafe"), keys, F.expr("target = 1"))
+    sliced = with_value_slices(tie_groups(scored, keys), keys, "prob_unsafe")
+    return _points(sliced, keys, "target = 1")
 
 
 def curve_areas(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,14 +136,15 @@ def operating_points(points: DataFrame, keys: Sequence[str], max_fpr_pct: int =
     return rows.select(*keys, "goal", "point.*")
 
 
-def _points(sliced: DataFrame, keys: Sequence[str], positive: Column) -> DataFrame:
+def _points(sliced: DataFrame, keys: Sequence[str], positive: str) -> DataFrame:
     """Return one row per group and distinct probability, the ``threshold``.
 
     Of the two classes, pos and neg count the rows at the threshold, tp and fp those at or above
     it, next_pos and next_neg those at the next lower one, and positives and negatives all.
     """
     ties = sliced.groupBy(*keys, SLICE, F.col("prob_unsafe").alias("threshold")).agg(
-        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")
+        F.expr(f"sum(IF({positive}, tied, 0)) AS pos"),
+        F.expr(f"sum(IF({positive}, 0, tied)) AS neg"),
     )
     running = with_running(
         ties,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import MAX_CHARS
@@ -72,9 +72,11 @@ def target_domains(test_rows: DataFrame) -> DataFrame:
     )
 
 
-def class_distribution(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Count the rows per group and class in ``column``, with class name and percentage."""
-    counts = rows.groupBy(*keys, column).agg(F.count("*").alias("row_count"))
+def class_distribution(
+    rows: DataFrame, keys: Sequence[str], column: str, weight: str = "1"
+) -> DataFrame:
+    """Count rows of some ``weight`` per group and class in ``column``, with name and percentage."""
+    counts = rows.groupBy(*keys, column).agg(F.expr(f"sum({weight}) AS row_count"))
     total = F.sum("row_count").over(Window.partitionBy(*keys))
     return counts.select(
         *keys,
@@ -114,15 +116,19 @@ def text_lengths(test_rows: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
     )
 
 
-def probability_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Report mean, population standard deviation and range of each group's probabilities."""
-    return scored.groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
+def probability_statistics() -> list[Column]:
+    """Aggregate probabilities into their mean, population standard deviation and range."""
+    return [
         F.expr(f"{REPORT_ITEMS['mean_probability']} AS mean_prob"),
         F.expr(f"{REPORT_ITEMS['std_probability']} AS std_prob"),
         F.expr("min(prob_unsafe) AS min_prob"),
         F.expr("max(prob_unsafe) AS max_prob"),
-    )
+    ]
+
+
+def probability_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Report the row count and :func:`probability_statistics` of each group."""
+    return scored.groupBy(*keys).agg(F.expr("count(*) AS row_count"), *probability_statistics())
 
 
 def timing_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,13 +143,16 @@ def timing_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def run_report(scored_test_rows: DataFrame) -> DataFrame:
-    """Return (test_set, item, amount, severity) for each of :data:`REPORT_ITEMS`.
+def report_amounts() -> Column:
+    """Aggregate a test set into ``amounts``, a map of the :data:`REPORT_ITEMS`.
 
     The input is that of :func:`cellsieve.operators.scoring.score_test_rows`, dropped rows included.
     """
-    amounts = scored_test_rows.groupBy("test_set").agg(
-        *(F.expr(f"double({amount}) AS {item}") for item, amount in REPORT_ITEMS.items())
-    )
-    items = amounts.unpivot("test_set", list(REPORT_ITEMS), "item", "amount")
+    entries = ", ".join(f"'{item}', double({amount})" for item, amount in REPORT_ITEMS.items())
+    return F.expr(f"map({entries}) AS amounts")
+
+
+def run_report(test_sets: DataFrame) -> DataFrame:
+    """Turn each set's :func:`report_amounts` into rows of (test_set, item, amount, severity)."""
+    items = test_sets.selectExpr("test_set", "explode(amounts) AS (item, amount)")
     return items.withColumn("severity", F.expr(REPORT_SEVERITY))

@@ -56,7 +56,7 @@ def score_test_rows(test_rows: DataFrame, model: Model, threshold: float = THRES
     """Score the cut labels of test rows. Incomplete rows stay, with nulls in all added columns."""
     labelled = with_targets(test_rows).withColumn("label", F.expr("nvl2(target, label, NULL)"))
     texts = with_cut_texts(labelled).drop("label", "note")
-    scored = score_texts(texts, ["row_id"], model, threshold).drop("text", "final_length", "logit")
+    scored = score_texts(texts, ["row_id"], model, threshold).drop("text", "logit")
     results = ("prob_unsafe", "prediction", "failed", "error")
     return scored.withColumns({name: F.expr(f"nvl2(target, {name}, NULL)") for name in results})
 
@@ -81,6 +81,14 @@ def score_cells(
     return with_decisions(kept.distinct() if model.is_cheap else kept, threshold)
 
 
+def cell_verdicts(cells: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """Score each cell once, leaving the rows partitioned by cell_id for a join on it."""
+    texts = cell_texts(cells, ["dataset_id"])
+    logits = model.with_logits(texts if model.is_cheap else texts.distinct(), ["cell_id"])
+    alike = [F.max(name).alias(name) for name in ("dataset_id", "logit")]
+    return with_decisions(logits.groupBy("cell_id").agg(*alike), threshold)
+
+
 def decide_from_logits(
     outputs: DataFrame, key: Sequence[str], threshold: float = THRESHOLD
 ) -> DataFrame:

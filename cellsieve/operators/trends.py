@@ -18,22 +18,20 @@ TRAILING_DAYS = 7
 
 def run_records(score_log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Return the evaluation record of each logged run, stamped with the time of its last row."""
+    times = [F.expr("max(scored_at) AS scored_at"), F.expr("sum(seconds) AS seconds")]
     scored = labelled_scores(score_log, threshold)
-    counts = scored.groupBy(*RUN_KEYS).agg(
-        *confusion_counts(),
-        F.expr("max(scored_at) AS ended_at"),
-        F.expr("sum(seconds) AS inference_time"),
-    )
+    ties = curves.tie_groups(scored, [*RUN_KEYS, "prediction"], *times)
+    counts = ties.groupBy(*RUN_KEYS).agg(*confusion_counts("tied"), *times)
     records = metrics.with_confusion_matrix(counts).select(
         *RUN_KEYS,
-        utc_stamp("ended_at").alias("stamp"),
+        utc_stamp("scored_at").alias("stamp"),
         F.lit(float(threshold)).alias("threshold"),
         F.col("row_count").alias("dataset_size"),
-        "inference_time",
+        F.col("seconds").alias("inference_time"),
         *rates("accuracy"),
         "confusion_matrix",
     )
-    areas = curves.curve_areas(curves.rank_scores(scored, RUN_KEYS).points, RUN_KEYS)
+    areas = curves.curve_areas(curves.rank_ties(ties, RUN_KEYS).points, RUN_KEYS)
     return records.join(areas.select(*RUN_KEYS, "roc_auc"), RUN_KEYS, "left")
 
 

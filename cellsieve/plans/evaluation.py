@@ -52,6 +52,23 @@ def evaluate_model_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluate_sqlite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation job on each delivered SQLite file; one that is unreadable has only nulls."""
+    files = read_table(spark, data_dir, "test_databases").withColumnRenamed("db_id", "name")
+    counts = ("dataset_size", "failed", *CELLS)
+    return evaluate.evaluate_databases(files, data_dir, new_folder(spark, "results")).selectExpr(
+        "bigint(test_set) AS db_id",
+        "nvl2(error, 'unreadable', 'ok') AS status",
+        *(f"nvl2(error, NULL, coalesce({count}, 0)) AS {count}" for count in counts),
+        "accuracy",
+        "roc_auc",
+        "mean_final_length",
+        "mean_prob",
+        "min_prob",
+        "max_prob",
+    )
+
+
 def evaluation_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation job's checks and summaries per test set, as a table with severities."""
     rows, model = read_table(spark, data_dir, "test_rows"), load_model(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Reading a labelled table straight from an SQLite file, with no JDBC jar."""
+"""Reading labelled tables straight from SQLite files, with no JDBC jar."""
 
 import sqlite3
 from collections.abc import Iterator
@@ -7,10 +7,14 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellsieve.workspace import parallelism
+from cellsieve.operators.skew import lookup_join
+from cellsieve.workspace import parallelism, stage
 
 ROWS_PER_FETCH = 10_000
+FILE_SIGNATURE = b"SQLite format 3\0"
+TYPED_COLUMNS = "CAST(label AS TEXT), CAST(note AS INTEGER)"
 
 
 def read_labelled_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -21,20 +25,20 @@ def read_labelled_table(spark: SparkSession, path: str, table: str) -> DataFrame
     if not Path(path).is_file():
         raise FileNotFoundError(f"Database not found: {path}")
     uri = f"{Path(path).resolve().as_uri()}?mode=ro"
-    name = '"' + table.replace('"', '""') + '"'
+    name = _quoted(table)
     with closing(sqlite3.connect(uri, uri=True)) as database:
         first, last = (
             database.execute(f"SELECT {end}(rowid) FROM {name}").fetchone()[0] or 0
             for end in ("min", "max")
         )
     tasks = parallelism(spark)
-    select = f"SELECT rowid, CAST(label AS TEXT), CAST(note AS INTEGER) FROM {name}"
+    select = f"SELECT rowid, {TYPED_COLUMNS} FROM {name}"
     row_type = pa.struct({"row_id": pa.int64(), "label": pa.string(), "note": pa.int64()})
 
     def read_range(task: int) -> Iterator[pa.RecordBatch]:
         start, stop = (first + (last - first + 1) * edge // tasks for edge in (task, task + 1))
         with closing(sqlite3.connect(uri, uri=True)) as own:
-            own.text_factory = lambda raw: raw.decode(errors="replace")
+            own.text_factory = _as_text
             cursor = own.execute(f"{select} WHERE rowid BETWEEN ? AND ?", (start, stop - 1))
             while rows := cursor.fetchmany(ROWS_PER_FETCH):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
@@ -46,3 +50,71 @@ def read_labelled_table(spark: SparkSession, path: str, table: str) -> DataFrame
 
     ranges = spark.range(tasks, numPartitions=tasks)
     return ranges.mapInArrow(read_ranges, "row_id bigint, label string, note bigint")
+
+
+def read_database_files(spark: SparkSession, path: str) -> DataFrame:
+    """Return name and content of a file, or of each in a folder. A file may have up to 2 GB."""
+    return spark.read.format("binaryFile").load(path).selectExpr("path AS name", "content")
+
+
+def unpack_databases(databases: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Read ``table`` from each whole file in (name, content), leaving the files as they are.
+
+    Returns a row of test_set, the file's name, and ``error`` per file, and the rows of the files
+    without an error in the shape of test_rows. Files are uneven, so the rows are spread out anew.
+    """
+    row_type = pa.struct({"label": pa.string(), "note": pa.int64(), "error": pa.string()})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def as_batch(name: str, rows: list[tuple], is_outcome: bool) -> pa.RecordBatch:
+            own = pa.array(rows, row_type).flatten()
+            shared = [pa.repeat(value, len(rows)) for value in (name, is_outcome)]
+            return pa.record_batch(own + shared, [*row_type.names, "test_set", "is_outcome"])
+
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                reason = None
+                try:
+                    for rows in _fetch_from_content(content.as_py(), table):
+                        yield as_batch(name, rows, False)
+                except sqlite3.Error as error:
+                    reason = str(error)
+                yield as_batch(name, [(None, None, reason)], True)
+
+    schema = "label string, note bigint, error string, test_set string, is_outcome boolean"
+    unpacked = databases.selectExpr("string(name)", "content").mapInArrow(unpack, schema)
+    spread = unpacked.hint("rebalance")
+    unpacked = stage(spread.withColumn("row_id", F.monotonically_increasing_id()))
+    outcomes = unpacked.where("is_outcome").select("test_set", "error")
+    unreadable = outcomes.where("error IS NOT NULL").select("test_set")
+    rows = lookup_join(unpacked.where("NOT is_outcome"), unreadable, ["test_set"], "anti")
+    return outcomes, rows.selectExpr("row_id", "test_set", "label", "string(note)")
+
+
+def _fetch_from_content(content: bytes | None, table: str) -> Iterator[list[tuple]]:
+    """Yield runs of (label, note, None) from an intact file, or raise what is wrong with it."""
+    if not content or not content.startswith(FILE_SIGNATURE):
+        raise sqlite3.DatabaseError("file is not a database" if content else "file has no content")
+    page_size = int.from_bytes(content[16:18], "little") * 256
+    if not page_size or len(content) % page_size:
+        raise sqlite3.DatabaseError("file is cut short")
+    with closing(sqlite3.connect(":memory:")) as database:
+        # A copy in memory can have no write-ahead log, so its header must not ask for one.
+        database.deserialize(b"".join([content[:18], b"\1\1", memoryview(content)[20:]]))
+        database.text_factory = _as_text
+        if (verdict := database.execute("PRAGMA quick_check(1)").fetchone()[0]) != "ok":
+            raise sqlite3.DatabaseError(verdict)
+        listed = "SELECT 1 FROM sqlite_master WHERE type = 'table' AND name = ? COLLATE NOCASE"
+        if not database.execute(listed, [table]).fetchone():
+            raise sqlite3.OperationalError(f"no such table: {table}")
+        cursor = database.execute(f"SELECT {TYPED_COLUMNS}, NULL FROM {_quoted(table)}")
+        while rows := cursor.fetchmany(ROWS_PER_FETCH):
+            yield rows
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _as_text(raw: bytes) -> str:
+    return raw.decode(errors="replace")

@@ -12,6 +12,7 @@ SCHEMAS = {
     "training_files": "file_id bigint, file_name string, content string",
     "training_rows": "id bigint, label string, note bigint",
     "test_rows": "row_id bigint, test_set string, label string, note string",
+    "test_databases": "db_id bigint, file_name string, content binary",
     "dataset_cells": (
         "cell_id bigint, dataset_id bigint, row_no bigint, column_name string, "
         "cell_text string, read_at timestamp"

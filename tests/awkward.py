@@ -17,6 +17,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "double": pa.float64(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<float>": pa.list_(pa.float32()),

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -41,6 +42,14 @@ def test_evaluation_writes_records_and_charts_and_keeps_earlier_runs(
     assert main["tn"] + main["fn"] == main["failed"] > 0
     assert main["classification_report"]["Unsafe"]["f1"] == main["f1_unsafe"]
     assert records["only_safe"]["roc_auc"] is None
+    rows = first.scored.where("test_set = 'test_model'").toPandas()
+    p, statistics = rows.prob_unsafe, ("mean_prob", "std_prob", "min_prob", "max_prob")
+    assert [main[name] for name in statistics] == pytest.approx(
+        [p.mean(), p.std(ddof=0), p.min(), p.max()]
+    )
+    assert main["mean_final_length"] == pytest.approx(rows.original_length.clip(0, 512).mean())
+    assert main["time_per_row"] == pytest.approx(main["inference_time"] / len(rows))
+    assert main["load_time"] > 0 and main["rows_per_second"] > 0
 
     evaluate.evaluate_table(*arguments, "v2.0", test_set="sheets", charts=False)
     assert len(json_records(tmp_path)) == len(records) + 1
@@ -86,10 +95,12 @@ def test_repeating_a_merge_changes_nothing(spark, awkward_dir, tmp_path):
     assert_matches_sql(stored, datasets_sql.RESCORE_CELLS_UPGRADE, awkward_dir)
 
 
-def test_throughput_covers_every_cell(spark, awkward_dir):
+def test_throughput_covers_every_cell_and_follows_the_clock(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(score, "time", SimpleNamespace(monotonic=[14.0, 4.0, 3.0, 1.0].pop))
     measured = datasets.scoring_throughput(spark, awkward_dir).first()
     assert measured.cells == read_table(spark, awkward_dir, "dataset_cells").distinct().count()
-    assert measured.rows_per_s * measured.mean_ms == pytest.approx(1000)
+    assert (measured.data_load_s, measured.model_load_s, measured.total_s) == (2, 1, 10)
+    assert (measured.rows_per_s, measured.mean_ms) == (measured.cells / 10, 1e4 / measured.cells)
 
 
 def test_the_history_keeps_old_runs_and_replaces_grown_ones(spark, awkward_dir, tmp_path):
@@ -98,5 +109,7 @@ def test_the_history_keeps_old_runs_and_replaces_grown_ones(spark, awkward_dir,
     for _ in range(2):
         records = history.update_history(log.where("run_id <= 5"), str(tmp_path))
     assert_matches_sql(records, runs_sql.WRITE_EVALUATION_HISTORY, awkward_dir)
-    filed = json_records(max(tmp_path.iterdir()) / "version=v1")
-    assert {record["model_version"] for record in filed} == {"v1"}
+    _, grown, unchanged = sorted(tmp_path.iterdir())
+    assert {record["model_version"] for record in json_records(grown / "version=v1")} == {"v1"}
+    assert max(record["run_id"] for record in json_records(grown)) <= 5
+    assert not json_records(unchanged)

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from cellsieve.models.store import load_model
-from cellsieve.operators.scoring import score_cells
+from cellsieve.operators import findings
+from cellsieve.operators.scoring import cell_verdicts, score_cells
 from cellsieve.plans import datasets, evaluation_data, model_quality, runs, tokens, training
 from cellsieve.sources.tables import read_table
+from cellsieve.workspace import stage
 from tests.helpers import plan_of
 
 
@@ -57,11 +59,34 @@ def test_ranking_uses_neither_one_partition_nor_a_cross_join(spark, tiny_dir, qu
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, tiny_dir)))
 
 
-@pytest.mark.parametrize("query", [runs.roc_auc, runs.roc_curve, model_quality.choose_thresholds])
-def test_slices_and_their_totals_share_one_scan(spark, small_dir, query):
-    result = query(spark, small_dir)
-    result.collect()
-    assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [
+        (runs, runs.roc_auc),
+        (runs, runs.roc_curve),
+        (runs, runs.precision_recall_curve),
+        (runs, runs.write_evaluation_history),
+        (model_quality, model_quality.choose_thresholds),
+    ],
+)
+def test_the_whole_query_reads_each_log_row_once(spark, small_dir, monkeypatch, module, query):
+    log, seen = read_table(spark, small_dir, "score_log"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(module, "read_table", lambda *_: log.mapInArrow(counting, log.schema))
+    assert query(spark, small_dir).collect()
+    assert seen.value == log.count()
+
+
+def test_merging_verdicts_shuffles_cells_and_findings_once_each(spark, tiny_dir):
+    cells = read_table(spark, tiny_dir, "dataset_cells")
+    verdicts = cell_verdicts(cells, load_model(spark, tiny_dir))
+    stored = stage(findings.first_findings(verdicts, "old"))
+    assert len(shuffles(plan_of(findings.merge_verdicts(stored, verdicts, "new")))) == 2
 
 
 def test_cells_are_scored_once_and_their_texts_are_not_shuffled(spark, tiny_dir):

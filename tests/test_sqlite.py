@@ -1,14 +1,18 @@
+import math
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellsieve.functions.targets import lenient_integer
-from cellsieve.jobs.evaluate import load_test_table
-from cellsieve.sources.sqlite import read_labelled_table
+from cellsieve.jobs.evaluate import evaluate_databases, load_test_table
+from cellsieve.plans.evaluation import evaluate_sqlite_table
+from cellsieve.sources.sqlite import read_database_files, read_labelled_table
 from tests.awkward import NOTES
 from tests.comparing import assert_same_rows
+from tests.worked import write_worked_tables
 
 
 def write_file(path, rows) -> str:
@@ -38,3 +42,47 @@ def test_an_empty_table_has_no_rows_and_a_missing_file_is_named(spark, tmp_path)
     assert read_labelled_table(spark, write_file(tmp_path / "empty.db", []), 'odd "name"').isEmpty()
     with pytest.raises(FileNotFoundError, match="nowhere.db"):
         read_labelled_table(spark, str(tmp_path / "nowhere.db"), "any")
+
+
+def file_content(path, script: str) -> bytes:
+    with closing(sqlite3.connect(path)) as database:
+        database.executescript(script)
+    return path.read_bytes()
+
+
+def test_delivered_files_are_evaluated_or_reported(spark, tmp_path, caplog):
+    rows = "(1, 1.9, 'BAD'), (2, 'x', 'good'), (3, '1', 'lost'), (4, 0, 12), (5, NULL, 'bad')"
+    good = file_content(
+        tmp_path / "good.db",
+        f"""PRAGMA encoding = 'UTF-16be'; PRAGMA journal_mode = WAL;
+        CREATE TABLE Test_Model (k PRIMARY KEY, NOTE, Label) WITHOUT ROWID;
+        INSERT INTO test_model VALUES {rows}""",
+    )
+    others = [
+        file_content(tmp_path / "empty.db", "CREATE TABLE test_model (label, note)"),
+        file_content(tmp_path / "narrow.db", "CREATE TABLE test_model (label)"),
+        file_content(tmp_path / "view.db", "CREATE VIEW test_model AS SELECT 1 label, 1 note"),
+    ]
+    # Deliberately damaged for the test.
+    damaged = [None, b"", b"text", good[:-1], good[:4096], good[:4096] + b"\xff" * 4096]
+    files = [(i, "same.db", content) for i, content in enumerate([good, *others, *damaged])]
+    result = evaluate_sqlite_table(spark, write_worked_tables(tmp_path, test_databases=files))
+    high = 1 / (1 + math.exp(-1))
+    assert_same_rows(
+        result,
+        [
+            (0, "ok", 4, 1, 1, 1, 1, 1, 0.5, 3.5 / 4, 13 / 4, 0.5, 1 - high, high),
+            (1, "ok", *[0] * 6, *[None] * 6),
+            *((i, "unreadable", *[None] * 12) for i in range(2, len(files))),
+        ],
+    )
+    assert "Database 2 is unreadable: no such column: note" in caplog.text
+
+
+def test_a_folder_of_files_is_left_unchanged(spark, awkward_dir, tmp_path):
+    (folder := tmp_path / "in").mkdir()
+    before = Path(write_file(folder / "a.db", [("hello", 1)])).read_bytes()
+    files = read_database_files(spark, str(folder))
+    (row,) = evaluate_databases(files, awkward_dir, str(tmp_path), 'odd "name"').collect()
+    assert row.test_set.endswith("/a.db") and row.dataset_size == 1 and row.load_time > 0
+    assert [path.read_bytes() for path in folder.iterdir()] == [before]
