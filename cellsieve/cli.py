@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellsieve import defaults
-from cellsieve.jobs import evaluate, history, ingest, score, train
+from cellsieve.jobs import evaluate, history, ingest, score, screen, train
 from cellsieve.jobs.inspection import describe_model, inspect_models
 from cellsieve.models.mean_embedding import MeanEmbeddingModel
 from cellsieve.models.store import load_model
@@ -66,7 +66,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (AnalysisException, FileNotFoundError, ValueError, sqlite3.Error) as error:
         log.error("%s", error)
         return 1
-    result.show(SHOWN_ROWS, truncate=60)
+    in_full = args.run is _inspect
+    result.show(SHOWN_ROWS, truncate=0 if in_full else 60, vertical=in_full)
     return 0
 
 
@@ -145,6 +146,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score every text column of any table, pass the clean rows on, and hold back the others."""
+    rows, model = read_source(spark, args.source), load_model(spark, args.models, args.version)
+    return screen.screen_table(rows, model, args.output, args.threshold).held
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new CSV files of a folder into a typed table and a quarantine."""
     return ingest.ingest_folder(spark, args.csv_folder, args.output).records
@@ -233,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--example", default=defaults.INSPECTION_EXAMPLE)
 
     command(_score, "source", "--models", "--version", "--threshold", "--output")
+    command(_screen, "source", "--models", "--version", "--threshold", "--output")
     command(_ingest, "csv_folder", "--output")
     command(_history, "source", "--threshold", "--output")
 

@@ -23,19 +23,34 @@ def score_example(
 
 
 def describe_model(
-    spark: SparkSession, models_dir: str, version: str, example: str = INSPECTION_EXAMPLE
+    spark: SparkSession,
+    models_dir: str,
+    version: str,
+    example: str = INSPECTION_EXAMPLE,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Load any one version, and return its kind, its size and its verdict on ``example``."""
+    """Load any one version, and tell what it is made of and how it treats ``example``."""
     model = load_model(spark, models_dir, version)
-    return score_texts(_one_text(spark, example), ["id"], model).select(
-        F.lit(version).alias("model_version"),
-        F.lit(type(model).__name__).alias("kind"),
-        F.lit(model_bytes(spark, models_dir, version) / 1e6).alias("size_mb"),
-        "text",
-        "prob_unsafe",
-        "prediction",
-        "error",
-    )
+    anatomy = model.anatomy(example)
+    facts = {
+        "model_version string": version,
+        "kind string": type(model).__name__,
+        "settings map<string, string>": {k: str(v) for k, v in anatomy.settings.items()},
+        "special_tokens map<string, bigint>": anatomy.special_tokens,
+        "vocab_size bigint": anatomy.vocab_size,
+        "parameters map<string, bigint>": anatomy.parameters,
+        "parameter_count bigint": sum(anatomy.parameters.values()) or None,
+        "size_mb double": model_bytes(spark, models_dir, version) / 1e6,
+        "example string": example,
+        "tokens array<string>": anatomy.tokens,
+        "input_ids array<bigint>": anatomy.input_ids,
+        "attention_mask array<int>": [1] * len(anatomy.tokens),
+        "decoded string": " ".join(anatomy.tokens),
+    }
+    verdict = score_example(spark, model, example, threshold)
+    for column in ("prob_unsafe double", "prediction int", "error string"):
+        facts[column] = verdict[column.split()[0]]
+    return spark.createDataFrame([tuple(facts.values())], ", ".join(facts))
 
 
 def inspect_models(

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,19 @@ SUPPORTED_OUTPUTS = (1, 2)
 NULL_TEXT = "the text is null"
 
 
+@dataclass(frozen=True)
+class Anatomy:
+    """What a model is made of, and how it encodes one text. What it cannot tell stays empty."""
+
+    settings: dict[str, object] = field(default_factory=dict)
+    #: How many learned numbers each group of parameters has.
+    parameters: dict[str, int] = field(default_factory=dict)
+    vocab_size: int | None = None
+    special_tokens: dict[str, int] = field(default_factory=dict)
+    tokens: list[str] = field(default_factory=list)
+    input_ids: list[int] = field(default_factory=list)
+
+
 class Model(ABC):
     """A safe/unsafe classifier."""
 
@@ -23,6 +37,10 @@ class Model(ABC):
         columns that identify a row.
         """
 
+    @abstractmethod
+    def anatomy(self, example: str) -> Anatomy:
+        """Describe the model, and encode ``example`` as it would."""
+
 
 def check_outputs(name: str, outputs: int) -> None:
     """Refuse a model that is not a binary classifier, before any row is scored with it."""

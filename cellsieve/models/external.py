@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellsieve.defaults import INSPECTION_EXAMPLE, MAX_TOKENS
 from cellsieve.functions.probability import unsafe_logit
 from cellsieve.functions.udfs import batch_udf
-from cellsieve.models.base import NULL_TEXT, Model, check_outputs
+from cellsieve.models.base import NULL_TEXT, Anatomy, Model, check_outputs
 from cellsieve.operators.encoding import PAD
 from cellsieve.sources import files
 
@@ -26,11 +26,30 @@ MAX_MODEL_BYTES = 2**30
 
 
 class ExternalModel(Model):
-    """Scores with whatever ``load_scorer`` returns. It is called once in each task."""
+    """Scores with whatever ``load_scorer`` returns. It is called once in each task.
 
-    def __init__(self, name: str, load_scorer: Callable[[], Scorer]):
+    ``tokenizer_json`` is needed only to inspect the model.
+    """
+
+    def __init__(
+        self, name: str, load_scorer: Callable[[], Scorer], tokenizer_json: bytes | None = None
+    ):
         check_outputs(name, len(load_scorer()([INSPECTION_EXAMPLE])[0]))
-        self._load_scorer = load_scorer
+        self._load_scorer, self._tokenizer_json = load_scorer, tokenizer_json
+
+    def anatomy(self, example: str) -> Anatomy:
+        if self._tokenizer_json is None:
+            return Anatomy()
+        tokenizer = _open_tokenizer(self._tokenizer_json)
+        tokenizer.no_padding()
+        encoding, added = tokenizer.encode(example), tokenizer.get_added_tokens_decoder()
+        return Anatomy(
+            {"max_tokens": MAX_TOKENS},
+            vocab_size=tokenizer.get_vocab_size(),
+            special_tokens={token.content: i for i, token in added.items() if token.special},
+            tokens=encoding.tokens,
+            input_ids=encoding.ids,
+        )
 
     def with_logits(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         load_scorer = self._load_scorer
@@ -65,17 +84,16 @@ def load_onnx_transformer(spark: SparkSession, model_dir: str, tokenizer_dir: st
             f"{model_dir} is too large to broadcast; install it on the executors and use "
             "ExternalModel with a function that opens it there"
         )
-    shared = spark.sparkContext.broadcast([files.read_bytes(spark, p) for p in paths.values()])
-    return ExternalModel(model_dir, lambda: onnx_scorer(*shared.value))
+    graph, tokenizer_json = (files.read_bytes(spark, path) for path in paths.values())
+    shared = spark.sparkContext.broadcast((graph, tokenizer_json))
+    return ExternalModel(model_dir, lambda: onnx_scorer(*shared.value), tokenizer_json)
 
 
 def onnx_scorer(graph: bytes | str, tokenizer_json: bytes) -> Scorer:
     """Return a scorer for an ONNX graph, given by content or by local path."""
     import onnxruntime
-    import tokenizers
 
-    tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer_json)
-    tokenizer.enable_truncation(MAX_TOKENS)
+    tokenizer = _open_tokenizer(tokenizer_json)
     pad_id = tokenizer.padding["pad_id"] if tokenizer.padding else tokenizer.token_to_id(PAD)
     tokenizer.no_padding()
     options = onnxruntime.SessionOptions()
@@ -101,6 +119,14 @@ def onnx_scorer(graph: bytes | str, tokenizer_json: bytes) -> Scorer:
     return score
 
 
+def _open_tokenizer(tokenizer_json: bytes):
+    import tokenizers
+
+    tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer_json)
+    tokenizer.enable_truncation(MAX_TOKENS)
+    return tokenizer
+
+
 def _score_batch(texts: pa.Array, scorer: Scorer) -> pa.StructArray:
     """Score each distinct text once, in calls of similar lengths so that little is padded."""
     encoded = texts.dictionary_encode()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cellsieve.defaults import MAX_TOKENS
 from cellsieve.functions.vectors import dot, vector
-from cellsieve.models.base import NULL_TEXT, SUPPORTED_OUTPUTS, Model, check_outputs
-from cellsieve.operators.encoding import END, START, UNKNOWN, special_entries
+from cellsieve.models.base import NULL_TEXT, SUPPORTED_OUTPUTS, Anatomy, Model, check_outputs
+from cellsieve.operators.encoding import END, START, UNKNOWN, Tokenizer, special_entries
 from cellsieve.operators.lookup import Lookup
 from cellsieve.sources.tables import SCHEMAS
 
@@ -93,6 +93,15 @@ class MeanEmbeddingModel(Model):
             f"IF(logits[0] IS NULL, nvl2(text, '{NO_EMBEDDING}', '{NULL_TEXT}'), NULL) AS error",
         )
 
+    def anatomy(self, example: str) -> Anatomy:
+        width = len(self.head.weights)
+        embedded = self.tokens.where("embedding IS NOT NULL").count()
+        return Anatomy(
+            {"width": width, "max_tokens": MAX_TOKENS, "pooling": "mean"},
+            {"embeddings": embedded * width, "head_weights": width, "head_bias": 1},
+            **Tokenizer(self.tokens).describe(example),
+        )
+
     def save(self, model_dir: str, tokenizer_dir: str) -> None:
         """Write the head as a row of model_versions and the tokens as vocab_tokens."""
         head = self.tokens.sparkSession.range(1, numPartitions=1).select(

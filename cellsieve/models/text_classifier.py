@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.functions.text import WORD_PATTERN
-from cellsieve.models.base import NULL_TEXT, Model
+from cellsieve.models.base import NULL_TEXT, Anatomy, Model
 from cellsieve.workspace import in_few_tasks, run_together, stage
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,24 @@ class TextClassifier(Model):
             *rows.columns, logit.alias("logit"), F.expr(f"nvl2(text, NULL, '{NULL_TEXT}') AS error")
         )
 
+    def anatomy(self, example: str) -> Anatomy:
+        split, hashing = self.tokenizer.stages
+        row = SparkSession.active().range(1).withColumn("_text", F.lit(example))
+        tokens = split.transform(row).first()["_words"]
+        settings = {
+            "pattern": split.getPattern(),
+            "max_iterations": self.regression.getMaxIter(),
+            "penalty": self.regression.getRegParam(),
+            "l1_share": self.regression.getElasticNetParam(),
+        }
+        return Anatomy(
+            settings,
+            {"bucket_weights": self.regression.numFeatures, "bias": 1},
+            vocab_size=hashing.getNumFeatures(),
+            tokens=tokens,
+            input_ids=list(map(hashing.indexOf, tokens)),
+        )
+
     def save(self, model_dir: str, tokenizer_dir: str) -> None:
         """Write both parts in Spark ML's own format."""
         run_together(

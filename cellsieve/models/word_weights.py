@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.functions.text import WORD_PATTERN, words
-from cellsieve.models.base import NULL_TEXT, Model
+from cellsieve.models.base import NULL_TEXT, Anatomy, Model
+from cellsieve.operators.encoding import SPECIAL_TOKENS, Tokenizer
 from cellsieve.operators.lookup import Lookup
+from cellsieve.operators.vocabulary import numbered
 from cellsieve.sources import files
 from cellsieve.workspace import materialize
 
@@ -49,12 +51,28 @@ class WordWeights(Model):
             f"nvl2(text, NULL, '{NULL_TEXT}') AS error",
         )
 
+    def anatomy(self, example: str) -> Anatomy:
+        known = self.table.selectExpr("word AS token").where(~F.col("token").isin(BIAS, ROWS))
+        described = Tokenizer(numbered(known, ["token"])).describe(example)
+        sizes = self._parameters(described["vocab_size"] - len(SPECIAL_TOKENS))
+        return Anatomy(self._rule(), sizes, **described)
+
+    def _parameters(self, word_count: int) -> dict[str, int]:
+        return {"word_weights": word_count, "bias": 1}
+
+    def _rule(self) -> dict:
+        return {
+            "lower_case": "A-Z",
+            "pattern": WORD_PATTERN,
+            "distinct": self.distinct_words,
+            "ids": f"{' '.join(SPECIAL_TOKENS)}, then the words in code point order",
+        }
+
     def save(self, model_dir: str, tokenizer_dir: str) -> None:
         """Write the table, and the rule by which texts are split for it."""
         self.table.write.parquet(model_dir)
-        rule = {"lower_case": "A-Z", "pattern": WORD_PATTERN, "distinct": self.distinct_words}
         path = f"{tokenizer_dir}/words.json"
-        files.write_bytes(self.table.sparkSession, path, json.dumps(rule).encode())
+        files.write_bytes(self.table.sparkSession, path, json.dumps(self._rule()).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, tokenizer_dir: str) -> "WordWeights":
@@ -123,5 +141,8 @@ class NaiveBayes(WordWeights):
             f"IF(word = '{ROWS}', {prior}D, {evidence}) AS weight",
         )
 
+    def _parameters(self, word_count: int) -> dict[str, int]:
+        return {"word_likelihoods": 2 * word_count, "class_priors": 2}
+
     def _likelihood(self, side: str) -> str:
         return f"try_divide({side}_count + 1, {self._totals[f'{side}_mass']})"

@@ -93,6 +93,18 @@ class Tokenizer:
         listed = tokens.with_values(encoded, key, "decoded", F.col("input_ids"))
         return listed.withColumn("decoded", F.array_join("decoded", " ", UNKNOWN))
 
+    def describe(self, text: str) -> dict:
+        """Return vocab_size, special_tokens, and the tokens and input_ids of one text."""
+        row = self._vocabulary.sparkSession.range(1, numPartitions=1)
+        ids = self.encode(row.withColumn("text", F.lit(text)), ["id"]).first().input_ids
+        own = self._vocabulary.where(F.col("token_id").isin(ids)).select("token_id", "token")
+        return {
+            "vocab_size": self._vocabulary.count(),
+            "special_tokens": self.special_ids,
+            "tokens": list(map(dict(own.collect()).get, ids)),
+            "input_ids": ids,
+        }
+
     def _framed(self, ids: str) -> str:
         return f"array({self.special_ids[START]}L) || {ids} || array({self.special_ids[END]}L)"
 

@@ -1,6 +1,8 @@
 """Building a vocabulary, and measuring how well a saved one covers new data."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellsieve.defaults import MAX_TOKENS
@@ -19,14 +21,18 @@ def build(texts: DataFrame, min_count: int = 1, max_size: int | None = None) ->
         .agg(F.count("*").alias("occurrences"))
         .where(f"occurrences >= {min_count}")
     )
-    ranked = with_row_numbers(counts, [F.desc("occurrences"), "token"], "rank")
-    special = texts.sparkSession.range(1, numPartitions=1).select(
+    vocabulary = numbered(counts, [F.desc("occurrences"), "token"]).fillna(0, "occurrences")
+    return vocabulary if max_size is None else vocabulary.where(f"token_id < {max_size}")
+
+
+def numbered(known: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Give the special tokens, and then each ``token`` in ``order``, a dense ``token_id``."""
+    special = known.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(list(SPECIAL_TOKENS))).alias("token_id", "token")
     )
-    vocabulary = special.selectExpr("token", "token_id", "0L AS occurrences").union(
-        ranked.selectExpr("token", f"rank + {len(SPECIAL_TOKENS)}", "occurrences")
-    )
-    return vocabulary if max_size is None else vocabulary.where(f"token_id < {max_size}")
+    ranked = with_row_numbers(known, order, "token_id")
+    others = ranked.withColumn("token_id", F.col("token_id") + len(SPECIAL_TOKENS))
+    return special.select("token", "token_id").unionByName(others, allowMissingColumns=True)
 
 
 def displayable(vocabulary: DataFrame, count: int | None = None) -> DataFrame:

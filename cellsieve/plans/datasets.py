@@ -1,5 +1,7 @@
 """Checking the cells of datasets. A cell that was delivered repeatedly counts once."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,17 @@ from cellsieve.defaults import MODEL_VERSION
 from cellsieve.functions.text import words
 from cellsieve.functions.times import utc_date
 from cellsieve.jobs import score
+from cellsieve.jobs.screen import screen_table
 from cellsieve.models.store import load_model
 from cellsieve.operators import findings, sketches, vocabulary
 from cellsieve.operators.scoring import score_cells
 from cellsieve.sources.snapshots import publish
 from cellsieve.sources.tables import read_table, table_path
-from cellsieve.workspace import new_folder
+from cellsieve.workspace import new_folder, run_together
 
 UPGRADED_VERSION = "v2.0"
 FREQUENT_WORD_SHARE = 1 / 5000
+SCREENED_TABLES = ("customer", "orders", "events", "pages")
 LOCATION = ["dataset_id", "row_no", "column_name"]
 
 
@@ -47,6 +51,20 @@ def rescore_cells_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("model_version")
 
 
+def screen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of four ordinary tables with its verdict; passed and held rows are written apart."""
+    model, folder = load_model(spark, data_dir), new_folder(spark, "screened")
+
+    def screen(name: str) -> DataFrame:
+        rows = spark.read.parquet(table_path(data_dir, name))
+        verdicts = screen_table(rows, model, f"{folder}/{name}").verdicts
+        key = F.col("row")[rows.columns[0]].cast("bigint").alias("row_key")
+        return verdicts.select(F.lit(name).alias("table_name"), key, "*").drop("row")
+
+    results = run_together(spark, [partial(screen, name) for name in SCREENED_TABLES])
+    return reduce(DataFrame.union, results)
+
+
 def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load times, scoring time and rows per second, measured while all cells are scored."""
     return score.measure_throughput(_cells(spark, data_dir), data_dir)

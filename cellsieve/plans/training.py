@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsieve.defaults import MODEL_VERSION, THRESHOLD
+from cellsieve.defaults import INSPECTION_EXAMPLE, MODEL_VERSION, THRESHOLD, TRAINING_EXAMPLE
 from cellsieve.functions.text import cut
-from cellsieve.jobs import evaluate, ingest, train
+from cellsieve.jobs import evaluate, ingest, inspection, train
 from cellsieve.models.store import load_model, save_model
 from cellsieve.models.text_classifier import TextClassifier
 from cellsieve.models.word_weights import NaiveBayes
@@ -87,6 +87,28 @@ def train_save_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inspect_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A freshly saved classifier as its files describe it, and what it makes of two examples."""
+    models_dir = new_folder(spark, "models")
+    save_model(spark, NaiveBayes.fit(_corpus(spark, data_dir)), models_dir, MODEL_VERSION)
+    first, second = (
+        inspection.describe_model(spark, models_dir, MODEL_VERSION, example, train.ARGMAX_THRESHOLD)
+        for example in (INSPECTION_EXAMPLE, TRAINING_EXAMPLE)
+    )
+    return first.union(second).select(
+        "example",
+        "vocab_size",
+        "tokens",
+        "input_ids",
+        "attention_mask",
+        "decoded",
+        "parameter_count",
+        "size_mb",
+        "prob_unsafe",
+        "prediction",
+    )
+
+
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved parameter table of a naive Bayes classifier trained on the whole corpus."""
     model, models_dir = NaiveBayes.fit(_corpus(spark, data_dir)), new_folder(spark, "models")

@@ -24,7 +24,7 @@ def inbox(tmp_path):
 
 def test_a_trained_model_serves_all_other_commands(spark, inbox, awkward_dir, tmp_path, capsys):
     models = ("--models", tmp_path / "models", "--version", "v3")
-    assert run("train", inbox, *models) == 0
+    assert run("train", inbox, *models, "--iterations", 7, "--hashed-features", 512) == 0
 
     spark.createDataFrame(LABELLED, ["label", "note"]).createOrReplaceTempView("labelled")
     assert run("evaluate", "labelled", *models, "--results", tmp_path, "--sample-size", 25) == 0
@@ -36,7 +36,9 @@ def test_a_trained_model_serves_all_other_commands(spark, inbox, awkward_dir, tm
     assert not read_latest(spark, f"{tmp_path}/scores/v3").where("prediction = 1").isEmpty()
 
     assert run("inspect", *models) == 0
-    assert "TextClassifier" in capsys.readouterr().out
+    shown = " ".join(capsys.readouterr().out.split())
+    assert "TextClassifier" in shown and "max_iterations -> 7" in shown
+    assert "vocab_size | 512" in shown and "tokens | [select, *, from, users, ;]" in shown
 
 
 @pytest.mark.parametrize("kind", MODEL_KINDS[1:])

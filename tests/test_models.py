@@ -48,7 +48,9 @@ def test_a_saved_model_scores_as_it_did_before(spark, awkward_dir, texts, tmp_pa
     assert_same_rows(after, rows_of(before))
     assert_same_rows(after.where("text IS NULL"), [(0, None, None, NULL_TEXT, 0.5, 0, True)])
     assert not after.where("text = ''").first().failed
-    assert describe_model(spark, str(tmp_path), "v9").first().size_mb > 0
+    described = describe_model(spark, str(tmp_path), "v9").first()
+    assert described.size_mb > 0 and described.parameter_count > 1 and ";" in described.tokens
+    assert 0 <= min(described.input_ids) <= max(described.input_ids) < described.vocab_size
 
 
 def test_a_later_save_replaces_an_earlier_one(spark, awkward_dir, tmp_path):

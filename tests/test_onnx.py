@@ -58,3 +58,5 @@ def test_a_text_that_crashes_the_runtime_fails_alone(spark, tmp_path):
     errors = dict(scored.where("failed").select("text", "error").collect())
     assert errors.keys() == {"ok boom", None} and errors[None] == NULL_TEXT
     assert "out of data bounds" in errors["ok boom"]
+    anatomy = load_model(spark, str(tmp_path), "mine").anatomy("ok?")
+    assert (anatomy.vocab_size, anatomy.tokens) == (6, ["[CLS]", "ok", "[UNK]", "[SEP]"])
