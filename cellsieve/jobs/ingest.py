@@ -50,8 +50,9 @@ def _new_files(rows: DataFrame, folder: str) -> DataFrame:
     if not snapshot_chain(rows.sparkSession, folder):
         return rows
     earlier = read_loaded(rows.sparkSession, folder)
-    known = earlier.records.select(FILE_KEY).union(earlier.quarantine.select(FILE_KEY))
-    return lookup_join(rows, materialize(known.distinct()), FILE_KEY, "anti")
+    key = [name for name in FILE_KEY if name in rows.columns]
+    known = earlier.records.select(key).union(earlier.quarantine.select(key))
+    return lookup_join(rows, materialize(known.distinct()), key, "anti")
 
 
 def _load(records: DataFrame, folder: str) -> Loaded:

@@ -34,7 +34,7 @@ def probability_histogram(
         F.expr(f"min(prob_unsafe) - {widening} AS lo"),
         F.expr(f"max(prob_unsafe) + {widening} AS hi"),
     )
-    ranged = lookup_join(scored.select(*keys, "prob_unsafe"), materialize(ranges), keys)
+    ranged = lookup_join(scored, materialize(ranges), keys)
     binned = _with_bins(ranged, bins, edge)
     counts = _per_bin(binned, [*keys, "lo", "hi"], bins, {"n": f"sum({weight})"})
     marker = f"{float(threshold)}D"
