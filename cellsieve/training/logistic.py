@@ -33,7 +33,7 @@ from cellsieve.workspace import materialize, run_together, stage
 log = logging.getLogger(__name__)
 
 # The share of the objective that may be left above its minimum.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-5
 # A fit that needs more passes than this fails, and nothing is saved.
 MAX_PASSES = 500
 # How the most frequent words occur together preconditions the moves. It affects only their number.
@@ -182,7 +182,7 @@ def _fit(corpus: _Corpus, decay: float) -> tuple[DataFrame, float | None]:
         products = _Products(trial, corpus.cosines, decay)
         if products.objective > objective + 1e-4 * products.promised:
             move = f"0.3D * {move}"
-        elif products.gap > TOLERANCE / 2 * products.objective:
+        elif products.gap > TOLERANCE * products.objective:
             state, objective, move = trial, products.objective, products.next_move()
         else:
             log.info("The fit with weight decay %g converged in %d passes", decay, passes)
