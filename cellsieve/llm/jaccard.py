@@ -8,7 +8,8 @@
    documents share a cell, and a text travels once per cell instead of once per key or pair.
 4. Cells are verified in *tiles* of bounded size, which return links that span their groups. A large
    cell is first compared with one chunk of itself, which connects near copies in linear time. Then
-   only documents that are still in different components meet.
+   only documents meet that are still in different components, and have enough shingles that other
+   components hold at all. That rules out pages that share a template, again in linear time.
 
 No link is lost, short of a collision of 64-bit shingle hashes.
 """
@@ -18,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsieve.functions.batch_words import regroup
@@ -32,7 +33,7 @@ from cellsieve.workspace import stage
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # A tile is two chunks. A chunk has about this many documents, or this many shingles if fewer.
-CHUNK_DOCS = 256
+CHUNK_DOCS = 64
 CHUNK_SHINGLES = 2**18
 
 
@@ -57,9 +58,12 @@ def jaccard_groups(
     members = _cell_members(sets.where("represents"), similarity, chunk_docs)
 
     components = connected_components(_links(texts, _against_first_chunk(members), similarity))
-    undecided = _across_components(members, components)
+    undecided = _undecided(members, components)
     if not undecided.isEmpty():
-        components = connected_components(components.union(_links(texts, undecided, similarity)))
+        undecided = _able_to_link(undecided, texts, similarity)
+    if not undecided.isEmpty():
+        further = _links(texts, _across_components(undecided), similarity)
+        components = connected_components(components.union(further))
 
     by_original = components.withColumnRenamed("doc_id", "original")
     placed = sets.select("doc_id", "n_shingles", "original")
@@ -129,7 +133,7 @@ def _cell_members(sets: DataFrame, similarity: Similarity, chunk_docs: int) -> D
     spare = F.lit([similarity.spare_keys(number) for number in range(BANDS)])[F.col("band")]
     keys = sets.select("doc_id", F.explode("keys").alias("key"))
     rarest = (
-        _with_group_value(keys, "key", "holders", F.count("*"))
+        _with_group_values(keys, "key", holders="count(*)")
         .where("holders > 1")
         .groupBy("doc_id", band)
         .agg(
@@ -142,14 +146,14 @@ def _cell_members(sets: DataFrame, similarity: Similarity, chunk_docs: int) -> D
     )
     # The holder with the most in common with others leads, so a group gathers in few cells.
     probes = stage(rarest).select("doc_id", "weight", F.explode("keys").alias("key"))
-    led = _with_group_value(probes, "key", "leader", F.max(F.struct("weight", "doc_id")))
+    led = _with_group_values(probes, "key", leader="max(struct(weight, doc_id))")
     members = stage(
         led.select("doc_id", band, F.col("leader.doc_id").alias("leader"))
         .distinct()
         .withColumn("cell", F.xxhash64("leader", "band"))
     )
     return stage(
-        _with_group_value(members, "cell", "size", F.count("*"))
+        _with_group_values(members, "cell", size="count(*)")
         .where("size > 1")
         .selectExpr(
             "cell",
@@ -175,23 +179,50 @@ def _against_first_chunk(members: DataFrame) -> DataFrame:
     )
 
 
-def _across_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Seat all members of a cell together that have neither met nor been connected.
-
-    A component that fills a chunk is a *part* of its own and need not meet itself. The smaller ones
-    make up the null part, which must.
-    """
-    labelled = (
+def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Label the members that have not met their whole cell, if they are in several components."""
+    labelled = stage(
         members.where("chunks > 2 AND chunk > 0")
         .join(components, "doc_id", "left")
         .selectExpr("cell", "doc_id", "capacity", "coalesce(component_id, doc_id) AS component_id")
-        .withColumn("group", F.xxhash64("cell", "component_id"))
     )
-    parted = stage(
-        _with_group_value(stage(labelled), "group", "size", F.count("*")).withColumn(
-            "part", F.expr("IF(size >= capacity, component_id, NULL)")
-        )
+    divided = labelled.groupBy("cell").agg(F.expr("min(component_id) < max(component_id) divided"))
+    return lookup_join(labelled, stage(divided.where("divided")), ["cell"], "semi")
+
+
+def _able_to_link(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the members for which the shingles of all other components together would be enough."""
+
+    def list_shingles(batch: pa.RecordBatch) -> dict:
+        sets = similarity.shingle_sets(batch["text"])
+        sizes = np.array(list(map(len, sets)))
+        own = {name: batch[name].to_numpy().repeat(sizes) for name in ("doc_id", "component_id")}
+        return own | {"size": sizes.repeat(sizes), "shingle": np.concatenate(sets).view(np.int64)}
+
+    labels = stage(undecided.select("doc_id", "component_id").distinct())
+    schema = "doc_id bigint, component_id bigint, size bigint, shingle bigint"
+    shingles = stage(map_slices(lookup_join(texts, labels, ["doc_id"]), list_shingles, schema))
+    shared, union = similarity.threshold.as_integer_ratio()
+    able = (
+        _with_group_values(shingles, "shingle", low="min(component_id)", high="max(component_id)")
+        .where("low < high")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(f"{union} * count >= {shared} * size")
     )
+    return lookup_join(undecided, stage(able.select("doc_id")), ["doc_id"], "semi")
+
+
+def _across_components(undecided: DataFrame) -> DataFrame:
+    """Seat all members of a cell together that may be in different components.
+
+    A component that fills a chunk is a *part* of its own and need not meet itself. The smaller ones
+    make up the null part, which must.
+    """
+    key = ["cell", "component_id"]
+    sizes = undecided.groupBy(*key).agg(F.expr("count(*) >= min(capacity) AS large"))
+    large = stage(sizes.where("large").selectExpr(*key, "component_id AS part"))
+    parted = stage(lookup_join(undecided, large, key, "left"))
     parts = stage(
         parted.groupBy("cell", "part")
         .agg(F.expr("ceil(count(*) / min(capacity)) AS chunks"))
@@ -240,12 +271,13 @@ def _links(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
-def _with_group_value(rows: DataFrame, key: str, name: str, aggregate: Column) -> DataFrame:
-    """Add an aggregate over the rows with the same key, shuffling each row at most once.
+def _with_group_values(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """Add aggregates over the rows with the same key, shuffling each row at most once.
 
-    The rows of hot keys, a bounded number, stay in place and get their value by broadcast.
+    The rows of hot keys, a bounded number, stay in place and get their values by broadcast.
     """
     hot = is_hot(sample_keys(rows, [key]), [key])
-    hot_values = rows.where(hot).groupBy(key).agg(aggregate.alias(name))
-    others = rows.where(~hot).withColumn(name, aggregate.over(Window.partitionBy(key)))
-    return others.unionByName(rows.where(hot).join(F.broadcast(hot_values), key))
+    grouped = (F.expr(f"{value} AS {name}") for name, value in aggregates.items())
+    windowed = (f"{value} OVER (PARTITION BY {key}) {name}" for name, value in aggregates.items())
+    in_place = rows.where(hot).join(F.broadcast(rows.where(hot).groupBy(key).agg(*grouped)), key)
+    return rows.where(~hot).selectExpr("*", *windowed).unionByName(in_place)

@@ -79,7 +79,9 @@ def test_groups_equal_brute_force_however_the_work_is_divided(spark, request, jo
     assert_same_rows(groups, brute_force(texts, 4, 85))
 
 
-def test_a_hot_group_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "groups", "tiles"), [(0, 1, 10), (60, 2000, 25)])
+def test_a_hot_group_is_settled_in_linear_work(spark, monkeypatch, own_words, groups, tiles):
+    """Near copies, and pages of one template. To meet all others a text would need 100 tiles."""
     generator, loads, links = random.Random(4), [], jaccard._links
     base = prose(generator, 200)
 
@@ -88,10 +90,10 @@ def test_a_hot_group_of_near_copies_is_verified_in_linear_work(spark, monkeypatc
         return links(texts, seats, similarity)
 
     monkeypatch.setattr(jaccard, "_links", counting)
-    docs = documents(spark, [edited(generator, base, 1) for _ in range(2000)])
-    groups = jaccard.jaccard_groups(docs, chunk_docs=20)
-    assert {row.component_id for row in groups.collect()} == {0}
-    assert sum(loads) < 10 * 2000
+    texts = [f"{edited(generator, base, 1)} {prose(generator, own_words)}" for _ in range(2000)]
+    found = jaccard.jaccard_groups(documents(spark, texts), chunk_docs=20)
+    assert len({row.component_id for row in found.collect()}) == groups
+    assert len(loads) == 1 and loads[0] < tiles * 2000
 
 
 def test_one_row_of_each_group_stays(spark):
