@@ -173,18 +173,20 @@ def _with_columns(
     """Fill the columns ``added`` from ``source``, with one codec for each task."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
     blank = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
+    # Columns travel under their numbers, so that any names will do.
+    numbered = blank.toDF(*(f"_{place}" for place in range(len(blank.columns))))
+    given, *places = map([name.lower() for name in blank.columns].index, [source, *added])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value)
         for batch in batches:
-            for span in text_slices(batch["text"]) if source == "text" else [slice(None)]:
-                part = batch[span]
-                for name, values in zip(added, compute(codec, part[source])):
-                    place = part.schema.get_field_index(name)
-                    part = part.set_column(place, name, values.cast(part[name].type))
-                yield part
-
-    return blank.mapInArrow(fill, blank.schema)
+            for span in text_slices(batch[given]) if source == "text" else [slice(None)]:
+                columns = batch[span].columns
+                for place, values in zip(places, compute(codec, columns[given])):
+                    columns[place] = values.cast(columns[place].type)
+                yield pa.record_batch(columns, batch.schema)
+
+    return numbered.mapInArrow(fill, numbered.schema).toDF(*blank.columns)
 
 
 def _as_text(raw: pa.Array) -> pa.Array:

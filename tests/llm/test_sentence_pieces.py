@@ -55,8 +55,9 @@ def test_odd_tied_and_very_long_texts(spark, model, library):
 
 
 def test_repeated_rows_null_lists_and_empty_tables(spark, model):
-    twice = sentence_pieces.round_trip(documents(spark, ["a b"] * 2, [None] * 2), model).collect()
-    assert len(twice) == 2 and twice[0] == twice[1]
+    docs = documents(spark, ["a b"] * 2, [None] * 2, **{"a.b": "dotted"})
+    twice = sentence_pieces.round_trip(docs, model).collect()
+    assert len(twice) == 2 and twice[0] == twice[1] and twice[0]["a.b"] == "dotted"
     assert sentence_pieces.round_trip(documents(spark, []), model).collect() == []
     nothing = spark.createDataFrame([(None,)], "token_ids array<bigint>")
     assert sentence_pieces.decode(nothing, model).first().decoded == ""

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from cellsieve.llm import queries, queries_sql, warc
 from cellsieve.llm.tables import SCHEMAS
@@ -98,6 +99,18 @@ def test_a_very_long_page_and_no_pages(spark, tmp_path):
     assert resolved(spark, archive(spark, [], tmp_path)).collect() == []
 
 
+def test_a_task_that_fails_while_writing_leaves_no_trace(spark, tmp_path, monkeypatch):
+    compress = warc._compress
+
+    def failing_once(batches):
+        yield from compress(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    monkeypatch.setattr(warc, "_compress", failing_once)
+    assert len(members(archive(spark, PAGES, tmp_path))) == len(PAGES)
+
+
 def test_foreign_and_damaged_files(spark, tmp_path):
     # Made up for the test, and then deliberately damaged.
     revisit = (
