@@ -8,12 +8,15 @@ Every stage takes empty tables, nulls in any column and further columns of any n
 null or empty pass all filters and end with no tokens.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.llm import decontamination, jaccard, pii, sentence_pieces, toxicity
 from cellsieve.llm.queries import labelled_chain
 from cellsieve.llm.tables import read_table
+from cellsieve.session import build_session
 from cellsieve.workspace import stage
 
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
