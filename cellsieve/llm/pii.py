@@ -92,7 +92,9 @@ def _always(_: Column) -> Column:
 
 
 PHONE_WORDS = "phone|tel|telephone|telefon|téléphone|teléfono|mobile|cell|fax|call"
-# The first five score enough to be reported even in doubtful context. The last three look like many
+CARD_WORDS = "card|visa|mastercard|amex|credit|debit|carte|karte|tarjeta"
+AFTER_FIRST_CARD_DIGIT = "[0-9]{3}(?:[ -]?[0-9]{4}){3}"
+# All but the last three score enough to be reported even in doubtful context. Those look like many
 # other numbers, and are reported only with support.
 RECOGNIZERS = (
     Recognizer(
@@ -112,14 +114,25 @@ RECOGNIZERS = (
         "ip|ipv4|address|host|server|client",
         "version|release|section|chapter|build",
     ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, CARD_WORDS),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.75, PHONE_WORDS, needs="+"),
+    # The two patterns above swallow a number that stands next to theirs, such as an expiry date.
     Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
+        "adjoined_card",
+        rf"[2-6](?<![0-9].)(?:(?<=[0-9][ -].){AFTER_FIRST_CARD_DIGIT}(?![0-9])"
+        rf"|{AFTER_FIRST_CARD_DIGIT}(?=[ -][0-9]))",
         _is_card,
-        0.8,
-        "card|visa|mastercard|amex|credit|debit|carte|karte|tarjeta",
+        0.7,
+        CARD_WORDS,
+    ),
+    Recognizer(
+        "adjoined_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?=[ ().-]++[0-9])",
+        _always,
+        0.7,
+        PHONE_WORDS,
+        needs="+",
     ),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.75, PHONE_WORDS, needs="+"),
     Recognizer(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",

@@ -54,6 +54,9 @@ def test_checksums_confirm_and_context_adjusts(spark):
         f"order {CARD}": [("card", 0.6)],
         f"visa{' ' * 41}{CARD} revisable": [("card", 0.8)],
         "4111 1111 1111 1112": [],
+        f"{CARD} 12/29": [("adjoined_card", 0.7)],
+        f"7000000000000001 {CARD}": [("adjoined_card", 0.7)],
+        f"+1 (555) 555-0100 {CARD}": [("adjoined_card", 0.7), ("adjoined_phone", 0.7)],
         "version 1.2.3.4": [("ip", 0.55)],
         "SSN: 219-09-9999": [("ssn", 0.75)],
         "part 219-09-9999": [],
