@@ -7,7 +7,7 @@ that each list their distinct words, and a pass exchanges one row per word and b
 
 A fit ends when strong convexity shows that its objective is within ``TOLERANCE`` of the minimum.
 Spark ML's estimator would hold all weights in one process, and needs hundreds of passes on unscaled
-word features where this takes five to forty.
+word features where this takes five to fifty.
 """
 
 import logging

@@ -12,6 +12,7 @@ from cellsieve.plans.evaluation import evaluate_sqlite_table
 from cellsieve.sources.sqlite import read_database_files, read_labelled_table
 from tests.awkward import NOTES
 from tests.comparing import assert_same_rows
+from tests.helpers import table_rows
 from tests.worked import write_worked_tables
 
 
@@ -79,6 +80,21 @@ def test_delivered_files_are_evaluated_or_reported(spark, tmp_path, caplog):
     assert "Database 2 is unreadable: no such column: note" in caplog.text
 
 
+def test_the_delivered_files_read_as_they_do_from_disk(spark, small_dir, tmp_path):
+    sizes = """SELECT count(*), avg(min(length(label), 512)) FROM test_model
+               WHERE label IS NOT NULL AND note IS NOT NULL"""
+    expected = []
+    for file in table_rows(small_dir, "test_databases"):
+        (path := tmp_path / f"{file['db_id']}.db").write_bytes(file["content"] or b"")
+        try:
+            with closing(sqlite3.connect(path)) as database:
+                expected.append((file["db_id"], "ok", *database.execute(sizes).fetchone()))
+        except sqlite3.Error:
+            expected.append((file["db_id"], "unreadable", None, None))
+    columns = ["db_id", "status", "dataset_size", "mean_final_length"]
+    assert_same_rows(evaluate_sqlite_table(spark, small_dir).select(columns), expected)
+
+
 def test_a_folder_of_files_is_left_unchanged(spark, awkward_dir, tmp_path):
     (folder := tmp_path / "in").mkdir()
     before = Path(write_file(folder / "a.db", [("hello", 1)])).read_bytes()
