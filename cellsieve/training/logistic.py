@@ -7,7 +7,7 @@ that each list their distinct words, and a pass exchanges one row per word and b
 
 A fit ends when strong convexity shows that its objective is within ``TOLERANCE`` of the minimum.
 Spark ML's estimator would hold all weights in one process, and needs hundreds of passes on unscaled
-word features where this takes five to fifty.
+word features where this takes five to sixty.
 """
 
 import logging
@@ -33,12 +33,12 @@ from cellsieve.workspace import materialize, run_together, stage
 log = logging.getLogger(__name__)
 
 # The share of the objective that may be left above its minimum.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-6
 # A fit that needs more passes than this fails, and nothing is saved.
 MAX_PASSES = 500
 # How the most frequent words occur together preconditions the moves. It affects only their number.
 COUPLED_WORDS = 128
-MEMORY = 8
+MEMORY = 12
 
 BLOCK_SCHEMA = (
     "words array<string>, text_counts array<bigint>, codes array<int>, sizes array<int>, "

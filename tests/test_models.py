@@ -50,7 +50,8 @@ def test_a_saved_model_scores_as_it_did_before(spark, awkward_dir, texts, tmp_pa
     assert not after.where("text = ''").first().failed
     described = describe_model(spark, str(tmp_path), "v9").first()
     assert described.size_mb > 0 and described.parameter_count > 1 and ";" in described.tokens
-    assert 0 <= min(described.input_ids) <= max(described.input_ids) < described.vocab_size
+    pairs = set(zip(described.tokens, described.input_ids, strict=True))
+    assert len(pairs) == len(set(described.input_ids)) <= described.vocab_size
 
 
 def test_a_later_save_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
