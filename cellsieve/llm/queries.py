@@ -37,9 +37,9 @@ def labelled_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, and the verdict."""
+    """Each document's probability of being toxic, the verdict, and the chain's earlier link."""
     scored = toxicity.with_toxicity(_texts(spark, data_dir), labelled_chain(spark, data_dir))
-    return scored.select("doc_id", "toxicity", "toxic")
+    return scored.select("doc_id", "toxicity", "toxic", "categories.low_quality")
 
 
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,8 +132,9 @@ def fit_chain(
     for link, category in enumerate(categories):
         target = table[f"target_{link}"].fill_null(-1).to_numpy()
         out_of_fold = np.zeros(len(target))
-        # No row is in the fold numbered ``folds``, so the last fit sees them all.
-        for held_out in range(folds + 1):
+        # No row is in the fold numbered ``folds``, so that fit sees them all and is the one kept.
+        # The others only feed later links.
+        for held_out in range(0 if link + 1 < len(categories) else folds, folds + 1):
             rows = (target >= 0) & (fold != held_out)
             columns = np.append(telling[:, link, held_out], [True] * (link + 1))
             weights[category] = _fit_logistic(features.within(rows, columns), target, rows)
@@ -165,7 +166,10 @@ def _examples(
     """Stage the sample with text_key, fold, words, and a target column per category."""
     targets = [f"target_{link}" for link in range(len(categories))]
     marks = labels.select("doc_id", *(F.col(category).cast("int") for category in categories))
-    sample = marks.toDF("doc_id", *targets).orderBy(F.xxhash64("doc_id"), *targets).limit(max_rows)
+    # Only about twice as many rows as wanted leave their tasks to compete for a place.
+    draw, share = F.xxhash64("doc_id"), 2 * max_rows / max(marks.count(), 1)
+    drawn = marks.toDF("doc_id", *targets).where(draw / 2.0**64 + 0.5 <= share)
+    sample = drawn.orderBy(draw, *targets).limit(max_rows)
 
     def hash_words(batch: pa.RecordBatch) -> dict:
         passed_on = {name: batch[name] for name in ["text_key", *targets]}
@@ -202,8 +206,9 @@ def _telling_words(
 
     tests = ", ".join(evidence(*fit) for fit in np.ndindex(links, folds + 1))
     counts = examples.withColumn("word", F.explode("words")).groupBy("word").agg(*counters)
+    in_several_texts = f"{' + '.join(cells.values())} > {links}"
     best = (
-        counts.where(f"{' + '.join(cells.values())} > {links}")
+        counts.where(in_several_texts)
         .select("word", F.transform(F.expr(f"array({tests})"), _g_statistic).alias("evidence"))
         .where(F.array_max("evidence") >= MIN_EVIDENCE)
         .orderBy(F.array_max("evidence").desc(), "word")
