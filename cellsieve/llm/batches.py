@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from cellsieve.functions.batch_words import owners
 
-# Working arrays are a small multiple of this. A longer text is never cut.
-SLICE_BYTES = 4 * 2**20
+# Working arrays take some tens of times this. A longer text is never cut.
+SLICE_BYTES = 2**20
 # Odd multipliers of the SplitMix64 generator.
 STEP, SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -36,11 +36,17 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text.
+
+    Afterwards freed memory goes back to the system. Workers outlive their tasks, and would
+    otherwise each keep the most they ever needed.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // size, prepend=-1))
+    yield from (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

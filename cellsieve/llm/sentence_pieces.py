@@ -25,6 +25,8 @@ from cellsieve.sources import files
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 * 2**20
 SPACE_MARK = "▁"
+# A larger slice repeats more of its words, but takes more memory.
+SLICE_BYTES = 2 * 2**20
 CHECK_EVERY = 32
 WORDS_PER_CHECKED_LINE = 32
 
@@ -180,7 +182,8 @@ def _with_columns(
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value)
         for batch in batches:
-            for span in text_slices(batch[given]) if source == "text" else [slice(None)]:
+            spans = text_slices(batch[given], SLICE_BYTES) if source == "text" else [slice(None)]
+            for span in spans:
                 columns = batch[span].columns
                 for place, values in zip(places, compute(codec, columns[given])):
                     columns[place] = values.cast(columns[place].type)
