@@ -8,8 +8,8 @@
    documents share a cell, and a text travels once per cell instead of once per key or pair.
 4. Cells are verified in *tiles* of bounded size, which return links that span their groups. A large
    cell is first compared with one chunk of itself, which connects near copies in linear time. Then
-   only documents meet that are still in different components, and have enough shingles that other
-   components hold at all. That rules out pages that share a template, again in linear time.
+   only documents meet that are still in different components, and have enough shingles that any
+   other holds at all. That rules out pages that share a template, again in linear time.
 
 No link is lost, short of a collision of 64-bit shingle hashes.
 """
@@ -191,26 +191,32 @@ def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _able_to_link(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the members for which the shingles of all other components together would be enough."""
+    """Drop the members that have too many shingles which no other member holds."""
 
-    def list_shingles(batch: pa.RecordBatch) -> dict:
+    def count_shingles(batch: pa.RecordBatch) -> dict:
+        """Count each shingle's holders within a slice, and name the first of them."""
         sets = similarity.shingle_sets(batch["text"])
-        sizes = np.array(list(map(len, sets)))
-        own = {name: batch[name].to_numpy().repeat(sizes) for name in ("doc_id", "component_id")}
-        return own | {"size": sizes.repeat(sizes), "shingle": np.concatenate(sets).view(np.int64)}
-
-    labels = stage(undecided.select("doc_id", "component_id").distinct())
-    schema = "doc_id bigint, component_id bigint, size bigint, shingle bigint"
-    shingles = stage(map_slices(lookup_join(texts, labels, ["doc_id"]), list_shingles, schema))
+        sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets).view(np.int64)
+        distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+        rows = np.repeat(np.arange(len(sets)), sizes)[first]
+        holder = {"doc_id": batch["doc_id"].take(rows), "size": sizes[rows]}
+        return {"shingle": distinct, "holders": holders} | holder
+
+    own = stage(lookup_join(texts, undecided.select("doc_id"), ["doc_id"], "semi"))
+    with_one_text = own.groupBy("doc_id").count().where("count = 1")
     shared, union = similarity.threshold.as_integer_ratio()
-    able = (
-        _with_group_values(shingles, "shingle", low="min(component_id)", high="max(component_id)")
-        .where("low < high")
+    schema = "shingle bigint, holders bigint, doc_id bigint, size bigint"
+    hopeless = (
+        map_slices(own, count_shingles, schema)
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), *(F.max(c).alias(c) for c in ("doc_id", "size")))
+        .where("holders = 1")
         .groupBy("doc_id", "size")
         .count()
-        .where(f"{union} * count >= {shared} * size")
+        .where(f"{union} * (size - count) < {shared} * size")
+        .join(with_one_text, "doc_id", "semi")
     )
-    return lookup_join(undecided, stage(able.select("doc_id")), ["doc_id"], "semi")
+    return lookup_join(undecided, stage(hopeless.select("doc_id")), ["doc_id"], "anti")
 
 
 def _across_components(undecided: DataFrame) -> DataFrame:
