@@ -6,6 +6,9 @@ corpus before the join. Windows that lie equally far apart in item and document
 It counts if its slots are consistent: each name or unit of the item is replaced by one value
 throughout, and different ones by different values. Numbers are free, since equal numbers in a
 question are often a coincidence.
+
+Texts with the same matching windows, equally far apart, make up one *case*, which is judged once.
+So a stock phrase that many texts and many items share does not pair each text with each item.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -34,6 +37,7 @@ WINDOW_SCHEMA = (
     "id bigint, words bigint, reading bigint, width bigint, place bigint, template bigint, "
     "literal bigint, slots array<string>"
 )
+WINDOW_KEY = ["reading", "width", "template"]
 
 
 def with_contamination(
@@ -42,13 +46,13 @@ def with_contamination(
     """Add or replace contaminated, item_ids, matched_words and reparameterised.
 
     ``benchmark`` has item_id and text. A document holds an item if consistent alignments cover
-    ``min_words`` of the item's words, or all of a shorter one. matched_words is the most for any
+    ``min_words`` words of both, or as many as a shorter item has. matched_words is the most for any
     item, and reparameterised tells whether one of them occurs only with other values. The verdict
     follows from the whole text alone, so rows with equal texts, repeated ids or no id are all
     judged alike. Null and empty texts are clean, and so is everything if there are no items.
     """
     key, found = unused_name(docs, "text_key"), unused_name(docs, "found")
-    leaks = _leaks(docs, benchmark, min_words).toDF(key, found)
+    leaks = stage(_leaks(docs, benchmark, min_words)).toDF(key, found)
     keyed = docs.withColumn(key, F.xxhash64(text_or_empty("text")))
     verdict = {
         "contaminated": F.col(found).isNotNull(),
@@ -65,7 +69,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the rows that :func:`with_contamination` finds clean, with all columns unchanged."""
     key = unused_name(docs, "text_key")
-    leaks = _leaks(docs, benchmark, min_words).select(F.col("text_key").alias(key))
+    leaks = stage(_leaks(docs, benchmark, min_words).select("text_key")).toDF(key)
     keyed = docs.withColumn(key, F.xxhash64(text_or_empty("text")))
     return lookup_join(keyed, leaks, [key], "anti").select(columns_of(docs))
 
@@ -83,18 +87,47 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
     count, widths = item_windows.agg(F.count("*"), F.collect_set("width")).first()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, count))
     texts = docs.select(F.xxhash64(text_or_empty("text")), text_or_empty("text"))
-    hits = stage(
-        _windows(texts, widths, lambda hashes, *_: _may_hold(bloom.value, hashes)).distinct()
+    hits = stage(_windows(texts, widths, lambda hashes, *_: _may_hold(bloom.value, hashes)))
+    cases = _cases(hits, item_windows)
+    once = stage(cases.dropDuplicates(["case_key"]).selectExpr("case_key", "inline(windows)"))
+    verdicts = stage(_judge(_matches(once, item_windows), min_words))
+    judged = lookup_join(cases.select("text_key", "case_key"), verdicts, ["case_key"])
+    return judged.select("text_key", "found")
+
+
+def _cases(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Gather each text's ``windows`` that an item has too, placed from the first, and hash them."""
+    known = item_windows.select(WINDOW_KEY).distinct()
+    window = F.struct(*WINDOW_KEY, "place", "literal", "slots")
+    return stage(
+        lookup_join(hits, known, WINDOW_KEY, "semi")
+        .distinct()
+        .withColumn("place", F.expr("place - min(place) OVER (PARTITION BY id, reading)"))
+        .groupBy(F.col("id").alias("text_key"))
+        .agg(F.sort_array(F.collect_list(window)).alias("windows"))
+        .withColumn("case_key", F.xxhash64("windows"))
     )
 
-    on = ["reading", "width", "template"]
-    by_window = item_windows.select(*on, F.struct(*item_windows.drop(*on).columns).alias("item"))
+
+def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Pair each window with every ``item`` window of the same template."""
+    item = F.struct(*item_windows.drop(*WINDOW_KEY).columns).alias("item")
+    return lookup_join(windows, item_windows.select(*WINDOW_KEY, item), WINDOW_KEY)
+
+
+def _judge(matches: DataFrame, min_words: int) -> DataFrame:
+    """Return the cases whose consistent alignments cover enough words, and what they hold."""
+
+    def covered(places: str) -> str:
+        return f"size(array_distinct(flatten(collect_set({places}))))"
+
     alignments = (
-        lookup_join(hits, by_window, on)
-        .groupBy("id", F.expr("item.id AS item_id"), "reading", F.expr("place - item.place"))
+        matches.withColumns({"item_id": F.col("item.id"), "shift": F.expr("place - item.place")})
+        .groupBy("case_key", "item_id", "reading", "shift")
         .agg(
             F.expr("max(item.words) AS item_words"),
             F.expr("flatten(collect_set(sequence(item.place, item.place + width - 1))) AS places"),
+            F.expr("flatten(collect_set(sequence(place, place + width - 1))) AS text_places"),
             F.expr("flatten(collect_set(zip_with(item.slots, slots, (a, b) -> (a, b)))) AS fills"),
             F.expr("every(literal = item.literal) AS verbatim"),
         )
@@ -103,9 +136,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
     consistent = f"{pairs} = least(size(array_distinct(fills.a)), size(array_distinct(fills.b)))"
     held = (
         alignments.where(consistent)
-        .groupBy("id", "item_id", "reading")
+        .groupBy("case_key", "item_id", "reading")
         .agg(
-            F.expr("size(array_distinct(flatten(collect_set(places)))) AS matched"),
+            F.expr(f"least({covered('places')}, {covered('text_places')}) AS matched"),
             F.expr("max(item_words) AS item_words"),
             F.expr("max_by(verbatim, (size(places), verbatim)) AS verbatim"),
         )
@@ -116,7 +149,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
         max(matched) AS matched_words,
         NOT every(verbatim) AS reparameterised
     ) AS found"""
-    return stage(held.groupBy(F.col("id").alias("text_key")).agg(F.expr(found)))
+    return held.groupBy("case_key").agg(F.expr(found))
 
 
 def _windows(

@@ -62,6 +62,31 @@ def test_clean_rows_stay_as_they_are(spark, benchmark):
     assert decontamination.drop_contaminated(docs, benchmark).collect() == docs.collect()[:3]
 
 
+def test_a_phrase_that_an_item_repeats_counts_once(spark):
+    phrase = "then she buys {} apples at the market"
+    item = " and ".join(map(phrase.format, (3, 5)))
+    benchmark = spark.createDataFrame([(1, item)], SCHEMAS["benchmark"])
+    kept = decontamination.drop_contaminated(documents(spark, [phrase.format(9), item]), benchmark)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
+def test_a_phrase_in_all_texts_and_items_does_not_pair_them_all(spark, monkeypatch):
+    generator, pairs, matches = random.Random(3), [], decontamination._matches
+    phrase = "which of the following statements is true about"
+
+    def counting(windows, item_windows):
+        pairs.append(matches(windows, item_windows).count())
+        return matches(windows, item_windows)
+
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    items = [f"{phrase} item {prose(generator, 12)}" for _ in range(300)]
+    texts = [f"{prose(generator, n % 40)} {phrase} {prose(generator, 20)}" for n in range(2000)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), SCHEMAS["benchmark"])
+    judged = decontamination.with_contamination(documents(spark, [*texts, items[7]]), benchmark)
+    assert judged.where("contaminated").select("doc_id", "item_ids").collect() == [(2000, [7])]
+    assert sum(pairs) < 10 * len(items)
+
+
 def test_empty_tables(spark, benchmark):
     assert decontamination.with_contamination(documents(spark, []), benchmark).collect() == []
     docs = documents(spark, [QUESTION])
