@@ -11,16 +11,19 @@
    only documents meet that are still in different components, and have enough shingles that any
    other holds at all. That rules out pages that share a template, again in linear time.
 
-No link is lost, short of a collision of 64-bit shingle hashes.
+:func:`jaccard_join` shares the first three steps, and then lists every link instead of only enough
+to span the groups. No link is lost, short of a collision of 64-bit shingle hashes.
 """
 
 import hashlib
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellsieve.functions.batch_words import regroup
 from cellsieve.llm.batches import id_and_text, map_slices
@@ -37,6 +40,52 @@ CHUNK_DOCS = 64
 CHUNK_SHINGLES = 2**18
 
 
+class JaccardJoin(NamedTuple):
+    """All links of a corpus, with documents of equal shingle sets folded into one *class*."""
+
+    #: Each row's doc_id, n_shingles and class_id, the least id with its set.
+    members: DataFrame
+    #: class_id, a greater other_class_id and their jaccard, once for each two linked classes.
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """Add to ``members`` their ``n_links``: how many other rows each links with."""
+        linkable = "n_shingles > 0 AND class_id IS NOT NULL"
+        sizes = stage(self.members.where(linkable).groupBy("class_id").count())
+        ends = self.pairs.selectExpr(
+            "stack(2, class_id, other_class_id, other_class_id, class_id) AS (owner, class_id)"
+        )
+        partners = lookup_join(ends, sizes, ["class_id"]).selectExpr("owner AS class_id", "count")
+        reach = stage(sizes.union(partners).groupBy("class_id").agg(F.sum("count").alias("reach")))
+        return lookup_join(self.members, reach, ["class_id"], "left").selectExpr(
+            *self.members.columns, f"IF({linkable}, reach - 1, 0) AS n_links"
+        )
+
+
+def jaccard_join(
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    chunk_docs: int = CHUNK_DOCS,
+) -> JaccardJoin:
+    """Find every link between different shingle sets, with its exact similarity.
+
+    Odd rows are treated as in :func:`jaccard_groups`. If an id stands for several texts, a pair has
+    the highest similarity of any of them. Copies add no pairs, but n different texts that are all
+    alike have n(n-1)/2. If their group is enough, :func:`jaccard_groups` finds it in linear time.
+    """
+    similarity, texts = _similarity(words, threshold), id_and_text(docs)
+    sets = _sketched_sets(texts, similarity)
+    members = _cell_members(sets.where("represents"), similarity, chunk_docs)
+    crowded = _able_to_link(members.where("chunks > 2"), texts, similarity)
+    candidates = members.where("chunks <= 2").unionByName(crowded)
+    apart = stage(candidates.selectExpr("cell", "doc_id", "capacity", "doc_id AS component_id"))
+    return JaccardJoin(
+        sets.selectExpr("doc_id", "n_shingles", "original AS class_id"),
+        stage(_pairs(texts, _across_components(apart), similarity)),
+    )
+
+
 def jaccard_groups(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
@@ -50,10 +99,7 @@ def jaccard_groups(
     is null. Repeated rows are returned repeatedly, and the links of all texts under one id count
     for that id. Other columns are ignored. ``chunk_docs`` changes only how the work is divided.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need a word, and the threshold must be in (0, 1]")
-    similarity = Similarity(words, Fraction(threshold).limit_denominator(10**6))
-    texts = id_and_text(docs)
+    similarity, texts = _similarity(words, threshold), id_and_text(docs)
     sets = _sketched_sets(texts, similarity)
     members = _cell_members(sets.where("represents"), similarity, chunk_docs)
 
@@ -92,6 +138,12 @@ def drop_near_duplicates(
     return kept.select(columns_of(docs))
 
 
+def _similarity(words: int, threshold: float) -> Similarity:
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need a word, and the threshold must be in (0, 1]")
+    return Similarity(words, Fraction(threshold).limit_denominator(10**6))
+
+
 def _sketched_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add to each row's size and keys the ``original`` of its set, and whether it is that row."""
 
@@ -252,10 +304,7 @@ def _across_components(undecided: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify tiles, and return pairs of the components that they join.
-
-    A seat sends a document of (part, chunk) to meet a range of the chunks of ``other_part``.
-    """
+    """Verify tiles, and return pairs of the components that they join."""
 
     def verify(tile: pa.Table) -> pa.Table:
         before = tile["component_id"].to_numpy()
@@ -263,17 +312,49 @@ def _links(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFr
         after = similarity.merge_labels(sets, before)
         return pa.table({"one": before[before != after], "other": after[before != after]})
 
-    seated = lookup_join(texts, seats, ["doc_id"]).distinct()
-    own, other = "xxhash64(string(part), chunk)", "xxhash64(string(other_part), other_chunk)"
+    tiles = _tiles(texts, seats).drop("side").groupBy("tile")
+    return tiles.applyInArrow(verify, "one bigint, other bigint")
+
+
+def _pairs(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify tiles, and return all their links. Two documents may meet in several cells."""
+    schema = pa.schema({"one": pa.int64(), "other": pa.int64(), "jaccard": pa.float64()})
+
+    def verify(tile: pa.Table) -> pa.Table:
+        ids, sides = tile["component_id"].to_pylist(), tile["side"].to_numpy()
+        sets = similarity.shingle_sets(tile["text"].combine_chunks())
+        # A chunk meets itself in a tile of its own, so elsewhere only the two sides are compared.
+        labels = np.arange(len(sets)) if (sides == sides[0]).all() else sides
+        found = similarity.linked_pairs(sets, labels)
+        rows = [{"one": ids[a], "other": ids[b], "jaccard": value} for a, b, value in found]
+        return pa.Table.from_pylist(rows, schema)
+
     return (
-        seated.withColumn("other_chunk", F.expr("explode(sequence(from_chunk, to_chunk))"))
-        .selectExpr(
-            f"xxhash64(cell, least({own}, {other}), greatest({own}, {other})) AS tile",
-            "component_id",
-            "text",
-        )
+        _tiles(texts, seats)
         .groupBy("tile")
-        .applyInArrow(verify, "one bigint, other bigint")
+        .applyInArrow(verify, from_arrow_schema(schema))
+        .where("one != other")
+        .groupBy(
+            F.least("one", "other").alias("class_id"),
+            F.greatest("one", "other").alias("other_class_id"),
+        )
+        .agg(F.max("jaccard").alias("jaccard"))
+    )
+
+
+def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """Return each text with its ``component_id``, once per ``tile`` in which it takes a ``side``.
+
+    A seat sends a document of (part, chunk) to meet a range of the chunks of ``other_part``.
+    """
+    seated = lookup_join(texts, seats, ["doc_id"]).distinct()
+    own, other = "xxhash64(string(part), chunk)", "xxhash64(string(other_part), other_chunk)"
+    meetings = seated.withColumn("other_chunk", F.expr("explode(sequence(from_chunk, to_chunk))"))
+    return meetings.selectExpr(
+        f"xxhash64(cell, least({own}, {other}), greatest({own}, {other})) AS tile",
+        f"{own} AS side",
+        "component_id",
+        "text",
     )
 
 

@@ -11,6 +11,7 @@ symmetric difference of the sets. Sketches come in two grains:
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -85,20 +86,36 @@ class Similarity:
 
     def merge_labels(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Give linked sets the least of their labels. Sets that share a label are not compared."""
+        labels = labels.copy()
+        for row, other in self._candidates(sets, labels):
+            if labels[other] != labels[row] and jaccard(sets[row], sets[other]) >= self.threshold:
+                low, high = sorted((labels[row], labels[other]))
+                labels[labels == high] = low
+        return labels
+
+    def linked_pairs(
+        self, sets: list[np.ndarray], labels: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """Yield the numbers and the similarity of linked sets whose labels differ."""
+        for row, other in self._candidates(sets, labels):
+            if (similarity := jaccard(sets[row], sets[other])) >= self.threshold:
+                yield row, other, float(similarity)
+
+    def _candidates(self, sets: list[np.ndarray], labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Yield the pairs that bit sketches do not rule out, and whose labels differ by then."""
         shared, union = self.threshold.as_integer_ratio()
-        labels, sizes, sketches = labels.copy(), np.array(list(map(len, sets))), bit_sketches(sets)
+        sizes, sketches = np.array(list(map(len, sets))), bit_sketches(sets)
         for row in range(len(sets) - 1):
             others = row + 1 + np.flatnonzero(labels[row + 1 :] != labels[row])
             distances = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=int)
             allowed = (sizes[others] + sizes[row]) * (union - shared) // (union + shared)
-            for other in others[distances <= allowed]:
-                if labels[other] == labels[row]:
-                    continue
-                common = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
-                if union * common >= shared * (sizes[row] + sizes[other] - common):
-                    low, high = sorted((labels[row], labels[other]))
-                    labels[labels == high] = low
-        return labels
+            yield from ((row, other) for other in others[distances <= allowed].tolist())
+
+
+def jaccard(one: np.ndarray, other: np.ndarray) -> Fraction:
+    """Return the exact similarity of two sets; that of empty ones is 0."""
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return Fraction(common, max(len(one) + len(other) - common, 1))
 
 
 def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:

@@ -14,16 +14,26 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose
 
 
-def brute_force(texts, width, percent) -> list[tuple]:
-    sets = [
+def shingle_sets(texts, width) -> list[set]:
+    return [
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
         for words in map(plain_words, texts)
     ]
-    labels = np.arange(len(texts))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * len(a & b) >= percent * len(a | b):
-            low, high = sorted(labels[[i, j]])
-            labels[labels == high] = low
+
+
+def all_links(sets, percent) -> list[tuple]:
+    return [
+        (i, j, len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a and 100 * len(a & b) >= percent * len(a | b)
+    ]
+
+
+def brute_force(texts, width, percent) -> list[tuple]:
+    sets, labels = shingle_sets(texts, width), np.arange(len(texts))
+    for i, j, _ in all_links(sets, percent):
+        low, high = sorted(labels[[i, j]])
+        labels[labels == high] = low
     return [(i, len(sets[i]), int(labels[i])) for i in range(len(texts))]
 
 
@@ -79,6 +89,31 @@ def test_groups_equal_brute_force_however_the_work_is_divided(spark, request, jo
     assert_same_rows(groups, brute_force(texts, 4, 85))
 
 
+@pytest.mark.parametrize(("joins", "chunk_docs"), [("spark", 4), ("no_broadcast", 256)])
+def test_the_join_lists_every_link_once(spark, request, joins, chunk_docs):
+    request.getfixturevalue(joins)
+    texts = hard_corpus()
+    sets = shingle_sets(texts, 4)
+    links = all_links(sets, 85)
+    classes = [sets.index(shingles) if shingles else i for i, shingles in enumerate(sets)]
+    degrees = Counter(end for link in links for end in link[:2])
+
+    join = jaccard.jaccard_join(documents(spark, texts, side="x"), 4, 0.85, chunk_docs)
+    assert_same_rows(join.pairs, [link for link in links if set(link[:2]) <= set(classes)])
+    counted = [(i, len(sets[i]), classes[i], degrees[i]) for i in range(len(texts))]
+    assert_same_rows(join.link_counts(), counted)
+
+
+def test_the_join_of_ties_repeated_rows_and_nulls(spark):
+    words = prose(random.Random(5), 24).split()
+    whole, part = " ".join(words), " ".join(words[:20])
+    ids, texts = zip((1, whole), (1, whole), (1, None), (2, part), (2, ""), (None, whole))
+    join = jaccard.jaccard_join(documents(spark, texts, ids))
+    assert join.pairs.collect() == [(1, 2, 0.8)]
+    found = Counter(map(tuple, join.link_counts().select("doc_id", "n_links").collect()))
+    assert found == Counter([(1, 2), (1, 2), (1, 0), (2, 2), (2, 0), (None, 0)])
+
+
 @pytest.mark.parametrize(("own_words", "groups", "tiles"), [(0, 1, 10), (60, 2000, 25)])
 def test_a_hot_group_is_settled_in_linear_work(spark, monkeypatch, own_words, groups, tiles):
     """Near copies, and pages of one template. To meet all others a text would need 100 tiles."""
@@ -120,6 +155,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.drop_near_duplicates(documents(spark, [])).collect() == []
+    assert jaccard.jaccard_join(documents(spark, [])).link_counts().collect() == []
 
 
 def test_components_of_a_long_path_and_a_star(spark):
