@@ -5,18 +5,20 @@ pages, and :func:`resolve_revisits` from the records of archives, so that
 ``write_deduplicated(resolve_revisits(read_archives(...)), ...)`` merges crawls.
 """
 
-import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellsieve.llm import warc_format
-from cellsieve.llm.batches import SLICE_BYTES
+from cellsieve.llm.batches import SLICE_BYTES, utf8_bytes
 from cellsieve.llm.columns import text_or_empty
 from cellsieve.operators.skew import lookup_join
 from cellsieve.sources import files
@@ -37,6 +39,7 @@ RECORD_FIELDS = {
 }
 CONTENT_FIELDS = {"http_head": pa.binary(), "payload": pa.binary()}
 RECORDS_PER_ARCHIVE = 20_000
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
 
 def as_captures(pages: DataFrame, fetched_at: datetime) -> DataFrame:
@@ -90,30 +93,35 @@ def write_deduplicated(captures: DataFrame, table: str, min_bytes: int = 0) -> s
     return folder
 
 
-def read_archives(spark: SparkSession, path: str, content: bool = True) -> DataFrame:
-    """Read the records of plain or gzipped WARC files of up to 2 GB each.
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    content: bool = True,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Read the records of gzipped WARC files of any size, and of plain ones of up to 2 GB.
 
     Digests and sizes are computed from the bytes read; a revisit has only its stated digest.
     Without ``content``, http_head and payload are left out. A damaged file gives its intact records
     and then one row with only ``archive`` and ``error``.
+
+    A ``.gz`` file above ``max_whole_bytes`` is never held in memory, but unpacked by Spark as it is
+    read. Damage to its compression fails the job; raise the limit to salvage such a file.
     """
     schema = pa.schema(RECORD_FIELDS | (CONTENT_FIELDS if content else {}))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, archive in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(archive.as_buffer()))
-                pending, size = [], 0
-                for record in warc_format.parse_records(stream):
-                    pending.append(record | {"archive": name})
-                    size += record.get("payload_bytes") or 1024
-                    if size >= SLICE_BYTES:
-                        yield pa.RecordBatch.from_pylist(pending, schema)
-                        pending, size = [], 0
-                yield pa.RecordBatch.from_pylist(pending, schema)
-
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    records = archives.mapInArrow(parse, from_arrow_schema(schema))
+        for name, chunks in groupby(_chunks(batches), itemgetter(0)):
+            pending, size = [], 0
+            for record in warc_format.parse_records(chunk for _, chunk in chunks):
+                pending.append(record | {"archive": name})
+                size += record.get("payload_bytes") or 1024
+                if size >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    pending, size = [], 0
+            yield pa.RecordBatch.from_pylist(pending, schema)
+
+    records = _pieces(spark, path, max_whole_bytes).mapInArrow(parse, from_arrow_schema(schema))
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
@@ -141,6 +149,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _pieces(spark: SparkSession, path: str, max_whole_bytes: int) -> DataFrame:
+    """Scan files whole, or as lines. Gzip cannot be split, so these reach one task in order."""
+    streamed = F.expr(
+        f"_metadata.file_size > {max_whole_bytes} AND endswith(_metadata.file_name, '.gz')"
+    )
+    name = F.col("_metadata.file_path").alias("archive")
+    whole = spark.read.format("binaryFile").load(path).where(~streamed).select(name, "content")
+    lines = spark.read.text(path, lineSep="\n").where(streamed)
+    # The line break goes in front, where the first one is a harmless blank line.
+    return whole.union(lines.select(name, F.concat(F.lit(b"\n"), F.col("value").cast("binary"))))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+    """Join the consecutive pieces of one archive within each batch."""
+    for batch in batches:
+        runs, (data, bounds) = pc.run_end_encode(batch["archive"]), utf8_bytes(batch["content"])
+        edges = pairwise([0, *bounds[runs.run_ends.to_numpy()]])
+        yield from zip(runs.values.to_pylist(), (data[start:end].data for start, end in edges))
+
+
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     names = files.child_names(spark, folder)
     parts = [f"{folder}/{name.removesuffix('.txt')}" for name in names if name.endswith(".txt")]

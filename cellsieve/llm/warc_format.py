@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator
@@ -53,11 +54,10 @@ def format_record(capture: dict) -> bytes:
     )
 
 
-def parse_records(archive: BinaryIO) -> Iterator[dict]:
+def parse_records(chunks: Iterator[memoryview]) -> Iterator[dict]:
     """Yield the records of a plain or gzipped archive; a damaged one ends with an ``error``."""
-    compressed = archive.read(2) == b"\x1f\x8b"
-    archive.seek(0)
-    stream = gzip.GzipFile(fileobj=archive) if compressed else archive
+    archive = io.BufferedReader(_Joined(chunks))
+    stream = gzip.GzipFile(fileobj=archive) if archive.peek().startswith(b"\x1f\x8b") else archive
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
@@ -68,6 +68,22 @@ def parse_records(archive: BinaryIO) -> Iterator[dict]:
         yield {"error": str(error)}
 
 
+class _Joined(io.RawIOBase):
+    """Chunks of bytes as one file that holds a single chunk at a time."""
+
+    def __init__(self, chunks: Iterator[memoryview]):
+        self._chunks, self._rest = filter(len, chunks), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self._rest or next(self._chunks, b"")
+        size = min(len(chunk), len(buffer))
+        buffer[:size], self._rest = chunk[:size], chunk[size:]
+        return size
+
+
 def _parse_record(stream: BinaryIO) -> dict:
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):

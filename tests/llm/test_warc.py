@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from cellsieve.llm import queries, queries_sql, warc
 from cellsieve.llm.tables import SCHEMAS
 from tests.comparing import assert_matches_sql
+from tests.helpers import settings
 from tests.llm.corpus import by_id
 
 FETCHED = datetime(2025, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -99,6 +100,24 @@ def test_a_very_long_page_and_no_pages(spark, tmp_path):
     assert resolved(spark, archive(spark, [], tmp_path)).collect() == []
 
 
+def test_streamed_archives_give_the_same_records(spark, tmp_path):
+    # Made-up payloads that are no text, with every byte value and many line ends.
+    payloads = [bytes(range(256)) * 300, b"\n" * 50, b"\r", b"\xef\xbb\xbf\xff\n", b"", b"\r"]
+    head = b"HTTP/1.1 200 OK\r\n\r\n"
+    rows = [(i, f"u:{i}", "2025-01-02T03:04:05Z", head, body) for i, body in enumerate(payloads)]
+    captures = spark.createDataFrame(rows, ["page_id", "url", "date", "http_head", "payload"])
+    folder = warc.write_deduplicated(captures.repartition(3), str(tmp_path))
+    Path(folder, "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\nContent-Length: 3\n\nab"))
+
+    whole = warc.read_archives(spark, folder).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        streamed = warc.read_archives(spark, folder, max_whole_bytes=0)
+        assert sorted(streamed.collect(), key=str) == sorted(whole, key=str)
+        pages = warc.resolve_revisits(streamed).orderBy("page_id").collect()
+    assert [page.payload for page in pages] == payloads
+    assert sum(row.error is not None for row in whole) == 1
+
+
 def test_a_task_that_fails_while_writing_leaves_no_trace(spark, tmp_path, monkeypatch):
     compress = warc._compress
 
