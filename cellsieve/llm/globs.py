@@ -18,6 +18,8 @@ SYMBOL = re.compile(r"\*\*|\\.|.", re.DOTALL)
 # The masks travel to every task. Texts are matched in groups whose states fit the CPU's cache.
 MAX_MASK_BYTES = 256 * 2**20
 STATE_WORDS = 2**16
+# For this few texts, with this few words of state in all, an array operation is mostly overhead.
+FEW_TEXTS, FEW_WORDS = 8, 512
 
 
 class GlobAutomaton:
@@ -67,11 +69,32 @@ class GlobAutomaton:
         return pa.array(found, mask=found == len(self._ends))
 
     def _run(self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Return the final states of texts that are ordered by falling size."""
+        """Return the final states of texts that are ordered by falling size.
+
+        They advance side by side until only the longest few are left, which finish one by one.
+        """
         states = np.tile(self._start, (len(sizes), 1))
-        for place, unfinished in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
+        together = sizes[min(FEW_TEXTS, FEW_WORDS // len(self._start)) :].max(initial=0)
+        for place, unfinished in enumerate(np.searchsorted(-sizes, -np.arange(together))):
             state, read = states[:unfinished], classes[starts[:unfinished] + place]
             shifted = state << 1
             shifted[:, 1:] |= state[:, :-1] >> 63
             state[:] = shifted & self._advance[read] | state & self._stay[read]
+        for row in np.flatnonzero(sizes > together):
+            states[row] = self._finish(states[row], classes[starts[row] :][together : sizes[row]])
         return states
+
+    def _finish(self, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Read the rest of one text, with all words of its state in a single integer."""
+        masks = {
+            read: (_as_integer(self._advance[read]), _as_integer(self._stay[read]))
+            for read in np.unique(classes).tolist()
+        }
+        state = _as_integer(words)
+        for advance, stay in map(masks.get, classes.tolist()):
+            state = state << 1 & advance | state & stay
+        return np.frombuffer(state.to_bytes(words.nbytes, "little"), "<u8")
+
+
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.astype("<u8").tobytes(), "little")

@@ -9,6 +9,7 @@ import string
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,22 +53,17 @@ def path_of(url: Column) -> Column:
 def canonical_url(url: Column) -> Column:
     """Return host and path in lower case, without the spellings that could evade a rule.
 
-    User, port and trailing dots leave the host. The path is percent-decoded if it is validly
-    encoded, and loses empty, ``.`` and ``..`` segments.
+    Both are percent-decoded once; a ``%`` that begins no escape stays. User, port and trailing dots
+    leave the host, and the path loses empty, ``.`` and ``..`` segments (RFC 3986). The work is
+    linear in the length of the URL.
     """
-    host = F.regexp_replace(host_of(url), r"(?s)^.*@|(?<!\.)\.*+(:[0-9]*+)?\z", "")
-    escaped = F.replace(path_of(url), F.lit("+"), F.lit("%2B"))
-    path = F.coalesce(F.try_url_decode(escaped), path_of(url))
-
-    def follow(kept: Column, segment: Column) -> Column:
-        shorter = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
-        return F.when(segment == "..", shorter).otherwise(F.array_append(kept, segment))
-
-    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
-    resolved = F.aggregate(segments, F.array().cast("array<string>"), follow)
-    kept = F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
-    slash = F.when(path.endswith("/") | (F.size(kept) == 0), "")
-    return F.lower(F.concat_ws("/", host, kept, slash))
+    named = F.regexp_replace(host_of(url), r"(?s)^.*@|:[0-9]*+\z", "")
+    host = F.regexp_replace(_percent_decoded(named), r"(?<!\.)\.++\z", "")
+    rooted = F.concat(F.lit("/"), _percent_decoded(path_of(url)))
+    path = F.regexp_replace(rooted, r"/(?:\.?(?:/|\z))++", "/")
+    # A slash that was escaped within the host must not pass for its end.
+    joined = F.concat(F.replace(host, F.lit("/"), F.lit("%2f")), path)
+    return batch_udf(_without_parent_steps, "string")(F.lower(joined))
 
 
 def with_verdicts(
@@ -110,6 +106,29 @@ def drop_blocked(
     return judged.where(verdict == ALLOW).select(columns_of(pages))
 
 
+def _percent_decoded(text: Column) -> Column:
+    escaped = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _without_parent_steps(urls: pa.Array) -> pa.Array:
+    """Let each ``..`` cancel the segment before it, in the few URLs that have one."""
+
+    def resolve(url: str) -> str:
+        host, *segments = url.split("/")
+        kept = []
+        for segment in segments:
+            if segment == "..":
+                del kept[-1:]
+            else:
+                kept.append(segment)
+        return "/".join([host, *kept]) + ("/" if segments[-1] == ".." else "")
+
+    climbs = pc.match_substring(urls, "/..")
+    resolved = [resolve(url) for url in urls.filter(climbs).to_pylist()]
+    return pc.replace_with_mask(urls, climbs, pa.array(resolved, urls.type))
+
+
 def _judgement(url: Column, sites: Mapping[str, str], globs: Mapping[str, str]) -> Column:
     if not {*sites.values(), *globs.values()} <= {ALLOW, BLOCK} or any("/" not in s for s in sites):
         raise ValueError("A site rule is host/path, and every verdict is allow or block")

@@ -1,4 +1,6 @@
+import random
 import re
+from urllib.parse import unquote, urljoin
 
 import pyarrow as pa
 import pytest
@@ -85,6 +87,37 @@ def test_wildcards_see_through_other_spellings(spark):
     assert [row.url for row in kept] == [*list(cases)[1:4], None]
 
 
+def test_escapes_do_not_hide_a_url_from_the_wildcards(spark):
+    cases = {
+        "http://a.example/%zz/../%6Cogin": "**/login",
+        "http://a.example/100%/cart": "**/cart",
+        "http://%63asino.example/": "*casino*/**",
+        "http://a.xxx%2E:80/": "*.xxx/**",
+        "http://a.example%2F.casino.example/": "*casino*/**",
+        "http://a.example/%256Cogin": None,
+    }
+    rows = url_filter.with_verdicts(urls(spark, list(cases)), {}).collect()
+    assert {row.url: row.glob for row in rows} == cases
+
+
+def test_dot_segments_resolve_as_in_the_standard_library(spark):
+    generator, segments = random.Random(1), ["a", "b", ".", "..", "...", "..a", "%2e%2E", "%2e"]
+    paths = [
+        "/".join(generator.choices(segments, k=generator.randint(1, 7))) + "/" * (number % 2)
+        for number in range(2000)
+    ]
+    pages = urls(spark, [f"http://h/{path}" for path in paths])
+    found = [row[0] for row in pages.select(url_filter.canonical_url(F.col("url"))).collect()]
+    assert found == [urljoin("http://h/", unquote(path)).removeprefix("http://") for path in paths]
+
+
+def test_a_path_of_a_million_segments_is_read_to_its_end(spark):
+    deep = "http://a.example/" + "x/" * 500_000
+    pages = urls(spark, [f"{deep}wp-admin/{'../' * 500_001}login", f"{deep}../a.exe", deep])
+    rows = url_filter.with_verdicts(pages, {}).select("glob").collect()
+    assert [row.glob for row in rows] == ["**/login", "**.exe", None]
+
+
 def test_no_rules_no_rows_and_wrong_rules(spark):
     assert url_filter.drop_blocked(urls(spark, ["x://a/"]), {}, {}, url_filter.BLOCK).count() == 0
     assert url_filter.with_verdicts(urls(spark, []), queries.SITE_RULES).collect() == []
