@@ -64,6 +64,12 @@ def _is_ip(span: Column) -> Column:
     return span.rlike(r"\A(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|\z)){4}+\z")
 
 
+def _is_ipv6(span: Column) -> Column:
+    """An address has eight groups, or fewer and one ``::`` for the others (RFC 4291)."""
+    groups, gaps = F.size(F.split(span, ":+")), F.regexp_count(span, F.lit("::"))
+    return gaps == (groups < 8).cast("int")
+
+
 def _is_card(span: Column) -> Column:
     return let(_digits(span), lambda d: F.when(F.length(d).between(13, 19), passes_luhn(d)))
 
@@ -93,7 +99,24 @@ def _always(_: Column) -> Column:
 
 PHONE_WORDS = "phone|tel|telephone|telefon|téléphone|teléfono|mobile|cell|fax|call"
 CARD_WORDS = "card|visa|mastercard|amex|credit|debit|carte|karte|tarjeta"
-AFTER_FIRST_CARD_DIGIT = "[0-9]{3}(?:[ -]?[0-9]{4}){3}"
+IP_WORDS = "ip|ipv4|ipv6|address|host|server|client"
+# Sixteen digits in fours, or fifteen in groups of four, six and five.
+AFTER_FIRST_CARD_DIGIT = "[0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
+# The IBAN lengths that are multiples of four, with their countries (ISO 13616). No short last group
+# ends these, so only the length tells them from a following word in capitals or a number.
+EVEN_IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+EVEN_IBAN_ACCOUNT = "|".join(
+    rf"(?<=(?:{countries})..)(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in EVEN_IBAN_LENGTHS.items()
+)
+# A variant of a kind is redacted like the kind itself.
+VARIANT_PREFIX = "^(?:adjoined|local)_"
 # All but the last three score enough to be reported even in doubtful context. Those look like many
 # other numbers, and are reported only with support.
 RECOGNIZERS = (
@@ -111,7 +134,7 @@ RECOGNIZERS = (
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         _is_ip,
         0.75,
-        "ip|ipv4|address|host|server|client",
+        IP_WORDS,
         "version|release|section|chapter|build",
     ),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, CARD_WORDS),
@@ -135,11 +158,23 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{EVEN_IBAN_ACCOUNT}"
+        r"|(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
         _is_iban,
         0.9,
         "iban|account|bank|konto|compte|cuenta",
     ),
+    # Global, unique local and link-local addresses; other prefixes would fit code like add::face.
+    Recognizer(
+        "ipv6",
+        r"(?i)(?=[23f])(?<!\w|::|\b[0-9a-f]{1,4}:)(?:[23][0-9a-f]{2}|f[cd][0-9a-f]|fe[89ab])"
+        r"[0-9a-f](?:::?[0-9a-f]{1,4}){1,7}+(?!\w|:[\w:]|\.[0-9])",
+        _is_ipv6,
+        0.75,
+        IP_WORDS,
+        "fingerprint|checksum",
+        needs=":",
+    ),
     Recognizer(
         "ssn",
         r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -190,7 +225,8 @@ def redact(text: Column, spans: Column) -> Column:
 
         # With starts and ends sorted apart, text shows exactly where start i is not before end i-1.
         def gap_and_tag(span: Column, place: Column) -> Column:
-            tag = F.format_string("[%s]", F.upper(span["kind"]))
+            kind = F.regexp_replace(span["kind"], VARIANT_PREFIX, "")
+            tag = F.format_string("[%s]", F.upper(kind))
             gap = between(ends[place], span["start"])
             return F.when(span["start"] >= ends[place], F.concat(gap, tag))
 

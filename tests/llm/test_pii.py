@@ -1,6 +1,7 @@
 """All addresses and numbers here are made up for the tests, or are published examples."""
 
 import hashlib
+import ipaddress
 import random
 import re
 
@@ -70,6 +71,38 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_neighbouring_words_and_numbers_hide_nothing(spark):
+    cases = {
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "[IBAN] BIC GKCCBEBB",
+        "AT611904300234573201 2025": "[IBAN] 2025",
+        "ES91 2100 0418 4502 0005 1332 EUR 5": "[IBAN] EUR 5",
+        "PL61 1090 1014 0000 0712 1981 2874 A": "[IBAN] A",
+        "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC",
+        "3782 822463 10005 12/29": "[CARD] 12/29",
+        f"{CARD} 12/29": "[CARD] 12/29",
+        "call (555) 555-0100": "call [PHONE]",
+    }
+    rows = pii.redact_pii(documents(spark, list(cases))).collect()
+    assert [row.text for row in rows] == list(cases.values())
+
+
+def test_ipv6_addresses_are_those_of_the_standard_library(spark):
+    def is_address(text: str) -> bool:
+        try:
+            return ipaddress.ip_address(text).version == 6
+        except ValueError:
+            return False
+
+    generator, groups = random.Random(2), [":0", ":db8", ":FF00", ":42", ":a", "::1", ":12345"]
+    texts = ["2001" + "".join(generator.choices(groups, k=1 + n % 9)) for n in range(2000)]
+    expected = [[("ipv6", 0, len(text))] if is_address(text) else [] for text in texts]
+    assert [[span[:3] for span in spans] for spans in spans_of(spark, texts)] == expected
+
+    text = "host:fe80::1: down at 2025:12:30, [2001:db8::2]:80, feed::add, 1::2001:db8::1"
+    redacted = "host:[IPV6]: down at 2025:12:30, [[IPV6]]:80, feed::add, 1::2001:db8::1"
+    assert pii.redact_pii(documents(spark, [text])).first().text == redacted
+
+
 def test_very_long_and_repetitive_texts(spark):
     many = "x@y.z " * 20_000
     texts = ["a" * 10**6 + "@", "1" * 10**6, "1 " * 300_000, "+1" + " " * 10**6]
