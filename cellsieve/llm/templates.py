@@ -1,4 +1,7 @@
-"""Templates of texts: their words, with numbers, names and units as typed placeholders."""
+"""Templates of texts: their words, with numbers, names and units as typed placeholders.
+
+Pronouns that follow the gender of a name are placeholders too, as they change along with it.
+"""
 
 import string
 from typing import NamedTuple
@@ -10,7 +13,7 @@ import pyarrow.compute as pc
 from cellsieve.functions.batch_words import regroup
 from cellsieve.llm.batches import as_words, string_hashes, window_hashes
 
-WORD, NUMBER, NAME, UNIT = range(4)
+WORD, PRONOUN, NUMBER, NAME, UNIT = range(5)
 # A window with fewer ordinary words would fit unrelated texts, so it must match literally.
 MIN_ORDINARY_WORDS = 4
 
@@ -29,6 +32,10 @@ UNITS = """
     cup second sec minute min hour h day week month year mph km/h $ € £ ¥ dollar euro cent yen %
     percent degree °c °f
 """.split()
+# What is left of irregular plurals among these, and their singulars.
+PLURALS, SINGULARS = ["feet", "inche"], ["foot", "inch"]
+# English pronouns of the third person singular that have a gender.
+PRONOUNS = "he him his himself she her hers herself".split()
 # English words that often open a sentence, and are no names although capitalised.
 OPENERS = """
     a after an and are as at be before but by calculate can compute do does each every find for from
@@ -50,9 +57,8 @@ class Template(NamedTuple):
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the start, template hash and literal hash of each run of words within a text."""
         literal = window_hashes(self.hashes, width)
-        is_word = self.kinds == WORD
-        shape = window_hashes(np.where(is_word, self.hashes, self.kinds), width)
-        so_far = np.append(np.int32(0), np.cumsum(is_word, dtype=np.int32))
+        shape = window_hashes(np.where(self.kinds == WORD, self.hashes, self.kinds), width)
+        so_far = np.append(np.int32(0), np.cumsum(self.kinds <= PRONOUN, dtype=np.int32))
         telling = so_far[width:] - so_far[: len(shape)] >= MIN_ORDINARY_WORDS
         starts = np.flatnonzero(self.owners[: len(shape)] == self.owners[width - 1 :])
         return starts, np.where(telling, shape, literal)[starts], literal[starts]
@@ -74,12 +80,15 @@ def readings(texts: pa.Array) -> list[Template]:
     words = as_words(pc.utf8_split_whitespace(apart))
     bare = pc.utf8_trim(words.distinct, PUNCTUATION)
     lowered = pc.utf8_lower(bare)
-    values = pc.utf8_rtrim(lowered, "s'’")
+    stems = pc.utf8_rtrim(lowered, "s'’")
+    singulars = pa.array(SINGULARS, stems.type).take(pc.index_in(stems, pa.array(PLURALS)))
+    values = pc.coalesce(singulars, stems)
 
     def marked(flags: pa.Array) -> np.ndarray:
         return flags.to_numpy(zero_copy_only=False)
 
     caseless = np.zeros(len(bare), np.uint8)
+    caseless[marked(pc.is_in(lowered, pa.array(PRONOUNS)))] = PRONOUN
     caseless[marked(pc.is_in(values, pa.array(UNITS)))] = UNIT
     caseless[marked(pc.match_substring_regex(lowered, NUMBER_PATTERN))] = NUMBER
     is_name = marked(pc.utf8_is_upper(pc.utf8_slice_codeunits(bare, 0, 1))) & (caseless == WORD)

@@ -56,6 +56,22 @@ def test_copies_and_variants_are_caught_and_the_rest_is_not(spark, benchmark, re
     assert (rows[0].matched_words, rows[0].text_key) == (len(QUESTION.split()), "kept")
 
 
+def test_pronouns_and_plurals_may_follow_the_new_values(spark):
+    ropes = "{0} has {1} of rope and {2} gives {3} {4} more. How much rope does {0} have now?"
+    item = ropes.format("Tom", "3 yards", "Mary", "him", "5 yards")
+    cases = {
+        ropes.format("Ann", "7 meters", "Bob", "her", "1 meter"): 20,
+        ropes.format("Ned", "4 feet", "Bob", "him", "1 foot"): 20,
+        ropes.format("Ann", "1 inch", "Bob", "her", "9 inches"): 20,
+        ropes.format("Ann", "1 inch", "Bob", "her", "9 feet"): 0,
+        ropes.format("Ann", "7 meters", "Bob", "away", "1 meter"): 19,
+    }
+    benchmark = spark.createDataFrame([(1, item)], SCHEMAS["benchmark"])
+    rows = decontamination.with_contamination(documents(spark, list(cases)), benchmark).collect()
+    assert {row.text: row.matched_words for row in rows} == cases
+    assert all(row.reparameterised == row.contaminated == (row.matched_words > 0) for row in rows)
+
+
 def test_clean_rows_stay_as_they_are(spark, benchmark):
     texts = ["fine", "fine", None, QUESTION, QUESTION]
     docs = documents(spark, texts, [1, 1, None, 1, None], text_key="a", found="b")
