@@ -1,6 +1,6 @@
 """Merkle-tree fingerprints of documents, as native column expressions.
 
-The root hashes its sections, a section its paragraphs, and a paragraph (a line) its sentences. No
+The root hashes its sections, a section its paragraphs, and a paragraph (a line) its phrases. No
 character is left out, so roots are equal exactly if texts are. A section ends at a blank line, or
 where a paragraph's own digest says so. An edit therefore changes only the branches above it, even
 if it adds or removes paragraphs, and comparing two trees from the top leads to it.
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from cellsieve.llm.columns import let, text_or_empty
 from cellsieve.workspace import stage
 
-SENTENCE = r"[^.!?]++[.!?]*+|[.!?]++"
+# A phrase ends with its sentence, or with the word that takes it to 32 characters, or at 64. Like
+# wrapped lines, phrases soon fall back into step after an edit, even without any punctuation.
+PHRASE = r"[^.!?]{1,32}+[^.!?\s]{0,32}+[.!?]*+|[.!?]++"
 # Digests below this close a section, so one has about eight paragraphs if no blank line comes.
 SECTION_BREAK = "2"
 
@@ -21,17 +23,17 @@ def merkle_tree(text: Column | str) -> Column:
     """Return a struct of ``root`` and ``sections``; a null text is an empty one.
 
     A section has a digest, the number of its ``first`` paragraph from 0, and ``paragraphs``. These
-    have a digest and the digests of their ``sentences``. Digests are SHA-256 in hex.
+    have a digest and the digests of their ``phrases``. Digests are SHA-256 in hex.
     """
 
     def paragraph(line: Column) -> Column:
-        sentences = F.regexp_extract_all(line, F.lit(SENTENCE), 0)
+        phrases = F.regexp_extract_all(line, F.lit(PHRASE), 0)
         return let(
-            F.transform(sentences, lambda sentence: _digest("sentence", sentence)),
+            F.transform(phrases, lambda phrase: _digest("phrase", phrase)),
             lambda leaves: F.struct(
                 _digest("paragraph", leaves).alias("digest"),
                 line.rlike(r"\A\s*\z").alias("blank"),
-                leaves.alias("sentences"),
+                leaves.alias("phrases"),
             ),
         )
 
@@ -60,7 +62,7 @@ def merkle_tree(text: Column | str) -> Column:
 
 def likeness(tree: Column, other: Column) -> Column:
     """Return 1 for equal roots, else the Jaccard similarity of the trees' sets of leaves."""
-    ours, theirs = (F.flatten(_paragraphs(t)["sentences"]) for t in (tree, other))
+    ours, theirs = (F.flatten(_paragraphs(t)["phrases"]) for t in (tree, other))
     share = F.size(F.array_intersect(ours, theirs)) / F.greatest(
         F.size(F.array_union(ours, theirs)), F.lit(1)
     )

@@ -11,13 +11,22 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 LINES = [f"{prose(random.Random(i), 6)}. {prose(random.Random(-i - 1), 7)}!" for i in range(60)]
 
 
+def plain_phrases(text: str) -> list[str]:
+    return re.findall(r"[^.!?\n]{1,32}[^.!?\s]{0,32}[.!?]*|[.!?]+", text, re.ASCII)
+
+
+def plain_likeness(one: str, other: str) -> float:
+    ours, theirs = set(plain_phrases(one)), set(plain_phrases(other))
+    return len(ours & theirs) / len(ours | theirs)
+
+
 def plain_root(text: str | None) -> str:
     def digest(level, *parts):
         return hashlib.sha256(":".join([level, *parts]).encode()).hexdigest()
 
     sections = [[]]
     for line in (text or "").split("\n"):
-        leaves = [digest("sentence", s) for s in re.findall(r"[^.!?]+[.!?]*|[.!?]+", line)]
+        leaves = [digest("phrase", phrase) for phrase in plain_phrases(line)]
         sections[-1].append(digest("paragraph", *leaves))
         if not line.strip(" \t\r\x0b\x0c") or sections[-1][-1] < "2":
             sections.append([])
@@ -35,7 +44,7 @@ def compare(spark, pairs):
 def test_roots_follow_the_definition_and_differ_with_any_character(spark):
     long = "\n".join(f"Line {i}. More." for i in range(60_000))
     texts = [*ODD_TEXTS, "\n", "\n\n", "a.b", "a.\nb", "a.b\n", "..a"]
-    texts += ["\n".join(LINES), long, "x" * 10**6]
+    texts += ["\n".join(LINES), long, "x" * 10**6, "😀" * 99]
     result = fingerprints.with_fingerprints(documents(spark, texts, tree="mine"))
     rows = by_id(result.select("doc_id", "fingerprint"))
     assert [rows[i].fingerprint for i in range(len(texts))] == list(map(plain_root, texts))
@@ -56,10 +65,19 @@ def test_likeness_and_the_first_edit(spark):
         ("", "\n"),
     ]
     likenesses, first_edits = zip(*compare(spark, pairs))
-    assert likenesses == (1, 1, 118 / 122, 0.5, 0.5, 0.5, 0, 0)
+    replaced, halved = (plain_likeness(*pair) for pair in pairs[2:4])
+    assert likenesses == (1, 1, replaced, halved, 0.5, 0.5, 0, 0)
+    assert (round(replaced, 2), round(halved, 2)) == (0.97, 0.5)
     assert first_edits == (None, None, 41, 30, 0, 2, 0, 1)
 
 
+def test_a_line_without_punctuation_stays_alike_after_an_edit(spark):
+    line, other = (prose(random.Random(seed), 2000) for seed in (1, 2))
+    pairs = [(line, f"inserted {line}"), (line, f"{line} appended"), (line, other)]
+    inserted, appended, unrelated = (row[0] for row in compare(spark, pairs))
+    assert inserted > 0.5 and appended > 0.99 and unrelated == 0
+
+
 def test_edits_are_located_even_when_paragraphs_shift(spark):
     changed = ["Inserted first.", *LINES[:20], *LINES[21:50], "Replaced.", *LINES[51:]]
     old, new = "\n".join(LINES), "\n".join(changed)
