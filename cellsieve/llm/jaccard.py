@@ -38,6 +38,8 @@ THRESHOLD = 0.8
 # A tile is two chunks. A chunk has about this many documents, or this many shingles if fewer.
 CHUNK_DOCS = 64
 CHUNK_SHINGLES = 2**18
+# One row is copied to at most this many tiles. A text that needs more becomes several rows first.
+TILES_PER_ROW = 256
 
 
 class JaccardJoin(NamedTuple):
@@ -347,7 +349,7 @@ def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
 
     A seat sends a document of (part, chunk) to meet a range of the chunks of ``other_part``.
     """
-    seated = lookup_join(texts, seats, ["doc_id"]).distinct()
+    seated = _in_short_runs(lookup_join(texts, seats, ["doc_id"])).distinct()
     own, other = "xxhash64(string(part), chunk)", "xxhash64(string(other_part), other_chunk)"
     meetings = seated.withColumn("other_chunk", F.expr("explode(sequence(from_chunk, to_chunk))"))
     return meetings.selectExpr(
@@ -358,6 +360,16 @@ def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
+def _in_short_runs(seats: DataFrame) -> DataFrame:
+    """Cut each seat's range of chunks into runs, which the next shuffle spreads over all tasks.
+
+    Otherwise the few tasks that hold a hot cell's first chunk would write half of all its tiles.
+    """
+    starts = F.expr(f"explode(sequence(from_chunk, to_chunk, {TILES_PER_ROW}))")
+    ends = F.expr(f"least(to_chunk, from_chunk + {TILES_PER_ROW - 1})")
+    return seats.withColumn("from_chunk", starts).withColumn("to_chunk", ends)
+
+
 def _with_group_values(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
     """Add aggregates over the rows with the same key, shuffling each row at most once.
 

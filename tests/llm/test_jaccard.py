@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from cellsieve.llm import jaccard, parity, queries, queries_sql
 from cellsieve.llm.components import connected_components
+from tests import helpers
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose
 
@@ -131,6 +132,16 @@ def test_a_hot_group_is_settled_in_linear_work(spark, monkeypatch, own_words, gr
     assert len(loads) == 1 and loads[0] < tiles * 2000
 
 
+def test_a_text_that_meets_very_many_chunks_is_copied_by_all_tasks(spark):
+    seat = "0L cell, 0L doc_id, 0L component_id, 0L part, 0L chunk, 0L other_part"
+    seats = spark.sql(f"SELECT {seat}, 1L from_chunk, 100000L to_chunk")
+    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tiles = jaccard._tiles(documents(spark, ["text", "text"], [0, 0]), seats)
+        rows = tiles.selectExpr("tile", "spark_partition_id() AS task").collect()
+    assert len({row.tile for row in rows}) == len(rows) == 100_000
+    assert max(Counter(row.task for row in rows).values()) < 20_000
+
+
 def test_one_row_of_each_group_stays(spark):
     generator = random.Random(5)
     long, tie = prose(generator, 300_000), prose(generator, 24).split()
