@@ -115,10 +115,10 @@ def fit_chain(
 ) -> ToxicityChain:
     """Fit a chain to the 0/1 columns ``categories`` of ``labels``, matched by ``doc_id``.
 
-    It learns from the whole texts of a repeatable sample of at most ``max_rows`` labelled rows,
-    and keeps the ``max_words`` most telling words. Equal texts count once, as positive if any of
-    their labels is. A null label leaves the text out for that category, and a null id matches
-    nothing. Without any labelled text every probability is 0.5.
+    It learns from a repeatable sample of at most ``max_rows`` whole texts, and keeps the
+    ``max_words`` most telling words. A label holds for all texts under its id. Equal texts count
+    once, as positive if any of their labels is. A null label leaves the text out for that category,
+    and a null id matches nothing. Without any labelled text every probability is 0.5.
     """
     if folds < 2 or not categories:
         raise ValueError("A chain needs a category and at least two folds")
@@ -180,7 +180,10 @@ def _examples(
     schema = f"text_key bigint, {' int, '.join(targets)} int, words array<bigint>"
     keyed = distinct.withColumn("text_key", F.xxhash64("text"))
     hashed = map_slices(keyed, hash_words, schema)
-    return stage(hashed.withColumn("fold", F.pmod("text_key", F.lit(folds))))
+    examples = stage(hashed.withColumn("fold", F.pmod("text_key", F.lit(folds))))
+    # An id may stand for any number of texts, so the bound is applied to these as well.
+    first_keys = examples.select("text_key").orderBy("text_key").limit(max_rows)
+    return examples.where(F.col("text_key") <= first_keys.agg(F.max("text_key")).first()[0])
 
 
 def _telling_words(

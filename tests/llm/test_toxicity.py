@@ -57,6 +57,12 @@ def test_without_labels_nothing_is_rejected(spark):
     }
 
 
+def test_an_id_with_many_texts_does_not_exceed_the_sample(spark):
+    docs = documents(spark, [f"text {number}" for number in range(500)], [7] * 500)
+    labels = spark.createDataFrame([(7, 0, 0, 0)], LABELS)
+    assert toxicity._examples(docs, labels, CATEGORIES, folds=2, max_rows=30).count() == 30
+
+
 def test_a_link_that_only_memorises_earns_no_trust(spark):
     """Each word marks three rows, too few to be learnt once one of them is held out."""
     texts = [f"own{i // 3} row{i}" if i < 30 else f"row{i}" for i in range(600)]
