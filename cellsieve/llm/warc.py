@@ -61,7 +61,8 @@ def write_deduplicated(captures: DataFrame, table: str, min_bytes: int = 0) -> s
     then by date and record id) is the response, and the others revisit it. Only headers are
     shuffled to find it. Rows that are equal throughout give equal records. A null or empty URL is
     written as about:blank, and blanks and control characters in one are percent-encoded. A null
-    payload, as of an unresolved revisit, fails the job. Other columns are ignored.
+    payload, as of an unresolved revisit, fails the job. With a null or empty http_head, as of a DNS
+    lookup, the payload is stored bare. Other columns are ignored.
     """
     spark = captures.sparkSession
     identity = F.md5(F.to_json(F.struct("page_id", "url", "date", "digest")))

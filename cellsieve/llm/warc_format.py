@@ -12,11 +12,13 @@ from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "WARC-Page-ID"
+HTTP_TYPE, BARE_TYPE = "application/http; msgtype=response", "application/octet-stream"
 BLANK_LINE = b"\r\n\r\n"
 COMPRESSION_LEVEL = 4
 # A gzip member ends with its size, lowest byte first. Below 16 MiB its last byte is therefore zero.
 MAX_MEMBER_BYTES = 2**24 - 1
 MEMBER_END = b"\0"
+READ_BYTES = 2**20
 
 
 def digest(content: bytes) -> str:
@@ -26,8 +28,8 @@ def digest(content: bytes) -> str:
 
 def format_record(capture: dict) -> bytes:
     """Compress a capture into a response, or into a revisit of its ``original`` if it has one."""
-    original, payload = capture["original"], capture["payload"]
-    block = capture["http_head"] + (b"" if original else payload)
+    original, head, payload = capture["original"], capture["http_head"] or b"", capture["payload"]
+    block = head + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": capture["record_id"],
@@ -36,7 +38,7 @@ def format_record(capture: dict) -> bytes:
         PAGE_ID_FIELD: capture["page_id"],
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
         "WARC-Block-Digest": f"sha1:{digest(block)}",
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": HTTP_TYPE if head else BARE_TYPE,
         "Content-Length": len(block),
     }
     if original:
@@ -93,12 +95,10 @@ def _parse_record(stream: BinaryIO) -> dict:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip(" \t")
     length = int(fields.get("content-length", -1))
-    if length < 0 or len(block := stream.read(length)) < length:
-        raise ValueError("a record has no length or is cut short")
+    block = b"".join(_read_exactly(stream, length))
 
     is_http = fields.get("content-type", "").startswith("application/http")
     head_end = re.search(rb"\r?\n\r?\n|\Z", block).end() if is_http else 0
-    stated = fields.get("warc-payload-digest", "").rpartition(":")[2].upper() or None
     is_revisit = fields.get("warc-type") == "revisit"
     return {
         "record_id": fields.get("warc-record-id"),
@@ -109,9 +109,26 @@ def _parse_record(stream: BinaryIO) -> dict:
         "http_head": block[:head_end],
         "payload": None if is_revisit else block[head_end:],
         "payload_bytes": None if is_revisit else length - head_end,
-        "payload_digest": stated if is_revisit else digest(block[head_end:]),
+        "payload_digest": _stated_digest(fields) if is_revisit else digest(block[head_end:]),
     }
 
 
+def _read_exactly(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """Read in steps, so that a damaged length claims no more memory than the file can fill."""
+    while length > 0 and (piece := stream.read(min(length, READ_BYTES))):
+        length -= len(piece)
+        yield piece
+    if length:
+        raise ValueError("a record has no length or is cut short")
+
+
+def _stated_digest(fields: dict[str, str]) -> str | None:
+    """Return the payload digest of a header. Some crawlers write SHA-1 in hex, not in base32."""
+    stated = fields.get("warc-payload-digest", "").rpartition(":")[2].upper()
+    if re.fullmatch("[0-9A-F]{40}", stated):
+        return base64.b32encode(bytes.fromhex(stated)).decode()
+    return stated or None
+
+
 def _as_uri(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url or "about:blank")

@@ -146,6 +146,29 @@ def test_foreign_and_damaged_files(spark, tmp_path):
     assert orphan.payload is orphan.refers_to is None
 
 
+def test_captures_without_an_http_head_keep_their_payloads(spark, tmp_path):
+    captures = [(1, b"", b"lookup\n\nanswer"), (2, None, b"one line"), (3, b"", b"one line")]
+    rows = spark.createDataFrame(captures, "page_id bigint, http_head binary, payload binary")
+    dated = rows.selectExpr("*", "'dns:a.example' AS url", "'2025-01-02T03:04:05Z' AS date")
+    records = resolved(spark, warc.write_deduplicated(dated, str(tmp_path))).orderBy("page_id")
+    payloads, originals = zip(*records.select("payload", "refers_to").collect())
+    assert list(payloads) == [payload for *_, payload in captures]
+    assert originals == (None, None, 2)
+
+
+def test_a_digest_in_hex_resolves_and_an_absurd_length_is_damage(spark, tmp_path):
+    # Made up for the test; the last length is deliberately wrong.
+    stated = hashlib.sha1(b"body").hexdigest()
+    (tmp_path / "foreign.warc").write_text(
+        "WARC/1.0\nWARC-Type: response\nContent-Length: 4\n\nbody\n\n"
+        f"WARC/1.0\nWARC-Type: revisit\nWARC-Payload-Digest: sha1:{stated}\nContent-Length: 0\n\n"
+        f"WARC/1.0\nWARC-Type: response\nContent-Length: {10**18}\n\nshort"
+    )
+    records = warc.read_archives(spark, str(tmp_path))
+    assert records.where("error IS NOT NULL").count() == 1
+    assert [row.payload for row in warc.resolve_revisits(records).collect()] == [b"body"] * 2
+
+
 def test_the_listing_matches_its_sql(spark, small_dir):
     listing = queries.archived_pages(spark, small_dir)
     assert_matches_sql(listing, queries_sql.ARCHIVED_PAGES, small_dir)
