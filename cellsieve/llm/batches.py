@@ -8,10 +8,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cellsieve.functions.batch_words import owners
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 # Working arrays take some tens of times this. A longer text is never cut.
 SLICE_BYTES = 2**20
 # Odd multipliers of the SplitMix64 generator.
@@ -36,6 +38,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session send Python about ``BATCH_BYTES`` at a time, unless it names a size itself.
+
+    Each running task holds its batch several times over, all outside the JVM's heap, and whole
+    documents easily fill Spark's default of 64 MiB. No row is cut, and no result changes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of rows with about ``size`` bytes of text.
 
@@ -58,6 +70,7 @@ def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """Turn each slice of ``rows`` into the columns of ``schema``."""
+    prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(
         lambda batches: (pa.record_batch(function(batch)) for batch in sliced(batches)), schema
     )

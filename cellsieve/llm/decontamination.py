@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellsieve.llm.batches import bounds_of, sliced
+from cellsieve.llm.batches import bounds_of, prefer_small_batches, sliced
 from cellsieve.llm.columns import columns_of, text_or_empty, unused_name
 from cellsieve.llm.templates import readings
 from cellsieve.operators.skew import lookup_join
@@ -180,6 +180,7 @@ def _windows(
                         }
                     )
 
+    prefer_small_batches(texts.sparkSession)
     return texts.toDF("id", "text").mapInArrow(extract, WINDOW_SCHEMA)
 
 

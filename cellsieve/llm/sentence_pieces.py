@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cellsieve.functions.batch_words import lengths, regroup
-from cellsieve.llm.batches import bounds_of, cut_bytes, text_slices, utf8_bytes
+from cellsieve.llm.batches import (
+    bounds_of,
+    cut_bytes,
+    prefer_small_batches,
+    text_slices,
+    utf8_bytes,
+)
 from cellsieve.llm.piece_merges import NO_SYMBOL, MergeRule
 from cellsieve.sources import files
 
@@ -173,6 +179,7 @@ def _with_columns(
     compute: Callable[[Codec, pa.Array], list[pa.Array]],
 ) -> DataFrame:
     """Fill the columns ``added`` from ``source``, with one codec for each task."""
+    prefer_small_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(model)
     blank = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
     # Columns travel under their numbers, so that any names will do.

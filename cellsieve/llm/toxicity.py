@@ -28,6 +28,7 @@ from cellsieve.llm.batches import (
     cut_bytes,
     id_and_text,
     map_slices,
+    prefer_small_batches,
     string_hashes,
     text_slices,
     utf8_bytes,
@@ -148,6 +149,7 @@ def with_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRE
 
     Every row is scored on its own, repeated ones too. Columns of these names are replaced.
     """
+    prefer_small_batches(docs.sparkSession)
     toxicity = chain.toxicity(F.col("categories"))
     scored = docs.withColumn("categories", chain.probabilities("text"))
     return scored.withColumns({"toxicity": toxicity, "toxic": toxicity > threshold})
@@ -155,6 +157,7 @@ def with_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRE
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
     """Keep the rows that :func:`with_toxicity` finds clean, with all their columns unchanged."""
+    prefer_small_batches(docs.sparkSession)
     name = unused_name(docs, "toxicity")
     scored = docs.withColumn(name, chain.toxicity(chain.probabilities("text")))
     return scored.where(F.col(name) <= threshold).select(columns_of(docs))
