@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsieve.llm.batches import bounds_of, prefer_small_batches, sliced
+from cellsieve.llm.bloom import bloom_filter, may_hold
 from cellsieve.llm.columns import columns_of, text_or_empty, unused_name
 from cellsieve.llm.templates import readings
 from cellsieve.operators.skew import lookup_join
@@ -29,9 +30,6 @@ WINDOW = 8
 MIN_ITEM_WORDS = 5
 MIN_MATCHED_WORDS = 13
 FILTER_WORDS_PER_WINDOW = 4
-MAX_FILTER_WORDS = 2**22
-# Which six bits of a window's hash pick each of its bits within one 64-bit word of the filter.
-FILTER_SHIFTS = (58, 52, 46)
 
 WINDOW_SCHEMA = (
     "id bigint, words bigint, reading bigint, width bigint, place bigint, template bigint, "
@@ -85,9 +83,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
         ).distinct()
     )
     count, widths = item_windows.agg(F.count("*"), F.collect_set("width")).first()
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, count))
+    known = bloom_filter(item_windows, "template", FILTER_WORDS_PER_WINDOW * count)
+    bloom = docs.sparkSession.sparkContext.broadcast(known)
     texts = docs.select(F.xxhash64(text_or_empty("text")), text_or_empty("text"))
-    hits = stage(_windows(texts, widths, lambda hashes, *_: _may_hold(bloom.value, hashes)))
+    hits = stage(_windows(texts, widths, lambda hashes, *_: may_hold(bloom.value, hashes)))
     cases = _cases(hits, item_windows)
     once = stage(cases.dropDuplicates(["case_key"]).selectExpr("case_key", "inline(windows)"))
     verdicts = stage(_judge(_matches(once, item_windows), min_words))
@@ -182,24 +181,3 @@ def _windows(
 
     prefer_small_batches(texts.sparkSession)
     return texts.toDF("id", "text").mapInArrow(extract, WINDOW_SCHEMA)
-
-
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """Build a blocked Bloom filter. A fuller one only lets more windows through to the join."""
-    size = min(2 ** (FILTER_WORDS_PER_WINDOW * count).bit_length(), MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(template, {s}) & 63))" for s in FILTER_SHIFTS)
-    filled = windows.groupBy(F.expr(f"template & {size - 1}")).agg(F.expr(f"bit_or({bits})"))
-    places, words = (column.to_numpy() for column in filled.toArrow().columns)
-    bloom = np.zeros(size, np.int64)
-    bloom[places] = words
-    return bloom.view(np.uint64)
-
-
-def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words = bloom[(hashes & (len(bloom) - 1)).view(np.int64)]
-    places = np.flatnonzero(words)
-    for shift in FILTER_SHIFTS:
-        places = places[(words[places] >> (hashes[places] >> shift & 63)) & 1 == 1]
-    held = np.zeros(len(hashes), bool)
-    held[places] = True
-    return held

@@ -1,19 +1,20 @@
 """A word-level language model as a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-The root holds the count of every word of the corpus, and stays a table. The tree then grows by one
-counting pass per depth. A context is a candidate if it makes up ``context_share`` of the corpus. It
-lists the next words with which it makes up ``gram_share``; the others follow its suffix. It is
-retained if its smoothed distribution diverges from that of its suffix by more than chance explains.
-Each token is scored by the longest retained context before it.
-
-All counts are exact and cover all training texts. As shares sum to one, no depth lists more than
-1 / ``gram_share`` entries, which bounds what is broadcast. The frequent words are thus scored in
-place, and only the rare ones, none of them a hot key, are joined with the vocabulary.
+The root holds the count of every word of the corpus. The tree then grows by one counting pass per
+depth. A context lists the words that follow it ``min_count`` times, whatever the size of the
+corpus; the others follow its suffix. It is retained if its smoothed distribution diverges from that
+of its suffix by more than chance explains. Each token is scored by the longest retained context
+before it.
+
+All counts are exact and cover all training texts. Every depth is a table of any size, with n-grams
+keyed by 64-bit hash. An n-gram's weights say what it changes against its suffix, so a text's score
+is a sum over its n-grams. The frequent ones are broadcast and summed in place, and the rest are
+joined. Bloom filters keep out of the shuffles what cannot count; they never change a result.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsieve.functions.batch_words import regroup
-from cellsieve.llm.batches import id_and_text, map_slices, spaced_words, string_hashes
+from cellsieve.llm.batches import (
+    STEP,
+    id_and_text,
+    map_slices,
+    scrambled,
+    spaced_words,
+    string_hashes,
+)
+from cellsieve.llm.bloom import bloom_filter, may_hold
 from cellsieve.operators.skew import sample_keys, split_join
 from cellsieve.workspace import stage
 
@@ -30,26 +39,28 @@ from cellsieve.workspace import stage
 PSEUDO_COUNT = 0.5
 # How many observations the suffix's distribution is worth within a longer context.
 PRIOR_STRENGTH = 50.0
-END, ABSENT = 0, -1
+# N-grams with this share of the tokens are broadcast. It decides only where they are looked up.
+HEAD_SHARE = 1e-6
+KEYS_PER_FILTER_WORD = 6
+END = 0
 
-#: The listed n-grams of one length. Words are indexed by hash, and longer n-grams by the places of
-#: their prefix and suffix one level up. The columns are:
+#: What each occurrence of an n-gram adds to a text:
 #:
-#: * ``count``, and ``closes``: whether the last token is the end of a text;
-#: * ``log_p``: the model's log10 probability of the last token after the others;
-#: * ``candidate`` and ``retained``: the n-gram's standing as a context;
-#: * ``log_backoff``: as a context, what it adds to its suffix's log10 probability of other words.
-Level = pd.DataFrame
+#: * ``known``: one, if it is a word;
+#: * ``base``: a word's log10 probability at the root, less that of the unknown word;
+#: * ``gain``: the log10 factors that it brings as a listed next word and as a retained context;
+#: * ``depth``: as a retained context, by how much it is longer than its longest retained suffix.
+WEIGHTS = ("known", "base", "gain", "depth")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``vocabulary`` has the 64-bit hash ``key`` and ``count`` of every token."""
+    """A fitted model. ``weights`` has the ``key``, ``count`` and ``WEIGHTS`` of its n-grams."""
 
-    vocabulary: DataFrame
+    weights: DataFrame
     tokens: int
     distinct_tokens: int
-    levels: Sequence[Level]
+    depth: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return doc_id, n_tokens, n_known, base_score, score and mean_depth for each row.
@@ -59,153 +70,212 @@ class SuffixTree:
         is just its end token. Rows are scored one by one, whatever their ids; other columns are
         ignored.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(list(self.levels))
-        schema = (
-            "doc_id bigint, n_tokens bigint, base_score double, score double, mean_depth double, "
-            "rare array<bigint>"
-        )
-        partial = map_slices(id_and_text(docs), lambda batch: _score(batch, shared.value), schema)
+        is_frequent = F.col("count") >= HEAD_SHARE * self.tokens
+        head = self.weights.where(is_frequent).drop("count").toArrow().to_pandas().set_index("key")
+        tail = self.weights.where(~is_frequent).drop("count")
+        shared = docs.sparkSession.sparkContext.broadcast((head, _filter_of(tail), self.depth))
+        sums = ", ".join(f"{name} double" for name in WEIGHTS)
+        schema = f"doc_id bigint, n_tokens bigint, {sums}, rare array<bigint>"
+        partial = map_slices(id_and_text(docs), lambda batch: _score(batch, *shared.value), schema)
         partial = stage(partial.withColumn("row_no", F.monotonically_increasing_id()))
 
-        mass = self.tokens + PSEUDO_COUNT * (self.distinct_tokens + 1)
         rare = partial.select("row_no", F.explode("rare").alias("key"))
         of_rare = (
-            split_join(rare, self.vocabulary, ["key"], "left", sample_keys(rare, ["key"]))
+            _join(rare, tail, "key")
             .groupBy("row_no")
-            .agg(
-                F.expr("count_if(count IS NULL) AS unknown"),
-                F.expr(f"sum(log10((coalesce(count, 0) + {PSEUDO_COUNT}D) / {mass}D)) AS at_root"),
-            )
+            .agg(*(F.sum(name).alias(f"rare_{name}") for name in WEIGHTS))
         )
-        return partial.join(of_rare, "row_no", "left").selectExpr(
+        totals = {name: F.expr(f"{name} + coalesce(rare_{name}, 0)") for name in WEIGHTS}
+        unknown = math.log10(PSEUDO_COUNT / _mass(self.tokens, self.distinct_tokens))
+        summed = partial.join(of_rare, "row_no", "left").withColumns(totals)
+        return summed.selectExpr(
             "doc_id",
             "n_tokens",
-            "n_tokens - coalesce(unknown, 0) AS n_known",
-            "base_score + coalesce(at_root, 0) AS base_score",
-            "score + coalesce(at_root, 0) AS score",
-            "mean_depth",
+            "bigint(known) AS n_known",
+            f"n_tokens * {unknown}D + base AS base_score",
+            f"n_tokens * {unknown}D + base + gain AS score",
+            "depth / n_tokens AS mean_depth",
         )
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    context_share: float = 1e-4,
-    gram_share: float = 1e-6,
-    min_count: int = 5,
+    docs: DataFrame, max_depth: int = 3, context_share: float = 0.0, *, min_count: int = 5
 ) -> SuffixTree:
     """Learn from whole texts: their words, split at ASCII white space with A-Z lower-cased.
 
     Each text, a null or empty one too, closes with an end token, which is also the context of its
     first word. Repeated rows count repeatedly. Without rows, every token is unknown and certain.
+    For a smaller model, ``context_share`` also asks of each context that share of all tokens.
     """
     texts = id_and_text(docs).select("text")
-    vocabulary = stage(_count_next_level(texts, []))
+    vocabulary = stage(_count_words(texts))
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    least = max(min_count, gram_share * tokens)
-
-    def listed(counts: DataFrame) -> Level:
-        level = counts.where(F.col("count") >= least).toArrow().to_pandas().set_index("key")
-        candidate = level["count"] >= context_share * tokens
-        return level.assign(candidate=candidate, retained=False, log_backoff=0.0).sort_index()
-
-    root = listed(vocabulary)
-    mass = tokens + PSEUDO_COUNT * (distinct + 1)
-    root["log_p"] = np.log10((root["count"] + PSEUDO_COUNT) / mass)
-    root["closes"] = root.index == END
-    levels = [root]
-    while len(levels) <= max_depth and levels[-1]["candidate"].any():
-        level = listed(_count_next_level(texts, levels))
-        if level.empty:
+    smoothed = f"(count + {PSEUDO_COUNT}D)"
+    level = vocabulary.selectExpr("*", f"{smoothed} / {_mass(tokens, distinct)}D AS p", "0 AS used")
+    base = f"log10({smoothed} / {PSEUDO_COUNT}D) AS base"
+    parts = vocabulary.selectExpr("*", "1 AS known", base, "0D AS gain", "0 AS depth")
+    filters = []
+    for depth in range(1, max_depth + 1):
+        if level.isEmpty():
             break
-        _test_contexts(levels[-1], level)
-        levels.append(level)
-    return SuffixTree(vocabulary, tokens, distinct, levels)
-
-
-def _count_next_level(texts: DataFrame, levels: list[Level]) -> DataFrame:
-    """Count the words, or the n-grams with a candidate as prefix and a listed one as suffix."""
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
-
+        filters.append(_filter_of(level))
+        grams = stage(_count_grams(texts, filters, min_count))
+        suffixes = level.selectExpr("key AS suffix", "p AS before", "used")
+        grams = stage(_join(grams, suffixes, "suffix").drop("suffix"))
+        grams = grams.withColumn("mass", F.expr(f"count + {PRIOR_STRENGTH}D * before"))
+        candidates = level.where(F.col("count") >= context_share * tokens)
+        retained = stage(_test_contexts(candidates, grams, depth))
+        level = stage(_next_level(grams, retained))
+        for part in (
+            retained.selectExpr("context AS key", "seen AS count", "log_backoff AS gain", "depth"),
+            level.where("gain IS NOT NULL").select("key", "count", "gain"),
+        ):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in WEIGHTS)
+    weights = stage(parts.groupBy("key", "count").agg(*sums))
+    return SuffixTree(weights, tokens, distinct, len(filters))
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> dict:
-        *_, keys = _walk(_tokens(batch["text"])[0], shared.value)
-        found, counts = np.unique(keys[keys != ABSENT], return_counts=True)
-        return {"key": found, "count": counts}
+        found, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
+        return {"key": found.view(np.int64), "count": counts}
 
     counted = map_slices(texts, count, "key bigint, count bigint")
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _test_contexts(contexts: Level, grams: Level) -> None:
-    """Smooth the distributions of the candidates, and retain those that pass the divergence test.
+def _count_grams(texts: DataFrame, filters: Sequence[np.ndarray], min_count: int) -> DataFrame:
+    """List the n-grams one longer than those in ``filters`` that occur ``min_count`` times.
 
-    The test is Schwarz's criterion: over the context's occurrences, the Kullback-Leibler divergence
-    from its suffix must pay half the log of their number for each word that it lists.
+    Their ``context`` and ``suffix`` occur at least as often, so both are in the last filter.
     """
-    context, suffix = np.divmod(grams.index.to_numpy(), len(contexts))
-    seen, before = contexts["count"].to_numpy(), 10 ** contexts["log_p"].to_numpy()[suffix]
-    p = (grams["count"].to_numpy() + PRIOR_STRENGTH * before) / (seen[context] + PRIOR_STRENGTH)
-
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(contexts))
-
-    rest, rest_before = (np.maximum(1 - per_context(x), np.finfo(float).eps) for x in (p, before))
-    divergence = per_context(p * np.log(p / before)) + rest * np.log(rest / rest_before)
-    retained = seen * divergence > per_context(None) * np.log(seen) / 2
-    contexts["retained"] = retained
-    contexts["log_backoff"] = np.where(retained, np.log10(rest / rest_before), 0.0)
-    grams["log_p"] = np.log10(np.where(retained[context], p, before))
-    grams["closes"] = contexts["closes"].to_numpy()[suffix]
-    grams["candidate"] &= ~grams["closes"]
-
-
-def _walk(tokens: np.ndarray, levels: Sequence[Level]) -> Iterator[np.ndarray]:
-    """Yield per level the place of the n-gram that ends at each token, then the next keys."""
-    keys = tokens
-    for level in levels:
-        places, present = np.full(len(keys), ABSENT), np.flatnonzero(keys != ABSENT)
-        places[present] = level.index.get_indexer(keys[present])
-        yield places
-        # Every text closes with the end token, so rolling puts one before each first word.
-        context = np.roll(places, 1)
-        grows = _at(level["candidate"], context) & (places != ABSENT)
-        keys = np.where(grows, context * len(level) + places, ABSENT)
-    yield keys
+    shared = texts.sparkSession.sparkContext.broadcast(list(filters))
 
+    def count(batch: pa.RecordBatch) -> dict:
+        walk = _walk(_tokens(batch["text"])[0])
+        keys, wanted = next(walk)
+        for bloom, (longer, within) in zip(shared.value, walk):
+            listed = wanted.copy()
+            listed[wanted] = may_hold(bloom, keys[wanted])
+            wanted = within & listed & np.roll(listed, 1)
+            shorter, keys = keys.view(np.int64), longer
+        places = np.flatnonzero(wanted)
+        codes, found = pd.factorize(keys[places])
+        ends = np.empty(len(found), np.int64)
+        ends[codes] = places
+        return {"context": shorter[ends - 1], "suffix": shorter[ends], "count": np.bincount(codes)}
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = (batch[name].to_numpy().view(np.uint64) for name in ("context", "suffix"))
+            yield batch.append_column("key", pa.array(_gram_keys(*halves).view(np.int64)))
+
+    schema = "context bigint, suffix bigint, count bigint"
+    return (
+        map_slices(texts, count, schema)
+        .groupBy("context", "suffix")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= min_count)
+        .mapInArrow(keyed, f"{schema}, key bigint")
+    )
+
+
+def _test_contexts(candidates: DataFrame, grams: DataFrame, depth: int) -> DataFrame:
+    """Return the contexts that pass the divergence test, with their weights as contexts.
 
-def _score(batch: pa.RecordBatch, levels: Sequence[Level]) -> dict:
-    """Sum all but the root's log probabilities of the ``rare`` words, which no context lists."""
+    The test is Schwarz's criterion: over the context's occurrences, the Kullback-Leibler divergence
+    from its suffix must pay half the log of their number for each word that it lists. A word's
+    smoothed probability is its ``mass`` over the context's total.
+    """
+    listed = grams.groupBy("context").agg(
+        F.expr("count(*) AS words"),
+        F.expr("sum(mass) AS mass"),
+        F.expr("sum(before) AS before"),
+        F.expr("sum(mass * ln(mass / before)) AS log_ratios"),
+        F.expr(f"{depth} - max(used) AS depth"),
+    )
+    total, least = f"(seen + {PRIOR_STRENGTH}D)", f"{np.finfo(float).eps}D"
+    rest = f"greatest(1 - mass / {total}, {least})"
+    backoff = f"{rest} / greatest(1 - before, {least})"
+    divergence = f"(log_ratios - mass * ln({total})) / {total} + {rest} * ln({backoff})"
+    return (
+        listed.join(candidates.selectExpr("key AS context", "count AS seen"), "context")
+        .where(f"seen * ({divergence}) > words * ln(seen) / 2")
+        .selectExpr("context", "seen", f"log10({backoff}) AS log_backoff", "depth")
+    )
+
+
+def _next_level(grams: DataFrame, retained: DataFrame) -> DataFrame:
+    """Give each n-gram the probability ``p`` of its last word, and the context length ``used``.
+
+    Under a retained context it also has a ``gain``, which takes back that context's back-off.
+    """
+    own = f"mass / (seen + {PRIOR_STRENGTH}D)"
+    return _join(grams, retained, "context", "left").selectExpr(
+        "key",
+        "count",
+        f"coalesce({own}, before) AS p",
+        "used + coalesce(depth, 0) AS used",
+        f"log10({own} / before) - log_backoff AS gain",
+    )
+
+
+def _score(batch: pa.RecordBatch, head: pd.DataFrame, tail: np.ndarray, depth: int) -> dict:
+    """Sum the weights in ``head``, and list as ``rare`` the n-grams that ``tail`` may hold."""
     tokens, bounds = _tokens(batch["text"])
-    *places, _ = _walk(tokens, levels)
-    base = log_p = _at(levels[0]["log_p"], places[0])
-    depths = np.zeros(len(base))
-    for depth, (contexts, grams) in enumerate(pairwise(levels), 1):
-        context, gram = np.roll(places[depth - 1], 1), places[depth]
-        unlisted = log_p + _at(contexts["log_backoff"], context)
-        log_p = np.where(gram == ABSENT, unlisted, _at(grams["log_p"], gram))
-        depths[_at(contexts["retained"], context)] = depth
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, bounds[:-1])
-
-    is_rare = places[0] == ABSENT
+    owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+    sums, rare, rare_owners = {name: np.zeros(len(batch)) for name in WEIGHTS}, [], []
+    for _, (keys, within) in zip(range(depth + 1), _walk(tokens)):
+        keys, texts = keys[within], owners[within]
+        places = head.index.get_indexer(keys.view(np.int64))
+        found = np.flatnonzero(places >= 0)
+        holders, entries = texts[found], places[found]
+        for name in WEIGHTS:
+            sums[name] += np.bincount(holders, head[name].to_numpy()[entries], len(batch))
+        is_rare = (places < 0) & may_hold(tail, keys)
+        rare.append(keys[is_rare].view(np.int64))
+        rare_owners.append(texts[is_rare])
+    rare_owners = np.concatenate(rare_owners)
+    by_text = np.concatenate(rare)[np.argsort(rare_owners, kind="stable")]
     return {
         "doc_id": batch["doc_id"],
         "n_tokens": np.diff(bounds),
-        "base_score": per_text(base),
-        "score": per_text(log_p),
-        "mean_depth": per_text(depths) / np.diff(bounds),
-        "rare": regroup(pa.array(tokens[is_rare]), per_text(is_rare.astype(int))),
+        **sums,
+        "rare": regroup(pa.array(by_text), np.bincount(rare_owners, minlength=len(batch))),
     }
 
 
+def _walk(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield per length the key of the n-gram ending at each token, and if it is within a text."""
+    keys, within = tokens, np.ones(len(tokens), bool)
+    is_context = within
+    while True:
+        yield keys, within
+        # Every text closes with the end token, so rolling puts one before each first word.
+        keys, within = _gram_keys(np.roll(keys, 1), keys), np.roll(is_context, 1)
+        is_context = within & (tokens != END)
+
+
+def _gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Hash n-grams from the keys of all their words but the last, and of all but the first."""
+    return scrambled((contexts + 1) * STEP + suffixes)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the word hashes of each text followed by ``END``, and the bounds of the texts."""
     distinct, codes, bounds = spaced_words(texts)
-    hashes = string_hashes(distinct).view(np.int64)[codes]
+    hashes = string_hashes(distinct)[codes]
     return np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def _at(column: pd.Series, places: np.ndarray) -> np.ndarray:
-    """Look up a level's column; ``ABSENT`` gives zero or false."""
-    return np.append(column.to_numpy(), np.zeros(1, column.dtype))[places]
+def _mass(tokens: int, distinct: int) -> float:
+    return tokens + PSEUDO_COUNT * (distinct + 1)
+
+
+def _filter_of(grams: DataFrame) -> np.ndarray:
+    return bloom_filter(grams, "key", grams.count() // KEYS_PER_FILTER_WORD)
+
+
+def _join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return split_join(rows, table, [key], how, sample_keys(rows, [key]))

@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from cellsieve.llm import queries, suffix_tree
+from cellsieve.llm import bloom, queries, suffix_tree
 from tests.comparing import assert_same_rows
 from tests.helpers import table_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_words, prose
@@ -90,6 +90,27 @@ def test_scores_equal_the_definition(spark, request, joins):
         assert sum(plain.probability(context, w) for w in [*plain.root, "?"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("head_share, filter_words", [(0.01, 2**22), (2, 1)])
+def test_joined_grams_and_full_filters_score_alike(spark, monkeypatch, head_share, filter_words):
+    monkeypatch.setattr(suffix_tree, "HEAD_SHARE", head_share)
+    monkeypatch.setattr(bloom, "MAX_FILTER_WORDS", filter_words)
+    generator = random.Random(3)
+    training = [patterned(generator) for _ in range(90)] + ODD_TEXTS * 6
+    texts = [*training[:5], patterned(generator), "never seen words", *ODD_TEXTS]
+    tree, plain = suffix_tree.fit_suffix_tree(documents(spark, training)), PlainTree(training, 3)
+    expected = [(doc_id, *plain.row(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(tree.score(documents(spark, texts)), expected)
+
+
+def test_five_occurrences_are_enough_among_millions_of_tokens(spark):
+    phrase, too_rare = "quiet owls read maps", "loud hens draw charts"
+    training = ["of course " * 50_000] * 60 + [phrase] * 5 + [too_rare] * 4
+    tree = suffix_tree.fit_suffix_tree(documents(spark, training))
+    rows = by_id(tree.score(documents(spark, [phrase, too_rare])))
+    assert (rows[0].mean_depth, rows[1].mean_depth) == (1, 1 / 5)
+    assert rows[0].score > rows[0].base_score + 20 and rows[1].score < rows[1].base_score
+
+
 def test_word_order_matters_and_very_long_texts_count_whole(spark):
     generator = random.Random(2)
     tree = suffix_tree.fit_suffix_tree(documents(spark, [patterned(generator) for _ in range(99)]))
