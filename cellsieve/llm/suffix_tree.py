@@ -15,11 +15,12 @@ joined. Bloom filters keep out of the shuffles what cannot count; they never cha
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsieve.functions.batch_words import regroup
@@ -32,15 +33,16 @@ from cellsieve.llm.batches import (
     string_hashes,
 )
 from cellsieve.llm.bloom import bloom_filter, may_hold
-from cellsieve.operators.skew import sample_keys, split_join
-from cellsieve.workspace import stage
+from cellsieve.operators import skew
+from cellsieve.workspace import parallelism, stage
 
 # Added to the count of every word at the root, and to that of the unknown word.
 PSEUDO_COUNT = 0.5
 # How many observations the suffix's distribution is worth within a longer context.
 PRIOR_STRENGTH = 50.0
-# N-grams with this share of the tokens are broadcast. It decides only where they are looked up.
-HEAD_SHARE = 1e-6
+# What a broadcast n-gram takes in a worker, with its place in the index.
+HEAD_ROW_BYTES = 48
+TOKENS_PER_BUCKET = 1_000_000
 KEYS_PER_FILTER_WORD = 6
 END = 0
 
@@ -70,10 +72,11 @@ class SuffixTree:
         is just its end token. Rows are scored one by one, whatever their ids; other columns are
         ignored.
         """
-        is_frequent = F.col("count") >= HEAD_SHARE * self.tokens
+        is_frequent = F.col("count") > _largest_joined_count(self.weights)
         head = self.weights.where(is_frequent).drop("count").toArrow().to_pandas().set_index("key")
         tail = self.weights.where(~is_frequent).drop("count")
-        shared = docs.sparkSession.sparkContext.broadcast((head, _filter_of(tail), self.depth))
+        bloom = _filter_of(self.weights)
+        shared = docs.sparkSession.sparkContext.broadcast((head, bloom, self.depth))
         sums = ", ".join(f"{name} double" for name in WEIGHTS)
         schema = f"doc_id bigint, n_tokens bigint, {sums}, rare array<bigint>"
         partial = map_slices(id_and_text(docs), lambda batch: _score(batch, *shared.value), schema)
@@ -119,7 +122,8 @@ def fit_suffix_tree(
         if level.isEmpty():
             break
         filters.append(_filter_of(level))
-        grams = stage(_count_grams(texts, filters, min_count))
+        grams = stage(_count_grams(texts, tokens, filters, min_count))
+        _release_shuffles(docs.sparkSession)
         suffixes = level.selectExpr("key AS suffix", "p AS before", "used")
         grams = stage(_join(grams, suffixes, "suffix").drop("suffix"))
         grams = grams.withColumn("mass", F.expr(f"count + {PRIOR_STRENGTH}D * before"))
@@ -132,7 +136,9 @@ def fit_suffix_tree(
         ):
             parts = parts.unionByName(part, allowMissingColumns=True)
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in WEIGHTS)
-    weights = stage(parts.groupBy("key", "count").agg(*sums))
+    narrow = {"known": F.col("known").cast("tinyint"), "depth": F.col("depth").cast("smallint")}
+    weights = stage(parts.groupBy("key", "count").agg(*sums).withColumns(narrow))
+    _release_shuffles(docs.sparkSession)
     return SuffixTree(weights, tokens, distinct, len(filters))
 
 
@@ -145,40 +151,56 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _count_grams(texts: DataFrame, filters: Sequence[np.ndarray], min_count: int) -> DataFrame:
+def _count_grams(
+    texts: DataFrame, tokens: int, filters: Sequence[np.ndarray], min_count: int
+) -> DataFrame:
     """List the n-grams one longer than those in ``filters`` that occur ``min_count`` times.
 
-    Their ``context`` and ``suffix`` occur at least as often, so both are in the last filter.
+    Their ``context`` and ``suffix`` occur at least as often, so both are in the last filter. Most
+    n-grams occur once in a task, so they are shuffled in arrays, one for each bucket of keys.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(list(filters))
-
-    def count(batch: pa.RecordBatch) -> dict:
-        walk = _walk(_tokens(batch["text"])[0])
-        keys, wanted = next(walk)
-        for bloom, (longer, within) in zip(shared.value, walk):
-            listed = wanted.copy()
-            listed[wanted] = may_hold(bloom, keys[wanted])
-            wanted = within & listed & np.roll(listed, 1)
-            shorter, keys = keys.view(np.int64), longer
-        places = np.flatnonzero(wanted)
-        codes, found = pd.factorize(keys[places])
-        ends = np.empty(len(found), np.int64)
-        ends[codes] = places
-        return {"context": shorter[ends - 1], "suffix": shorter[ends], "count": np.bincount(codes)}
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark, packed = texts.sparkSession, ("context", "suffix", "count")
+    shared = spark.sparkContext.broadcast(list(filters))
+    buckets = max(skew.PIECES_PER_TASK * parallelism(spark), tokens // TOKENS_PER_BUCKET)
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        words = _tokens(batch["text"])[0]
+        ends = np.arange(len(words))
+        for bloom, ((keys, _), (_, within)) in zip(shared.value, pairwise(_walk(words))):
+            listed = np.zeros(len(keys), bool)
+            listed[ends] = may_hold(bloom, keys[ends])
+            ends = np.flatnonzero(within & listed & np.roll(listed, 1))
+        found, *columns = _tally(keys[ends - 1].view(np.int64), keys[ends].view(np.int64))
+        bucket = (found % buckets).astype(np.min_scalar_type(buckets))
+        order = bucket.argsort(kind="stable")
+        filled, sizes = np.unique(bucket[order], return_counts=True)
+        arrays = (regroup(pa.array(column[order]), sizes) for column in columns)
+        return {"bucket": filled.astype(np.int64), **dict(zip(packed, arrays))}
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            halves = (batch[name].to_numpy().view(np.uint64) for name in ("context", "suffix"))
-            yield batch.append_column("key", pa.array(_gram_keys(*halves).view(np.int64)))
+            if sum(len(part[0]) for part in held[1:]) > TOKENS_PER_BUCKET:
+                held = [_tally(*np.hstack(held))[1:]]
+            held.append([batch[name].flatten().to_numpy() for name in packed])
+        columns = _tally(*np.hstack(held))
+        listed = np.flatnonzero(columns[-1] >= min_count)
+        yield pa.record_batch([column[listed] for column in columns], ["key", *packed])
+
+    arrays = ", ".join(f"{name} array<bigint>" for name in packed)
+    by_bucket = map_slices(texts, pack, f"bucket bigint, {arrays}").groupBy("bucket")
+    return by_bucket.applyInArrow(total, "key bigint, context bigint, suffix bigint, count bigint")
 
-    schema = "context bigint, suffix bigint, count bigint"
-    return (
-        map_slices(texts, count, schema)
-        .groupBy("context", "suffix")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-        .mapInArrow(keyed, f"{schema}, key bigint")
-    )
+
+def _tally(
+    contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """Return the key, context, suffix and total count of each distinct n-gram."""
+    codes, keys = pd.factorize(_gram_keys(contexts.view(np.uint64), suffixes.view(np.uint64)))
+    places = np.empty(len(keys), np.int64)
+    places[codes] = np.arange(len(codes))
+    totals = np.bincount(codes, counts).astype(np.int64)
+    return keys.view(np.int64), contexts[places], suffixes[places], totals
 
 
 def _test_contexts(candidates: DataFrame, grams: DataFrame, depth: int) -> DataFrame:
@@ -221,21 +243,30 @@ def _next_level(grams: DataFrame, retained: DataFrame) -> DataFrame:
     )
 
 
-def _score(batch: pa.RecordBatch, head: pd.DataFrame, tail: np.ndarray, depth: int) -> dict:
-    """Sum the weights in ``head``, and list as ``rare`` the n-grams that ``tail`` may hold."""
+def _largest_joined_count(weights: DataFrame) -> int:
+    """Return the count above which all n-grams together fit the session's broadcast limit."""
+    limit = weights.sparkSession.conf.get(skew.BROADCAST_SETTING, str(skew.DEFAULT_BROADCAST_BYTES))
+    sizes = weights.groupBy("count").agg(F.count("*").alias("grams")).toArrow().to_pandas()
+    so_far = sizes.set_index("count")["grams"].sort_index(ascending=False).cumsum()
+    return int(max(so_far.index[so_far * HEAD_ROW_BYTES > int(limit)], default=0))
+
+
+def _score(batch: pa.RecordBatch, head: pd.DataFrame, bloom: np.ndarray, depth: int) -> dict:
+    """Sum the weights in ``head``, and list as ``rare`` the other n-grams that pass ``bloom``."""
     tokens, bounds = _tokens(batch["text"])
     owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
     sums, rare, rare_owners = {name: np.zeros(len(batch)) for name in WEIGHTS}, [], []
-    for _, (keys, within) in zip(range(depth + 1), _walk(tokens)):
-        keys, texts = keys[within], owners[within]
+    for keys, within in islice(_walk(tokens), depth + 1):
+        ends = np.flatnonzero(within & may_hold(bloom, keys))
+        keys, texts = keys[ends], owners[ends]
         places = head.index.get_indexer(keys.view(np.int64))
         found = np.flatnonzero(places >= 0)
         holders, entries = texts[found], places[found]
         for name in WEIGHTS:
             sums[name] += np.bincount(holders, head[name].to_numpy()[entries], len(batch))
-        is_rare = (places < 0) & may_hold(tail, keys)
-        rare.append(keys[is_rare].view(np.int64))
-        rare_owners.append(texts[is_rare])
+        missing = np.flatnonzero(places < 0)
+        rare.append(keys[missing].view(np.int64))
+        rare_owners.append(texts[missing])
     rare_owners = np.concatenate(rare_owners)
     by_text = np.concatenate(rare)[np.argsort(rare_owners, kind="stable")]
     return {
@@ -278,4 +309,9 @@ def _filter_of(grams: DataFrame) -> np.ndarray:
 
 
 def _join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return split_join(rows, table, [key], how, sample_keys(rows, [key]))
+    return skew.split_join(rows, table, [key], how, skew.sample_keys(rows, [key]))
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark keeps the files of a finished shuffle until the JVM next collects its garbage."""
+    spark.sparkContext._jvm.System.gc()

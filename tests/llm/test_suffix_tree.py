@@ -7,8 +7,9 @@ from functools import cache
 import pytest
 
 from cellsieve.llm import bloom, queries, suffix_tree
+from cellsieve.operators.skew import BROADCAST_SETTING
 from tests.comparing import assert_same_rows
-from tests.helpers import table_rows
+from tests.helpers import settings, table_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_words, prose
 
 END = ""
@@ -90,16 +91,19 @@ def test_scores_equal_the_definition(spark, request, joins):
         assert sum(plain.probability(context, w) for w in [*plain.root, "?"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("head_share, filter_words", [(0.01, 2**22), (2, 1)])
-def test_joined_grams_and_full_filters_score_alike(spark, monkeypatch, head_share, filter_words):
-    monkeypatch.setattr(suffix_tree, "HEAD_SHARE", head_share)
+@pytest.mark.parametrize("head_bytes, filter_words", [("1000", 2**22), ("0", 1)])
+def test_joined_grams_and_full_filters_score_alike(spark, monkeypatch, head_bytes, filter_words):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_BUCKET", 5)
     monkeypatch.setattr(bloom, "MAX_FILTER_WORDS", filter_words)
     generator = random.Random(3)
     training = [patterned(generator) for _ in range(90)] + ODD_TEXTS * 6
     texts = [*training[:5], patterned(generator), "never seen words", *ODD_TEXTS]
-    tree, plain = suffix_tree.fit_suffix_tree(documents(spark, training)), PlainTree(training, 3)
+    plain = PlainTree(training, 3)
     expected = [(doc_id, *plain.row(text)) for doc_id, text in enumerate(texts)]
-    assert_same_rows(tree.score(documents(spark, texts)), expected)
+    in_pieces = {BROADCAST_SETTING: head_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with settings(spark, in_pieces):
+        tree = suffix_tree.fit_suffix_tree(documents(spark, training))
+        assert_same_rows(tree.score(documents(spark, texts)), expected)
 
 
 def test_five_occurrences_are_enough_among_millions_of_tokens(spark):
