@@ -7,6 +7,9 @@ It counts if its slots are consistent: each name or unit of the item is replaced
 throughout, and different ones by different values. Numbers are free, since equal numbers in a
 question are often a coincidence.
 
+An item that is very short, or has a window with too few ordinary words, is also one window as a
+whole. Texts are tried for these only where the template of their first words, the *lead*, fits.
+
 Texts with the same matching windows, equally far apart, make up one *case*, which is judged once.
 So a stock phrase that many texts and many items share does not pair each text with each item.
 """
@@ -21,22 +24,26 @@ from pyspark.sql import functions as F
 from cellsieve.llm.batches import bounds_of, prefer_small_batches, sliced
 from cellsieve.llm.bloom import bloom_filter, may_hold
 from cellsieve.llm.columns import columns_of, text_or_empty, unused_name
-from cellsieve.llm.templates import readings
+from cellsieve.llm.templates import NAME, NUMBER, Template, Windows, readings
 from cellsieve.operators.skew import lookup_join
 from cellsieve.workspace import stage
 
 WINDOW = 8
-# Items shorter than a window must match whole. Below this they are too common to mean anything.
+# Items shorter than a window must match whole. Below this they are too common to mean anything
+# within a longer text, and must be all of it.
 MIN_ITEM_WORDS = 5
 MIN_MATCHED_WORDS = 13
 FILTER_WORDS_PER_WINDOW = 4
 
 WINDOW_SCHEMA = (
     "id bigint, words bigint, reading bigint, width bigint, place bigint, template bigint, "
-    "literal bigint, slots array<string>"
+    "literal bigint, slots array<string>, lead bigint"
 )
 WINDOW_KEY = ["reading", "width", "template"]
 
+#: Windows, with the hashes of their leads if they are whole items.
+Found = Iterator[tuple[Windows, np.ndarray | None]]
+
 
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_MATCHED_WORDS
@@ -48,6 +55,10 @@ def with_contamination(
     item, and reparameterised tells whether one of them occurs only with other values. The verdict
     follows from the whole text alone, so rows with equal texts, repeated ids or no id are all
     judged alike. Null and empty texts are clean, and so is everything if there are no items.
+
+    Two rules guard against false hits. A window with fewer than four ordinary words matches other
+    values only as part of the whole item, and never if that is all numbers and names. An item of
+    fewer than five words is found only in a document that holds nothing else.
     """
     key, found = unused_name(docs, "text_key"), unused_name(docs, "found")
     leaks = stage(_leaks(docs, benchmark, min_words)).toDF(key, found)
@@ -75,18 +86,18 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
     """Return the hash of each contaminated text, and a struct of what was found in it."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty("text"))
-    item_windows = stage(
-        _windows(
-            items,
-            range(MIN_ITEM_WORDS, WINDOW + 1),
-            lambda hashes, words, width: np.minimum(words, WINDOW) == width,
-        ).distinct()
-    )
-    count, widths = item_windows.agg(F.count("*"), F.collect_set("width")).first()
-    known = bloom_filter(item_windows, "template", FILTER_WORDS_PER_WINDOW * count)
-    bloom = docs.sparkSession.sparkContext.broadcast(known)
+    listed = stage(_windows(items, _of_items).distinct())
+    count, widths, whole_widths = listed.selectExpr(
+        "count(*) + count(lead)",
+        "collect_set(width) FILTER (WHERE lead IS NULL)",
+        "collect_set(width) FILTER (WHERE lead IS NOT NULL)",
+    ).first()
+    hashes = listed.selectExpr("explode(array_compact(array(template, lead))) AS hash")
+    known = bloom_filter(hashes, "hash", FILTER_WORDS_PER_WINDOW * count)
+    bloom, item_windows = docs.sparkSession.sparkContext.broadcast(known), listed.drop("lead")
     texts = docs.select(F.xxhash64(text_or_empty("text")), text_or_empty("text"))
-    hits = stage(_windows(texts, widths, lambda hashes, *_: may_hold(bloom.value, hashes)))
+    hits = _windows(texts, lambda *read: _of_texts(*read, bloom.value, widths, whole_widths))
+    hits = stage(hits.drop("lead"))
     cases = _cases(hits, item_windows)
     once = stage(cases.dropDuplicates(["case_key"]).selectExpr("case_key", "inline(windows)"))
     verdicts = stage(_judge(_matches(once, item_windows), min_words))
@@ -122,7 +133,7 @@ def _judge(matches: DataFrame, min_words: int) -> DataFrame:
 
     alignments = (
         matches.withColumns({"item_id": F.col("item.id"), "shift": F.expr("place - item.place")})
-        .groupBy("case_key", "item_id", "reading", "shift")
+        .groupBy("case_key", "item_id", "reading", "width", "shift")
         .agg(
             F.expr("max(item.words) AS item_words"),
             F.expr("flatten(collect_set(sequence(item.place, item.place + width - 1))) AS places"),
@@ -139,7 +150,7 @@ def _judge(matches: DataFrame, min_words: int) -> DataFrame:
         .agg(
             F.expr(f"least({covered('places')}, {covered('text_places')}) AS matched"),
             F.expr("max(item_words) AS item_words"),
-            F.expr("max_by(verbatim, (size(places), verbatim)) AS verbatim"),
+            F.expr("max_by(verbatim, (size(array_distinct(places)), verbatim)) AS verbatim"),
         )
         .where(f"matched >= least({min_words}, item_words)")
     )
@@ -151,21 +162,57 @@ def _judge(matches: DataFrame, min_words: int) -> DataFrame:
     return held.groupBy("case_key").agg(F.expr(found))
 
 
-def _windows(
-    texts: DataFrame,
+def _of_items(template: Template, sizes: np.ndarray) -> Found:
+    """Yield the windows of items, and as wholes the items that these do not fully describe."""
+    whole = (sizes > 0) & (sizes < MIN_ITEM_WORDS)
+    for width in range(MIN_ITEM_WORDS, WINDOW + 1):
+        windows = template.windows(width)
+        windows = windows.where(np.minimum(sizes[template.owners[windows.starts]], WINDOW) == width)
+        sparse = windows.starts[~template.telling(width)[windows.starts]]
+        whole[template.owners[sparse]] = True
+        yield windows, None
+
+    # A run of names keeps only its first word, so literal items are left to the caseless reading.
+    names, numbers = (
+        np.bincount(template.owners[template.kinds == kind], minlength=len(sizes))
+        for kind in (NAME, NUMBER)
+    )
+    whole &= (names == 0) | (names + numbers < sizes)
+    firsts, leads = bounds_of(sizes)[:-1], template.shapes(MIN_ITEM_WORDS)
+    for width in np.unique(sizes[whole]):
+        windows = template.wholes(firsts[whole & (sizes == width)], width)
+        yield windows, windows.hashes if width < MIN_ITEM_WORDS else leads[windows.starts]
+
+
+def _of_texts(
+    template: Template,
+    sizes: np.ndarray,
+    bloom: np.ndarray,
     widths: Sequence[int],
-    wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
-) -> DataFrame:
-    """List the windows of (id, text) that are ``wanted`` by hash, words in the text, and width."""
+    whole_widths: Sequence[int],
+) -> Found:
+    """Yield the runs of words in documents that may be a window of an item, or a whole item."""
+    for width in widths:
+        windows = template.windows(width)
+        yield windows.where(may_hold(bloom, windows.hashes)), None
+    if not whole_widths:
+        return
+    firsts = bounds_of(sizes)[:-1]
+    led = np.flatnonzero(may_hold(bloom, template.shapes(MIN_ITEM_WORDS)))
+    for width in whole_widths:
+        windows = template.wholes(firsts[sizes == width] if width < MIN_ITEM_WORDS else led, width)
+        yield windows.where(may_hold(bloom, windows.hashes)), None
+
+
+def _windows(texts: DataFrame, find: Callable[[Template, np.ndarray], Found]) -> DataFrame:
+    """List the windows of (id, text) that ``find`` picks from each reading and its text sizes."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             for reading, template in enumerate(readings(batch["text"])):
                 sizes = np.bincount(template.owners, minlength=len(batch))
-                for width in widths:
-                    starts, hashes, literal = template.windows(width)
-                    kept = wanted(hashes, sizes[template.owners[starts]], width)
-                    starts, owners = starts[kept], template.owners[starts[kept]]
+                for (width, starts, hashes, literal), leads in find(template, sizes):
+                    owners, no_leads = template.owners[starts], pa.nulls(len(starts), pa.int64())
                     yield pa.record_batch(
                         {
                             "id": batch["id"].take(owners),
@@ -173,9 +220,10 @@ def _windows(
                             "reading": np.full(len(starts), reading),
                             "width": np.full(len(starts), width),
                             "place": starts - bounds_of(sizes)[owners],
-                            "template": hashes[kept].view(np.int64),
-                            "literal": literal[kept].view(np.int64),
+                            "template": hashes.view(np.int64),
+                            "literal": literal.view(np.int64),
                             "slots": template.slots(starts, width),
+                            "lead": no_leads if leads is None else leads.view(np.int64),
                         }
                     )
 

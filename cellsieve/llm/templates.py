@@ -11,10 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cellsieve.functions.batch_words import regroup
-from cellsieve.llm.batches import as_words, string_hashes, window_hashes
+from cellsieve.llm.batches import STEP, as_words, scrambled, string_hashes, window_hashes
 
 WORD, PRONOUN, NUMBER, NAME, UNIT = range(5)
-# A window with fewer ordinary words would fit unrelated texts, so it must match literally.
+# A window with fewer ordinary words would fit unrelated texts, so it must match literally,
+# unless the whole item around it matches.
 MIN_ORDINARY_WORDS = 4
 
 PUNCTUATION = "".join(set(string.punctuation) - set("$%")) + "¡¿«»‘’“”„…–—"
@@ -44,6 +45,18 @@ OPENERS = """
 """.split()
 
 
+class Windows(NamedTuple):
+    """Runs of ``width`` words, each with its start, template hash and literal hash."""
+
+    width: int
+    starts: np.ndarray
+    hashes: np.ndarray
+    literal: np.ndarray
+
+    def where(self, kept: np.ndarray) -> "Windows":
+        return Windows(self.width, self.starts[kept], self.hashes[kept], self.literal[kept])
+
+
 class Template(NamedTuple):
     """The words of some texts laid end to end; the arrays have an entry per word."""
 
@@ -54,14 +67,35 @@ class Template(NamedTuple):
     #: For each code, the word as a slot holds it: lower-cased, without a plural or possessive s.
     values: pa.Array
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the start, template hash and literal hash of each run of words within a text."""
-        literal = window_hashes(self.hashes, width)
-        shape = window_hashes(np.where(self.kinds == WORD, self.hashes, self.kinds), width)
+    def shapes(self, width: int) -> np.ndarray:
+        """Hash every run of words with its placeholders in place of their values."""
+        return window_hashes(np.where(self.kinds == WORD, self.hashes, self.kinds), width)
+
+    def telling(self, width: int) -> np.ndarray:
+        """Tell for every run of words whether it has ``MIN_ORDINARY_WORDS``."""
         so_far = np.append(np.int32(0), np.cumsum(self.kinds <= PRONOUN, dtype=np.int32))
-        telling = so_far[width:] - so_far[: len(shape)] >= MIN_ORDINARY_WORDS
-        starts = np.flatnonzero(self.owners[: len(shape)] == self.owners[width - 1 :])
-        return starts, np.where(telling, shape, literal)[starts], literal[starts]
+        return so_far[width:] - so_far[:-width] >= MIN_ORDINARY_WORDS
+
+    def windows(self, width: int) -> Windows:
+        """Return each run of words within a text."""
+        literal = window_hashes(self.hashes, width)
+        hashes = np.where(self.telling(width), self.shapes(width), literal)
+        starts = np.flatnonzero(self.owners[: len(hashes)] == self.owners[width - 1 :])
+        return Windows(width, starts, hashes[starts], literal[starts])
+
+    def wholes(self, starts: np.ndarray, width: int) -> Windows:
+        """Hash runs as whole items, which are literal only if they are all numbers and names."""
+        starts = starts[starts + width <= len(self.owners)]
+        starts = starts[self.owners[starts] == self.owners[starts + width - 1]]
+        shape = literal = np.zeros(len(starts), np.uint64)
+        telling = np.zeros(len(starts), bool)
+        for shift in range(width if len(starts) else 0):
+            kinds, hashes = self.kinds[starts + shift], self.hashes[starts + shift]
+            shape = shape * STEP + np.where(kinds == WORD, hashes, kinds)
+            literal = literal * STEP + hashes
+            telling |= (kinds != NUMBER) & (kinds != NAME)
+        hashes = scrambled(np.where(telling, shape, literal))
+        return Windows(width, starts, hashes, scrambled(literal))
 
     def slots(self, starts: np.ndarray, width: int) -> pa.ListArray:
         """Return the names and units of each window, in order."""

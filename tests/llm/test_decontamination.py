@@ -43,9 +43,12 @@ def test_copies_and_variants_are_caught_and_the_rest_is_not(spark, benchmark, re
         f"{SHORT}? {QUESTION}": ([1, 2], False),
         SHORT.removesuffix(" known"): clean,
         SUMS: ([3], False),
-        "add 5 5 5 5 5 5 5 5 5 5 5 5 5": clean,
+        "add 5 5 5 5 5 5 5 5 5 5 5 5 5": ([3], True),
+        "add 5 5 5 5 5 5 5 5 5 5 5 5": clean,
+        "sort 5 5 5 5 5 5 5 5 5 5 5 5 5": clean,
         "an item that has no id": ([], False),
-        "yes": clean,
+        "yes": ([6], False),
+        f"yes {filler}": clean,
         long: clean,
     } | dict.fromkeys(ODD_TEXTS, clean)
     docs = documents(spark, list(cases), contaminated="mine", text_key="kept")
@@ -72,6 +75,38 @@ def test_pronouns_and_plurals_may_follow_the_new_values(spark):
     assert all(row.reparameterised == row.contaminated == (row.matched_words > 0) for row in rows)
 
 
+def test_short_items_and_those_of_numbers_and_units_match_as_wholes(spark):
+    filler, sums = prose(random.Random(4), 30), "Add 3 km 200 m and 5 km 750 m"
+    laps = "a runner writes down the length of every single lap and wants the total of {}"
+    items = [sums, laps.format("1 km 2 km 3 km 4 km"), "Halve 18 kg", "Define Entropy", "12 + 7"]
+    items.append("2 3 5 7 11 13")
+    cases = {
+        sums: ([0], 10, False),
+        "Add 4 km 100 m and 6 km 250 m": ([0], 10, True),
+        f"{filler} add 4 kg 100 g and 6 kg 250 g {filler}": ([0], 10, True),
+        "Add 4 km 100 m and 6 kg 250 m": None,
+        "Add 4 km 100 m or 6 km 250 m": None,
+        "Add 4 km 100 m and 6 km 250": None,
+        "m": None,
+        laps.format("1 km 2 km 9 km 8 km"): ([1], 23, True),
+        laps.format("1 km 2 km 9 km 8 kg"): ([1], 19, False),
+        "HALVE 18 kg.": ([2], 3, False),
+        "Halve 6 miles": ([2], 3, True),
+        f"Halve 18 kg {filler}": None,
+        "Define Entropy": ([3], 2, False),
+        "Define Gravity": None,
+        "12 + 7": ([4], 2, False),
+        "1999 2000": None,
+        "1 2 3 4 5 6": None,
+    }
+    benchmark = spark.createDataFrame(list(enumerate(items)), SCHEMAS["benchmark"])
+    rows = decontamination.with_contamination(documents(spark, list(cases)), benchmark).collect()
+    assert cases == {
+        row.text: (row.item_ids, row.matched_words, row.reparameterised) if row.item_ids else None
+        for row in rows
+    }
+
+
 def test_clean_rows_stay_as_they_are(spark, benchmark):
     texts = ["fine", "fine", None, QUESTION, QUESTION]
     docs = documents(spark, texts, [1, 1, None, 1, None], text_key="a", found="b")
