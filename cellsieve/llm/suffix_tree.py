@@ -8,8 +8,9 @@ before it.
 
 All counts are exact and cover all training texts. Every depth is a table of any size, with n-grams
 keyed by 64-bit hash. An n-gram's weights say what it changes against its suffix, so a text's score
-is a sum over its n-grams. The frequent ones are broadcast and summed in place, and the rest are
-joined. Bloom filters keep out of the shuffles what cannot count; they never change a result.
+is a sum over its n-grams. The frequent ones are broadcast and summed in place; the rest are
+shuffled in arrays to the bucket that has their weights, and summed there. Bloom filters keep out of
+the shuffles what cannot count; they never change a result.
 """
 
 import math
@@ -20,10 +21,12 @@ from itertools import islice, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsieve.functions.batch_words import regroup
+from cellsieve.defaults import SEED
+from cellsieve.functions.batch_words import lengths, regroup
 from cellsieve.llm.batches import (
     STEP,
     id_and_text,
@@ -53,6 +56,7 @@ END = 0
 #: * ``gain``: the log10 factors that it brings as a listed next word and as a retained context;
 #: * ``depth``: as a retained context, by how much it is longer than its longest retained suffix.
 WEIGHTS = ("known", "base", "gain", "depth")
+SUMS_SCHEMA = ", ".join(f"{name} double" for name in WEIGHTS)
 
 
 @dataclass(frozen=True)
@@ -77,17 +81,11 @@ class SuffixTree:
         tail = self.weights.where(~is_frequent).drop("count")
         bloom = _filter_of(self.weights)
         shared = docs.sparkSession.sparkContext.broadcast((head, bloom, self.depth))
-        sums = ", ".join(f"{name} double" for name in WEIGHTS)
-        schema = f"doc_id bigint, n_tokens bigint, {sums}, rare array<bigint>"
+        schema = f"doc_id bigint, n_tokens bigint, {SUMS_SCHEMA}, rare array<bigint>"
         partial = map_slices(id_and_text(docs), lambda batch: _score(batch, *shared.value), schema)
         partial = stage(partial.withColumn("row_no", F.monotonically_increasing_id()))
 
-        rare = partial.select("row_no", F.explode("rare").alias("key"))
-        of_rare = (
-            _join(rare, tail, "key")
-            .groupBy("row_no")
-            .agg(*(F.sum(name).alias(f"rare_{name}") for name in WEIGHTS))
-        )
+        of_rare = _sum_rare(partial.select("row_no", "rare"), tail)
         totals = {name: F.expr(f"{name} + coalesce(rare_{name}, 0)") for name in WEIGHTS}
         unknown = math.log10(PSEUDO_COUNT / _mass(self.tokens, self.distinct_tokens))
         summed = partial.join(of_rare, "row_no", "left").withColumns(totals)
@@ -122,10 +120,11 @@ def fit_suffix_tree(
         if level.isEmpty():
             break
         filters.append(_filter_of(level))
-        grams = stage(_count_grams(texts, tokens, filters, min_count))
         _release_shuffles(docs.sparkSession)
+        grams = stage(_count_grams(texts, tokens, filters, min_count))
         suffixes = level.selectExpr("key AS suffix", "p AS before", "used")
         grams = stage(_join(grams, suffixes, "suffix").drop("suffix"))
+        _release_shuffles(docs.sparkSession)
         grams = grams.withColumn("mass", F.expr(f"count + {PRIOR_STRENGTH}D * before"))
         candidates = level.where(F.col("count") >= context_share * tokens)
         retained = stage(_test_contexts(candidates, grams, depth))
@@ -161,7 +160,7 @@ def _count_grams(
     """
     spark, packed = texts.sparkSession, ("context", "suffix", "count")
     shared = spark.sparkContext.broadcast(list(filters))
-    buckets = max(skew.PIECES_PER_TASK * parallelism(spark), tokens // TOKENS_PER_BUCKET)
+    buckets = _bucket_count(spark, tokens)
 
     def pack(batch: pa.RecordBatch) -> dict:
         words = _tokens(batch["text"])[0]
@@ -171,11 +170,7 @@ def _count_grams(
             listed[ends] = may_hold(bloom, keys[ends])
             ends = np.flatnonzero(within & listed & np.roll(listed, 1))
         found, *columns = _tally(keys[ends - 1].view(np.int64), keys[ends].view(np.int64))
-        bucket = (found % buckets).astype(np.min_scalar_type(buckets))
-        order = bucket.argsort(kind="stable")
-        filled, sizes = np.unique(bucket[order], return_counts=True)
-        arrays = (regroup(pa.array(column[order]), sizes) for column in columns)
-        return {"bucket": filled.astype(np.int64), **dict(zip(packed, arrays))}
+        return _in_buckets(found, buckets, dict(zip(packed, columns)))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -192,6 +187,25 @@ def _count_grams(
     return by_bucket.applyInArrow(total, "key bigint, context bigint, suffix bigint, count bigint")
 
 
+def _bucket_count(spark: SparkSession, grams: int) -> int:
+    return max(skew.PIECES_PER_TASK * parallelism(spark), grams // TOKENS_PER_BUCKET)
+
+
+def _in_buckets(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> dict:
+    """Deal ``columns`` by ``hashes`` into one row of arrays for each ``bucket`` that gets any."""
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = bucket.argsort(kind="stable")
+    filled, sizes = np.unique(bucket[order], return_counts=True)
+    arrays = {name: regroup(pa.array(column[order]), sizes) for name, column in columns.items()}
+    return {"bucket": filled.astype(np.int64), **arrays}
+
+
+def _unpacked(bucket: pa.Table) -> dict[str, np.ndarray]:
+    """Lay the arrays of rows from :func:`_in_buckets` end to end."""
+    names = bucket.drop_columns("bucket").column_names
+    return {name: pc.list_flatten(bucket[name]).to_numpy() for name in names}
+
+
 def _tally(
     contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None = None
 ) -> tuple[np.ndarray, ...]:
@@ -277,6 +291,67 @@ def _score(batch: pa.RecordBatch, head: pd.DataFrame, bloom: np.ndarray, depth:
     }
 
 
+def _sum_rare(texts: DataFrame, tail: DataFrame) -> DataFrame:
+    """Sum, for each ``row_no``, the weights that ``tail`` has for the n-grams in ``rare``.
+
+    The further a model outgrows the broadcast, the more n-grams are rare, up to several a token.
+    So they go to the bucket of their key in arrays, and its sums go on to the bucket of their text
+    in arrays. A key that would fill a bucket is dealt over all of them, and each has its weights.
+    """
+    occurrences = texts.selectExpr("coalesce(sum(size(rare)), 0)").first()[0]
+    buckets = _bucket_count(texts.sparkSession, occurrences + tail.count())
+    hot = _hot_keys(texts, occurrences / buckets)
+    is_hot = F.col("key").isin(hot.tolist())
+    hot_entries = tail.where(is_hot).toArrow()
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = batch["rare"].flatten().to_numpy()
+        rows = np.repeat(batch["row_no"].to_numpy(), lengths(batch["rare"]))
+        hashes = np.where(np.isin(keys, hot), _row_hashes(rows), keys)
+        return pa.record_batch(_in_buckets(hashes, buckets, {"key": keys, "row_no": rows}))
+
+    def look_up(packed: pa.Table, entries: pa.Table) -> pa.Table:
+        listed = {name: np.append(entries[name], hot_entries[name]) for name in ("key", *WEIGHTS)}
+        wanted, weights = _unpacked(packed), _sums_by("key", listed)
+        places = pd.Index(weights["key"]).get_indexer(wanted["key"])
+        rows, places = wanted["row_no"][places >= 0], places[places >= 0]
+        sums = _sums_by("row_no", {"row_no": rows, **{n: weights[n][places] for n in WEIGHTS}})
+        return pa.table(_in_buckets(_row_hashes(sums["row_no"]), buckets, sums))
+
+    def total(packed: pa.Table) -> pa.Table:
+        return pa.table(_sums_by("row_no", _unpacked(packed)))
+
+    schema = "bucket bigint, key array<bigint>, row_no array<bigint>"
+    arrays = ", ".join(f"{name} array<double>" for name in WEIGHTS)
+    return (
+        texts.mapInArrow(lambda batches: map(pack, batches), schema)
+        .groupBy("bucket")
+        .cogroup(tail.where(~is_hot).withColumn("bucket", F.pmod("key", buckets)).groupBy("bucket"))
+        .applyInArrow(look_up, f"bucket bigint, row_no array<bigint>, {arrays}")
+        .groupBy("bucket")
+        .applyInArrow(total, f"row_no bigint, {SUMS_SCHEMA}")
+        .withColumnsRenamed({name: f"rare_{name}" for name in WEIGHTS})
+    )
+
+
+def _hot_keys(texts: DataFrame, occurrences: float) -> np.ndarray:
+    """Return the keys that, by a sample, are in ``rare`` about so many times or more."""
+    share = skew.SAMPLES_PER_PIECE / max(occurrences, 1)
+    sample = texts.select(F.explode(F.filter("rare", lambda _: F.rand(SEED) < share)).alias("key"))
+    hot = sample.groupBy("key").count().where(F.col("count") >= skew.SAMPLES_PER_PIECE)
+    return hot.toArrow()["key"].to_numpy()
+
+
+def _sums_by(key: str, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Return the distinct values of column ``key``, with the sums of their ``WEIGHTS``."""
+    codes, distinct = pd.factorize(columns[key])
+    return {key: distinct, **{n: np.bincount(codes, columns[n]).astype(float) for n in WEIGHTS}}
+
+
+def _row_hashes(row_numbers: np.ndarray) -> np.ndarray:
+    return scrambled(row_numbers.view(np.uint64)).view(np.int64)
+
+
 def _walk(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield per length the key of the n-gram ending at each token, and if it is within a text."""
     keys, within = tokens, np.ones(len(tokens), bool)
@@ -313,5 +388,8 @@ def _join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> Da
 
 
 def _release_shuffles(spark: SparkSession) -> None:
-    """Spark keeps the files of a finished shuffle until the JVM next collects its garbage."""
+    """Spark keeps the files of a finished shuffle until the JVM next collects its garbage.
+
+    The latest query may still be referred to, so count on this only for those before it.
+    """
     spark.sparkContext._jvm.System.gc()

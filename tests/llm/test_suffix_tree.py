@@ -74,6 +74,17 @@ def patterned(generator) -> str:
     return " ".join(f"{generator.choice(phrases)} {prose(generator, 3, 150)}" for _ in range(8))
 
 
+def most_rows(plan) -> int:
+    """Return the most rows that any step of an executed plan has put out."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return most_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return most_rows(plan.plan())
+    rows, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(i)) for i in range(children.size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
 @pytest.mark.parametrize("joins", ["spark", "no_broadcast"])
 def test_scores_equal_the_definition(spark, request, joins):
     request.getfixturevalue(joins)
@@ -106,6 +117,21 @@ def test_joined_grams_and_full_filters_score_alike(spark, monkeypatch, head_byte
         assert_same_rows(tree.score(documents(spark, texts)), expected)
 
 
+def test_grams_beyond_the_broadcast_take_no_row_for_each_occurrence(spark):
+    generator = random.Random(4)
+    training = [patterned(generator) for _ in range(60)]
+    texts = [" ".join(patterned(generator) for _ in range(50)) for _ in range(8)]
+    texts += ["of course " * 2000] * 4
+    plain = PlainTree(training, 3)
+    expected = [(doc_id, *plain.row(text)) for doc_id, text in enumerate(texts)]
+    tree = suffix_tree.fit_suffix_tree(documents(spark, training))
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        scores = tree.score(documents(spark, texts))
+        tokens = sum(row.n_tokens for row in scores.collect())
+        assert len(texts) <= most_rows(scores._jdf.queryExecution().executedPlan()) < tokens / 10
+        assert_same_rows(scores, expected)
+
+
 def test_five_occurrences_are_enough_among_millions_of_tokens(spark):
     phrase, too_rare = "quiet owls read maps", "loud hens draw charts"
     training = ["of course " * 50_000] * 60 + [phrase] * 5 + [too_rare] * 4
