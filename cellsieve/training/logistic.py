@@ -107,7 +107,9 @@ class _Corpus:
     def moved(self, state: DataFrame, move: str, decay: float) -> DataFrame:
         """Make a move and one pass, and return the table of words as it is then."""
         # The newest change starts as minus the old gradient; the sums below complete it.
-        history = dict(zip(MOVES + CHANGES, [*MOVES[1:], move, *CHANGES[1:], "-gradient"]))
+        history = dict(zip(MOVES[:-1] + CHANGES, [*MOVES[1:], *CHANGES[1:], "-gradient"]))
+        # The move comes last: each later rename of a column in it doubles Spark's constraints.
+        history[MOVES[-1]] = move
         trial = state.selectExpr(
             "word", "text_count", "rank", "weight", *(f"{v} AS {k}" for k, v in history.items())
         ).withColumn("weight", F.expr(f"weight + {MOVES[-1]}"))
